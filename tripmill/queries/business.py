@@ -1,0 +1,86 @@
+"""Business questions about demand, prices and vendors, answered from a data folder."""
+
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tripmill.operators import insights, pricing, vendors
+from tripmill.queries import dataset
+
+
+def rush_hour_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each day's trips that start in a rush."""
+    return insights.rush_hour_share(dataset.trips(spark, data_dir))
+
+
+def borough_trips_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean trips per hour in each borough, and its lead over the next busiest."""
+    return insights.borough_trips_per_hour(dataset.hourly(spark, data_dir))
+
+
+def weekend_night_fare_per_mile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fare per mile of late weekend nights and of every other band of the week."""
+    return insights.weekend_night_fare_per_mile(dataset.trips(spark, data_dir))
+
+
+def airport_fare_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Airport fares against standard fares."""
+    return insights.airport_fare_ratio(dataset.trips(spark, data_dir))
+
+
+def tip_rate_by_payment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tip rate of card payments against that of cash payments."""
+    return insights.tip_rate_by_payment(dataset.trips(spark, data_dir))
+
+
+def revenue_per_minute_by_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per driven minute of longer trips against that of short ones."""
+    return insights.revenue_per_minute_by_distance(dataset.trips(spark, data_dir))
+
+
+def rain_demand_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much pickups rise in the quarter hour after rain."""
+    readings = dataset.rain_readings(spark, data_dir)
+    return insights.rain_demand_lift(dataset.trips(spark, data_dir), readings)
+
+
+def surge_by_weekday_and_borough(spark: SparkSession, data_dir: str) -> DataFrame:
+    """On which day and at what time of day surge peaks in each borough."""
+    return pricing.surge_by_weekday_and_borough(dataset.trips(spark, data_dir))
+
+
+def surge_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unbroken runs of hours with fares well above a borough's off-peak level."""
+    return pricing.surge_episodes(dataset.trips(spark, data_dir))
+
+
+def fare_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid trips whose fare is far from that of trips of like distance and time of day."""
+    return pricing.fare_outliers(dataset.trips(spark, data_dir))
+
+
+def fare_per_mile_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spread of the fare per mile for each vendor and distance category."""
+    return pricing.fare_per_mile_quantiles(dataset.trips(spark, data_dir))
+
+
+def top_vendor_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each day's revenue earned by the top tenth of vendors by trips."""
+    return vendors.top_vendor_revenue_share(dataset.trips(spark, data_dir))
+
+
+def vendor_weekly_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vendors ranked by weekly revenue, beside their week before."""
+    return vendors.weekly_ranking(dataset.trips(spark, data_dir))
+
+
+def peak_concurrent_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most trips that each vendor had under way at once on each day."""
+    return vendors.peak_concurrent_trips(dataset.trips(spark, data_dir))
+
+
+def eta_sla_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vendor's durations of the last week against the 95th percentile of earlier trips."""
+    judged_from = dataset.SNAPSHOT_DATE - timedelta(weeks=1)
+    history = dataset.trips(spark, data_dir, end=judged_from)
+    return vendors.duration_breaches(history, dataset.trips(spark, data_dir, start=judged_from))

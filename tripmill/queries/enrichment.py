@@ -1,0 +1,57 @@
+"""What enrichment makes of every bronze row, valid or not: in full, and one aspect at a time."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tripmill import schema
+from tripmill.operators.silver import enrich
+from tripmill.queries import dataset
+
+
+def _enriched(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    return enrich(dataset.bronze(spark, data_dir)).select(*columns)
+
+
+def silver_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every bronze row with all silver columns, before validation."""
+    return _enriched(spark, data_dir, *schema.SILVER.names)
+
+
+def silver_valid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that silver would hold, without the guard and without writing anything."""
+    return dataset.trips(spark, data_dir)
+
+
+def parse_datetimes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both datetimes as received and as parsed; unparsable text gives null."""
+    texts = schema.RAW_DATETIMES.values()
+    return _enriched(spark, data_dir, "trip_id", *texts, *schema.RAW_DATETIMES)
+
+
+def trip_duration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The minutes from pickup to dropoff, which may be zero, negative or unknown."""
+    return _enriched(spark, data_dir, "trip_id", *schema.RAW_DATETIMES, "trip_duration_minutes")
+
+
+def fare_per_mile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fare over the distance, where the distance is positive."""
+    return _enriched(spark, data_dir, "trip_id", "fare_amount", "trip_distance", "fare_per_mile")
+
+
+def distance_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each trip is short, medium, long or very long."""
+    return _enriched(spark, data_dir, "trip_id", "trip_distance", "distance_category")
+
+
+def time_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hour of each pickup, and the part of the day in which it falls."""
+    return _enriched(spark, data_dir, "trip_id", "pickup_datetime", "pickup_hour", "time_of_day")
+
+
+def day_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The day of the week of each pickup, and whether that is a weekend."""
+    return _enriched(spark, data_dir, "trip_id", "pickup_datetime", "pickup_dow", "day_type")
+
+
+def date_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The date of each pickup, whole and in the parts that partition silver."""
+    return _enriched(spark, data_dir, "trip_id", "pickup_date", *schema.PICKUP_MONTH, "pickup_day")

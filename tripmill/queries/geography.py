@@ -1,0 +1,46 @@
+"""Where demand is and where vehicles should be, answered from a data folder."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tripmill.operators import deployment, flows, regions, stands
+from tripmill.queries import dataset
+
+
+def borough_pair_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips, fare and speed between each pair of boroughs, inside and outside the rushes."""
+    return flows.borough_pair_flows(dataset.trips(spark, data_dir))
+
+
+def borough_hourly_imbalance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where vehicles pile up or run short through each day."""
+    return flows.borough_hourly_imbalance(dataset.trips(spark, data_dir))
+
+
+def pickup_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 busiest pickup cells for each day type and time of day."""
+    return flows.pickup_hotspots(dataset.trips(spark, data_dir))
+
+
+def frequent_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The routes between map cells that carry at least a thousandth of all trips."""
+    return flows.frequent_routes(dataset.trips(spark, data_dir))
+
+
+def fleet_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where vehicles end up after 12 trips without repositioning, against where demand is."""
+    return flows.fleet_drift(dataset.trips(spark, data_dir))
+
+
+def demand_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Adjoining busy map cells, joined into deployment zones."""
+    return regions.demand_regions(dataset.trips(spark, data_dir))
+
+
+def pickup_stands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """20 waiting stands, placed so that pickups lie close to their nearest one."""
+    return stands.place_stands(dataset.trips(spark, data_dir))
+
+
+def driver_deployment_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The moves of idle vehicles that meet the forecast demand of the snapshot date."""
+    return deployment.deployment_plan(dataset.trips(spark, data_dir), dataset.SNAPSHOT_DATE)

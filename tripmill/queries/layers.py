@@ -1,0 +1,102 @@
+"""The silver, quarantine and gold tables of a data folder."""
+
+from contextlib import suppress
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tripmill import schema
+from tripmill.functions.trips import load_date
+from tripmill.operators import gold
+from tripmill.plans import corrections, guards, silver
+from tripmill.plans.gold import build_gold, gold_accounts
+from tripmill.queries import dataset
+from tripmill.sources.layers import quarantine_table, silver_table
+
+
+def silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored silver table after a build; empty if the rejection guard refused the run."""
+    lake = dataset.new_lake(spark)
+    with suppress(guards.RejectionRateError):
+        silver.build_silver(spark, dataset.bronze_path(data_dir), lake.silver, lake.quarantine)
+    return silver_table(spark, lake.silver).read_or_empty()
+
+
+def silver_rejected(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored quarantine, in the columns of silver."""
+    lake = dataset.new_lake(spark)
+    silver.build_quarantine(spark, dataset.bronze_path(data_dir), lake.quarantine)
+    return quarantine_table(spark, lake.quarantine).read().select(*schema.SILVER.names)
+
+
+def silver_partition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows in each month of the stored silver table, which shows up wrong clocks."""
+    lake = dataset.new_lake(spark)
+    silver.write_silver(spark, dataset.bronze_path(data_dir), lake.silver)
+    months = silver_table(spark, lake.silver).read().groupBy(*schema.PICKUP_MONTH)
+    return months.agg(F.count("*").alias("row_count"))
+
+
+def silver_guarded_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each load's verdict in a backfill, and its rows in the stored silver table."""
+    lake, bronze = dataset.new_lake(spark), dataset.bronze_path(data_dir)
+    loads = silver.append_passing_loads(spark, bronze, lake.silver, lake.quarantine)
+    stored = silver_table(spark, lake.silver).read().groupBy(load_date()).count()
+    silver_rows = F.zeroifnull("count").alias("silver_rows")
+    return loads.join(stored, "load_date", "left").select(*loads.columns, silver_rows)
+
+
+def silver_latest_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The winning version of each trip, from a stored table with one row per trip id."""
+    lake = dataset.new_lake(spark)
+    silver.build_latest_trips(spark, dataset.bronze_path(data_dir), lake.silver)
+    stored = silver.latest_trips_table(spark, lake.silver).read()
+    return stored.select("trip_id", "ingested_at", "pickup_datetime", "total_amount", "row_count")
+
+
+def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rejected trips that repairs move from the quarantine to silver."""
+    lake = dataset.new_lake(spark)
+    silver.build_quarantine(spark, dataset.bronze_path(data_dir), lake.quarantine)
+    return corrections.replay_quarantine(spark, lake.quarantine, lake.silver).select(
+        "trip_id",
+        "source_file",
+        "pickup_datetime",
+        "dropoff_datetime",
+        "pickup_longitude",
+        "pickup_latitude",
+        "dropoff_longitude",
+        "dropoff_latitude",
+        "fixed_datetime",
+        "fixed_coordinates",
+    )
+
+
+def gold_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the three gold tables hold after a build from stored silver."""
+    lake = dataset.new_lake(spark)
+    silver.write_silver(spark, dataset.bronze_path(data_dir), lake.silver)
+    build_gold(spark, lake.silver, lake.gold)
+    return gold_accounts(spark, lake.gold)
+
+
+def layer_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether stored silver holds enough of bronze."""
+    lake, bronze = dataset.new_lake(spark), dataset.bronze_path(data_dir)
+    silver.write_silver(spark, bronze, lake.silver)
+    return guards.measure_layers(spark, bronze, lake.silver)
+
+
+def hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips, means and revenue per date, hour and pickup borough."""
+    return dataset.hourly(spark, data_dir)
+
+
+def driver_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips, revenue and the mean trip per vendor and day."""
+    return gold.driver_performance(dataset.trips(spark, data_dir))
+
+
+def surge_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The surge multiplier per hour and day type."""
+    return gold.surge_analysis(dataset.trips(spark, data_dir))

@@ -1,0 +1,45 @@
+"""Models fitted on a data folder. March 2023 and all after it is held out for testing."""
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tripmill.models import demand_forecast, duration, fare, least_squares
+from tripmill.operators.reports import FARE_FEATURES_START
+from tripmill.queries import dataset
+from tripmill.sources.workspace import new_work_folder
+
+HISTORY_START = date(2022, 12, 1)
+TEST_START = date(2023, 3, 1)
+
+
+def fare_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted fares of the held-out trips, from a model of January and February 2023."""
+    training = dataset.trips(spark, data_dir, FARE_FEATURES_START, TEST_START)
+    later = dataset.trips(spark, data_dir, TEST_START)
+    return fare.train_and_test(training, later, new_work_folder(spark, "fare")).predictions
+
+
+def eta_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted durations of the held-out trips, from a model of all earlier ones."""
+    training = dataset.trips(spark, data_dir, end=TEST_START)
+    later = dataset.trips(spark, data_dir, TEST_START)
+    test = duration.train_and_test(training, later, new_work_folder(spark, "duration"))
+    return test.predictions.drop("distance_category", "time_of_day")
+
+
+def demand_forecast_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day-ahead forecasts of each borough's hourly demand in March 2023."""
+    hourly, folder = dataset.hourly(spark, data_dir), new_work_folder(spark, "demand")
+    period = HISTORY_START, TEST_START, dataset.SNAPSHOT_DATE
+    return demand_forecast.train_and_test(hourly, *period, folder).predictions.drop("repeated_trips")
+
+
+def fare_feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What speed, rush hour and the borough pair add to a linear model of fares since 2023."""
+    return least_squares.fare_feature_ablation(dataset.trips(spark, data_dir, FARE_FEATURES_START))
+
+
+def vendor_tariff_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vendor's base fare, price per mile and price per minute."""
+    return least_squares.vendor_tariffs(dataset.trips(spark, data_dir))

@@ -1,0 +1,71 @@
+"""Data quality figures and audits of a data folder."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tripmill.operators import audits, quality
+from tripmill.plans.bronze import load_checked_files, quarantine_malformed_lines
+from tripmill.queries import dataset
+from tripmill.sources.layers import bronze_table
+
+
+def bronze_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of bronze rows, and the number and rate of those without a trip id."""
+    return quality.bronze_quality(dataset.bronze(spark, data_dir))
+
+
+def rejection_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether bronze would pass the rejection guard, without writing anything."""
+    return quality.rejection_stats(dataset.bronze(spark, data_dir))
+
+
+def rejection_reasons_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejections traced to their source file and rule."""
+    return quality.rejection_reasons_by_file(dataset.bronze(spark, data_dir))
+
+
+def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late the trips of each load are, and how many gold dates the load reopens."""
+    return quality.late_arrivals(dataset.trips(spark, data_dir))
+
+
+def distinct_counts_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct trip ids and vendors per load and over the trailing week."""
+    return quality.distinct_counts_estimate(dataset.bronze(spark, data_dir))
+
+
+def payment_code_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which vendors send payment codes outside the declared list."""
+    return audits.payment_code_audit(dataset.bronze(spark, data_dir))
+
+
+def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nulls, blanks, distinct values and range of every trip column."""
+    return audits.column_profile(dataset.bronze(spark, data_dir))
+
+
+def duplicate_trip_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trip ids that repeat, with plain resends told from conflicting versions."""
+    return audits.duplicate_trip_audit(dataset.bronze(spark, data_dir))
+
+
+def charge_mismatch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vendor, the revenue that gold understates because totals are missing or too low."""
+    return audits.charge_mismatch_audit(dataset.trips(spark, data_dir))
+
+
+def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The verdict on each landing file's header, and its rows in bronze after a checked load."""
+    lake = dataset.new_lake(spark)
+    lines = dataset.landing_lines(spark, data_dir)
+    verdicts = load_checked_files(lines, lake.bronze, refused_path=lake.quarantine)
+    stored = bronze_table(spark, lake.bronze).read()
+    loaded = stored.groupBy(F.col("source_file").alias("file_name")).count()
+    loaded_rows = F.zeroifnull("count").alias("loaded_rows")
+    return verdicts.join(loaded, "file_name", "left").select(*verdicts.columns, loaded_rows)
+
+
+def csv_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored quarantine of CSV lines that lenient loading would pad, cut or null."""
+    lines = dataset.landing_lines(spark, data_dir)
+    return quarantine_malformed_lines(lines, dataset.new_lake(spark).quarantine)

@@ -1,0 +1,60 @@
+"""The standing reports and the demand series of a data folder."""
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tripmill.operators import demand, gold, reports
+from tripmill.queries import dataset
+from tripmill.queries.dataset import SNAPSHOT_DATE
+
+
+def busiest_zones(spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DATE) -> DataFrame:
+    """Boroughs ranked by the pickups of the last 30 days."""
+    recent = dataset.hourly(spark, data_dir, as_of - reports.BUSIEST_ZONES_PERIOD)
+    return reports.busiest_zones(recent, as_of)
+
+
+def revenue_by_time_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue and surge by time of day, with every trip counted under both day types."""
+    trips = dataset.trips(spark, data_dir)
+    return reports.revenue_by_time_of_day(gold.hourly_demand(trips), gold.surge_analysis(trips))
+
+
+def revenue_by_time_of_day_matched(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue and surge by time of day, with every trip counted under its own day type."""
+    trips = dataset.trips(spark, data_dir)
+    hourly, surge = gold.hourly_demand(trips), gold.surge_analysis(trips)
+    return reports.revenue_by_time_of_day_matched(hourly, surge)
+
+
+def duration_distribution(
+    spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DATE
+) -> DataFrame:
+    """Duration percentiles of the last 7 days by distance category and time of day."""
+    recent = dataset.trips(spark, data_dir, as_of - reports.DURATION_PERIOD)
+    return reports.duration_distribution(recent, as_of)
+
+
+def fare_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fare model's features and target for every valid trip since 2023."""
+    return reports.fare_features(dataset.trips(spark, data_dir, reports.FARE_FEATURES_START))
+
+
+def rolling_demand(spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DATE) -> DataFrame:
+    """Lags, rolling figures and anomalies of the last 90 days' demand, where there was any."""
+    return demand.rolling_demand(dataset.hourly(spark, data_dir), as_of)
+
+
+def rolling_demand_calendar(
+    spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DATE
+) -> DataFrame:
+    """Lags, rolling figures and anomalies for every hour of the last 90 days."""
+    return demand.rolling_demand_calendar(dataset.hourly(spark, data_dir), as_of)
+
+
+def demand_forecast_backtest(
+    spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DATE
+) -> DataFrame:
+    """How well yesterday, last week and the 7-day mean forecast each borough's demand."""
+    return demand.forecast_backtest(dataset.hourly(spark, data_dir), as_of)

@@ -1,0 +1 @@
+SELECT * EXCLUDE (raw_pickup_datetime, raw_dropoff_datetime, is_valid) FROM enriched

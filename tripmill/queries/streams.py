@@ -1,0 +1,68 @@
+"""The tables that the streaming jobs leave after working off a data folder's bronze table."""
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tripmill.queries import dataset
+from tripmill.sources.layers import gold_table, quarantine_table, silver_table
+from tripmill.streaming import aggregates, records, revenue
+
+_WATCH_FROM = date(2023, 3, 1)
+_ROUTED_COLUMNS = (
+    "trip_id",
+    "source_file",
+    "pickup_datetime",
+    "trip_duration_minutes",
+    "distance_category",
+    "time_of_day",
+    "day_type",
+)
+
+
+def stream_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every bronze row with the ``target``, silver or rejected, to which the stream sent it."""
+    lake, bronze = dataset.new_lake(spark), dataset.bronze_stream(spark, data_dir)
+    records.stream_silver(bronze, lake.silver, lake.quarantine, lake.state)
+    silver = silver_table(spark, lake.silver).read_or_empty()
+    rejected = quarantine_table(spark, lake.quarantine).read_or_empty()
+    return silver.select(F.lit("silver").alias("target"), *_ROUTED_COLUMNS).union(
+        rejected.select(F.lit("rejected"), *_ROUTED_COLUMNS)
+    )
+
+
+def stream_trip_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct trip record once: resends are dropped and corrections pass."""
+    lake, bronze = dataset.new_lake(spark), dataset.bronze_stream(spark, data_dir)
+    records.stream_distinct_records(bronze, lake.silver, lake.state)
+    return records.distinct_records_table(spark, lake.silver).read_or_empty().drop("month_start")
+
+
+def stream_hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gold hourly demand table, as the stream keeps it."""
+    lake, bronze = dataset.new_lake(spark), dataset.bronze_stream(spark, data_dir)
+    aggregates.stream_hourly_demand(bronze, lake.gold, lake.state)
+    return gold_table(spark, lake.gold, "hourly_demand").read_or_empty()
+
+
+def stream_vendor_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily trips and revenue per vendor, with corrections replacing earlier versions."""
+    lake, bronze = dataset.new_lake(spark), dataset.bronze_stream(spark, data_dir)
+    revenue.stream_vendor_revenue(bronze, lake.gold, lake.state)
+    return revenue.vendor_revenue_table(spark, lake.gold).read_or_empty().drop("month_start")
+
+
+def stream_rejection_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vendor's rejection rate over sliding three-day windows of load time."""
+    lake, bronze = dataset.new_lake(spark), dataset.bronze_stream(spark, data_dir)
+    aggregates.stream_rejection_windows(bronze, lake.gold, lake.state)
+    return aggregates.rejection_windows_table(spark, lake.gold).read_or_empty().drop("month_start")
+
+
+def stream_demand_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hours since March 2023 in which a borough had over twice its usual pickups."""
+    lake, bronze = dataset.new_lake(spark), dataset.bronze_stream(spark, data_dir)
+    history = dataset.trips(spark, data_dir, _WATCH_FROM - aggregates.USUAL_PERIOD, _WATCH_FROM)
+    aggregates.stream_demand_alerts(bronze, history, _WATCH_FROM, lake.gold, lake.state)
+    return aggregates.demand_alerts_table(spark, lake.gold).read_or_empty().drop("month_start")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tripmill import schema
 from tripmill.functions.trips import load_date
-from tripmill.functions.validity import MAX_REJECTION_RATE, is_rejected
+from tripmill.functions.validity import MAX_REJECTION_RATE
 from tripmill.operators.quality import over_rejection_limit, rejection_figures
 from tripmill.operators.silver import enrich, rejected_trips, valid_trips
 from tripmill.operators.versions import latest_versions
@@ -21,26 +21,20 @@ from tripmill.sources.workspace import materialize
 class RowCounts(NamedTuple):
     """How many bronze rows a build saw, and how many of them it rejected."""
 
-    total: int = 0
-    rejected: int = 0
+    total: int
+    rejected: int
 
 
 def build_quarantine(
     spark: SparkSession, bronze_path: str, quarantine_path: str, mode: str = "overwrite"
 ) -> RowCounts:
-    """Store the invalid bronze rows, counting all rows on the way.
-
-    Overwriting replaces the earlier quarantine even when no row is rejected.
-    """
+    """Store the invalid bronze rows. Overwriting leaves no earlier ones, even if there are none."""
     require_separate(spark, bronze=bronze_path, quarantine=quarantine_path)
-    counts = Observation()
-    judged = (
-        enrich(bronze_table(spark, bronze_path).read())
-        .withColumn("is_rejected", is_rejected())
-        .observe(counts, F.count("*").alias("total"), F.count_if("is_rejected").alias("rejected"))
-    )
-    quarantine_table(spark, quarantine_path).write(judged.where("is_rejected"), mode)
-    return RowCounts(**counts.get)
+    bronze, written = bronze_table(spark, bronze_path).read(), Observation()
+    rejected = rejected_trips(bronze).observe(written, F.count("*").alias("rows"))
+    quarantine_table(spark, quarantine_path).write(rejected, mode)
+    # Neither count costs a scan: Parquet footers hold the one, and the write gives the other.
+    return RowCounts(total=bronze.count(), rejected=written.get["rows"])
 
 
 def write_silver(

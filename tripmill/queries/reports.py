@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripmill.operators import demand, gold, reports
 from tripmill.queries import dataset
 from tripmill.queries.dataset import SNAPSHOT_DATE
+from tripmill.sources.workspace import materialize
 
 
 def busiest_zones(spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DATE) -> DataFrame:
@@ -15,17 +16,21 @@ def busiest_zones(spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DAT
     return reports.busiest_zones(recent, as_of)
 
 
+def _hourly_and_surge(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The surge rows are computed apart. Inside a report's plan, pruning would make their branches
+    differ, and each would read the trips again."""
+    trips = dataset.trips(spark, data_dir)
+    return gold.hourly_demand(trips), materialize(gold.surge_analysis(trips))
+
+
 def revenue_by_time_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue and surge by time of day, with every trip counted under both day types."""
-    trips = dataset.trips(spark, data_dir)
-    return reports.revenue_by_time_of_day(gold.hourly_demand(trips), gold.surge_analysis(trips))
+    return reports.revenue_by_time_of_day(*_hourly_and_surge(spark, data_dir))
 
 
 def revenue_by_time_of_day_matched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue and surge by time of day, with every trip counted under its own day type."""
-    trips = dataset.trips(spark, data_dir)
-    hourly, surge = gold.hourly_demand(trips), gold.surge_analysis(trips)
-    return reports.revenue_by_time_of_day_matched(hourly, surge)
+    return reports.revenue_by_time_of_day_matched(*_hourly_and_surge(spark, data_dir))
 
 
 def duration_distribution(

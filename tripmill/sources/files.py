@@ -27,6 +27,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder, and those above it, unless it exists."""
+    system, location = _resolve(spark, path)
+    system.mkdirs(location)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, and the folders above it, unless it exists."""
     system, location = _resolve(spark, path)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.functions.clock import utc_date
-from tripmill.functions.exact import rounded_sum
+from tripmill.functions.exact import exact_sum, rounded_sum
 from tripmill.operators.silver import valid_trips
 from tripmill.operators.versions import VERSION_ORDER
 from tripmill.schema import DATE, DOUBLE, INT, LONG, TEXT, TIMESTAMP, record
@@ -18,6 +18,7 @@ from tripmill.sources.tables import Table
 from tripmill.streaming.runner import drain
 
 _VERSION = (*VERSION_ORDER, "vendor_id")
+_ABSURD_AMOUNT = 1e6
 
 
 def vendor_revenue_table(spark: SparkSession, path: str) -> Table:
@@ -85,9 +86,14 @@ def _entries(arrived: DataFrame, ledger: DataFrame) -> DataFrame:
 
 
 def _daily_totals(ledger: DataFrame) -> DataFrame:
-    day = utc_date("pickup_datetime").alias("pickup_date")
-    totals = ledger.groupBy("month_start", day, "vendor_id").agg(
-        F.sum("sign").alias("total_trips"),
-        rounded_sum(F.zeroifnull("total_amount") * F.col("sign")).alias("total_revenue"),
+    day, amount = utc_date("pickup_datetime").alias("pickup_date"), F.zeroifnull("total_amount")
+    # NaN or an absurd amount would not cancel in a sum, so each is netted apart from the others.
+    absurd = F.when(~(F.abs(amount) < _ABSURD_AMOUNT), amount)
+    netted = ledger.groupBy("month_start", day, "vendor_id", absurd).agg(
+        F.sum("sign").alias("trips"), exact_sum(amount * F.col("sign")).alias("revenue")
+    )
+    return (
+        netted.where(F.col("trips") > 0)
+        .groupBy("month_start", "pickup_date", "vendor_id")
+        .agg(F.sum("trips").alias("total_trips"), rounded_sum("revenue").alias("total_revenue"))
     )
-    return totals.where(F.col("total_trips") > 0)

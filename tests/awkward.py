@@ -49,7 +49,8 @@ FAULTS = [
 
 def _valid_trip(chance: random.Random) -> dict:
     pick = chance.choice
-    latitudes, longitudes = [40.4, 40.7, 40.702, 40.705, 40.75, 41.0], [-74.3, -73.95, -73.952, -73.6]
+    latitudes = [40.4, 40.7, 40.702, 40.705, 40.75, 41.0]
+    longitudes = [-74.3, -73.95, -73.952, -73.6]
     return trip(
         at=f"{pick(DAYS)} {pick(TIMES)}",
         minutes=pick([1 / 60, 59 / 60, 1, 2.25, 8, 16, 16, 33.35, 240, 240.05, 3000]),

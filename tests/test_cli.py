@@ -70,8 +70,8 @@ def test_strict_csv_commands(run, count, landing, lake, tmp_path):
     assert run("ingest-checked", landing, lake.bronze, tmp_path / "refused") == 0
     assert run("malformed", landing, tmp_path / "malformed") == 0
     assert run("merge", landing, lake.silver, lake.quarantine) == 0
-    outputs = lake.bronze, tmp_path / "refused", tmp_path / "malformed", lake.silver, lake.quarantine
-    assert list(map(count, outputs)) == [2, 1, 1, 1, 1]
+    assert count(tmp_path / "refused") == count(tmp_path / "malformed") == 1
+    assert [count(path) for path in (lake.bronze, lake.silver, lake.quarantine)] == [2, 1, 1]
 
 
 def test_stream_commands(spark, run, count, lake, tmp_path):

@@ -40,16 +40,14 @@ def test_fare_model_explains_later_fares_and_reports_its_errors(split, tmp_path)
     actual, predicted = columns(test.predictions, "target_fare", "predicted_fare")
     r2 = 1 - np.mean((predicted - actual) ** 2) / actual.var()
     assert r2 > 0.96
-    assert_same_rows(rows_of(test.errors), [(split[1].count(), r2, np.abs(predicted - actual).mean())])
+    mae = np.abs(predicted - actual).mean()
+    assert_same_rows(rows_of(test.errors), [(split[1].count(), r2, mae)])
 
 
 def test_duration_model_beats_a_line_on_distance(split, tmp_path):
     test = duration.train_and_test(*split, str(tmp_path))
-    training, later = (
-        columns(part.where("trip_duration_minutes BETWEEN 1 AND 240"), *names)
-        for part in split
-        for names in [("trip_distance", "trip_duration_minutes")]
-    )
+    timed = (part.where("trip_duration_minutes BETWEEN 1 AND 240") for part in split)
+    training, later = (columns(part, "trip_distance", "trip_duration_minutes") for part in timed)
     line_error = np.abs(np.polyval(np.polyfit(*training, 1), later[0]) - later[1]).mean()
     actual, predicted = columns(test.predictions, "actual_minutes", "predicted_minutes")
     error = np.abs(predicted - actual).mean()
@@ -60,10 +58,11 @@ def test_duration_model_beats_a_line_on_distance(split, tmp_path):
 
 
 @pytest.mark.parametrize("model, lowest", [(fare, 0), (duration, 1)])
-@pytest.mark.parametrize("training", [[trip()], awkward.trips() + STRANGE_TRIPS], ids=["one", "odd"])
+@pytest.mark.parametrize("training", [[trip()], awkward.trips() + STRANGE_TRIPS])
 def test_predictions_stay_finite_for_strange_trips(spark, tmp_path, model, lowest, training):
     parts = silver_of(spark, training), silver_of(spark, STRANGE_TRIPS)
-    predicted = [row[-1] for row in model.train_and_test(*parts, str(tmp_path)).predictions.collect()]
+    test = model.train_and_test(*parts, str(tmp_path))
+    predicted = [row[-1] for row in test.predictions.collect()]
     assert len(predicted) == len(STRANGE_TRIPS)
     assert all(lowest <= value < math.inf for value in predicted)
 
@@ -90,7 +89,11 @@ def test_no_training_trips_give_no_predictions(spark, tmp_path, model):
 def test_scoring_stream_scores_each_valid_trip_once_like_the_model(spark, landing, tmp_path):
     paths = [str(tmp_path / name) for name in ("model", "scores", "checkpoint")]
     model = fare.train_fare_model(silver_of(spark, awkward.trips()), paths[0])
-    files = [STRANGE_TRIPS[:3], [trip(), trip(), trip(fare_amount=0.0)], [trip("2002-01-01 10:00:00")]]
+    files = [
+        STRANGE_TRIPS[:3],
+        [trip(), trip(), trip(fare_amount=0.0)],
+        [trip("2002-01-01 10:00:00")],
+    ]
     for number, rows in enumerate(files):
         write_csv(landing / f"{number}.csv", rows)
         if number:
@@ -124,7 +127,8 @@ def forecast(spark, rows):
 
 
 def test_demand_that_repeats_weekly_is_forecast_without_error(spark):
-    actual, predicted = columns(forecast(spark, weekly_pattern()), "actual_trips", "predicted_trips")
+    forecasts = forecast(spark, weekly_pattern())
+    actual, predicted = columns(forecasts, "actual_trips", "predicted_trips")
     assert actual.any() and (actual == predicted).all()
 
 

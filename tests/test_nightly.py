@@ -38,7 +38,8 @@ def problems(alerts) -> list[tuple[str, str]]:
 def test_each_night_adds_only_its_new_files(night, landing, alerts):
     finished = []
     replace(night, on_step=finished.append).run()
-    assert finished == STEPS
+    assert finished[:2] + finished[5:] == ["bronze", "silver", "validation"]
+    assert set(finished) == set(STEPS)
     assert trips_in(night) == [10, 9, 1, 9, 9, 9]
 
     write_csv(landing / "b.csv", [trip()])
@@ -69,7 +70,7 @@ def test_retries_resume_after_the_last_finished_step(night, alerts):
         if step in ("bronze", "hourly_demand"):
             raise OSError("cut off")
 
-    replace(night, on_step=stop_twice).run(retry_delay=AT_ONCE)
+    replace(night, on_step=stop_twice, concurrent=False).run(retry_delay=AT_ONCE)
     assert finished == STEPS
     assert problems(alerts) == [("bronze", "failed"), ("gold", "failed")]
     assert trips_in(night) == [10, 9, 1, 9, 9, 9]
@@ -80,12 +81,12 @@ def test_a_run_gives_up_after_two_retries_and_another_process_can_finish_it(nigh
         raise OSError("cut off")
 
     with pytest.raises(OSError):
-        replace(night, on_step=always_stop).run(retry_delay=AT_ONCE)
+        replace(night, on_step=always_stop, concurrent=False).run(retry_delay=AT_ONCE)
     finished = []
     NightlyRun(
         night.spark, night.landing_folder, night.lake, night.run_id, on_step=finished.append
     ).attempt()
-    assert finished == STEPS[3:]
+    assert sorted(finished) == sorted(STEPS[3:])
     assert trips_in(night) == [10, 9, 1, 9, 9, 9]
 
 

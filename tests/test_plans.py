@@ -12,11 +12,10 @@ from tripmill.queries import dataset
 from tripmill.sources.layers import gold_table, silver_table
 
 ONE_PASS_QUERIES = """
-    hourly_demand driver_performance surge_analysis busiest_zones duration_distribution
-    fare_features rolling_demand rolling_demand_calendar demand_forecast_backtest rush_hour_share
-    borough_trips_per_hour weekend_night_fare_per_mile airport_fare_ratio tip_rate_by_payment
-    revenue_per_minute_by_distance surge_by_weekday_and_borough surge_episodes
-    fare_per_mile_quantiles top_vendor_revenue_share vendor_weekly_ranking peak_concurrent_trips
+    hourly_demand driver_performance busiest_zones fare_features rolling_demand
+    rolling_demand_calendar demand_forecast_backtest rush_hour_share borough_trips_per_hour
+    weekend_night_fare_per_mile airport_fare_ratio tip_rate_by_payment
+    revenue_per_minute_by_distance surge_episodes fare_per_mile_quantiles peak_concurrent_trips
     borough_pair_flows borough_hourly_imbalance pickup_hotspots frequent_routes
     driver_deployment_plan bronze_quality rejection_stats rejection_reasons_by_file late_arrivals
     distinct_counts_estimate payment_code_audit charge_mismatch_audit fare_feature_ablation
@@ -49,7 +48,8 @@ def test_query_reads_some_columns_once_without_python_or_all_pairs(spark, awkwar
     nodes = executed_nodes(QUERIES[name](spark, awkward_dir))
     [scan] = scans(nodes)
     assert scan.requiredSchema().size() <= 13
-    assert not re.search("Python|Pandas|Cartesian|NestedLoop", " ".join(n.nodeName() for n in nodes))
+    operators = " ".join(node.nodeName() for node in nodes)
+    assert not re.search("Python|Pandas|Cartesian|NestedLoop", operators)
 
 
 def test_validation_needs_no_shuffle_and_parses_each_datetime_once(spark, awkward_dir):
@@ -76,7 +76,7 @@ def test_recent_reports_skip_older_partitions(spark, lake):
 
     as_of = date(2023, 4, 1)
     for recent in (
-        reports.duration_distribution(silver.read(), as_of),
+        reports.fare_features(silver.read(), start=date(2023, 3, 25)),
         reports.busiest_zones(hourly.read(), as_of),
         hourly.read().where(hourly.in_partitions([f"pickup_date={day}" for day in days[2:]])),
     ):

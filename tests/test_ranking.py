@@ -1,25 +1,36 @@
-"""Distributed quantiles against sorting in Python."""
+"""Quantiles and rankings, both the way small tables take and the way large ones do."""
 
 import random
-from collections import defaultdict
+
+import pytest
 
 from tests.builders import frame
-from tests.comparison import assert_same_rows, rows_of
+from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
+from tripmill.operators import ranking
 from tripmill.operators.quantiles import Histogram
+from tripmill.queries import business
+from tripmill.queries.sql import statements
 from tripmill.schema import DOUBLE, TEXT, record
 
 VALUES = record(key=TEXT, value=DOUBLE)
 PERCENTS = (5, 25, 50, 55, 95, 100)
 
 
+@pytest.fixture(autouse=True, params=["whole groups", "range by range"])
+def ranking_strategy(request, monkeypatch):
+    if request.param == "range by range":
+        monkeypatch.setattr(ranking, "ONE_TASK_ROWS", -1)
+
+
 def at_rank(values: list[float], percent: int) -> float:
     return sorted(values)[-(-len(values) * percent // 100) - 1]
 
 
 def test_quantiles_are_exact_for_groups_of_every_shape(spark):
     chance = random.Random(1)
-    groups = defaultdict(list, {f"size {n}": [float(i + 1) for i in range(n)] for n in range(1, 61)})
+    groups = {f"size {n}": [float(i + 1) for i in range(n)] for n in range(1, 61)}
     groups["hot"] = [round(chance.lognormvariate(2, 1), 2) + 0.01 for _ in range(30_000)]
+    groups["signed"] = [chance.uniform(-50, 50) for _ in range(200)] + [0.0]
     groups["constant"] = [4.5] * 200
     groups["narrow"] = [10 + chance.random() / 1e6 for _ in range(200)]
     groups[None] = [10.0 ** chance.randrange(-200, 200) for _ in range(99)] + [float("inf")]
@@ -29,7 +40,8 @@ def test_quantiles_are_exact_for_groups_of_every_shape(spark):
     result = histogram.quantiles({f"p{p}": p / 100 for p in PERCENTS}, histogram.size())
 
     expected = [
-        (key, len(values), *(at_rank(values, p) for p in PERCENTS)) for key, values in groups.items()
+        (key, len(values), *(at_rank(values, p) for p in PERCENTS))
+        for key, values in groups.items()
     ]
     assert_same_rows(rows_of(result), expected, tolerance=0)
     overall = spark.range(1).select(histogram.overall_median()).first()[0]
@@ -40,3 +52,11 @@ def test_no_values_give_no_groups_and_no_median(spark):
     histogram = Histogram.of(frame(spark, [], VALUES), ["key"], "value")
     assert histogram.quantiles({"median": 0.5}).isEmpty()
     assert spark.range(1).select(histogram.overall_median()).first()[0] is None
+
+
+@pytest.mark.parametrize(
+    "query",
+    [business.top_vendor_revenue_share, business.vendor_weekly_ranking, business.fare_outliers],
+)
+def test_queries_that_rank_match_their_statements(spark, awkward_dir, query):
+    assert_matches_sql(query(spark, awkward_dir), statements()[query.__name__], awkward_dir)

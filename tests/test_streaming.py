@@ -37,9 +37,10 @@ def feed(spark, lake, monkeypatch):
         start()
         for rows in quarters[1:]:
             append_bronze(spark, lake.bronze, rows)
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="cut off"):
+        with monkeypatch.context() as patch:
             patch.setattr(DataStreamWriter, "foreachBatch", die_after_writing)
-            start()
+            with pytest.raises(StreamingQueryException, match="cut off"):
+                start()
         start()
         start()
 
@@ -97,7 +98,8 @@ def deliver(spark, lake, job, rows) -> None:
 def test_a_correction_leaves_no_trace_of_the_displaced_version(spark, lake, wrong_total):
     first = [trip("2002-01-01 10:00:00"), trip(trip_id="b", total_amount=wrong_total)]
     deliver(spark, lake, revenue.stream_vendor_revenue, [*first, trip(trip_id="c")])
-    corrections = [trip(trip_id=name, vendor_id="8", ingested_at=utc("2023-03-20")) for name in "ab"]
+    later = utc("2023-03-20")
+    corrections = [trip(trip_id=name, vendor_id="8", ingested_at=later) for name in "ab"]
     deliver(spark, lake, revenue.stream_vendor_revenue, corrections)
 
     stored = revenue.vendor_revenue_table(spark, lake.gold).read().drop("month_start")

@@ -18,9 +18,9 @@ from tripmill.sources.workspace import new_work_folder, shared_folder
 COLUMNS = record(part=INT, key=TEXT, value=INT)
 
 
-@pytest.fixture
-def table(spark, tmp_path) -> Table:
-    return Table(spark, str(tmp_path / "a table"), COLUMNS, ("part",))
+@pytest.fixture(params=[False, True], ids=["direct", "compact"])
+def table(spark, tmp_path, request) -> Table:
+    return Table(spark, str(tmp_path / "a table"), COLUMNS, ("part",), compact=request.param)
 
 
 @pytest.fixture

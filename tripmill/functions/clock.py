@@ -36,6 +36,11 @@ def utc_hour(instant: Column | str) -> Column:
     return (F.pmod(F.unix_seconds(instant), DAY) / HOUR).cast("int")
 
 
+def month_start(instant: Column | str) -> Column:
+    """The first day of an instant's month."""
+    return F.trunc(utc_date(instant), "month").alias("month_start")
+
+
 def period_start(instant: Column | str, seconds: int) -> Column:
     """The start of the clock period, ``seconds`` long, that holds an instant."""
     epoch = F.unix_seconds(instant)

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -54,7 +54,7 @@ def forecast_demand(hourly: DataFrame, start: date, test_start: date, end: date)
     else:
         stages = [
             VectorAssembler(inputCols=list(leads), outputCol="features"),
-            LinearRegression(solver="normal", regParam=_RIDGE_PENALTY),
+            GeneralizedLinearRegression(regParam=_RIDGE_PENALTY),
         ]
         corrected = Pipeline(stages=stages).fit(training).transform(ahead)
 

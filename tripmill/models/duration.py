@@ -26,8 +26,7 @@ DURATION_REGRESSION = TripRegression(
 
 
 def train_duration_model(training: DataFrame, model_path: str) -> PipelineModel | None:
-    """Fit the model on the plausible durations of valid trips and save it with its feature
-    encoding; None without such trips."""
+    """Fit the model on plausible durations and save it with its encoding; None without any."""
     model = DURATION_REGRESSION.fit(training.where(has_plausible_duration()))
     if model is not None:
         model.write().overwrite().save(model_path)

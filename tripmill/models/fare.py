@@ -10,16 +10,16 @@ from tripmill.operators.reports import with_fare_features
 
 # Validation lets absurd values through, so distance, speed and fare are held to what a cab can do.
 _MILES = "least(trip_distance, 500)"
-_MINUTES = f"{_MILES} / least(greatest(speed_miles_per_min, 0.08), 1)"
+_SPEED = "least(greatest(speed_miles_per_min, 0.08), 1)"
 
 # A meter charges for miles and minutes, at rates that change over the week.
 FARE_REGRESSION = TripRegression(
     numbers={
         "miles": _MILES,
-        "root_miles": f"sqrt({_MILES})",
-        "minutes": _MINUTES,
+        "root_miles": "sqrt(miles)",
+        "minutes": f"miles / {_SPEED}",
         **{
-            f"miles_{days}_{part}": f"if(day_type = '{days}' AND time_of_day = '{part}', {_MILES}, 0)"
+            f"miles_{days}_{part}": f"int(day_type = '{days}' AND time_of_day = '{part}') * miles"
             for days in ("weekday", "weekend")
             for part in TIMES_OF_DAY
         },

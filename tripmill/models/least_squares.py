@@ -65,8 +65,8 @@ def vendor_tariffs(trips: DataFrame) -> DataFrame:
 def fare_feature_ablation(trips: DataFrame) -> DataFrame:
     """Cross-validated errors of linear fare models that add one feature at a time.
 
-    Feature set 1 is the distance; 2 adds the speed, capped at a mile a minute; 3 the rush-hour flag;
-    4 the same-borough flag. A trip's fold is its day of the month modulo 3. ``rmse`` and ``r2`` are
+    Feature set 1 is the distance; 2 adds the speed, capped at a mile a minute; 3 the rush flag; 4
+    the same-borough flag. A trip's fold is its day of the month modulo 3. ``rmse`` and ``r2`` are
     null where they are undefined or the fit is not unique.
     """
     features = {
@@ -109,33 +109,37 @@ def _fold_moments(sample: DataFrame, names: list[str]) -> DataFrame:
 
 
 def _train_and_test_moments(folds: DataFrame, names: list[str]) -> DataFrame:
-    """Add the mean products about the training means: ``train_<a>_<b>`` over the other folds and
-    ``test_<a>_<b>`` over the fold itself. The window holds one row per fold."""
-    everyone = F.collect_list(F.struct("*")).over(Window.partitionBy())
-    is_training = lambda other: (other["fold"] != F.col("fold")) & (other["trips"] > 0)
+    """One row per held-out fold, with the mean products of the variables about training means.
 
-    def training_mean(value) -> Column:
-        def total(term) -> Column:
-            return F.aggregate("training", F.lit(0.0), lambda sum_, fold: sum_ + term(fold))
+    ``train_<a>_<b>`` is taken over the other folds, and ``test_<a>_<b>`` over the fold itself.
+    """
+    splits = folds.withColumn("held_out", F.explode(F.sequence(F.lit(0), F.lit(FOLDS - 1))))
+    split, is_test = Window.partitionBy("held_out"), F.col("fold") == F.col("held_out")
+    weight = F.when(~is_test, F.col("trips"))
+    splits = splits.withColumn("share", F.try_divide(weight, F.sum(weight).over(split)))
 
-        return F.try_divide(total(lambda f: f["trips"] * value(f)), total(lambda f: f["trips"]))
+    def in_training(value: Column) -> Column:
+        return F.sum(value * F.col("share"))
 
-    def product(fold: Column, a: str, b: str) -> Column:
-        shift_a, shift_b = (fold[name] - F.col(f"centre_{name}") for name in (a, b))
-        return fold[f"{a}_{b}"] + shift_a * shift_b
+    def in_test(value: Column) -> Column:
+        return F.max(F.when(is_test, value))
 
-    folds = folds.withColumns({"own": F.struct("*"), "everyone": everyone})
-    folds = folds.withColumn("training", F.filter("everyone", is_training))
-    folds = folds.withColumns(
-        {f"centre_{name}": training_mean(lambda fold: fold[name]) for name in names}
-    )
-    moments = {}
-    for a, b in combinations_with_replacement(names, 2):
-        moments[f"train_{a}_{b}"] = training_mean(lambda fold: product(fold, a, b))
-        moments[f"test_{a}_{b}"] = product(F.col("own"), a, b)
-    folds = folds.withColumns(moments)
-    return folds.withColumns(
-        {f"size_{n}": F.col(f"train_{n}_{n}") + F.col(f"centre_{n}") ** 2 for n in names}
+    shifts = {f"shift_{name}": F.col(name) - in_training(F.col(name)).over(split) for name in names}
+    products = {
+        f"{a}_{b}": F.col(f"{a}_{b}") + F.col(f"shift_{a}") * F.col(f"shift_{b}")
+        for a, b in combinations_with_replacement(names, 2)
+    }
+    mean_squares = {name: F.col(f"{name}_{name}") + F.col(name) ** 2 for name in names}
+    return (
+        splits.withColumns(shifts)
+        .groupBy("held_out")
+        .agg(
+            *(in_test(F.col(name)).alias(name) for name in ("trips", "fare_varies", "fare_fare")),
+            *(in_training(value).alias(f"size_{name}") for name, value in mean_squares.items()),
+            *(in_training(value).alias(f"train_{pair}") for pair, value in products.items()),
+            *(in_test(value).alias(f"test_{pair}") for pair, value in products.items()),
+        )
+        .withColumnRenamed("held_out", "fold")
     )
 
 

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import FeatureHasher, SQLTransformer, VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +22,8 @@ class TripRegression:
 
     ``categories`` are hashed rather than indexed. That needs no pass to learn a vocabulary, keeps
     the model's size fixed however many spellings occur, and lets null and unseen values through.
-    The normal equations are summed in one pass over the training trips.
+    The normal equations are summed in one pass over the training trips; ``LinearRegression`` would
+    take a second one for its summary.
     """
 
     numbers: Mapping[str, str]
@@ -43,7 +44,7 @@ class TripRegression:
                 inputCols=list(self.categories), outputCol="hashed", numFeatures=_HASHED_FEATURES
             ),
             VectorAssembler(inputCols=[*self.numbers, "hashed"], outputCol="features"),
-            LinearRegression(solver="normal", regParam=_RIDGE_PENALTY, weightCol="weight"),
+            GeneralizedLinearRegression(regParam=_RIDGE_PENALTY, weightCol="weight"),
             SQLTransformer(statement=f"SELECT *, {self.prediction} FROM __THIS__"),
         ]
         targets = {"label": F.expr(self.label), "weight": F.expr(self.weight)}

@@ -41,37 +41,34 @@ def column_profile(bronze: DataFrame) -> DataFrame:
     For numbers, NaN counts as blank and is left out of the range. For text the range is that of the
     lengths. Each column is read once and reduced to its distinct values before the shuffle.
     """
-    value = F.col("value")
     texts = [field.name for field in schema.TRIP if field.dataType == schema.TEXT]
     numbers = [name for name in schema.TRIP_COLUMNS if name not in texts]
+    is_nan = F.isnan("value")
+    return _profile(bronze, texts, is_blank("value"), F.length("value")).union(
+        _profile(bronze, numbers, is_nan, F.when(~is_nan, F.col("value")))
+    )
 
-    def distinct_values(names: list[str], blank: Column, extent: Column) -> DataFrame:
-        cells = bronze.unpivot([], names, "column_name", "value")
-        return cells.groupBy("column_name", "value").agg(
-            F.count("*").alias("rows"),
-            value.isNull().alias("is_null"),
-            blank.alias("is_blank"),
-            extent.cast("double").alias("extent"),
-        ).drop("value")
-
-    def rows_where(condition: Column) -> Column:
-        return F.zeroifnull(F.sum(F.when(condition, F.col("rows"))))
 
+def _profile(rows: DataFrame, names: list[str], blank: Column, extent: Column) -> DataFrame:
+    """Profile columns of one kind; ``blank`` and ``extent`` are expressions of their ``value``."""
+    cells = rows.select(F.posexplode(F.array(*names)).alias("position", "value"))
     # A bare row per column keeps the column in the profile of an empty table.
-    names = F.explode(F.lit(list(schema.TRIP_COLUMNS))).alias("column_name")
-    values = (
-        distinct_values(texts, is_blank(value), F.length(value))
-        .union(distinct_values(numbers, F.isnan(value), F.when(~F.isnan(value), value)))
-        .unionByName(bronze.sparkSession.range(1).select(names), allowMissingColumns=True)
-    )
-    return values.groupBy("column_name").agg(
-        F.zeroifnull(F.sum("rows")).alias("row_count"),
-        rows_where(F.col("is_null")).alias("null_count"),
-        rows_where(F.col("is_blank")).alias("blank_count"),
-        F.count_if(~F.col("is_null")).alias("distinct_count"),
-        F.min("extent").alias("min_value"),
-        F.max("extent").alias("max_value"),
+    bare = rows.sparkSession.range(len(names), numPartitions=1).toDF("position")
+    values = cells.groupBy("position", "value").count().unionByName(bare, allowMissingColumns=True)
+
+    def rows_where(condition: Column) -> Column:
+        return F.zeroifnull(F.sum(F.when(condition, F.col("count"))))
+
+    figures = values.groupBy("position").agg(
+        F.lit(names)[F.col("position")].alias("column_name"),
+        rows_where(F.lit(True)).alias("row_count"),
+        rows_where(F.isnull("value")).alias("null_count"),
+        rows_where(blank).alias("blank_count"),
+        F.count("value").alias("distinct_count"),
+        F.min(extent).cast("double").alias("min_value"),
+        F.max(extent).cast("double").alias("max_value"),
     )
+    return figures.drop("position")
 
 
 def duplicate_trip_audit(bronze: DataFrame) -> DataFrame:

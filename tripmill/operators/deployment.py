@@ -1,6 +1,6 @@
 """An hour-by-hour plan for moving idle vehicles to where pickups are expected."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -41,7 +41,8 @@ def forecast_balance(trips: DataFrame, plan_date: date, weeks: int = HISTORY_WEE
         moment = F.timestamp_seconds(F.unix_seconds(f"{end}_datetime") + delay)
         days_back = F.datediff(F.lit(plan_date), clock.utc_date(moment))
         is_like_day = days_back.between(7, 7 * weeks) & (days_back % 7 == 0)
-        return [F.when(is_like_day, clock.utc_hour(moment)).alias("plan_hour"), *AREA_GRID.cell(end)]
+        hour = F.when(is_like_day, clock.utc_hour(moment))
+        return [hour.alias("plan_hour"), *AREA_GRID.cell(end)]
 
     history = count_trip_ends(trips, hour_and_area).where(F.col("plan_hour").isNotNull())
     return history.select(
@@ -106,7 +107,7 @@ def _claim_within_blocks(areas: DataFrame, width: int) -> DataFrame:
     Adds the area's claim as ``claim_<width>``, and takes it off the ``surplus``.
     """
     surplus = F.col("surplus")
-    block = F.array(F.lit(width), F.floor(F.col("cell_y") / width), F.floor(F.col("cell_x") / width))
+    block = F.array(F.lit(width), *(F.floor(F.col(axis) / width) for axis in ("cell_y", "cell_x")))
     in_block = Window.partitionBy("plan_hour", "block")
     movable = F.least(*(F.sum(F.greatest(s, F.lit(0))).over(in_block) for s in (surplus, -surplus)))
     own_side = Window.partitionBy("plan_hour", "block", "side").orderBy("cell_y", "cell_x")

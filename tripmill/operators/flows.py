@@ -9,7 +9,7 @@ from tripmill.functions.clock import HOUR, MINUTE, period_start, utc_date
 from tripmill.functions.exact import exact_mean, exact_sum
 from tripmill.functions.geo import TRIP_ENDS, Grid
 from tripmill.functions.trips import duration_seconds, starts_in_rush
-from tripmill.sources.workspace import materialize
+from tripmill.sources.workspace import cached, materialize
 
 # Cells of about a third and two thirds of a mile.
 BLOCK_GRID = Grid(200)
@@ -105,18 +105,18 @@ def fleet_drift(trips: DataFrame, shift_trips: int = 12) -> DataFrame:
     origin, destination = ["pickup_y", "pickup_x"], ["dropoff_y", "dropoff_x"]
     ends = routes.select(*origin, "trips").union(routes.select(*destination, F.lit(0)))
     cells = materialize(ends.groupBy(*origin).agg(F.sum("trips").alias("pickups")))
+    share_of_pickups = F.col("pickups") / cells.agg(F.sum("pickups")).scalar()
+    fleet = demand = cells.select(*origin, share_of_pickups.alias("share"))
 
     # Tables with a row per cell are broadcast: they have at most BLOCK_GRID.max_cells rows.
     chance = (F.col("trips") / F.col("pickups")).alias("chance")
     onward = routes.join(F.broadcast(cells), origin).select(*origin, *destination, chance)
-    moves = onward.union(cells.where(F.col("pickups") == 0).select(*origin, *origin, F.lit(1.0)))
-
-    share_of_pickups = F.col("pickups") / cells.agg(F.sum("pickups")).scalar()
-    fleet = demand = cells.select(*origin, share_of_pickups.alias("share"))
-    for _ in range(shift_trips):
-        arrivals = moves.join(F.broadcast(fleet), origin).groupBy(*destination)
-        fleet = arrivals.agg(F.sum(F.col("share") * F.col("chance"))).toDF(*origin, "share")
-
-    before = demand.toDF("cell_y", "cell_x", "demand_share")
-    after = fleet.toDF("cell_y", "cell_x", "fleet_share")
-    return before.join(F.broadcast(after), ["cell_y", "cell_x"], "left").fillna(0, "fleet_share")
+    stranded = cells.select(*origin, *origin, (F.col("pickups") == 0).cast("double"))
+    # With the moves kept by destination, no step has to shuffle them.
+    with cached(onward.union(stranded).repartition(*destination)) as moves:
+        for _ in range(shift_trips):
+            arrivals = moves.join(F.broadcast(fleet), origin).groupBy(*destination)
+            fleet = arrivals.agg(F.sum(F.col("share") * F.col("chance"))).toDF(*origin, "share")
+        shares = fleet.toDF(*origin, "fleet_share").join(F.broadcast(demand), origin)
+        result = materialize(shares.select(*origin, "share", "fleet_share"))
+    return result.toDF("cell_y", "cell_x", "demand_share", "fleet_share")

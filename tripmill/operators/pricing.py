@@ -14,6 +14,8 @@ from tripmill.operators.quantiles import Histogram
 EPISODE_MULTIPLIER = 1.25
 OUTLIER_SPREADS = 3
 
+_RATE_QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
+
 
 def surge_by_weekday_and_borough(trips: DataFrame) -> DataFrame:
     """The surge per borough, day of the week and time of day, with each borough's peak marked."""
@@ -31,8 +33,10 @@ def surge_by_weekday_and_borough(trips: DataFrame) -> DataFrame:
 
 
 def surge_episodes(trips: DataFrame, threshold: float = EPISODE_MULTIPLIER) -> DataFrame:
-    """Runs of consecutive hours in which a borough's mean fare reached ``threshold`` times its
-    mean outside the rushes. An hour without trips ends a run; midnight does not."""
+    """Runs of hours in which a borough's mean fare reached ``threshold`` times its off-peak mean.
+
+    An hour without trips ends a run; midnight does not.
+    """
     hours = trips.groupBy(
         "pickup_borough",
         period_start("pickup_datetime", HOUR).alias("hour_start"),
@@ -65,7 +69,7 @@ def surge_episodes(trips: DataFrame, threshold: float = EPISODE_MULTIPLIER) -> D
 
 
 def fare_outliers(trips: DataFrame, spreads: float = OUTLIER_SPREADS) -> DataFrame:
-    """Trips whose fare is more than ``spreads`` interquartile ranges outside their peers' quartiles.
+    """Trips whose fare is over ``spreads`` interquartile ranges outside their peers' quartiles.
 
     Peers share the time of day and the whole miles of their distance.
     """
@@ -93,6 +97,13 @@ def fare_outliers(trips: DataFrame, spreads: float = OUTLIER_SPREADS) -> DataFra
 
 
 def fare_per_mile_quantiles(trips: DataFrame) -> DataFrame:
-    """The low, middle and high fare per mile of each vendor in each distance category."""
-    rates = Histogram.of(trips, ["vendor_id", "distance_category"], "fare_per_mile")
-    return rates.quantiles({"p05": 0.05, "p50": 0.5, "p95": 0.95}, rates.size().alias("trip_count"))
+    """The low, middle and high fare per mile of each vendor in each distance category.
+
+    These ratios rarely repeat, so a histogram would not shrink them. A sketch does, and gives
+    actual values whose rank is off by at most one in 10,000.
+    """
+    quantiles = F.percentile_approx("fare_per_mile", list(_RATE_QUANTILES.values()))
+    return trips.groupBy("vendor_id", "distance_category").agg(
+        F.count("*").alias("trip_count"),
+        *(quantiles[position].alias(name) for position, name in enumerate(_RATE_QUANTILES)),
+    )

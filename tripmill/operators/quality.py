@@ -1,5 +1,4 @@
-"""Figures on the health of the layers: what is rejected, how late it comes, and whether the layers
-agree."""
+"""The health of the layers: what is rejected, how late it comes, and whether they agree."""
 
 from functools import reduce
 
@@ -21,7 +20,7 @@ def _rate(part: Column, whole: Column) -> Column:
 
 
 def rejection_figures() -> list[Column]:
-    """Aggregates over enriched rows: ``total_records``, ``rejected_records``, ``rejection_rate``."""
+    """Aggregates over enriched rows: all records, the rejected ones and their rate."""
     total, rejected = F.count("*"), F.count_if(validity.is_rejected())
     return [
         total.alias("total_records"),
@@ -53,7 +52,8 @@ def rejection_stats(bronze: DataFrame) -> DataFrame:
 def rejection_reasons_by_file(bronze: DataFrame) -> DataFrame:
     """For each source file, the rows that break each rule. A row may break several."""
     total, *verdict = rejection_figures()
-    reasons = [F.count_if(bad).alias(f"bad_{rule}") for rule, bad in validity.broken_rules().items()]
+    rules = validity.broken_rules()
+    reasons = [F.count_if(is_broken).alias(f"bad_{name}") for name, is_broken in rules.items()]
     by_file = enrich(bronze).groupBy("source_file").agg(total, *reasons, *verdict)
     return by_file.withColumn("over_limit", over_rejection_limit())
 

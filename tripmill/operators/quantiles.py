@@ -1,87 +1,67 @@
 """Exact quantiles of groups of any size.
 
 Rows are first counted per distinct value, which for fares and durations shrinks them by orders of
-magnitude before the shuffle. Values are then ranked within narrow ranges, each told how many rows
-lie below it. No task sorts a whole group, and results do not vary with the partitioning, as those
-of a sketch do.
+magnitude before the shuffle. Unlike with a sketch, no task has to merge a whole group, and results
+do not vary with the partitioning.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.functions.exact import MILLION, millionths
-
-# Ranges per doubling of the value: each spans about half a percent.
-_RANGES_PER_OCTAVE = 128
+from tripmill.operators.ranking import magnitude, with_running_count
+from tripmill.sources.workspace import materialize
 
 
 @dataclass(frozen=True)
 class Histogram:
-    """How often each positive ``value`` occurs per group, in the ``frequency`` of ``counts``."""
+    """How often each non-null ``value`` occurs per group, in the ``frequency`` of ``counts``."""
 
     counts: DataFrame
     keys: tuple[str, ...]
     value: str
+    max_rows: int
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], value: str) -> "Histogram":
-        """Count the values of ``rows`` per group. A null key is a group like any other."""
-        counts = rows.groupBy(*keys, value).agg(F.count("*").alias("frequency"))
-        return cls(counts, tuple(keys), value)
-
-    def mean(self) -> Column:
-        """Aggregate over ``counts``: the mean value."""
-        total = F.sum(millionths(self.value) * F.col("frequency"))
-        return total / F.sum("frequency") / MILLION
+        """Count the values of ``rows`` per group, right away. A null key is a group too."""
+        counts = materialize(rows.groupBy(*keys, value).agg(F.count("*").alias("frequency")))
+        return cls(counts, tuple(keys), value, counts.count())
 
     def size(self) -> Column:
         """Aggregate over ``counts``: the number of rows counted."""
         return F.sum("frequency")
 
+    def mean(self) -> Column:
+        """Aggregate over ``counts``: the mean value."""
+        return F.sum(millionths(self.value) * F.col("frequency")) / self.size() / MILLION
+
     def quantiles(self, fractions: Mapping[str, float], *measures: Column) -> DataFrame:
         """One row per group, with ``measures`` and a column for each named fraction.
 
         The quantile ``p`` of ``n`` values is the one at ascending rank ``ceil(p * n)``.
         """
+        ranked = with_running_count(
+            self.counts,
+            self.keys,
+            magnitude(self.value),
+            self.value,
+            max_rows=self.max_rows,
+            weight=F.col("frequency"),
+        )
+        rank, size = F.col("running_count"), F.col("group_size")
         picks = []
         for name, fraction in fractions.items():
             share = Fraction(str(fraction))
-            reached = F.col("rank") * share.denominator >= F.col("group_size") * share.numerator
+            reached = rank * share.denominator >= size * share.numerator
             picks.append(F.min(F.when(reached, F.col(self.value))).alias(name))
-        return self._ranked().groupBy(*self.keys).agg(*measures, *picks)
+        return ranked.groupBy(*self.keys).agg(*measures, *picks)
 
     def overall_median(self) -> Column:
-        """The median of all groups together, as a scalar subquery that reuses their shuffle."""
-        return Histogram(self.counts, (), self.value).quantiles({"median": 0.5}).scalar()
-
-    def _ranked(self) -> DataFrame:
-        """The counts with the ``rank`` of each value's last row and their ``group_size``."""
-        value_range = F.floor(F.log2(self.value) * _RANGES_PER_OCTAVE).alias("value_range")
-        values = self.counts.select(*self.keys, value_range, self.value, "frequency")
-
-        group = Window.partitionBy(*self.keys)
-        earlier = group.orderBy("value_range").rowsBetween(Window.unboundedPreceding, -1)
-        ranges = values.groupBy(*self.keys, "value_range").agg(self.size().alias("size"))
-        offsets = ranges.select(
-            *self.keys,
-            "value_range",
-            F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("rows_below"),
-            F.sum("size").over(group).alias("group_size"),
-        )
-
-        # An offset row has no value, so it sorts first in its range and starts the running count.
-        so_far = (
-            Window.partitionBy(*self.keys, "value_range")
-            .orderBy(F.asc_nulls_first(self.value))
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        )
-        return values.unionByName(offsets, allowMissingColumns=True).withColumns(
-            {
-                "rank": F.sum(F.coalesce("frequency", "rows_below")).over(so_far),
-                "group_size": F.max("group_size").over(so_far),
-            }
-        )
+        """The median of all groups together, as a scalar subquery."""
+        pooled = self.counts.groupBy(self.value).agg(self.size().alias("frequency"))
+        return replace(self, counts=pooled, keys=()).quantiles({"median": 0.5}).scalar()

@@ -80,12 +80,15 @@ def _revenue_with_surge(hourly: DataFrame, surge: DataFrame, keys: list[str]) ->
     )
 
 
+def duration_histogram(trips: DataFrame) -> Histogram:
+    """The plausible durations in seconds, by distance category and time of day."""
+    timed = trips.where(has_plausible_duration()).withColumn("seconds", duration_seconds())
+    return Histogram.of(timed, ["distance_category", "time_of_day"], "seconds")
+
+
 def duration_distribution(trips: DataFrame, as_of: date | None = None) -> DataFrame:
     """Percentiles and mean of the last 7 days' plausible durations, by distance and time of day."""
-    keys = ["distance_category", "time_of_day"]
-    recent = trips.where(picked_up_since(or_today(as_of) - DURATION_PERIOD))
-    timed = recent.where(has_plausible_duration()).withColumn("seconds", duration_seconds())
-    durations = Histogram.of(timed, keys, "seconds")
+    durations = duration_histogram(trips.where(picked_up_since(or_today(as_of) - DURATION_PERIOD)))
     in_seconds = durations.quantiles(
         _DURATION_PERCENTILES,
         durations.size().alias("trip_count"),
@@ -95,7 +98,7 @@ def duration_distribution(trips: DataFrame, as_of: date | None = None) -> DataFr
         rounded(F.col(name) / MINUTE, 1).alias(name)
         for name in (*_DURATION_PERCENTILES, "avg_minutes")
     ]
-    return in_seconds.select(*keys, "trip_count", *in_minutes).orderBy(*keys)
+    return in_seconds.select(*durations.keys, "trip_count", *in_minutes).orderBy(*durations.keys)
 
 
 def with_fare_features(trips: DataFrame) -> DataFrame:

@@ -1,18 +1,20 @@
 """Comparing vendors by revenue, fleet size and punctuality, from valid trips.
 
-Trips are aggregated before any window, so a vendor with most of the trips weighs no more in a
-window than the smallest one.
+Trips are aggregated before any window, so a vendor with most of the trips weighs no more than the
+smallest one. When vendors are many, those of a day or week are ranked range by range.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmill.functions.clock import MINUTE, utc_date
+from tripmill.functions.clock import DAY, MINUTE, utc_date
 from tripmill.functions.exact import exact_sum, rounded_sum
 from tripmill.functions.trips import duration_seconds
 from tripmill.functions.validity import has_plausible_duration
 from tripmill.operators.flows import count_trip_ends
-from tripmill.operators.quantiles import Histogram
+from tripmill.operators.ranking import magnitude, with_running_count
+from tripmill.operators.reports import duration_histogram
+from tripmill.sources.workspace import materialize
 
 SERVICE_LEVEL = 0.95
 
@@ -22,25 +24,32 @@ def top_vendor_revenue_share(trips: DataFrame) -> DataFrame:
 
     Trips without a vendor count in the day's revenue, but form no vendor.
     """
-    vendors = trips.groupBy("pickup_date", "vendor_id").agg(
-        F.count("*").alias("trips"), exact_sum(F.zeroifnull("total_amount")).alias("revenue")
-    )
-    day = Window.partitionBy("pickup_date")
-    by_trips = day.orderBy(F.isnull("vendor_id"), F.desc("trips"), "vendor_id")
-    is_top = F.row_number().over(by_trips) <= F.ceil(F.count("vendor_id").over(day) / 10)
-
-    top_revenue, total_revenue = exact_sum("revenue_if_top"), exact_sum("revenue")
-    return (
-        vendors.withColumn("revenue_if_top", F.when(is_top, F.col("revenue")).otherwise(0))
-        .groupBy("pickup_date")
-        .agg(
-            F.count("vendor_id").alias("vendor_count"),
-            F.ceil(F.count("vendor_id") / 10).alias("top_vendor_count"),
-            top_revenue.alias("top_revenue"),
-            total_revenue.alias("total_revenue"),
-            F.try_divide(top_revenue, total_revenue).alias("revenue_share"),
+    vendors = materialize(
+        trips.groupBy("pickup_date", "vendor_id").agg(
+            F.count("*").alias("trips"), exact_sum(F.zeroifnull("total_amount")).alias("revenue")
         )
     )
+    is_known = F.col("vendor_id").isNotNull()
+    # Many small vendors tie on trips, so the start of their id divides them further.
+    most_trips_first = F.struct(-F.col("trips"), F.substring("vendor_id", 1, 2))
+    ranked = with_running_count(
+        vendors,
+        ["pickup_date"],
+        most_trips_first,
+        "vendor_id",
+        max_rows=vendors.count(),
+        weight=is_known.cast("int"),
+    )
+    is_top = is_known & (F.col("running_count") <= F.ceil(F.col("group_size") / 10))
+
+    top_revenue = exact_sum(F.when(is_top, F.col("revenue")).otherwise(0))
+    return ranked.groupBy("pickup_date").agg(
+        F.count("vendor_id").alias("vendor_count"),
+        F.count_if(is_top).alias("top_vendor_count"),
+        top_revenue.alias("top_revenue"),
+        exact_sum("revenue").alias("total_revenue"),
+        F.try_divide(top_revenue, exact_sum("revenue")).alias("revenue_share"),
+    )
 
 
 def weekly_ranking(trips: DataFrame) -> DataFrame:
@@ -48,7 +57,7 @@ def weekly_ranking(trips: DataFrame) -> DataFrame:
     weekday = F.weekday("pickup_date")
     # One bit per weekday counts the active days without a distinct aggregate's extra shuffle.
     active_days = F.bit_count(F.bit_or(F.call_function("shiftleft", F.lit(1), weekday)))
-    weeks = (
+    weeks = materialize(
         trips.where(F.col("vendor_id").isNotNull())
         .groupBy(F.date_sub("pickup_date", weekday).alias("week_start"), "vendor_id")
         .agg(
@@ -57,11 +66,15 @@ def weekly_ranking(trips: DataFrame) -> DataFrame:
             rounded_sum(F.zeroifnull("total_amount")).alias("revenue"),
         )
     )
-    by_revenue = Window.partitionBy("week_start").orderBy(F.desc("revenue"))
+    counted = with_running_count(
+        weeks, ["week_start"], magnitude("revenue"), "revenue", max_rows=weeks.count()
+    )
+    higher = F.col("group_size") - F.col("running_count")
+    ranked = counted.select(*weeks.columns, (higher + 1).cast("int").alias("revenue_rank"))
     week_before = (
         Window.partitionBy("vendor_id").orderBy(F.unix_date("week_start")).rangeBetween(-7, -7)
     )
-    return weeks.withColumn("revenue_rank", F.rank().over(by_revenue)).withColumns(
+    return ranked.withColumns(
         {
             "previous_revenue": F.max("revenue").over(week_before),
             "previous_rank": F.max("revenue_rank").over(week_before),
@@ -80,24 +93,31 @@ def peak_concurrent_trips(trips: DataFrame) -> DataFrame:
         trips, lambda end: [F.col("vendor_id"), F.col(f"{end}_datetime").alias("moment")]
     )
     change = F.col("pickups") - F.col("dropoffs")
-    through_day = Window.partitionBy("vendor_id", "pickup_date").orderBy("moment")
+    so_far = (
+        Window.partitionBy("pickup_date", "vendor_id")
+        .orderBy("moment")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
     swept = seconds.withColumn("pickup_date", utc_date("moment")).withColumn(
-        "rise", F.sum(change).over(through_day)
+        "rise", F.sum(change).over(so_far)
     )
-    highest_then_earliest = F.struct((-F.col("rise")).alias("fall"), "moment")
-    days = swept.groupBy("vendor_id", "pickup_date").agg(
+    # One number orders pickups by their count and then by being early, and keeps both recoverable.
+    score = F.col("rise") * DAY - F.pmod(F.unix_seconds("moment"), DAY)
+    days = swept.groupBy("pickup_date", "vendor_id").agg(
         F.sum("pickups").alias("trip_count"),
         F.sum(change).alias("day_change"),
-        F.min(F.when(F.col("pickups") > 0, highest_then_earliest)).alias("peak"),
+        F.max(F.when(F.col("pickups") > 0, score)).alias("best"),
     )
+
     through_history = Window.partitionBy("vendor_id").orderBy("pickup_date")
     carried_over = F.sum("day_change").over(through_history) - F.col("day_change")
+    day_start = F.unix_date("pickup_date").cast("long") * DAY
     return days.select(
         "vendor_id",
         "pickup_date",
         "trip_count",
-        (carried_over - F.col("peak.fall")).alias("peak_trips"),
-        F.col("peak.moment").alias("peak_at"),
+        (carried_over + F.ceil(F.col("best") / DAY)).alias("peak_trips"),
+        F.timestamp_seconds(day_start + F.pmod(-F.col("best"), DAY)).alias("peak_at"),
     ).where(F.col("trip_count") > 0)
 
 
@@ -109,17 +129,14 @@ def duration_breaches(
     The limit is the ``service_level`` quantile of the ``history`` trips with the same distance
     category and time of day. Implausible durations and trips without such history are left out.
     """
-    keys = ["distance_category", "time_of_day"]
-    history, recent = (
-        trips.where(has_plausible_duration()).withColumn("seconds", duration_seconds())
-        for trips in (history, recent)
-    )
+    durations = duration_histogram(history)
     # At most 4 categories times 4 times of day.
-    limits = Histogram.of(history, keys, "seconds").quantiles({"limit": service_level})
-    excess = F.greatest(F.col("seconds") - F.col("limit"), F.lit(0.0))
+    limits = F.broadcast(durations.quantiles({"limit": service_level}))
+    excess = F.greatest(duration_seconds() - F.col("limit"), F.lit(0.0))
     breaches = F.count_if(excess > 0)
     return (
-        recent.join(F.broadcast(limits), keys)
+        recent.where(has_plausible_duration())
+        .join(limits, list(durations.keys))
         .groupBy("vendor_id")
         .agg(
             F.count("*").alias("trip_count"),

@@ -1,11 +1,12 @@
 """Building the gold tables from silver, and accounting for what they hold."""
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmill.concurrency import run_together
 from tripmill.functions.exact import rounded_sum
 from tripmill.operators.gold import GOLD_BUILDERS, GOLD_TRIP_COLUMNS
 from tripmill.sources.files import require_separate
@@ -22,9 +23,12 @@ def build_gold(
     """
     require_separate(spark, silver=silver_path, gold=gold_folder)
     trips = silver_table(spark, silver_path).read()
-    for name in tables:
+
+    def build(name: str) -> None:
         gold_table(spark, gold_folder, name).write(GOLD_BUILDERS[name](trips))
 
+    run_together(spark, [partial(build, name) for name in tables])
+
 
 def gold_accounts(spark: SparkSession, gold_folder: str) -> DataFrame:
     """The rows, trips and revenue that each stored gold table holds per pickup date."""

@@ -18,6 +18,7 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmill.concurrency import run_together
 from tripmill.operators.gold import GOLD_TRIP_COLUMNS
 from tripmill.operators.quality import totals_side_by_side
 from tripmill.plans.bronze import load_bronze
@@ -64,7 +65,7 @@ class NightlyRun:
 
     A scheduler should pass its own name for the night as ``run_id``, so that its retries resume.
     ``notify`` receives every alert, and is the place to send mail or pages. ``on_step`` hears of
-    each finished step.
+    each finished step. The gold tables are built side by side unless ``concurrent`` is off.
     """
 
     spark: SparkSession
@@ -74,6 +75,7 @@ class NightlyRun:
     notify: Callable[[Alert], None] = log_alert
     on_step: Callable[[str], None] = _log_step
     deadlines: Mapping[str, timedelta] = field(default_factory=DEADLINES.copy)
+    concurrent: bool = True
 
     def run(self, retries: int = RETRIES, retry_delay: timedelta = RETRY_DELAY) -> None:
         """Finish the night, retrying after any failure other than bad data."""
@@ -90,13 +92,20 @@ class NightlyRun:
     def attempt(self) -> None:
         """Run the unfinished steps in order. A failure is reported, and stops all later stages."""
         for stage, steps in self._stages().items():
+            jobs = [partial(self._once, step, work) for step, work in steps.items()]
             with self._watching(stage):
-                for step, work in steps.items():
-                    marker = f"{self.lake.state}/runs/{quote(self.run_id, safe='')}/{step}"
-                    if not files.exists(self.spark, marker):
-                        work()
-                        files.touch(self.spark, marker)
-                        self.on_step(step)
+                if self.concurrent:
+                    run_together(self.spark, jobs)
+                else:
+                    for job in jobs:
+                        job()
+
+    def _once(self, step: str, work: Callable[[], object]) -> None:
+        marker = f"{self.lake.state}/runs/{quote(self.run_id, safe='')}/{step}"
+        if not files.exists(self.spark, marker):
+            work()
+            files.touch(self.spark, marker)
+            self.on_step(step)
 
     def _stages(self) -> dict[str, dict[str, Callable[[], object]]]:
         spark, lake = self.spark, self.lake

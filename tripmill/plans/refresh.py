@@ -5,13 +5,15 @@ the layer below, so the result equals a full rebuild and a repeat changes nothin
 """
 
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from tripmill.concurrency import run_together
 from tripmill.operators.gold import GOLD_BUILDERS
 from tripmill.operators.silver import raw_pickup_in, valid_trips
-from tripmill.sources.layers import GOLD_TABLES, bronze_table, gold_table, silver_table
+from tripmill.sources.layers import DATED_GOLD_TABLES, bronze_table, gold_table, silver_table
 
 
 def refresh_silver_months(
@@ -44,8 +46,9 @@ def refresh_gold_dates(
         month = F.make_date("pickup_year", "pickup_month", F.lit(1))
         in_months = month.isin(sorted({day.replace(day=1) for day in dates}))
         on_dates = trips.where(in_months & F.col("pickup_date").isin(dates))
-        for name in GOLD_TABLES:
-            table = gold_table(spark, gold_folder, name)
-            if table.partition_by:
-                table.replace_partitions(GOLD_BUILDERS[name](on_dates))
+
+        def renew(name: str) -> None:
+            gold_table(spark, gold_folder, name).replace_partitions(GOLD_BUILDERS[name](on_dates))
+
+        run_together(spark, [partial(renew, name) for name in DATED_GOLD_TABLES])
     return dates

@@ -32,7 +32,8 @@ def demand_forecast_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Day-ahead forecasts of each borough's hourly demand in March 2023."""
     hourly, folder = dataset.hourly(spark, data_dir), new_work_folder(spark, "demand")
     period = HISTORY_START, TEST_START, dataset.SNAPSHOT_DATE
-    return demand_forecast.train_and_test(hourly, *period, folder).predictions.drop("repeated_trips")
+    test = demand_forecast.train_and_test(hourly, *period, folder)
+    return test.predictions.drop("repeated_trips")
 
 
 def fare_feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:

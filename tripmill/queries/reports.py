@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tripmill.operators import demand, gold, reports
 from tripmill.queries import dataset
 from tripmill.queries.dataset import SNAPSHOT_DATE
-from tripmill.sources.workspace import materialize
 
 
 def busiest_zones(spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DATE) -> DataFrame:
@@ -17,10 +16,8 @@ def busiest_zones(spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DAT
 
 
 def _hourly_and_surge(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The surge rows are computed apart. Inside a report's plan, pruning would make their branches
-    differ, and each would read the trips again."""
     trips = dataset.trips(spark, data_dir)
-    return gold.hourly_demand(trips), materialize(gold.surge_analysis(trips))
+    return gold.hourly_demand(trips), gold.surge_analysis(trips)
 
 
 def revenue_by_time_of_day(spark: SparkSession, data_dir: str) -> DataFrame:

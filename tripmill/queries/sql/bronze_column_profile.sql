@@ -9,7 +9,8 @@ WITH texts AS (
 ),
 numbers AS (
     SELECT
-        column_name, CASE WHEN isnan(value) THEN 'nan' WHEN value = 0 THEN '0' ELSE value::VARCHAR END,
+        column_name,
+        CASE WHEN isnan(value) THEN 'nan' WHEN value = 0 THEN '0' ELSE value::VARCHAR END,
         isnan(value), CASE WHEN NOT isnan(value) THEN value END
     FROM (
         SELECT COLUMNS('(count|itude|distance|amount)$')::DOUBLE

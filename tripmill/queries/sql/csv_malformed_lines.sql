@@ -5,7 +5,8 @@ WITH examined AS (
         [
             place - 4 FOR place IN range(5, 15) IF len(fields) = 18 AND fields[place] <> '' AND NOT
             CASE WHEN place = 5
-                THEN regexp_full_match(fields[5], '[+-]?\d+') AND try_cast(fields[5] AS INT) IS NOT NULL
+                THEN regexp_full_match(fields[5], '[+-]?\d+')
+                    AND try_cast(fields[5] AS INT) IS NOT NULL
                 ELSE regexp_full_match(fields[place], '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
             END
         ][1] AS first_bad

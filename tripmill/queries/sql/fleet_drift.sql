@@ -9,13 +9,17 @@ WITH RECURSIVE legs AS (
 ),
 cells AS (
     SELECT cell_y, cell_x, sum(pickups) / (SELECT count(*) FROM legs) AS demand_share
-    FROM (SELECT cell_y, cell_x, 1 AS pickups FROM legs UNION ALL SELECT next_y, next_x, 0 FROM legs)
+    FROM (
+        SELECT cell_y, cell_x, 1 AS pickups FROM legs UNION ALL SELECT next_y, next_x, 0 FROM legs
+    )
     GROUP BY cell_y, cell_x
 ),
 fleet (done, cell_y, cell_x, share) AS (
     SELECT 0, * FROM cells
     UNION ALL
-    SELECT done + 1, coalesce(next_y, cell_y), coalesce(next_x, cell_x), sum(share * coalesce(chance, 1))
+    SELECT
+        done + 1, coalesce(next_y, cell_y), coalesce(next_x, cell_x),
+        sum(share * coalesce(chance, 1))
     FROM fleet LEFT JOIN legs USING (cell_y, cell_x)
     WHERE done < 12
     GROUP BY ALL

@@ -6,7 +6,9 @@ SELECT
 FROM (
     SELECT 'hourly_demand' AS gold_table, pickup_date, trip_count, total_revenue FROM hourly
     UNION ALL
-    SELECT 'driver_performance', pickup_date, count(*), round(sum(total_amount)::DECIMAL(18, 6), 2)::DOUBLE
+    SELECT
+        'driver_performance', pickup_date, count(*),
+        round(sum(total_amount)::DECIMAL(18, 6), 2)::DOUBLE
     FROM trips
     GROUP BY pickup_date, vendor_id
     UNION ALL

@@ -5,7 +5,8 @@ FROM (
     FROM (
         SELECT
             pickup_borough,
-            unnest(range(TIMESTAMP '2022-12-25', TIMESTAMP '2023-04-01', INTERVAL 1 HOUR)) AS hour_start
+            unnest(range(TIMESTAMP '2022-12-25', TIMESTAMP '2023-04-01', INTERVAL 1 HOUR))
+                AS hour_start
         FROM (SELECT DISTINCT pickup_borough FROM trips)
     )
 ) AS grid

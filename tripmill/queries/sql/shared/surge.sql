@@ -1,8 +1,9 @@
 -- The surge table.
 SELECT
     *,
-    round((least(avg_fare / (SELECT quantile_disc(fare_amount, 0.5) FROM trips), 3))::DECIMAL(18, 9), 2)::DOUBLE
-        AS surge_multiplier,
+    round(
+        least(avg_fare / (SELECT quantile_disc(fare_amount, 0.5) FROM trips), 3)::DECIMAL(18, 9), 2
+    )::DOUBLE AS surge_multiplier,
     time_of_day LIKE '%rush' AS is_peak_hour
 FROM (
     SELECT

@@ -15,7 +15,10 @@ separated AS (
         AND count(DISTINCT miles) OVER vendor > 1 AND count(DISTINCT minutes) OVER vendor > 1
 ),
 prices AS (
-    SELECT vendor_id, regr_slope(fare, own_miles) AS per_mile, regr_slope(fare, own_minutes) AS per_minute
+    SELECT
+        vendor_id,
+        regr_slope(fare, own_miles) AS per_mile,
+        regr_slope(fare, own_minutes) AS per_minute
     FROM separated
     GROUP BY vendor_id
 )

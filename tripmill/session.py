@@ -17,7 +17,9 @@ RECOMMENDED_SETTINGS = {
 }
 
 
-def get_session(app_name: str = "tripmill", settings: Mapping[str, str] | None = None) -> SparkSession:
+def get_session(
+    app_name: str = "tripmill", settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """The running session, or a new one with the recommended settings and then ``settings``."""
     chosen = {**RECOMMENDED_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()

@@ -1,8 +1,9 @@
 """The layout of the bronze, silver, quarantine and gold tables."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 from tripmill import schema
 from tripmill.sources.tables import Table
@@ -13,6 +14,7 @@ _GOLD_LAYOUTS = {
     "surge_analysis": (schema.SURGE_ANALYSIS, ()),
 }
 GOLD_TABLES = tuple(_GOLD_LAYOUTS)
+DATED_GOLD_TABLES = tuple(name for name, (_, partition_by) in _GOLD_LAYOUTS.items() if partition_by)
 
 
 @dataclass(frozen=True)
@@ -28,7 +30,7 @@ class LakePaths:
     @classmethod
     def under(cls, root: str) -> "LakePaths":
         """The usual layout: one folder per layer, side by side."""
-        return cls(**{layer: f"{root}/{layer}" for layer in cls.__dataclass_fields__})
+        return cls(**{layer.name: f"{root}/{layer.name}" for layer in fields(cls)})
 
 
 def bronze_table(spark: SparkSession, path: str) -> Table:
@@ -51,6 +53,14 @@ def gold_table(spark: SparkSession, gold_folder: str, name: str) -> Table:
     return Table(spark, f"{gold_folder}/{name}", *_GOLD_LAYOUTS[name], compact=True)
 
 
+def monthly_table(
+    spark: SparkSession, path: str, columns: StructType, compact: bool = True
+) -> Table:
+    """A side table with ``columns``, partitioned by an additional ``month_start`` date."""
+    with_month = schema.record(columns, month_start=schema.DATE)
+    return Table(spark, path, with_month, ("month_start",), compact)
+
+
 def lake_tables(spark: SparkSession, paths: LakePaths) -> dict[str, Table]:
     """All six tables by name."""
     return {
@@ -62,8 +72,10 @@ def lake_tables(spark: SparkSession, paths: LakePaths) -> dict[str, Table]:
 
 
 def register_views(spark: SparkSession, paths: LakePaths) -> None:
-    """Offer the layers to SQL as ``bronze_trips``, ``silver_trips``, ``rejected_trips`` and
-    ``gold_<table>``."""
+    """Offer the stored layers to SQL.
+
+    The views are ``bronze_trips``, ``silver_trips``, ``rejected_trips`` and ``gold_<table>``.
+    """
     for name, table in lake_tables(spark, paths).items():
         if table.exists():
             view = f"gold_{name}" if name in GOLD_TABLES else f"{name}_trips"

@@ -5,7 +5,7 @@ from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,6 +17,8 @@ WRITE_MODES = ("append", "overwrite")
 _STAGING_FOLDER = "_staging"
 # The folder name that Spark gives to a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# A file of a compact table gathers its partition's rows from this many computing tasks.
+_TASKS_PER_COMPACT_FILE = 256
 
 
 @dataclass(frozen=True)
@@ -24,8 +26,8 @@ class Table:
     """A table at ``path``, partitioned by number or date columns.
 
     Partitions are named by their folder, such as ``pickup_year=2023/pickup_month=3``. A ``compact``
-    table is gathered into one file per partition, which suits aggregates. Tables of trips are
-    written straight from the tasks that hold the rows, without a shuffle.
+    table is gathered into one file per partition, or more as it grows, which suits aggregates.
+    Tables of trips are written straight from the tasks that hold the rows, without a shuffle.
     """
 
     spark: SparkSession
@@ -61,7 +63,7 @@ class Table:
         """Replace the whole table with ``rows``, or append them."""
         if mode not in WRITE_MODES:
             raise ValueError(f"Unknown write mode {mode!r}; use one of {WRITE_MODES}")
-        self._writer(rows).option("partitionOverwriteMode", "static").parquet(self.path, mode)
+        self._save(self._arranged(rows), mode, overwrite_scope="static")
 
     def append_once(self, rows: DataFrame, write_id: str) -> None:
         """Append ``rows``, unless a write with this id has done so before.
@@ -88,8 +90,7 @@ class Table:
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions in which ``rows`` fall, and leave all other files alone."""
-        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, "overwrite")
+        self._save(self._arranged(rows), "overwrite", overwrite_scope="dynamic")
 
     def rewrite_partitions(self, partitions: set[str], rows: DataFrame) -> None:
         """Make ``partitions`` hold exactly ``rows``, also where that leaves one of them empty."""
@@ -97,9 +98,10 @@ class Table:
             return
         written = Observation()
         filled = F.collect_set(self._partition_name()).alias("partitions")
-        self.replace_partitions(rows.observe(written, filled))
+        observed = self._arranged(rows).observe(written, filled)
+        self._save(observed, "overwrite", overwrite_scope="dynamic")
         # Spark replaces only the partitions for which it has rows.
-        for emptied in partitions.difference(written.get.get("partitions", ())):
+        for emptied in partitions.difference(written.get["partitions"]):
             no_rows = self._no_rows().drop(*self.partition_by)
             no_rows.write.parquet(f"{self.path}/{emptied}", "overwrite")
 
@@ -127,12 +129,18 @@ class Table:
             files.touch(self.spark, f"{path}.complete")
         return staged
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _arranged(self, rows: DataFrame) -> DataFrame:
         rows = rows.select(*self.schema.names)
         if self.compact and self.partition_by:
             # The explicit count keeps Spark from handing all the small partitions to one task.
-            rows = rows.repartition(self.spark.sparkContext.defaultParallelism, *self.partition_by)
-        return rows.write.partitionBy(*self.partition_by)
+            tasks = self.spark.sparkContext.defaultParallelism
+            file_number = F.floor(F.spark_partition_id() / _TASKS_PER_COMPACT_FILE)
+            rows = rows.repartition(tasks, *self.partition_by, file_number)
+        return rows
+
+    def _save(self, rows: DataFrame, mode: str, overwrite_scope: str) -> None:
+        writer = rows.write.option("partitionOverwriteMode", overwrite_scope)
+        writer.parquet(self.path, mode, list(self.partition_by))
 
     def _no_rows(self) -> DataFrame:
         nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]

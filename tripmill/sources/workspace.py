@@ -1,8 +1,10 @@
-"""Intermediate results, kept in the shared folder so that they outlive any executor."""
+"""Keeping intermediate results in ways that survive the loss of any executor."""
 
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,3 +33,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder and cut their lineage."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Hold ``rows`` on the executors for a while. Lost parts are recomputed from lineage."""
+    try:
+        rows.persist().count()
+        yield rows
+    finally:
+        rows.unpersist()

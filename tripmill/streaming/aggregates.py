@@ -7,24 +7,15 @@ calendar, the boroughs and the vendors, not with the trips.
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.functions import clock
 from tripmill.operators.gold import hourly_demand
 from tripmill.operators.quality import over_rejection_limit, rejection_figures
 from tripmill.operators.silver import enrich, picked_up_since, raw_pickup_in, valid_trips
-from tripmill.schema import (
-    BOOLEAN,
-    DATE,
-    DOUBLE,
-    HOURLY_DEMAND_KEY,
-    LONG,
-    TEXT,
-    TIMESTAMP,
-    record,
-)
-from tripmill.sources.layers import gold_table
+from tripmill.schema import BOOLEAN, DOUBLE, HOURLY_DEMAND_KEY, LONG, TEXT, TIMESTAMP, record
+from tripmill.sources.layers import gold_table, monthly_table
 from tripmill.sources.tables import Table
 from tripmill.sources.workspace import materialize
 from tripmill.streaming.runner import drain_updates
@@ -35,10 +26,6 @@ ALERT_FACTOR = 2
 MIN_ALERT_TRIPS = 3
 
 
-def _month_start(instant: str) -> Column:
-    return F.trunc(clock.utc_date(instant), "month")
-
-
 def stream_hourly_demand(bronze: DataFrame, gold_folder: str, checkpoint: str) -> None:
     """Keep the gold hourly demand table equal to a batch build from all rows so far."""
     table = gold_table(bronze.sparkSession, gold_folder, "hourly_demand")
@@ -54,9 +41,8 @@ def rejection_windows_table(spark: SparkSession, path: str) -> Table:
         rejected_records=LONG,
         rejection_rate=DOUBLE,
         alert=BOOLEAN,
-        month_start=DATE,
     )
-    return Table(spark, path, columns, ("month_start",))
+    return monthly_table(spark, path, columns)
 
 
 def stream_rejection_windows(bronze: DataFrame, path: str, checkpoint: str) -> None:
@@ -65,7 +51,7 @@ def stream_rejection_windows(bronze: DataFrame, path: str, checkpoint: str) -> N
     window = F.window("ingested_at", "3 days", "1 day")["start"].alias("window_start")
     figures = enrich(bronze).groupBy(window, "vendor_id").agg(*rejection_figures())
     judged = figures.withColumns(
-        {"alert": over_rejection_limit(), "month_start": _month_start("window_start")}
+        {"alert": over_rejection_limit(), "month_start": clock.month_start("window_start")}
     )
     table = rejection_windows_table(bronze.sparkSession, path)
     drain_updates(judged, checkpoint, table, ["window_start", "vendor_id"])
@@ -74,13 +60,9 @@ def stream_rejection_windows(bronze: DataFrame, path: str, checkpoint: str) -> N
 def demand_alerts_table(spark: SparkSession, path: str) -> Table:
     """One alert per borough and clock hour of unusually high demand."""
     columns = record(
-        pickup_borough=TEXT,
-        hour_start=TIMESTAMP,
-        trip_count=LONG,
-        expected_trips=DOUBLE,
-        month_start=DATE,
+        pickup_borough=TEXT, hour_start=TIMESTAMP, trip_count=LONG, expected_trips=DOUBLE
     )
-    return Table(spark, path, columns, ("month_start",), compact=True)
+    return monthly_table(spark, path, columns)
 
 
 def usual_demand(trips: DataFrame, before: date) -> DataFrame:
@@ -119,7 +101,7 @@ def stream_demand_alerts(
             changed.join(usual, same_slot, "left")
             .where((trips >= MIN_ALERT_TRIPS) & (trips > expected * ALERT_FACTOR))
             .select(*changed.columns, expected.alias("expected_trips"))
-            .withColumn("month_start", _month_start("hour_start"))
+            .withColumn("month_start", clock.month_start("hour_start"))
         )
 
     table = demand_alerts_table(bronze.sparkSession, path)

@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill import schema
-from tripmill.functions.clock import parse_datetime, utc_date
+from tripmill.functions.clock import month_start, parse_datetime
 from tripmill.operators.silver import rejected_trips, valid_trips
 from tripmill.sources.files import require_separate
-from tripmill.sources.layers import quarantine_table, silver_table
+from tripmill.sources.layers import monthly_table, quarantine_table, silver_table
 from tripmill.sources.tables import Table
 from tripmill.streaming.runner import drain
 
@@ -35,8 +35,7 @@ def stream_silver(
 
 def distinct_records_table(spark: SparkSession, path: str) -> Table:
     """Each distinct trip record once, by the month that its pickup text names, if any."""
-    columns = schema.record(schema.TRIP, month_start=schema.DATE)
-    return Table(spark, path, columns, ("month_start",))
+    return monthly_table(spark, path, schema.TRIP, compact=False)
 
 
 def stream_distinct_records(bronze: DataFrame, path: str, checkpoint: str) -> None:
@@ -47,10 +46,10 @@ def stream_distinct_records(bronze: DataFrame, path: str, checkpoint: str) -> No
     records share their month, so a batch is compared only with the months that it holds.
     """
     table = distinct_records_table(bronze.sparkSession, path)
-    month = F.trunc(utc_date(parse_datetime(F.col("pickup_datetime"))), "month")
+    month = month_start(parse_datetime(F.col("pickup_datetime")))
 
     def append_unseen(batch: DataFrame, write_id: str) -> None:
-        records = batch.select(*schema.TRIP_COLUMNS, month.alias("month_start"))
+        records = batch.select(*schema.TRIP_COLUMNS, month)
         unseen = records.distinct()
         if table.exists():
             seen = table.read().where(table.in_partitions(table.partitions_of(records)))

@@ -9,11 +9,12 @@ ledger takes the place of per-trip streaming state, and is never rewritten.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmill.functions.clock import utc_date
+from tripmill.functions.clock import month_start, utc_date
 from tripmill.functions.exact import exact_sum, rounded_sum
 from tripmill.operators.silver import valid_trips
 from tripmill.operators.versions import VERSION_ORDER
 from tripmill.schema import DATE, DOUBLE, INT, LONG, TEXT, TIMESTAMP, record
+from tripmill.sources.layers import monthly_table
 from tripmill.sources.tables import Table
 from tripmill.streaming.runner import drain
 
@@ -23,10 +24,8 @@ _ABSURD_AMOUNT = 1e6
 
 def vendor_revenue_table(spark: SparkSession, path: str) -> Table:
     """Trips and revenue per pickup date and vendor, each trip counted by its latest version."""
-    columns = record(
-        pickup_date=DATE, vendor_id=TEXT, total_trips=LONG, total_revenue=DOUBLE, month_start=DATE
-    )
-    return Table(spark, path, columns, ("month_start",))
+    columns = record(pickup_date=DATE, vendor_id=TEXT, total_trips=LONG, total_revenue=DOUBLE)
+    return monthly_table(spark, path, columns)
 
 
 def _ledger_table(spark: SparkSession, path: str) -> Table:
@@ -38,15 +37,14 @@ def _ledger_table(spark: SparkSession, path: str) -> Table:
         vendor_id=TEXT,
         sign=INT,
         booked_by=TEXT,
-        month_start=DATE,
     )
-    return Table(spark, path, columns, ("month_start",))
+    return monthly_table(spark, path, columns, compact=False)
 
 
 def stream_vendor_revenue(bronze: DataFrame, path: str, checkpoint: str) -> None:
     """Keep the table at ``path`` current. The ledger is part of the ``checkpoint`` folder."""
-    spark = bronze.sparkSession
-    revenue, ledger = vendor_revenue_table(spark, path), _ledger_table(spark, f"{checkpoint}/ledger")
+    revenue = vendor_revenue_table(bronze.sparkSession, path)
+    ledger = _ledger_table(bronze.sparkSession, f"{checkpoint}/ledger")
 
     def book(batch: DataFrame, write_id: str) -> None:
         arrived = _best_versions(valid_trips(batch.where(F.col("trip_id").isNotNull())))
@@ -56,7 +54,8 @@ def stream_vendor_revenue(bronze: DataFrame, path: str, checkpoint: str) -> None
         # Taken from the ledger, the months are the same when the batch has to be repeated.
         booked = ledger.read()
         months = ledger.partitions_of(booked.where(F.col("booked_by") == write_id))
-        revenue.rewrite_partitions(months, _daily_totals(booked.where(ledger.in_partitions(months))))
+        totals = _daily_totals(booked.where(ledger.in_partitions(months)))
+        revenue.rewrite_partitions(months, totals)
 
     drain(bronze, f"{checkpoint}/progress", book)
 
@@ -81,7 +80,7 @@ def _entries(arrived: DataFrame, ledger: DataFrame) -> DataFrame:
     return (
         entries.where(version.isNotNull())
         .select("trip_id", "version.*", "sign")
-        .withColumn("month_start", F.trunc(utc_date("pickup_datetime"), "month"))
+        .withColumn("month_start", month_start("pickup_datetime"))
     )
 
 

@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from tripmill.sources.tables import Table
+from tripmill.sources.workspace import cached
 
 BatchWriter = Callable[[DataFrame, str], None]
 
@@ -38,10 +39,7 @@ def drain_updates(
 
     def upsert(changed: DataFrame, write_id: str) -> None:
         # The upsert reads the batch more than once, but the state should be updated only once.
-        changed.persist().count()
-        try:
+        with cached(changed):
             table.upsert(finish(changed) if finish else changed, keys, write_id)
-        finally:
-            changed.unpersist()
 
     drain(aggregate, checkpoint, upsert, mode="update")

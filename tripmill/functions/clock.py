@@ -23,7 +23,9 @@ def parse_datetime(text: Column) -> Column:
     The shape test makes Spark's lenient cast strict. Together they take about half the time of a
     pattern parser, and do not depend on ``spark.sql.legacy.timeParserPolicy``.
     """
-    return F.when(text.rlike(_DATETIME_SHAPE), F.concat(text, F.lit("Z")).try_cast("timestamp"))
+    # A timestamp without a zone gives its seconds as if it were in UTC.
+    seconds = F.unix_timestamp(text.try_cast("timestamp_ntz"))
+    return F.when(text.rlike(_DATETIME_SHAPE), F.timestamp_seconds(seconds))
 
 
 def utc_date(instant: Column | str) -> Column:

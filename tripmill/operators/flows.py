@@ -113,7 +113,8 @@ def fleet_drift(trips: DataFrame, shift_trips: int = 12) -> DataFrame:
     onward = routes.join(F.broadcast(cells), origin).select(*origin, *destination, chance)
     stranded = cells.select(*origin, *origin, (F.col("pickups") == 0).cast("double"))
     # With the moves kept by destination, no step has to shuffle them.
-    with cached(onward.union(stranded).repartition(*destination)) as moves:
+    tasks = trips.sparkSession.sparkContext.defaultParallelism
+    with cached(onward.union(stranded).repartition(tasks, *destination)) as moves:
         for _ in range(shift_trips):
             arrivals = moves.join(F.broadcast(fleet), origin).groupBy(*destination)
             fleet = arrivals.agg(F.sum(F.col("share") * F.col("chance"))).toDF(*origin, "share")

@@ -59,6 +59,19 @@ SILVER = record(
 )
 PICKUP_MONTH = ("pickup_year", "pickup_month")
 
+# Trip columns whose values seldom repeat.
+NEARLY_UNIQUE = (
+    "trip_id",
+    "pickup_datetime",
+    "dropoff_datetime",
+    "pickup_longitude",
+    "pickup_latitude",
+    "dropoff_longitude",
+    "dropoff_latitude",
+    "fare_per_mile",
+    *RAW_DATETIMES.values(),
+)
+
 QUARANTINE = record(SILVER, **dict.fromkeys(RAW_DATETIMES.values(), TEXT))
 
 HOURLY_DEMAND = record(

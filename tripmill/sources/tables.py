@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tripmill.schema import NEARLY_UNIQUE
 from tripmill.sources import files
 
 WRITE_MODES = ("append", "overwrite")
@@ -19,6 +20,8 @@ _STAGING_FOLDER = "_staging"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # A file of a compact table gathers its partition's rows from this many computing tasks.
 _TASKS_PER_COMPACT_FILE = 256
+# Parquet would build a dictionary for each of these columns, only to find that it does not pay.
+_ENCODINGS = {f"parquet.enable.dictionary#{name}": "false" for name in NEARLY_UNIQUE}
 
 
 @dataclass(frozen=True)
@@ -139,7 +142,7 @@ class Table:
         return rows
 
     def _save(self, rows: DataFrame, mode: str, overwrite_scope: str) -> None:
-        writer = rows.write.option("partitionOverwriteMode", overwrite_scope)
+        writer = rows.write.options(partitionOverwriteMode=overwrite_scope, **_ENCODINGS)
         writer.parquet(self.path, mode, list(self.partition_by))
 
     def _no_rows(self) -> DataFrame:

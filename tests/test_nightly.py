@@ -5,10 +5,12 @@ from datetime import timedelta
 
 import pytest
 
-from tests.builders import append_bronze, trip, write_csv
-from tests.comparison import rows_of
+from tests.builders import append_bronze, data_files, trip, write_csv
+from tests.comparison import assert_same_rows, rows_of
+from tripmill.plans.accounts import table_sizes
 from tripmill.plans.guards import LayerValidationError, RejectionRateError
-from tripmill.plans.nightly import NightlyRun, table_sizes
+from tripmill.plans.nightly import NightlyRun
+from tripmill.sources.layers import lake_tables
 
 STEPS = ["bronze", "silver", "hourly_demand", "driver_performance", "surge_analysis", "validation"]
 AT_ONCE = timedelta(0)
@@ -37,13 +39,13 @@ def problems(alerts) -> list[tuple[str, str]]:
 
 def test_each_night_adds_only_its_new_files(night, landing, alerts):
     finished = []
-    replace(night, on_step=finished.append).run()
+    replace(night, on_step=finished.append).attempt()
     assert finished[:2] + finished[5:] == ["bronze", "silver", "validation"]
     assert set(finished) == set(STEPS)
     assert trips_in(night) == [10, 9, 1, 9, 9, 9]
 
     write_csv(landing / "b.csv", [trip()])
-    replace(night, run_id="the next night").run()
+    replace(night, run_id="the next night").attempt()
     assert trips_in(night) == [11, 10, 1, 10, 10, 10]
     assert alerts == []
 
@@ -91,6 +93,43 @@ def test_a_run_gives_up_after_two_retries_and_another_process_can_finish_it(nigh
 
 
 def test_an_overrun_is_reported_but_does_not_stop_the_run(night, alerts):
-    replace(night, deadlines={"silver": AT_ONCE}).run()
+    replace(night, deadlines={"silver": AT_ONCE}).attempt()
     assert problems(alerts) == [("silver", "overran")]
     assert trips_in(night) == [10, 9, 1, 9, 9, 9]
+
+
+def assert_equals_a_rebuild(night: NightlyRun) -> None:
+    tables = lake_tables(night.spark, night.lake)
+    refreshed = {name: rows_of(table.read()) for name, table in tables.items()}
+    replace(night, run_id="rebuild").attempt()
+    for name, table in tables.items():
+        assert_same_rows(refreshed[name], rows_of(table.read()))
+
+
+def test_an_incremental_night_equals_a_rebuild_but_spares_old_partitions(night, landing, lake):
+    def march_files() -> set[str]:
+        stored = data_files(lake.silver) | data_files(lake.gold)
+        return {file for file in stored if "month=3" in file or "2023-03" in file}
+
+    replace(night, incremental=True).attempt()
+    untouched = march_files()
+    replace(night, incremental=True, run_id="nothing new").attempt()
+    write_csv(landing / "b.csv", [trip("2023-04-01 09:30:00")] * 9 + [trip(passenger_count=0)])
+    replace(night, incremental=True, run_id="late trips").attempt()
+
+    assert trips_in(night) == [20, 18, 2, 18, 18, 18]
+    assert march_files() == untouched != set()
+    assert_equals_a_rebuild(night)
+
+
+def test_an_incremental_night_makes_up_for_one_that_the_guard_refused(night, landing):
+    night.attempt()
+    write_csv(landing / "b.csv", [trip("2023-02-01 09:00:00"), trip(passenger_count=0)])
+    with pytest.raises(RejectionRateError):
+        replace(night, incremental=True, run_id="refused").attempt()
+    assert trips_in(night) == [12, 9, 2, 9, 9, 9]
+
+    write_csv(landing / "c.csv", [trip()] * 8)
+    replace(night, incremental=True, run_id="catching up").attempt()
+    assert trips_in(night) == [20, 18, 2, 18, 18, 18]
+    assert_equals_a_rebuild(night)

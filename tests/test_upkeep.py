@@ -20,6 +20,7 @@ OLD = [trip("2023-01-05 08:00:00"), trip("2023-02-05 08:00:00"), trip("2023-01-0
 NEW = [
     trip("2023-01-05 08:30:00", fare_amount=20.0, ingested_at=LATER),
     trip("2031-07-19 12:00:00", ingested_at=LATER),
+    trip("0001-01-08 12:00:00", ingested_at=LATER),
     trip("2023-02-05 09:00:00", fare_amount=-1.0, ingested_at=LATER),
 ]
 
@@ -39,7 +40,7 @@ def test_month_refresh_equals_a_rebuild_and_spares_other_months(spark, lake):
     append_bronze(spark, lake.bronze, NEW)
     for _ in range(2):
         months = refresh_silver_months(spark, lake.bronze, lake.silver, LATER)
-        assert months == [date(2023, 1, 1), date(2031, 7, 1)]
+        assert months == [date(1, 1, 1), date(2023, 1, 1), date(2031, 7, 1)]
         assert_same_frames(silver_table(spark, lake.silver).read(), silver_of(spark, OLD + NEW))
     assert files_with(lake.silver, "pickup_month=2") == february
 
@@ -54,7 +55,7 @@ def test_date_refresh_equals_a_rebuild_and_spares_other_dates(spark, lake):
     silver.write(silver_of(spark, NEW), "append")
     for _ in range(2):
         dates = refresh_gold_dates(spark, lake.silver, lake.gold, LATER)
-        assert dates == [date(2023, 1, 5), date(2031, 7, 19)]
+        assert dates == [date(1, 1, 8), date(2023, 1, 5), date(2031, 7, 19)]
         for name in ("hourly_demand", "driver_performance"):
             stored = gold_table(spark, lake.gold, name).read()
             assert_same_frames(stored, GOLD_BUILDERS[name](silver.read()))

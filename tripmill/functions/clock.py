@@ -4,7 +4,8 @@ Dates and hours are worked out from epoch seconds. That keeps results the same o
 and is cheaper than Spark's zone-aware ``hour`` and ``to_date``.
 """
 
-from datetime import UTC, date, datetime, time
+from collections.abc import Iterable
+from datetime import UTC, date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -54,9 +55,9 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
     return F.unix_seconds(end) - F.unix_seconds(start)
 
 
-def midnight(day: date) -> datetime:
-    """The instant at which a date begins."""
-    return datetime.combine(day, time.min, UTC)
+def is_among(day: Column, days: Iterable[date]) -> Column:
+    """Whether a date is one of ``days``. They go as text, which also carries the earliest years."""
+    return day.isin(sorted(map(str, days)))
 
 
 def or_today(day: date | None) -> date:

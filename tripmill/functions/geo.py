@@ -3,7 +3,7 @@
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The bounds of the service area in degrees, inclusive.
@@ -16,6 +16,8 @@ MILES_PER_LONGITUDE = 52.3
 
 TRIP_ENDS = ("pickup", "dropoff")
 
+_MAX_BROADCAST_CELLS = 500_000
+
 
 def point(end: str) -> tuple[Column, Column]:
     """The latitude and longitude columns of a trip's pickup or dropoff."""
@@ -51,6 +53,10 @@ class Grid:
             for low, high in (LATITUDES, LONGITUDES)
         )
 
+    def broadcast(self, per_cell: DataFrame) -> DataFrame:
+        """Mark a narrow table with one row per cell for broadcast, unless the grid is too fine."""
+        return F.broadcast(per_cell) if self.max_cells <= _MAX_BROADCAST_CELLS else per_cell
+
     def cell(self, end: str, name: str = "cell") -> list[Column]:
         """The cell of a trip's pickup or dropoff, as columns ``<name>_y`` and ``<name>_x``."""
         return [

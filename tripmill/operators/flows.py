@@ -95,29 +95,28 @@ def frequent_routes(trips: DataFrame, one_in: int = 1000, grid: Grid = ROUTE_GRI
     return frequent.drop("all_trips").withColumnRenamed("trips", "estimated_trips")
 
 
-def fleet_drift(trips: DataFrame, shift_trips: int = 12) -> DataFrame:
+def fleet_drift(trips: DataFrame, shift_trips: int = 12, grid: Grid = BLOCK_GRID) -> DataFrame:
     """Where a fleet that starts out spread like demand ends up after a shift of trips.
 
     With each trip, the vehicles of a cell spread over the cells that its pickups lead to. Vehicles
     in a cell without pickups stay there. The trips are read once, into the chances of these moves.
     """
-    routes = materialize(_route_counts(trips, BLOCK_GRID))
+    routes = materialize(_route_counts(trips, grid))
     origin, destination = ["pickup_y", "pickup_x"], ["dropoff_y", "dropoff_x"]
     ends = routes.select(*origin, "trips").union(routes.select(*destination, F.lit(0)))
     cells = materialize(ends.groupBy(*origin).agg(F.sum("trips").alias("pickups")))
     share_of_pickups = F.col("pickups") / cells.agg(F.sum("pickups")).scalar()
     fleet = demand = cells.select(*origin, share_of_pickups.alias("share"))
 
-    # Tables with a row per cell are broadcast: they have at most BLOCK_GRID.max_cells rows.
     chance = (F.col("trips") / F.col("pickups")).alias("chance")
-    onward = routes.join(F.broadcast(cells), origin).select(*origin, *destination, chance)
+    onward = routes.join(grid.broadcast(cells), origin).select(*origin, *destination, chance)
     stranded = cells.select(*origin, *origin, (F.col("pickups") == 0).cast("double"))
     # With the moves kept by destination, no step has to shuffle them.
     tasks = trips.sparkSession.sparkContext.defaultParallelism
     with cached(onward.union(stranded).repartition(tasks, *destination)) as moves:
         for _ in range(shift_trips):
-            arrivals = moves.join(F.broadcast(fleet), origin).groupBy(*destination)
+            arrivals = moves.join(grid.broadcast(fleet), origin).groupBy(*destination)
             fleet = arrivals.agg(F.sum(F.col("share") * F.col("chance"))).toDF(*origin, "share")
-        shares = fleet.toDF(*origin, "fleet_share").join(F.broadcast(demand), origin)
+        shares = fleet.toDF(*origin, "fleet_share").join(grid.broadcast(demand), origin)
         result = materialize(shares.select(*origin, "share", "fleet_share"))
     return result.toDF("cell_y", "cell_x", "demand_share", "fleet_share")

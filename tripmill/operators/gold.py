@@ -66,14 +66,8 @@ def surge_analysis(trips: DataFrame) -> DataFrame:
     )
 
 
-# What computes each gold table, and the column in which that table counts its trips.
 GOLD_BUILDERS = {
     "hourly_demand": hourly_demand,
     "driver_performance": driver_performance,
     "surge_analysis": surge_analysis,
 }
-GOLD_TRIP_COLUMNS = {
-    "hourly_demand": "trip_count",
-    "driver_performance": "total_trips",
-    "surge_analysis": "trip_count",
-}

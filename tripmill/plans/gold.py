@@ -1,14 +1,12 @@
-"""Building the gold tables from silver, and accounting for what they hold."""
+"""Building the gold tables from silver."""
 
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 from tripmill.concurrency import run_together
-from tripmill.functions.exact import rounded_sum
-from tripmill.operators.gold import GOLD_BUILDERS, GOLD_TRIP_COLUMNS
+from tripmill.operators.gold import GOLD_BUILDERS
 from tripmill.sources.files import require_separate
 from tripmill.sources.layers import GOLD_TABLES, gold_table, silver_table
 
@@ -28,19 +26,3 @@ def build_gold(
         gold_table(spark, gold_folder, name).write(GOLD_BUILDERS[name](trips))
 
     run_together(spark, [partial(build, name) for name in tables])
-
-
-def gold_accounts(spark: SparkSession, gold_folder: str) -> DataFrame:
-    """The rows, trips and revenue that each stored gold table holds per pickup date."""
-    stored = (
-        gold_table(spark, gold_folder, name)
-        .read()
-        .withColumns({"gold_table": F.lit(name), "trips": F.col(GOLD_TRIP_COLUMNS[name])})
-        for name in GOLD_TABLES
-    )
-    rows = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), stored)
-    return rows.groupBy("gold_table", "pickup_date").agg(
-        F.count("*").alias("row_count"),
-        F.sum("trips").alias("trip_count"),
-        rounded_sum("total_revenue").alias("total_revenue"),
-    )

@@ -11,25 +11,28 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
-from datetime import timedelta
-from functools import partial, reduce
+from datetime import UTC, datetime, timedelta
+from functools import partial
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.concurrency import run_together
-from tripmill.operators.gold import GOLD_TRIP_COLUMNS
-from tripmill.operators.quality import totals_side_by_side
 from tripmill.plans.bronze import load_bronze
 from tripmill.plans.gold import build_gold
 from tripmill.plans.guards import DataQualityError, validate_layers
+from tripmill.plans.refresh import refresh_gold_dates, refresh_silver
 from tripmill.plans.silver import build_silver
+from tripmill.schema import TIMESTAMP, record
 from tripmill.sources import files
-from tripmill.sources.layers import GOLD_TABLES, LakePaths, lake_tables
+from tripmill.sources.layers import DATED_GOLD_TABLES, GOLD_TABLES, LakePaths, silver_table
+from tripmill.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
+Steps = dict[str, Callable[[], object]]
+
 # The time that each stage may take, and how a failed run is retried.
 DEADLINES = {
     "bronze": timedelta(minutes=30),
@@ -63,19 +66,24 @@ def _log_step(step: str) -> None:
 class NightlyRun:
     """One night's run.
 
-    A scheduler should pass its own name for the night as ``run_id``, so that its retries resume.
-    ``notify`` receives every alert, and is the place to send mail or pages. ``on_step`` hears of
-    each finished step. The gold tables are built side by side unless ``concurrent`` is off.
+    Attributes:
+        run_id: A scheduler should pass its own name for the night, so that its retries resume.
+        incremental: Rewrite only the months and dates touched since the last successful night,
+            and guard only the new rows. Without such a night, everything is rebuilt.
+        concurrent: Run the steps of a stage side by side.
+        notify: Receives every alert; the place to send mail or pages.
+        on_step: Hears the name of each finished step.
     """
 
     spark: SparkSession
     landing_folder: str
     lake: LakePaths
     run_id: str = field(default_factory=lambda: uuid.uuid4().hex)
+    incremental: bool = False
+    concurrent: bool = True
     notify: Callable[[Alert], None] = log_alert
     on_step: Callable[[str], None] = _log_step
     deadlines: Mapping[str, timedelta] = field(default_factory=DEADLINES.copy)
-    concurrent: bool = True
 
     def run(self, retries: int = RETRIES, retry_delay: timedelta = RETRY_DELAY) -> None:
         """Finish the night, retrying after any failure other than bad data."""
@@ -91,15 +99,60 @@ class NightlyRun:
 
     def attempt(self) -> None:
         """Run the unfinished steps in order. A failure is reported, and stops all later stages."""
-        for stage, steps in self._stages().items():
-            jobs = [partial(self._once, step, work) for step, work in steps.items()]
+        stages = {
+            "bronze": self._bronze_steps,
+            "silver": self._silver_steps,
+            "gold": self._gold_steps,
+            "validation": self._validation_steps,
+        }
+        for stage, steps in stages.items():
             with self._watching(stage):
+                jobs = [partial(self._once, step, work) for step, work in steps().items()]
                 if self.concurrent:
                     run_together(self.spark, jobs)
                 else:
                     for job in jobs:
                         job()
 
+    def _bronze_steps(self) -> Steps:
+        load = partial(load_bronze, self.spark, self.landing_folder, self.lake.bronze)
+        return {"bronze": partial(load, checkpoint=f"{self.lake.state}/bronze")}
+
+    def _silver_steps(self) -> Steps:
+        tables = self.spark, self.lake.bronze, self.lake.silver, self.lake.quarantine
+        if since := self._refresh_since():
+            return {"silver": partial(refresh_silver, *tables, since)}
+        return {"silver": partial(build_silver, *tables)}
+
+    def _gold_steps(self) -> Steps:
+        tables = self.spark, self.lake.silver, self.lake.gold
+        rebuilds = {name: partial(build_gold, *tables, [name]) for name in GOLD_TABLES}
+        if since := self._refresh_since():
+            undated = {name: job for name, job in rebuilds.items() if name not in DATED_GOLD_TABLES}
+            return {"gold_dates": partial(refresh_gold_dates, *tables, since), **undated}
+        return rebuilds
+
+    def _validation_steps(self) -> Steps:
+        def validate_and_record() -> None:
+            validate_layers(self.spark, self.lake.bronze, self.lake.silver)
+            trips = silver_table(self.spark, self.lake.silver).read()
+            self._published().write(trips.agg(F.max("ingested_at").alias("last_load")), "append")
+
+        return {"validation": validate_and_record}
+
+    def _published(self) -> Table:
+        """One row per successful night, with the latest load that it carried through to gold."""
+        return Table(self.spark, f"{self.lake.state}/published", record(last_load=TIMESTAMP))
+
+    def _refresh_since(self) -> datetime | None:
+        """The instant from which loads are new, or None if the night has to rebuild everything."""
+        if not self.incremental:
+            return None
+        [micros] = self._published().read_or_empty().agg(F.max(F.unix_micros("last_load"))).first()
+        if micros is None:
+            return None
+        return datetime.fromtimestamp(0, UTC) + timedelta(microseconds=micros + 1)
+
     def _once(self, step: str, work: Callable[[], object]) -> None:
         marker = f"{self.lake.state}/runs/{quote(self.run_id, safe='')}/{step}"
         if not files.exists(self.spark, marker):
@@ -107,18 +160,6 @@ class NightlyRun:
             files.touch(self.spark, marker)
             self.on_step(step)
 
-    def _stages(self) -> dict[str, dict[str, Callable[[], object]]]:
-        spark, lake = self.spark, self.lake
-        load = partial(load_bronze, spark, self.landing_folder, lake.bronze)
-        split = partial(build_silver, spark, lake.bronze, lake.silver, lake.quarantine)
-        aggregate = partial(build_gold, spark, lake.silver, lake.gold)
-        return {
-            "bronze": {"bronze": partial(load, checkpoint=f"{lake.state}/bronze")},
-            "silver": {"silver": split},
-            "gold": {table: partial(aggregate, [table]) for table in GOLD_TABLES},
-            "validation": {"validation": partial(validate_layers, spark, lake.bronze, lake.silver)},
-        }
-
     @contextmanager
     def _watching(self, stage: str) -> Iterator[None]:
         """Report a stage's failure, and an overrun as soon as its deadline passes."""
@@ -137,32 +178,3 @@ class NightlyRun:
             if alarm:
                 alarm.cancel()
                 alarm.join()
-
-
-def table_sizes(spark: SparkSession, lake: LakePaths) -> DataFrame:
-    """The stored rows of all six tables, and the trips that those rows stand for."""
-    sizes = (
-        table.read_or_empty().agg(
-            F.lit(name).alias("table_name"),
-            F.count("*").alias("row_count"),
-            F.zeroifnull(F.sum(GOLD_TRIP_COLUMNS.get(name, F.lit(1)))).alias("trip_count"),
-        )
-        for name, table in lake_tables(spark, lake).items()
-    )
-    return reduce(DataFrame.union, sizes)
-
-
-def trips_by_date(spark: SparkSession, lake: LakePaths) -> DataFrame:
-    """The trips per pickup date in silver and both dated gold tables, which should all agree."""
-    tables = lake_tables(spark, lake)
-
-    def trips_in(name: str) -> DataFrame:
-        trips = GOLD_TRIP_COLUMNS.get(name, F.lit(1))
-        return tables[name].read_or_empty().select("pickup_date", trips)
-
-    return totals_side_by_side(
-        "pickup_date",
-        silver_rows=trips_in("silver"),
-        hourly_trips=trips_in("hourly_demand"),
-        vendor_trips=trips_in("driver_performance"),
-    )

@@ -1,4 +1,4 @@
-"""Bringing silver and gold up to date by rewriting only the partitions that new rows touch.
+"""Bringing the layers up to date by rewriting only the partitions that new rows touch.
 
 A row is new if it was ingested at or after ``since``. Touched partitions are rebuilt in full from
 the layer below, so the result equals a full rebuild and a repeat changes nothing.
@@ -7,28 +7,53 @@ the layer below, so the result equals a full rebuild and a repeat changes nothin
 from datetime import date, datetime
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.concurrency import run_together
+from tripmill.functions.clock import is_among, month_start
 from tripmill.operators.gold import GOLD_BUILDERS
-from tripmill.operators.silver import raw_pickup_in, valid_trips
-from tripmill.sources.layers import DATED_GOLD_TABLES, bronze_table, gold_table, silver_table
+from tripmill.operators.silver import raw_pickup_in, rejected_trips, valid_trips
+from tripmill.plans.guards import guard_rejection_rate
+from tripmill.sources import layers
+from tripmill.sources.files import require_separate
+
+
+def _new(rows: DataFrame, since: datetime) -> DataFrame:
+    return rows.where(F.col("ingested_at") >= since)
+
+
+def _distinct_dates(dates: DataFrame) -> list[date]:
+    """The values of a one-column frame. There are no more of them than the calendar has days."""
+    return sorted(day for (day,) in dates.distinct().collect())
+
+
+def refresh_silver(
+    spark: SparkSession, bronze_path: str, silver_path: str, quarantine_path: str, since: datetime
+) -> list[date]:
+    """Quarantine the new invalid rows, guard the rate among new rows, and refresh months."""
+    require_separate(spark, bronze=bronze_path, silver=silver_path, quarantine=quarantine_path)
+    arrived = _new(layers.bronze_table(spark, bronze_path).read(), since)
+    quarantine = layers.quarantine_table(spark, quarantine_path)
+    not_yet_held = rejected_trips(arrived).exceptAll(_new(quarantine.read_or_empty(), since))
+    quarantine.write(not_yet_held, "append")
+    guard_rejection_rate(arrived.count(), _new(quarantine.read(), since).count())
+    return refresh_silver_months(spark, bronze_path, silver_path, since)
 
 
 def refresh_silver_months(
     spark: SparkSession, bronze_path: str, silver_path: str, since: datetime
 ) -> list[date]:
     """Rewrite the silver months that hold a new valid trip, and return their first days."""
-    bronze = bronze_table(spark, bronze_path).read()
-    new_trips = valid_trips(bronze.where(F.col("ingested_at") >= since))
-    touched = new_trips.select(F.trunc("pickup_date", "month")).distinct()
-    months = sorted(month for (month,) in touched.collect())
+    require_separate(spark, bronze=bronze_path, silver=silver_path)
+    bronze = layers.bronze_table(spark, bronze_path).read()
+    new_trips = valid_trips(_new(bronze, since))
+    months = _distinct_dates(new_trips.select(month_start("pickup_datetime")))
     if months:
         # A valid pickup begins with its month, so other months are dropped before parsing.
         named = F.substring("pickup_datetime", 1, 7).isin([m.isoformat()[:7] for m in months])
         in_months = bronze.where(raw_pickup_in(months[0]) & named)
-        silver_table(spark, silver_path).replace_partitions(valid_trips(in_months))
+        layers.silver_table(spark, silver_path).replace_partitions(valid_trips(in_months))
     return months
 
 
@@ -39,16 +64,17 @@ def refresh_gold_dates(
 
     The surge table spans all history, so only ``build_gold`` renews it.
     """
-    trips = silver_table(spark, silver_path).read()
-    touched = trips.where(F.col("ingested_at") >= since).select("pickup_date").distinct()
-    dates = sorted(day for (day,) in touched.collect())
-    if dates:
-        month = F.make_date("pickup_year", "pickup_month", F.lit(1))
-        in_months = month.isin(sorted({day.replace(day=1) for day in dates}))
-        on_dates = trips.where(in_months & F.col("pickup_date").isin(dates))
+    require_separate(spark, silver=silver_path, gold=gold_folder)
+    trips = layers.silver_table(spark, silver_path).read()
+    dates = _distinct_dates(_new(trips, since).select("pickup_date"))
+    month = F.make_date("pickup_year", "pickup_month", F.lit(1))
+    in_months = is_among(month, {day.replace(day=1) for day in dates})
+    on_dates = trips.where(in_months & is_among(F.col("pickup_date"), dates))
 
-        def renew(name: str) -> None:
-            gold_table(spark, gold_folder, name).replace_partitions(GOLD_BUILDERS[name](on_dates))
+    def renew(name: str) -> None:
+        table = layers.gold_table(spark, gold_folder, name)
+        table.replace_partitions(GOLD_BUILDERS[name](on_dates))
 
-        run_together(spark, [partial(renew, name) for name in DATED_GOLD_TABLES])
+    if dates:
+        run_together(spark, [partial(renew, name) for name in layers.DATED_GOLD_TABLES])
     return dates

@@ -65,6 +65,8 @@ REPORTS: dict[str, tuple[Callable[..., DataFrame], *tuple[str, ...]]] = {
     "bronze_column_profile": (audits.column_profile, "bronze"),
     "duplicate_trip_audit": (audits.duplicate_trip_audit, "bronze"),
     "charge_mismatch_audit": (audits.charge_mismatch_audit, "silver"),
+    "implausible_trip_audit": (audits.implausible_trip_audit, "silver"),
+    "borough_label_audit": (audits.borough_label_audit, "silver"),
 }
 
 

@@ -9,7 +9,8 @@ from tripmill import schema
 from tripmill.functions.trips import load_date
 from tripmill.operators import gold
 from tripmill.plans import corrections, guards, silver
-from tripmill.plans.gold import build_gold, gold_accounts
+from tripmill.plans.accounts import gold_accounts
+from tripmill.plans.gold import build_gold
 from tripmill.queries import dataset
 from tripmill.sources.layers import quarantine_table, silver_table
 

@@ -110,7 +110,9 @@ def csv_files() -> dict[str, list[str]]:
         "_headless=é.csv": ordinary[:3],
         "header-only.csv": [HEADER],
         "blank.csv": ["", " "],
-        "plain-again.csv": [HEADER, *ordinary[:50]],
+        "plain-again.csv": [HEADER, *ordinary],
+        "plain-backwards.csv": [HEADER, *reversed(ordinary)],
+        "header-only-again.csv": [HEADER],
     }
 
 

@@ -1,16 +1,29 @@
-"""Audits of what validation lets through: odd codes, repeated ids and totals that do not add up."""
+"""Audits of what validation lets through: odd codes and labels, repeats, and wrong figures."""
 
+import operator
 import string
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmill import schema
 from tripmill.functions.categories import PAYMENT_CODES, first_label
-from tripmill.functions.exact import rounded
+from tripmill.functions.clock import DAY, seconds_between
+from tripmill.functions.exact import rounded, rounded_sum
+from tripmill.functions.geo import Grid
+from tripmill.functions.trips import miles_per_minute
+from tripmill.functions.validity import has_plausible_duration
 from tripmill.operators.joins import join_group_figures
 from tripmill.sources.landing import is_blank
 
+# Beyond these, a valid trip comes from a faulty meter or clock.
+MAX_PLAUSIBLE_AGE_DAYS = 365
+MAX_MILES_PER_MINUTE = 2
+MAX_PASSENGERS = 9
+
+LABEL_GRID = Grid(100)
+
 
 def payment_code_audit(bronze: DataFrame) -> DataFrame:
     """The payment codes that each vendor sends: declared, fixable, unknown or missing.
@@ -114,3 +127,45 @@ def charge_mismatch_audit(trips: DataFrame) -> DataFrame:
         F.count_if(~is_missing & is_below).alias("short_total_trips"),
         (F.sum(F.when(is_missing | is_below, F.col("gap")).otherwise(0)) / 100).alias("shortfall"),
     )
+
+
+def implausible_trip_audit(trips: DataFrame) -> DataFrame:
+    """Per vendor, the valid trips that no cab could have made, and the revenue that they carry.
+
+    A trip may show several symptoms; ``implausible_trips`` counts it once.
+    """
+    age = seconds_between("pickup_datetime", "ingested_at")
+    symptoms = {
+        "wrong_clock_trips": ~age.between(0, MAX_PLAUSIBLE_AGE_DAYS * DAY),
+        "odd_duration_trips": ~has_plausible_duration(),
+        "too_fast_trips": miles_per_minute() > MAX_MILES_PER_MINUTE,
+        "overfull_trips": F.col("passenger_count") > MAX_PASSENGERS,
+    }
+    has_any = reduce(operator.or_, symptoms.values())
+    revenue = rounded_sum(F.when(has_any, F.col("total_amount")))
+    return trips.groupBy("vendor_id").agg(
+        F.count("*").alias("trip_count"),
+        *(F.count_if(symptom).alias(name) for name, symptom in symptoms.items()),
+        F.count_if(has_any).alias("implausible_trips"),
+        F.zeroifnull(revenue).alias("implausible_revenue"),
+    )
+
+
+def borough_label_audit(trips: DataFrame, grid: Grid = LABEL_GRID) -> DataFrame:
+    """What each pickup borough label stands for, going by where its pickups lie.
+
+    Gold keeps every misspelt or missing label as a borough of its own. Here a map cell is
+    ``located_in`` the borough that most of its pickups name, which yields a table for mending those
+    labels. That borough is null if all labels in the cell are null or blank.
+    """
+    label = F.col("pickup_borough")
+    name = F.when(~is_blank(label), label)
+    cells = trips.groupBy(*grid.cell("pickup"), label).agg(F.count("*").alias("trips"))
+    by_votes = Window.partitionBy("cell_y", "cell_x").orderBy(name.isNull(), F.desc("trips"), label)
+    labels = (
+        cells.withColumn("located_in", F.first(name).over(by_votes))
+        .groupBy(label, "located_in")
+        .agg(F.sum("trips").alias("trip_count"))
+    )
+    with_label = F.sum("trip_count").over(Window.partitionBy(label))
+    return labels.withColumn("share_of_label", F.col("trip_count") / with_label)

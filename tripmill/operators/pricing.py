@@ -15,6 +15,7 @@ EPISODE_MULTIPLIER = 1.25
 OUTLIER_SPREADS = 3
 
 _RATE_QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
+_ACCURACY = 20_000
 
 
 def surge_by_weekday_and_borough(trips: DataFrame) -> DataFrame:
@@ -100,9 +101,9 @@ def fare_per_mile_quantiles(trips: DataFrame) -> DataFrame:
     """The low, middle and high fare per mile of each vendor in each distance category.
 
     These ratios rarely repeat, so a histogram would not shrink them. A sketch does, and gives
-    actual values whose rank is off by at most one in 10,000.
+    actual values whose rank is off by at most one in ``_ACCURACY``.
     """
-    quantiles = F.percentile_approx("fare_per_mile", list(_RATE_QUANTILES.values()))
+    quantiles = F.percentile_approx("fare_per_mile", list(_RATE_QUANTILES.values()), _ACCURACY)
     return trips.groupBy("vendor_id", "distance_category").agg(
         F.count("*").alias("trip_count"),
         *(quantiles[position].alias(name) for position, name in enumerate(_RATE_QUANTILES)),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmill.operators import audits, quality
+from tripmill.operators import audits, csv_lines, quality
 from tripmill.plans.bronze import load_checked_files, quarantine_malformed_lines
 from tripmill.queries import dataset
 from tripmill.sources.layers import bronze_table
@@ -69,3 +69,18 @@ def csv_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored quarantine of CSV lines that lenient loading would pad, cut or null."""
     lines = dataset.landing_lines(spark, data_dir)
     return quarantine_malformed_lines(lines, dataset.new_lake(spark).quarantine)
+
+
+def resent_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landing CSV files that repeat an earlier file under a new name."""
+    return csv_lines.resent_files(dataset.landing_lines(spark, data_dir))
+
+
+def implausible_trip_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vendor, the trips that pass validation although no cab could have made them."""
+    return audits.implausible_trip_audit(dataset.trips(spark, data_dir))
+
+
+def borough_label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The borough that each label, misspelt or missing ones too, stands for on the map."""
+    return audits.borough_label_audit(dataset.trips(spark, data_dir))

@@ -44,6 +44,7 @@ def test_the_stages_one_by_one(spark, run, count, landing, lake, tmp_path, capsy
     assert run("ingest", landing, lake.bronze, "--checkpoint", lake.state) == 0
     assert run("silver", lake.bronze, lake.silver, lake.quarantine) == 0
     assert run("replay", lake.quarantine, lake.silver) == 0
+    assert run("compact", lake.silver) == 0
     assert run("gold", lake.silver, lake.gold) == 0
     assert run("validate", lake.bronze, lake.silver) == 0
 

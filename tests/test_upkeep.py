@@ -8,6 +8,7 @@ from tests.builders import append_bronze, bronze_of, data_files, silver_of, trip
 from tests.comparison import assert_same_frames, rows_of
 from tripmill.operators.gold import GOLD_BUILDERS
 from tripmill.operators.silver import rejected_trips
+from tripmill.plans.compaction import compact_silver
 from tripmill.plans.corrections import merge_into_silver, replay_quarantine
 from tripmill.plans.gold import build_gold
 from tripmill.plans.refresh import refresh_gold_dates, refresh_silver_months
@@ -62,6 +63,19 @@ def test_date_refresh_equals_a_rebuild_and_spares_other_dates(spark, lake):
     assert files_with(lake.gold, "2023-01-06") == next_day
 
 
+def test_compaction_merges_fragmented_months_and_keeps_their_rows(spark, lake):
+    silver = silver_table(spark, lake.silver)
+    for row in OLD:
+        silver.write(silver_of(spark, [row]), "append")
+    february = files_with(lake.silver, "pickup_month=2")
+
+    assert compact_silver(spark, lake.silver, small_file_bytes=100) == set()
+    assert compact_silver(spark, lake.silver) == {"pickup_year=2023/pickup_month=1"}
+    assert len(files_with(lake.silver, "pickup_month=1")) == 1
+    assert files_with(lake.silver, "pickup_month=2") == february
+    assert_same_frames(silver.read(), silver_of(spark, OLD))
+
+
 def test_merge_inserts_corrects_and_quarantines_once(spark, lake):
     stored = {
         "moved": trip("2002-01-01 10:00:00"),

@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 
 from tripmill.operators.csv_lines import parse_lines
 from tripmill.plans import bronze, corrections, nightly, refresh
+from tripmill.plans.compaction import compact_silver
 from tripmill.plans.gold import build_gold
 from tripmill.plans.guards import DataQualityError, validate_layers
 from tripmill.plans.reports import REPORTS, run_report
@@ -92,6 +93,11 @@ def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
     log.info("Recovered %d trips", recovered.count())
 
 
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the small files of silver's fragmented months."""
+    log.info("Compacted %d months", len(compact_silver(spark, args.silver)))
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Bring a table up to date with the bronze rows that a checkpoint has not seen."""
     STREAMS[args.job](bronze_table(spark, args.bronze).read_stream(), args.output, args.checkpoint)
@@ -150,6 +156,7 @@ def build_parser() -> argparse.ArgumentParser:
     recent.add_argument("--since", type=_instant, required=True, help="load time, UTC by default")
     command("merge", _merge, "landing", "silver", "quarantine")
     command("replay", _replay, "quarantine", "silver")
+    command("compact", _compact, "silver")
 
     stream = command("stream", _stream, "bronze", "output", "checkpoint")
     stream.add_argument("--job", choices=STREAMS, required=True)

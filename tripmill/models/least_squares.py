@@ -77,9 +77,9 @@ def fare_feature_ablation(trips: DataFrame) -> DataFrame:
     }
     variables = {**features, "fare": F.col("fare_amount")}
     names = list(variables)
-    sample = trips.withColumns({**variables, "fold": F.col("pickup_day") % FOLDS})
+    measured = trips.withColumns({**variables, "fold": F.col("pickup_day") % FOLDS})
 
-    folds = _train_and_test_moments(_fold_moments(sample, names), names)
+    folds = _train_and_test_moments(_fold_moments(measured, names), names)
     for position, feature in enumerate(features):
         folds = _add_feature(folds, feature, names[position + 1 :])
 
@@ -94,12 +94,12 @@ def fare_feature_ablation(trips: DataFrame) -> DataFrame:
     )
 
 
-def _fold_moments(sample: DataFrame, names: list[str]) -> DataFrame:
+def _fold_moments(trips: DataFrame, names: list[str]) -> DataFrame:
     """One row per fold, empty ones too, with its means and its covariances ``<a>_<b>``."""
-    every_fold = sample.sparkSession.range(FOLDS, numPartitions=1).select(
+    every_fold = trips.sparkSession.range(FOLDS, numPartitions=1).select(
         F.col("id").cast("int").alias("fold")
     )
-    padded = sample.select("fold", *names).unionByName(every_fold, allowMissingColumns=True)
+    padded = trips.select("fold", *names).unionByName(every_fold, allowMissingColumns=True)
     return padded.groupBy("fold").agg(
         F.count("fare").alias("trips"),
         _varies(F.col("fare")).alias("fare_varies"),

@@ -110,6 +110,7 @@ def fleet_drift(trips: DataFrame, shift_trips: int = 12, grid: Grid = BLOCK_GRID
 
     chance = (F.col("trips") / F.col("pickups")).alias("chance")
     onward = routes.join(grid.broadcast(cells), origin).select(*origin, *destination, chance)
+    # Every cell leads to itself, if only with chance 0, so none drops out of the result.
     stranded = cells.select(*origin, *origin, (F.col("pickups") == 0).cast("double"))
     # With the moves kept by destination, no step has to shuffle them.
     tasks = trips.sparkSession.sparkContext.defaultParallelism

@@ -1,6 +1,6 @@
 """From bronze rows to enriched trips, split into valid and rejected ones.
 
-All of this works row by row, without a shuffle, on batches and on streams alike.
+Enriching and splitting work row by row, without a shuffle, on batches and on streams alike.
 """
 
 from datetime import date
@@ -27,7 +27,8 @@ def _parsed_datetimes() -> Column:
 
 
 @cache
-def _derived_columns() -> tuple[Column, ...]:
+def derived_columns() -> tuple[Column, ...]:
+    """The columns that silver adds, as expressions of a row whose datetimes are parsed."""
     miles = F.col("trip_distance")
     seconds = clock.seconds_between("pickup_datetime", "dropoff_datetime")
     day, hour = clock.utc_date("pickup_datetime"), clock.utc_hour("pickup_datetime")
@@ -52,7 +53,7 @@ def enrich(bronze: DataFrame) -> DataFrame:
     Unparsable datetimes become null. The text as received follows in the ``raw_`` columns.
     """
     parsed = bronze.withColumnsRenamed(RAW_DATETIMES).select("*", _parsed_datetimes())
-    return parsed.select(*bronze.columns, *_derived_columns(), *RAW_DATETIMES.values())
+    return parsed.select(*bronze.columns, *derived_columns(), *RAW_DATETIMES.values())
 
 
 def valid_trips(bronze: DataFrame) -> DataFrame:
@@ -65,6 +66,12 @@ def rejected_trips(bronze: DataFrame) -> DataFrame:
     return enrich(bronze).where(is_rejected())
 
 
+def not_yet_quarantined(rejected: DataFrame, quarantine: DataFrame) -> DataFrame:
+    """The ``rejected`` rows, without those of a file and load that the quarantine already has."""
+    delivery = ["source_file", "ingested_at"]
+    return rejected.join(quarantine.select(*delivery).distinct(), delivery, "left_anti")
+
+
 def raw_pickup_in(start: date | None = None, end: date | None = None) -> Column:
     """Filter for bronze rows that keeps the valid trips picked up from ``start`` until ``end``.
 

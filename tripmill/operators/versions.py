@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmill.schema import PICKUP_MONTH
+from tripmill.operators.silver import derived_columns
+from tripmill.schema import BRONZE, PICKUP_MONTH, SILVER
 
 # The version that is greatest in these columns, in this order, wins. Nulls are lowest.
 VERSION_ORDER = ("ingested_at", "pickup_datetime", "total_amount")
@@ -20,15 +21,17 @@ def latest_versions(trips: DataFrame) -> DataFrame:
     rather than a window: each input partition passes on one row per id, even for a placeholder id.
     """
     has_id = F.col("trip_id").isNotNull()
-    others = [name for name in trips.columns if name not in ("trip_id", *VERSION_ORDER)]
-    # The remaining columns settle full ties, so that a retried task picks the same row.
+    # The other columns settle full ties, so that a retried task picks the same row. Derived ones
+    # are worked out again afterwards, which is cheaper than shuffling them.
+    others = [name for name in BRONZE.names if name not in ("trip_id", *VERSION_ORDER)]
     winners = (
         trips.where(has_id)
         .groupBy("trip_id")
         .agg(F.max(F.struct(*VERSION_ORDER, *others)).alias("row"), F.count("*").alias("row_count"))
         .select("trip_id", "row.*", "row_count")
+        .select("*", *derived_columns())
     )
-    unnamed = trips.where(~has_id).withColumn("row_count", F.lit(1).cast("long"))
+    unnamed = trips.where(~has_id).select(*SILVER.names, F.lit(1).cast("long").alias("row_count"))
     return unnamed.unionByName(winners)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tripmill import schema
 from tripmill.functions.validity import is_rejected
 from tripmill.operators.repairs import repaired
-from tripmill.operators.silver import enrich
+from tripmill.operators.silver import enrich, not_yet_quarantined
 from tripmill.operators.versions import changes_to, latest_versions
 from tripmill.sources.files import require_separate
 from tripmill.sources.layers import quarantine_table, silver_table
@@ -29,13 +29,11 @@ def merge_into_silver(delivery: DataFrame, silver_path: str, quarantine_path: st
     silver, quarantine = silver_table(spark, silver_path), quarantine_table(spark, quarantine_path)
     rows = materialize(enrich(delivery).withColumn("refused", is_rejected() | F.isnull("trip_id")))
 
-    refused = rows.where("refused").select(*schema.QUARANTINE.names)
-    same_files = refused.select("source_file").distinct()
-    held = quarantine.read_or_empty().join(same_files, "source_file", "left_semi")
-    quarantine.write(refused.exceptAll(held.select(*refused.columns)), "append")
+    refused = not_yet_quarantined(rows.where("refused"), quarantine.read_or_empty())
+    quarantine.write(refused, "append")
 
     stored = silver.read_or_empty()
-    incoming = latest_versions(rows.where(~F.col("refused")).select(*schema.SILVER.names))
+    incoming = latest_versions(rows.where(~F.col("refused")))
     changes = materialize(changes_to(stored, incoming))
     updates = changes.where(F.col("change") == "updated")
     gaining_or_losing = changes.select(*schema.PICKUP_MONTH).union(updates.select("displaced.*"))

@@ -13,7 +13,12 @@ from pyspark.sql import functions as F
 from tripmill.concurrency import run_together
 from tripmill.functions.clock import is_among, month_start
 from tripmill.operators.gold import GOLD_BUILDERS
-from tripmill.operators.silver import raw_pickup_in, rejected_trips, valid_trips
+from tripmill.operators.silver import (
+    not_yet_quarantined,
+    raw_pickup_in,
+    rejected_trips,
+    valid_trips,
+)
 from tripmill.plans.guards import guard_rejection_rate
 from tripmill.sources import layers
 from tripmill.sources.files import require_separate
@@ -35,8 +40,8 @@ def refresh_silver(
     require_separate(spark, bronze=bronze_path, silver=silver_path, quarantine=quarantine_path)
     arrived = _new(layers.bronze_table(spark, bronze_path).read(), since)
     quarantine = layers.quarantine_table(spark, quarantine_path)
-    not_yet_held = rejected_trips(arrived).exceptAll(_new(quarantine.read_or_empty(), since))
-    quarantine.write(not_yet_held, "append")
+    held = _new(quarantine.read_or_empty(), since)
+    quarantine.write(not_yet_quarantined(rejected_trips(arrived), held), "append")
     guard_rejection_rate(arrived.count(), _new(quarantine.read(), since).count())
     return refresh_silver_months(spark, bronze_path, silver_path, since)
 

@@ -5,12 +5,13 @@ waiting and stops. Started again with the same checkpoint, it takes only what ha
 """
 
 import operator
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill import schema
+from tripmill.concurrency import run_together
 from tripmill.functions.clock import month_start, parse_datetime
 from tripmill.operators.silver import rejected_trips, valid_trips
 from tripmill.sources.files import require_separate
@@ -25,10 +26,12 @@ def stream_silver(
     """Append each row, enriched, to silver or to the quarantine. No rejection guard applies."""
     spark = bronze.sparkSession
     require_separate(spark, silver=silver_path, quarantine=quarantine_path)
+    silver, quarantine = silver_table(spark, silver_path), quarantine_table(spark, quarantine_path)
 
     def route(batch: DataFrame, write_id: str) -> None:
-        quarantine_table(spark, quarantine_path).append_once(rejected_trips(batch), write_id)
-        silver_table(spark, silver_path).append_once(valid_trips(batch), write_id)
+        publish = partial(silver.append_once, valid_trips(batch), write_id)
+        hold_back = partial(quarantine.append_once, rejected_trips(batch), write_id)
+        run_together(spark, [publish, hold_back])
 
     drain(bronze, checkpoint, route)
 

@@ -1,6 +1,5 @@
 """Stored tables: write modes, partition rewrites, and recovery from interrupted writes."""
 
-import os
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -13,7 +12,7 @@ from tests.settings import settings
 from tripmill.schema import INT, TEXT, record
 from tripmill.sources import files
 from tripmill.sources.tables import Table
-from tripmill.sources.workspace import new_work_folder, shared_folder
+from tripmill.sources.workspace import materialize, new_work_folder, shared_folder
 
 COLUMNS = record(part=INT, key=TEXT, value=INT)
 
@@ -59,13 +58,14 @@ def test_append_once_ignores_a_repeat_and_keeps_other_writers_rows(table, rows):
 
 
 def test_append_once_finishes_a_move_that_was_cut_off(table, rows, monkeypatch):
-    def move_one_partition_and_fail(spark, source, target, depth):
-        os.rename(f"{source}/part=1", f"{target}/part=1")
+    def move_one_partition_and_fail(spark, pattern, destination_of, move=files.move_files):
+        move(spark, pattern.replace("/*/", "/part=1/"), destination_of)
         raise OSError("cut off")
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(files, "move_data_files", move_one_partition_and_fail)
+        patch.setattr(files, "move_files", move_one_partition_and_fail)
         table.append_once(rows((1, "a", 1), (2, "b", 2)), "load")
+    assert_holds(table, (1, "a", 1))
     table.append_once(rows((1, "a", 1), (2, "b", 2)), "load")
     assert_holds(table, (1, "a", 1), (2, "b", 2))
 
@@ -124,6 +124,14 @@ def test_work_folders_are_new_and_lie_in_the_shared_folder(spark):
     assert second.parent == Path(shared_folder(spark))
 
 
+def test_materialized_rows_need_neither_their_source_nor_any_executor(spark, table, rows):
+    table.write(rows((1, "a", 1)))
+    kept = materialize(table.read())
+    table.write(rows())
+    assert not spark.sparkContext._jsc.getPersistentRDDs()
+    assert rows_of(kept) == [(1, "a", 1)]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -4,6 +4,8 @@ They go through the session's Hadoop file systems, so they work on every path th
 local folders, HDFS and object stores.
 """
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from itertools import permutations
 
 from pyspark.sql import SparkSession
@@ -39,17 +41,21 @@ def touch(spark: SparkSession, path: str) -> None:
     system.createNewFile(location)
 
 
-def move_data_files(spark: SparkSession, source: str, target: str, depth: int) -> None:
-    """Move the part files ``depth`` partition levels below ``source`` to ``target``."""
-    system, pattern = _resolve(spark, f"{source}/{'*/' * depth}part-*")
+def move_files(spark: SparkSession, pattern: str, destination_of: Callable[[str], str]) -> None:
+    """Move each file that matches a glob pattern, several at a time as object stores are slow."""
+    system, location = _resolve(spark, pattern)
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-    for status in system.globStatus(pattern):
+
+    def move(status) -> None:
         file = status.getPath()
-        destination = hadoop_path("/".join([target, *file.toString().split("/")[-depth - 1 :]]))
+        destination = hadoop_path(destination_of(file.toString()))
         system.mkdirs(destination.getParent())
         if not system.rename(file, destination):
             raise OSError(f"Could not move {file} to {destination}")
 
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(move, system.globStatus(location)))
+
 
 def require_separate(spark: SparkSession, **paths: str) -> None:
     """Refuse paths that are equal or nested, since writing one would damage the other."""

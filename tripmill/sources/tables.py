@@ -75,7 +75,12 @@ class Table:
         them anew or moves what is left, so they arrive exactly once.
         """
         staged = self._stage(rows, write_id, self.partition_by)
-        files.move_data_files(self.spark, staged.path, self.path, len(self.partition_by))
+        levels = len(self.partition_by)
+
+        def in_table(file: str) -> str:
+            return "/".join([self.path, *file.split("/")[-levels - 1 :]])
+
+        files.move_files(self.spark, f"{staged.path}/{'*/' * levels}part-*", in_table)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], write_id: str) -> None:
         """Insert ``rows`` in place of the stored rows with the same keys; null keys match.

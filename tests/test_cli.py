@@ -5,7 +5,7 @@ import pytest
 from tests import awkward
 from tests.builders import append_bronze, csv_line, trip, utc, write_csv, write_lines
 from tests.comparison import assert_matches_sql
-from tripmill.cli import EXIT_BAD_DATA, STREAMS, main
+from tripmill.cli import EXIT_BAD_DATA, MODELS, STREAMS, main
 from tripmill.plans.reports import REPORTS, run_report
 from tripmill.queries.dataset import SNAPSHOT_DATE
 from tripmill.queries.sql import statements
@@ -83,3 +83,19 @@ def test_stream_commands(spark, run, count, lake, tmp_path):
         output = tmp_path / job
         assert run("stream", lake.bronze, output, tmp_path / f"{job}-state", "--job", job) == 0
         assert any(output.rglob("*.parquet"))
+
+
+def test_backfill_and_latest_commands(spark, run, count, lake, tmp_path):
+    append_bronze(spark, lake.bronze, [trip(), trip()])
+    assert run("backfill", lake.bronze, lake.silver, lake.quarantine) == 0
+    assert run("latest", lake.bronze, tmp_path / "latest") == 0
+    assert (count(lake.silver), count(tmp_path / "latest")) == (2, 1)
+
+
+def test_a_trained_model_scores_new_files(run, count, awkward_lake, landing, tmp_path):
+    for model in MODELS:
+        options = "--model", model, "--test-from", "2023-03-25"
+        assert run("train", awkward_lake.silver, tmp_path / model, *options) == 0
+    write_csv(landing / "a.csv", [trip()])
+    assert run("score", landing, tmp_path / "fare/model", tmp_path / "out", tmp_path / "state") == 0
+    assert count(tmp_path / "out") == 1

@@ -8,24 +8,28 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import SparkSession
 
+from tripmill.models import duration, fare
 from tripmill.operators.csv_lines import parse_lines
+from tripmill.operators.silver import split_at
 from tripmill.plans import bronze, corrections, nightly, refresh
 from tripmill.plans.compaction import compact_silver
 from tripmill.plans.gold import build_gold
 from tripmill.plans.guards import DataQualityError, validate_layers
 from tripmill.plans.reports import REPORTS, run_report
-from tripmill.plans.silver import build_silver
+from tripmill.plans.silver import append_passing_loads, build_latest_trips, build_silver
 from tripmill.session import get_session
 from tripmill.sources.landing import FILE_FORMATS, read_lines
-from tripmill.sources.layers import LakePaths, bronze_table
+from tripmill.sources.layers import LakePaths, bronze_table, silver_table
 from tripmill.sources.tables import WRITE_MODES
 from tripmill.streaming import aggregates, records, revenue
+from tripmill.streaming.scoring import score_landing_files
 
 log = logging.getLogger("tripmill")
 
 # Tells a scheduler that the data is at fault, and that a retry is of no use.
 EXIT_BAD_DATA = 3
 
+MODELS = {"fare": fare.train_and_test, "duration": duration.train_and_test}
 STREAMS = {
     "hourly-demand": aggregates.stream_hourly_demand,
     "rejection-windows": aggregates.stream_rejection_windows,
@@ -56,6 +60,17 @@ def _silver(spark: SparkSession, args: argparse.Namespace) -> None:
     log.info("Rejected %d of %d rows", counts.rejected, counts.total)
 
 
+def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Append to silver each load of bronze that passes the rejection guard by itself."""
+    loads = append_passing_loads(spark, args.bronze, args.silver, args.quarantine)
+    log.info("Held back %d of %d loads", loads.where("NOT published").count(), loads.count())
+
+
+def _latest(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Build a silver table with only the latest version of each trip."""
+    build_latest_trips(spark, args.bronze, args.silver)
+
+
 def _gold(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild the three gold tables from silver."""
     build_gold(spark, args.silver, args.gold)
@@ -109,6 +124,17 @@ def _stream_silver(spark: SparkSession, args: argparse.Namespace) -> None:
     records.stream_silver(rows, args.silver, args.quarantine, args.checkpoint)
 
 
+def _train(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Train a model on silver and test it on later trips, storing both in a new folder."""
+    trips = silver_table(spark, args.silver).read()
+    MODELS[args.model](*split_at(trips, args.test_from), args.output)
+
+
+def _score(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Apply a saved fare model to the landing files that a checkpoint has not seen."""
+    score_landing_files(spark, args.landing, args.model, args.output, args.checkpoint)
+
+
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a report on a lake, and store it or show its first rows."""
     result = run_report(spark, LakePaths.under(args.lake), args.name, args.as_of)
@@ -144,6 +170,8 @@ def build_parser() -> argparse.ArgumentParser:
 
     silver = command("silver", _silver, "bronze", "silver", "quarantine")
     silver.add_argument("--mode", choices=WRITE_MODES, default="overwrite")
+    command("backfill", _backfill, "bronze", "silver", "quarantine")
+    command("latest", _latest, "bronze", "silver")
     command("gold", _gold, "silver", "gold")
     command("validate", _validate, "bronze", "silver")
 
@@ -162,6 +190,11 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("--job", choices=STREAMS, required=True)
     command("stream-silver", _stream_silver, "bronze", "silver", "quarantine", "checkpoint")
 
+    train = command("train", _train, "silver", "output")
+    train.add_argument("--model", choices=MODELS, required=True)
+    train.add_argument("--test-from", type=date.fromisoformat, required=True)
+    command("score", _score, "landing", "model", "output", "checkpoint")
+
     report = command("report", _report, "lake")
     report.add_argument("name", choices=REPORTS, metavar="name", help=", ".join(REPORTS))
     report.add_argument("--as-of", type=date.fromisoformat, help="today by default")

@@ -70,7 +70,7 @@ def forecast_demand(hourly: DataFrame, start: date, test_start: date, end: date)
 def train_and_test(
     hourly: DataFrame, start: date, test_start: date, end: date, folder: str
 ) -> HeldOutTest:
-    """Store the forecasts under ``folder``, with their error beside that of the 7-day repeat."""
+    """Store the forecasts in a new ``folder``, with their error and that of the 7-day repeat."""
     return HeldOutTest.store(forecast_demand(hourly, start, test_start, end), _errors, folder)
 
 

@@ -29,12 +29,12 @@ def train_duration_model(training: DataFrame, model_path: str) -> PipelineModel
     """Fit the model on plausible durations and save it with its encoding; None without any."""
     model = DURATION_REGRESSION.fit(training.where(has_plausible_duration()))
     if model is not None:
-        model.write().overwrite().save(model_path)
+        model.save(model_path)
     return model
 
 
 def train_and_test(training: DataFrame, later: DataFrame, folder: str) -> HeldOutTest:
-    """Train on some trips and test on ``later`` ones, storing model and test under ``folder``."""
+    """Train on some trips and test on ``later`` ones. Model and test go to a new ``folder``."""
     model = train_duration_model(training, f"{folder}/model")
     actual = F.col("trip_duration_minutes").alias("actual_minutes")
     columns = ["trip_id", "pickup_datetime", "distance_category", "time_of_day", actual]

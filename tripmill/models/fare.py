@@ -40,7 +40,7 @@ def train_fare_model(training: DataFrame, model_path: str) -> PipelineModel | No
     """Fit the model on valid trips and save it with its feature encoding; None without trips."""
     model = FARE_REGRESSION.fit(with_fare_features(training))
     if model is not None:
-        model.write().overwrite().save(model_path)
+        model.save(model_path)
     return model
 
 
@@ -51,7 +51,7 @@ def predict_fares(model: PipelineModel | None, trips: DataFrame) -> DataFrame:
 
 
 def train_and_test(training: DataFrame, later: DataFrame, folder: str) -> HeldOutTest:
-    """Train on some trips and test on ``later`` ones, storing model and test under ``folder``."""
+    """Train on some trips and test on ``later`` ones. Model and test go to a new ``folder``."""
     model = train_fare_model(training, f"{folder}/model")
     predictions = predict_fares(model, later).withColumnRenamed("fare_amount", "target_fare")
     return HeldOutTest.store(predictions, _errors, folder)

@@ -62,10 +62,10 @@ class HeldOutTest:
     def store(
         cls, predictions: DataFrame, measure: Callable[[DataFrame], DataFrame], folder: str
     ) -> "HeldOutTest":
-        """Write ``predictions`` and the few rows of ``errors`` under ``folder``, and log those."""
+        """Write ``predictions`` and the few rows of ``errors`` into ``folder``, and log those."""
 
         def stored(rows: DataFrame, name: str) -> DataFrame:
-            rows.write.parquet(f"{folder}/{name}", "overwrite")
+            rows.write.parquet(f"{folder}/{name}")
             return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/{name}")
 
         predictions = stored(predictions, "predictions")

@@ -83,6 +83,11 @@ def raw_pickup_in(start: date | None = None, end: date | None = None) -> Column:
     return from_start & (pickup < end.isoformat()) if end else from_start
 
 
+def split_at(trips: DataFrame, day: date) -> tuple[DataFrame, DataFrame]:
+    """The silver rows picked up before ``day``, and those from it on."""
+    return trips.where(~picked_up_since(day)), trips.where(picked_up_since(day))
+
+
 def picked_up_since(start: date) -> Column:
     """Filter for silver rows picked up on or after ``start``, which also prunes earlier months."""
     month = F.col("pickup_year") * 12 + F.col("pickup_month")

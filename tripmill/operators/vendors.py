@@ -4,6 +4,8 @@ Trips are aggregated before any window, so a vendor with most of the trips weigh
 smallest one. When vendors are many, those of a day or week are ranked range by range.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from tripmill.operators.reports import duration_histogram
 from tripmill.sources.workspace import materialize
 
 SERVICE_LEVEL = 0.95
+JUDGED_PERIOD = timedelta(days=7)
 
 
 def top_vendor_revenue_share(trips: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripmill.functions.clock import or_today
 from tripmill.models import least_squares
 from tripmill.operators import (
     audits,
@@ -19,10 +20,21 @@ from tripmill.operators import (
     stands,
     vendors,
 )
+from tripmill.operators.silver import picked_up_since, split_at
 from tripmill.sources.layers import LakePaths, lake_tables
 
 _HOURLY, _SURGE, _AS_OF = "hourly_demand", "surge_analysis", "as_of"
 
+
+def _recent_breaches(trips: DataFrame, as_of: date | None) -> DataFrame:
+    return vendors.duration_breaches(*split_at(trips, or_today(as_of) - vendors.JUDGED_PERIOD))
+
+
+def _feature_ablation(trips: DataFrame) -> DataFrame:
+    eligible = trips.where(picked_up_since(reports.FARE_FEATURES_START))
+    return least_squares.fare_feature_ablation(eligible)
+
+
 # Each report's operator, followed by what it takes: tables of the lake, and the report date.
 REPORTS: dict[str, tuple[Callable[..., DataFrame], *tuple[str, ...]]] = {
     "busiest_zones": (reports.busiest_zones, _HOURLY, _AS_OF),
@@ -46,6 +58,8 @@ REPORTS: dict[str, tuple[Callable[..., DataFrame], *tuple[str, ...]]] = {
     "top_vendor_revenue_share": (vendors.top_vendor_revenue_share, "silver"),
     "vendor_weekly_ranking": (vendors.weekly_ranking, "silver"),
     "peak_concurrent_trips": (vendors.peak_concurrent_trips, "silver"),
+    "eta_sla_breaches": (_recent_breaches, "silver", _AS_OF),
+    "fare_feature_ablation": (_feature_ablation, "silver"),
     "vendor_tariff_fit": (least_squares.vendor_tariffs, "silver"),
     "borough_pair_flows": (flows.borough_pair_flows, "silver"),
     "borough_hourly_imbalance": (flows.borough_hourly_imbalance, "silver"),

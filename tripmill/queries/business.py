@@ -1,7 +1,5 @@
 """Business questions about demand, prices and vendors, answered from a data folder."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmill.operators import insights, pricing, vendors
@@ -81,6 +79,6 @@ def peak_concurrent_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def eta_sla_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vendor's durations of the last week against the 95th percentile of earlier trips."""
-    judged_from = dataset.SNAPSHOT_DATE - timedelta(weeks=1)
+    judged_from = dataset.SNAPSHOT_DATE - vendors.JUDGED_PERIOD
     history = dataset.trips(spark, data_dir, end=judged_from)
     return vendors.duration_breaches(history, dataset.trips(spark, data_dir, start=judged_from))

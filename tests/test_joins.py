@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_frames
 from tests.settings import settings
-from tripmill.operators.joins import join_group_figures
+from tripmill.operators.joins import broadcast_if_small, join_group_figures
 
 
 @pytest.fixture
@@ -27,3 +27,9 @@ def test_groups_too_large_to_broadcast_are_shuffled_with_the_hot_key_spread(spar
         joined = join_group_figures(rows, rows.groupBy("key").count(), ["key"], "count", 0)
         per_task = joined.groupBy(F.spark_partition_id().alias("task")).agg(F.sum("one")).collect()
     assert max(size for _, size in per_task) < 10_000
+
+
+def test_long_texts_count_against_the_broadcast_limit(spark):
+    short, long = (spark.range(100).select(F.lit("x" * size).alias("id")) for size in (5, 5_000))
+    assert broadcast_if_small(short, limit=50_000) is not short
+    assert broadcast_if_small(long, limit=50_000) is long

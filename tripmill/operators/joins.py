@@ -1,4 +1,7 @@
-"""Joining rows back to figures about their own groups, when a group may be huge."""
+"""Joins that measure their smaller side before choosing to broadcast it.
+
+Left to itself, Spark learns that a side is small only after it has begun to shuffle the other.
+"""
 
 from collections.abc import Sequence
 
@@ -13,6 +16,12 @@ BROADCAST_LIMIT_BYTES = 32 * 2**20
 _SLICES = 10_000
 
 
+def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+    """Measure stored ``rows``, and mark them for broadcast if they are within ``limit`` bytes."""
+    [total_bytes] = rows.agg(F.sum(_row_bytes(rows))).first()
+    return F.broadcast(rows) if (total_bytes or 0) <= limit else rows
+
+
 def join_group_figures(
     rows: DataFrame,
     groups: DataFrame,

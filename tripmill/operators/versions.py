@@ -41,10 +41,7 @@ def changes_to(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     ``change`` is inserted or updated, and ``displaced`` is the month of the row being replaced.
     """
     month = F.struct(*PICKUP_MONTH).alias("displaced")
-    # The semi join lets a small delivery be matched without shuffling the stored ids.
-    rivals = stored.select("trip_id", _version().alias("stored_version"), month).join(
-        incoming.select("trip_id"), "trip_id", "left_semi"
-    )
+    rivals = stored.select("trip_id", _version().alias("stored_version"), month)
     is_new = F.col("stored_version").isNull()
     return (
         incoming.join(rivals, "trip_id", "left")

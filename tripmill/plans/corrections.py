@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tripmill import schema
 from tripmill.functions.validity import is_rejected
+from tripmill.operators.joins import broadcast_if_small
 from tripmill.operators.repairs import repaired
 from tripmill.operators.silver import enrich, not_yet_quarantined
 from tripmill.operators.versions import changes_to, latest_versions
@@ -32,18 +33,24 @@ def merge_into_silver(delivery: DataFrame, silver_path: str, quarantine_path: st
     refused = not_yet_quarantined(rows.where("refused"), quarantine.read_or_empty())
     quarantine.write(refused, "append")
 
-    stored = silver.read_or_empty()
-    incoming = latest_versions(rows.where(~F.col("refused")))
-    changes = materialize(changes_to(stored, incoming))
+    stored, accepted = silver.read_or_empty(), rows.where(~F.col("refused"))
+    rivals = stored.join(_trip_ids(accepted), "trip_id", "left_semi")
+    changes = materialize(changes_to(rivals, latest_versions(accepted)))
     updates = changes.where(F.col("change") == "updated")
     gaining_or_losing = changes.select(*schema.PICKUP_MONTH).union(updates.select("displaced.*"))
     months = silver.partitions_of(gaining_or_losing)
 
-    kept = stored.where(silver.in_partitions(months)).join(updates, "trip_id", "left_anti")
+    kept = stored.where(silver.in_partitions(months))
+    kept = kept.join(_trip_ids(updates), "trip_id", "left_anti")
     silver.rewrite_partitions(months, kept.unionByName(changes.select(*schema.SILVER.names)))
     return changes.select("trip_id", "change")
 
 
+def _trip_ids(rows: DataFrame) -> DataFrame:
+    """The ids to look up in silver. If they are few, silver is not shuffled for it."""
+    return broadcast_if_small(rows.select("trip_id").distinct())
+
+
 def replay_quarantine(spark: SparkSession, quarantine_path: str, silver_path: str) -> DataFrame:
     """Move the quarantined trips that repairs make valid into silver.
 

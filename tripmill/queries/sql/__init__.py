@@ -1,7 +1,7 @@
 """DuckDB statements of what the queries return, which the tests compare them with.
 
-Each file is named after its query and says the same thing the plain way, without regard to scale.
-It may use the files in ``shared`` as tables, beside the tables of a data folder.
+A query's statement lies beside its code, and says the same thing the plain way, without regard to
+scale. It may use the files of this folder as tables, along with the tables of a data folder.
 """
 
 from pathlib import Path
@@ -14,7 +14,7 @@ _SHARED = ("bronze", "enriched", "trips", "hourly", "surge", "calendar", "csv_fi
 
 def shared(name: str) -> str:
     """The text of one shared table."""
-    return (_FOLDER / "shared" / f"{name}.sql").read_text()
+    return (_FOLDER / f"{name}.sql").read_text()
 
 
 def complete(select: str, **tables: str) -> str:
@@ -26,4 +26,5 @@ def complete(select: str, **tables: str) -> str:
 
 def statements() -> dict[str, str]:
     """The complete statement of every query that has one, by name."""
-    return {file.stem: complete(file.read_text()) for file in sorted(_FOLDER.glob("*.sql"))}
+    files = sorted(file for file in _FOLDER.parent.glob("*/*.sql") if file.parent != _FOLDER)
+    return {file.stem: complete(file.read_text()) for file in files}

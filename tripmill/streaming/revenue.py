@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 
 from tripmill.functions.clock import month_start, utc_date
 from tripmill.functions.exact import exact_sum, rounded_sum
+from tripmill.operators.joins import broadcast_if_small
 from tripmill.operators.silver import valid_trips
 from tripmill.operators.versions import VERSION_ORDER
 from tripmill.schema import DATE, DOUBLE, INT, LONG, TEXT, TIMESTAMP, record
 from tripmill.sources.layers import monthly_table
 from tripmill.sources.tables import Table
+from tripmill.sources.workspace import materialize
 from tripmill.streaming.runner import drain
 
 _VERSION = (*VERSION_ORDER, "vendor_id")
@@ -48,7 +50,12 @@ def stream_vendor_revenue(bronze: DataFrame, path: str, checkpoint: str) -> None
 
     def book(batch: DataFrame, write_id: str) -> None:
         arrived = _best_versions(valid_trips(batch.where(F.col("trip_id").isNotNull())))
-        entries = _entries(arrived, ledger.read_or_empty())
+        known = ledger.read_or_empty().where(F.col("sign") > 0)
+        if ledger.exists():
+            arrived = materialize(arrived)
+            ids = broadcast_if_small(arrived.select("trip_id"))
+            known = known.join(ids, "trip_id", "left_semi")
+        entries = _entries(arrived, known)
         ledger.append_once(entries.withColumn("booked_by", F.lit(write_id)), write_id)
 
         # Taken from the ledger, the months are the same when the batch has to be repeated.
@@ -64,9 +71,8 @@ def _best_versions(rows: DataFrame) -> DataFrame:
     return rows.groupBy("trip_id").agg(F.max(F.struct(*_VERSION)).alias("version"))
 
 
-def _entries(arrived: DataFrame, ledger: DataFrame) -> DataFrame:
-    """The bookings and reversals for the versions that beat what the ledger holds."""
-    known = ledger.where(F.col("sign") > 0).join(arrived, "trip_id", "left_semi")
+def _entries(arrived: DataFrame, known: DataFrame) -> DataFrame:
+    """The bookings and reversals for the versions that beat all ``known`` ones."""
     standing = _best_versions(known).withColumnRenamed("version", "displaced")
     version, displaced = F.col("version"), F.col("displaced")
     winners = arrived.join(standing, "trip_id", "left").where(

@@ -1,5 +1,7 @@
 """Parsing, derived columns and validation, on both sides of every limit."""
 
+import random
+from contextlib import suppress
 from datetime import date, datetime
 
 import pytest
@@ -69,6 +71,24 @@ def test_any_other_datetime_text_becomes_null_and_is_kept_raw(spark, text):
     assert derived(spark, row, "pickup_datetime", "raw_pickup_datetime") == (None, text)
 
 
+def test_parsing_agrees_with_python_on_mutated_text(spark):
+    def expected(text: str) -> datetime | None:
+        with suppress(ValueError):
+            moment = datetime.strptime(text, "%Y-%m-%d %H:%M:%S")
+            return moment if str(moment) == text else None
+
+    # Deliberately corrupted text, made up for the test.
+    chance, texts = random.Random(2), set()
+    for _ in range(20_000):
+        letters = list(chance.choice(["2023-02-28 23:59:59", "2100-12-31 10:30:00"]))
+        for _ in range(chance.randint(1, 3)):
+            letters[chance.randrange(19)] = chance.choice([*"0123456789 -+:.TZ\t", "", "00"])
+        texts.add("".join(letters))
+    parsed = enrich(bronze_of(spark, [trip(pickup_datetime=text) for text in texts]))
+    results = dict(rows_of(parsed.select("raw_pickup_datetime", "pickup_datetime")))
+    assert results == {text: expected(text) for text in texts}
+
+
 @pytest.mark.parametrize("minutes", [31.0, 0.5, 0.0, -4.0, 2000.0])
 def test_duration_is_elapsed_minutes(spark, minutes):
     assert derived(spark, trip(minutes=minutes), "trip_duration_minutes") == (minutes,)

@@ -1,5 +1,6 @@
 """Regions, stands and the deployment plan against plain single-machine versions."""
 
+import itertools
 import math
 import random
 from collections import Counter, defaultdict
@@ -147,6 +148,23 @@ def test_near_vehicles_are_sent_before_far_ones(spark):
     assert moves == [(2, 2020, pytest.approx(27.6)), (3, 2041, pytest.approx(1.38))]
 
 
+def test_of_two_distant_surpluses_the_nearer_one_is_sent(spark):
+    areas = [(8, 2020, -3700, 0, 4), (8, 2050, -3700, 0, 4), (8, 2039, -3700, 4, 0)]
+    assert [(move.from_y, move.vehicles) for move in match(spark, areas)] == [(2050, 4)]
+
+
+def test_total_distance_is_near_the_best_of_all_assignments(spark):
+    chance, areas, best = random.Random(4), [], 0
+    cells = list(itertools.product(range(2020, 2051), range(-3715, -3680)))
+    for hour in range(24):
+        chosen = chance.sample(cells, 11)
+        short, spare = chosen[:5], chosen[5:]
+        areas += [(hour, *cell, 1, 0) for cell in short] + [(hour, *cell, 0, 1) for cell in spare]
+        miles = np.sqrt(squared_distances(np.array(short), np.array(spare))) / 50
+        best += min(miles[range(5), pick].sum() for pick in itertools.permutations(range(6), 5))
+    assert best <= sum(move.miles for move in match(spark, areas)) < 1.3 * best
+
+
 def test_the_plan_returns_vehicles_to_where_the_same_weekday_needed_them(spark):
     wednesdays = ["2023-03-01", "2023-03-08"]
     rows = [trip(f"{day} {hour}:00:00") for day in wednesdays for hour in (11, 12)] * 3

@@ -4,12 +4,15 @@ import re
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import silver_of, trip
 from tests.test_statements import QUERIES
-from tripmill.operators import gold, reports
+from tripmill.operators import audits, gold, pricing, reports, vendors, versions
+from tripmill.operators.silver import valid_trips
 from tripmill.queries import dataset
 from tripmill.sources.layers import gold_table, silver_table
+from tripmill.sources.workspace import materialize
 
 ONE_PASS_QUERIES = """
     hourly_demand driver_performance busiest_zones fare_features rolling_demand
@@ -82,3 +85,23 @@ def test_recent_reports_skip_older_partitions(spark, lake):
     ):
         [scan] = scans(executed_nodes(recent))
         assert scan.metrics().apply("numPartitions").value() == 2
+
+
+@pytest.mark.parametrize(
+    "operator",
+    [
+        gold.hourly_demand,
+        gold.driver_performance,
+        versions.latest_versions,
+        audits.duplicate_trip_audit,
+        vendors.peak_concurrent_trips,
+        pricing.fare_outliers,
+        pricing.fare_per_mile_quantiles,
+    ],
+)
+def test_copies_of_one_trip_are_combined_before_any_shuffle(spark, operator):
+    values = [F.lit(value).alias(name) for name, value in trip().items()]
+    copies = materialize(spark.range(50_000, numPartitions=4).select(*values))
+    nodes = executed_nodes(operator(valid_trips(copies)))
+    shuffles = [node.metrics() for node in nodes if node.nodeName() == "Exchange"]
+    assert sum(shuffle.apply("shuffleRecordsWritten").value() for shuffle in shuffles) < 50

@@ -8,6 +8,7 @@ import pytest
 from tests.builders import append_bronze, data_files, trip, write_csv
 from tests.comparison import assert_same_rows, rows_of
 from tripmill.plans.accounts import table_sizes
+from tripmill.plans.corrections import replay_quarantine
 from tripmill.plans.guards import LayerValidationError, RejectionRateError
 from tripmill.plans.nightly import NightlyRun
 from tripmill.sources.layers import lake_tables
@@ -133,3 +134,27 @@ def test_an_incremental_night_makes_up_for_one_that_the_guard_refused(night, lan
     replace(night, incremental=True, run_id="catching up").attempt()
     assert trips_in(night) == [20, 18, 2, 18, 18, 18]
     assert_equals_a_rebuild(night)
+
+
+def test_an_incremental_night_doubles_nothing_of_one_that_died_after_silver(night, landing):
+    def stop_after_silver(step: str) -> None:
+        if step == "silver":
+            raise OSError("cut off")
+
+    night.attempt()
+    write_csv(landing / "b.csv", [trip("2023-02-01 09:00:00")] * 2)
+    with pytest.raises(OSError):
+        replace(night, incremental=True, run_id="died", on_step=stop_after_silver).attempt()
+    write_csv(landing / "c.csv", [trip()])
+    replace(night, incremental=True, run_id="the night after").attempt()
+    assert trips_in(night) == [13, 12, 1, 12, 12, 12]
+    assert_equals_a_rebuild(night)
+
+
+def test_an_incremental_night_keeps_replayed_trips(spark, night, landing, lake):
+    write_csv(landing / "b.csv", [trip()] * 9 + [trip(pickup_datetime="2023-03-08T11:00:00")])
+    night.attempt()
+    replay_quarantine(spark, lake.quarantine, lake.silver)
+    write_csv(landing / "c.csv", [trip()])
+    replace(night, incremental=True, run_id="after the replay").attempt()
+    assert trips_in(night) == [21, 20, 1, 20, 20, 20]

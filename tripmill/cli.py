@@ -90,7 +90,7 @@ def _nightly(spark: SparkSession, args: argparse.Namespace) -> None:
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rewrite only the silver months and gold dates that recent loads touch."""
     lake = LakePaths.under(args.lake)
-    months = refresh.refresh_silver(spark, lake.bronze, lake.silver, lake.quarantine, args.since)
+    months = refresh.refresh_silver_months(spark, lake.bronze, lake.silver, args.since)
     dates = refresh.refresh_gold_dates(spark, lake.silver, lake.gold, args.since)
     log.info("Rewrote %d silver months and %d gold dates", len(months), len(dates))
 
@@ -178,7 +178,7 @@ def build_parser() -> argparse.ArgumentParser:
     night = command("nightly", _nightly, "landing", "lake")
     night.add_argument("--run-id", default=uuid.uuid4().hex, help="repeat an id to resume its run")
     night.add_argument("--retries", type=int, default=nightly.RETRIES)
-    night.add_argument("--incremental", action="store_true", help="rewrite only what is touched")
+    night.add_argument("--incremental", action="store_true", help="process only the new rows")
 
     recent = command("refresh", _refresh, "lake")
     recent.add_argument("--since", type=_instant, required=True, help="load time, UTC by default")

@@ -22,7 +22,7 @@ from tripmill.concurrency import run_together
 from tripmill.plans.bronze import load_bronze
 from tripmill.plans.gold import build_gold
 from tripmill.plans.guards import DataQualityError, validate_layers
-from tripmill.plans.refresh import refresh_gold_dates, refresh_silver
+from tripmill.plans.refresh import append_new_rows, refresh_gold_dates
 from tripmill.plans.silver import build_silver
 from tripmill.schema import TIMESTAMP, record
 from tripmill.sources import files
@@ -68,8 +68,8 @@ class NightlyRun:
 
     Attributes:
         run_id: A scheduler should pass its own name for the night, so that its retries resume.
-        incremental: Rewrite only the months and dates touched since the last successful night,
-            and guard only the new rows. Without such a night, everything is rebuilt.
+        incremental: Guard and append only the rows loaded since the last successful night, and
+            rewrite only their gold dates. Without such a night, everything is rebuilt.
         concurrent: Run the steps of a stage side by side.
         notify: Receives every alert; the place to send mail or pages.
         on_step: Hears the name of each finished step.
@@ -121,7 +121,7 @@ class NightlyRun:
     def _silver_steps(self) -> Steps:
         tables = self.spark, self.lake.bronze, self.lake.silver, self.lake.quarantine
         if since := self._refresh_since():
-            return {"silver": partial(refresh_silver, *tables, since)}
+            return {"silver": partial(append_new_rows, *tables, since)}
         return {"silver": partial(build_silver, *tables)}
 
     def _gold_steps(self) -> Steps:

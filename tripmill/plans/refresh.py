@@ -1,7 +1,7 @@
-"""Bringing the layers up to date by rewriting only the partitions that new rows touch.
+"""Bringing the layers up to date at a cost that depends on the new rows, not on all history.
 
-A row is new if it was ingested at or after ``since``. Touched partitions are rebuilt in full from
-the layer below, so the result equals a full rebuild and a repeat changes nothing.
+A row is new if it was ingested at or after ``since``. Each job leaves what a full rebuild would,
+and a repeat changes nothing.
 """
 
 from datetime import date, datetime
@@ -33,23 +33,28 @@ def _distinct_dates(dates: DataFrame) -> list[date]:
     return sorted(day for (day,) in dates.distinct().collect())
 
 
-def refresh_silver(
+def append_new_rows(
     spark: SparkSession, bronze_path: str, silver_path: str, quarantine_path: str, since: datetime
-) -> list[date]:
-    """Quarantine the new invalid rows, guard the rate among new rows, and refresh months."""
+) -> None:
+    """Append the new bronze rows to the quarantine and, if they pass the guard, to silver."""
     require_separate(spark, bronze=bronze_path, silver=silver_path, quarantine=quarantine_path)
     arrived = _new(layers.bronze_table(spark, bronze_path).read(), since)
+
     quarantine = layers.quarantine_table(spark, quarantine_path)
     held = _new(quarantine.read_or_empty(), since)
     quarantine.write(not_yet_quarantined(rejected_trips(arrived), held), "append")
     guard_rejection_rate(arrived.count(), _new(quarantine.read(), since).count())
-    return refresh_silver_months(spark, bronze_path, silver_path, since)
+
+    silver = layers.silver_table(spark, silver_path)
+    trips, published = valid_trips(arrived), _new(silver.read_or_empty(), since)
+    # Rows have to be compared only if an earlier attempt got this far.
+    silver.write(trips if published.isEmpty() else trips.exceptAll(published), "append")
 
 
 def refresh_silver_months(
     spark: SparkSession, bronze_path: str, silver_path: str, since: datetime
 ) -> list[date]:
-    """Rewrite the silver months that hold a new valid trip, and return their first days."""
+    """Rebuild from bronze the silver months with a new valid trip, and return their first days."""
     require_separate(spark, bronze=bronze_path, silver=silver_path)
     bronze = layers.bronze_table(spark, bronze_path).read()
     new_trips = valid_trips(_new(bronze, since))

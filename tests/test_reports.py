@@ -6,9 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import awkward
-from tests.builders import bronze_of, silver_of, trip
+from tests.builders import NAN, bronze_of, silver_of, trip
 from tests.comparison import assert_same_rows, rows_of
-from tripmill.operators import demand, gold, pricing, quality, reports, vendors
+from tripmill.operators import audits, demand, gold, pricing, quality, reports, vendors
 
 
 def hourly_of(spark, rows):
@@ -97,6 +97,25 @@ def test_peak_concurrency_equals_counting_at_every_pickup(spark):
     assert_same_rows(rows_of(result), [key + peak for key, peak in peaks.items()])
 
 
+def test_versions_are_equal_on_null_nan_and_signed_zero(spark):
+    odd = trip(vendor_id=None, fare_amount=NAN, tip_amount=0.0)
+    resend = odd | {"fare_amount": -NAN, "tip_amount": -0.0, "source_file": "b.csv"}
+    rows = [odd, resend, odd | {"vendor_id": ""}, trip(trip_id="single")]
+    [repeated] = audits.duplicate_trip_audit(bronze_of(spark, rows)).collect()
+    assert repeated[:4] == ("a", 3, 2, 2)
+
+
+def test_fare_per_mile_quantiles_of_a_large_vendor_are_within_their_rank_error(spark):
+    size = 1_000_003
+    trips = spark.range(size, numPartitions=16).select(
+        F.lit("1").alias("vendor_id"),
+        F.lit("short").alias("distance_category"),
+        (F.col("id") * 7919 % size + 1.0).alias("fare_per_mile"),
+    )
+    [row] = pricing.fare_per_mile_quantiles(trips).collect()
+    assert row[3:] == pytest.approx([p * size for p in (0.05, 0.5, 0.95)], abs=size / 10_000)
+
+
 def test_distinct_estimates_are_close_for_large_overlapping_loads(spark):
     day = F.floor(F.col("id") / 50_000)
     bronze = spark.range(500_000).select(

@@ -46,8 +46,10 @@ def rejection_windows_table(spark: SparkSession, path: str) -> Table:
 
 
 def stream_rejection_windows(bronze: DataFrame, path: str, checkpoint: str) -> None:
-    """Keep each vendor's rejection rate over three-day windows that start at every midnight, with
-    an ``alert`` where it is above the rejection limit."""
+    """Keep each vendor's rejection rate over three-day windows that start at every midnight.
+
+    A window has an ``alert`` while its rate is above the rejection limit.
+    """
     window = F.window("ingested_at", "3 days", "1 day")["start"].alias("window_start")
     figures = enrich(bronze).groupBy(window, "vendor_id").agg(*rejection_figures())
     judged = figures.withColumns(

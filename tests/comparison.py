@@ -14,12 +14,15 @@ _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-memory DuckDB with the tables of a data folder as views."""
+    """An in-memory DuckDB with the tables of a data folder.
+
+    They are loaded, since DuckDB would settle filters by Parquet statistics that leave out NaN.
+    """
     connection = duckdb.connect()
     for table in TABLES:
         path = Path(data_dir, f"{table}.parquet")
         files = path / "*.parquet" if path.is_dir() else path
-        connection.read_parquet(str(files)).create_view(table)
+        connection.execute(f"CREATE TABLE {table} AS FROM read_parquet(?)", [str(files)])
     return connection
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import NAN, frame
 from tests.comparison import rows_of
-from tripmill.functions.exact import rounded, rounded_mean, rounded_sum
+from tripmill.functions.exact import exact_sum, rounded, rounded_mean, rounded_sum
 from tripmill.schema import DOUBLE, INT, record
 
 AMOUNTS = record(group=INT, amount=DOUBLE)
@@ -51,6 +51,13 @@ def test_sums_and_means_equal_decimal_arithmetic(spark, decimals, partitions):
     ]
 
 
+def test_sums_drop_binary_noise_but_keep_real_digits(spark):
+    rows = [{"group": 1, "amount": x} for x in (0.1 + 0.2, -0.3)]
+    rows += [{"group": 2, "amount": 1e-7 / 3}]
+    sums = dict(rows_of(frame(spark, rows, AMOUNTS).groupBy("group").agg(exact_sum("amount"))))
+    assert sums == {1: 0.0, 2: pytest.approx(1e-7 / 3, rel=1e-14, abs=0)}
+
+
 def test_a_mean_of_millions_of_rows_is_still_exactly_half(spark):
     fares = spark.range(20_000_000).select(((1492 + F.col("id") % 2) / 100).alias("amount"))
     assert fares.agg(rounded_mean("amount"), rounded_sum("amount")).first() == (14.93, 298_500_000)

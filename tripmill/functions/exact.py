@@ -19,11 +19,15 @@ MILLION = 1e6
 # sends them away from zero, and moves no other value across a rounding boundary.
 _PAST_HALF = 1 + 2**-50
 
+# A double that misses a decimal by no more than this part of its size stands for that decimal.
+_BINARY_NOISE = 1e-14
+
 
 def millionths(amount: Column | str) -> Column:
     """An amount in millionths: a whole number if it has at most six decimals."""
-    column = F.col(amount) if isinstance(amount, str) else amount
-    return F.rint(column * 1e9) / 1e3
+    scaled = (F.col(amount) if isinstance(amount, str) else amount) * MILLION
+    whole = F.rint(scaled)
+    return F.when(F.abs(scaled - whole) <= F.abs(scaled) * _BINARY_NOISE, whole).otherwise(scaled)
 
 
 def rounded(value: Column, places: int) -> Column:

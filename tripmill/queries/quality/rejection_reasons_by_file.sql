@@ -9,7 +9,6 @@ SELECT
     count(*) FILTER ((
         pickup_latitude BETWEEN 40.4 AND 41.0 AND pickup_longitude BETWEEN -74.3 AND -73.6
         AND dropoff_latitude BETWEEN 40.4 AND 41.0 AND dropoff_longitude BETWEEN -74.3 AND -73.6
-        AND NOT isnan(pickup_latitude + pickup_longitude + dropoff_latitude + dropoff_longitude)
     ) IS NOT TRUE) AS bad_coordinates,
     count(*) FILTER (NOT is_valid) AS rejected_records,
     rejected_records / total_records AS rejection_rate,

@@ -22,8 +22,6 @@ SELECT
         dropped_off > picked_up AND passenger_count > 0
         AND fare_amount > 0 AND NOT isnan(fare_amount)
         AND trip_distance > 0 AND NOT isnan(trip_distance)
-        -- Parquet statistics ignore NaN, and DuckDB drops a range test that they seem to settle.
-        AND NOT isnan(pickup_latitude + pickup_longitude + dropoff_latitude + dropoff_longitude)
         AND pickup_latitude BETWEEN 40.4 AND 41.0 AND pickup_longitude BETWEEN -74.3 AND -73.6
         AND dropoff_latitude BETWEEN 40.4 AND 41.0 AND dropoff_longitude BETWEEN -74.3 AND -73.6,
         false

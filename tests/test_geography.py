@@ -114,6 +114,12 @@ def test_vehicles_drain_into_a_cell_without_pickups(spark):
     assert (sink.demand_share, sink.fleet_share) == (0, 1 - 0.5**12)
 
 
+@pytest.mark.parametrize("others, reported", [(999, [1, 999]), (1000, [1000])])
+def test_a_route_is_frequent_from_exactly_a_thousandth(spark, others, reported):
+    trips = silver_of(spark, [trip(dropoff_latitude=40.9)] + [trip()] * others)
+    assert sorted(row.estimated_trips for row in flows.frequent_routes(trips).collect()) == reported
+
+
 BALANCE = record(plan_hour=INT, cell_y=INT, cell_x=INT, needed=LONG, idle=LONG)
 
 

@@ -97,6 +97,13 @@ def test_peak_concurrency_equals_counting_at_every_pickup(spark):
     assert_same_rows(rows_of(result), [key + peak for key, peak in peaks.items()])
 
 
+def test_a_breach_begins_one_second_over_the_limit_and_needs_history(spark):
+    history = silver_of(spark, [trip(minutes=minutes) for minutes in range(1, 21)])
+    recent = [trip(minutes=19), trip(minutes=19 + 1 / 60), trip(minutes=99, trip_distance=15.0)]
+    breaches = vendors.duration_breaches(history, silver_of(spark, recent))
+    assert_same_rows(rows_of(breaches), [("7", 2, 1, 0.5, 1 / 60)])
+
+
 def test_versions_are_equal_on_null_nan_and_signed_zero(spark):
     odd = trip(vendor_id=None, fare_amount=NAN, tip_amount=0.0)
     resend = odd | {"fare_amount": -NAN, "tip_amount": -0.0, "source_file": "b.csv"}

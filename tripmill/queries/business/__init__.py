@@ -7,78 +7,123 @@ from tripmill.queries import dataset
 
 
 def rush_hour_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of each day's trips that start in a rush."""
+    """How much of a day's work falls in the two rushes, one row per date.
+
+    Shift planners use it to see how peaked a day is; holidays stand out by a low share.
+    """
     return insights.rush_hour_share(dataset.trips(spark, data_dir))
 
 
 def borough_trips_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean trips per hour in each borough, and its lead over the next busiest."""
+    """Boroughs in order of their hourly pickups, each compared with the one below it.
+
+    It gives the proportions in which to divide a fleet before looking at single hours.
+    """
     return insights.borough_trips_per_hour(dataset.hourly(spark, data_dir))
 
 
 def weekend_night_fare_per_mile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fare per mile of late weekend nights and of every other band of the week."""
+    """What a mile earns in each part of the week, with 22:00 to 02:00 as a band of its own.
+
+    It tests whether late weekend shifts really pay better than the rest.
+    """
     return insights.weekend_night_fare_per_mile(dataset.trips(spark, data_dir))
 
 
 def airport_fare_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Airport fares against standard fares."""
+    """The mean fare per rate class, as a multiple of the standard fare.
+
+    It tells how many ordinary rides an airport run is worth.
+    """
     return insights.airport_fare_ratio(dataset.trips(spark, data_dir))
 
 
 def tip_rate_by_payment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tip rate of card payments against that of cash payments."""
+    """Tips as a part of fares, for card, cash and other payments.
+
+    Cash tips often go unrecorded, so the gap also shows how much income the data misses.
+    """
     return insights.tip_rate_by_payment(dataset.trips(spark, data_dir))
 
 
 def revenue_per_minute_by_distance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue per driven minute of longer trips against that of short ones."""
+    """What a minute with a passenger earns in each distance category.
+
+    Time is what a fleet runs out of, so this decides whether long rides are worth taking.
+    """
     return insights.revenue_per_minute_by_distance(dataset.trips(spark, data_dir))
 
 
 def rain_demand_lift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much pickups rise in the quarter hour after rain."""
+    """Pickups just after wet and just after dry gauge readings, per borough and time of day.
+
+    Dispatchers read from it how many more vehicles to call when it starts to rain.
+    """
     readings = dataset.rain_readings(spark, data_dir)
     return insights.rain_demand_lift(dataset.trips(spark, data_dir), readings)
 
 
 def surge_by_weekday_and_borough(spark: SparkSession, data_dir: str) -> DataFrame:
-    """On which day and at what time of day surge peaks in each borough."""
+    """A weekly surge profile for every borough, with its dearest slot marked.
+
+    The gold surge table has neither borough nor weekday, so it cannot show local peaks.
+    """
     return pricing.surge_by_weekday_and_borough(dataset.trips(spark, data_dir))
 
 
 def surge_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unbroken runs of hours with fares well above a borough's off-peak level."""
+    """Each spell of unusually high fares in a borough: its start, length and height.
+
+    Averages by hour of the day hide single events, which this lists one by one.
+    """
     return pricing.surge_episodes(dataset.trips(spark, data_dir))
 
 
 def fare_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid trips whose fare is far from that of trips of like distance and time of day."""
+    """The single fares that are out of line with comparable rides.
+
+    Validation accepts any positive fare, so overcharging and broken meters surface only here.
+    """
     return pricing.fare_outliers(dataset.trips(spark, data_dir))
 
 
 def fare_per_mile_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The spread of the fare per mile for each vendor and distance category."""
+    """A cheap, a typical and a dear mile of every vendor, by length of ride.
+
+    Quantiles compare price levels fairly where a few faulty fares would distort a mean.
+    """
     return pricing.fare_per_mile_quantiles(dataset.trips(spark, data_dir))
 
 
 def top_vendor_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of each day's revenue earned by the top tenth of vendors by trips."""
+    """How far each day's income depends on its most active vendors.
+
+    A rising share warns that the platform leans on a few fleets.
+    """
     return vendors.top_vendor_revenue_share(dataset.trips(spark, data_dir))
 
 
 def vendor_weekly_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Vendors ranked by weekly revenue, beside their week before."""
+    """A revenue league table for every week, with last week's place alongside.
+
+    Account managers use it to spot vendors that are climbing or falling away.
+    """
     return vendors.weekly_ranking(dataset.trips(spark, data_dir))
 
 
 def peak_concurrent_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The most trips that each vendor had under way at once on each day."""
+    """Every vendor's busiest moment of each day, and the rides in progress then.
+
+    The data has no vehicle ids, so this is the best lower bound on the size of a fleet.
+    """
     return vendors.peak_concurrent_trips(dataset.trips(spark, data_dir))
 
 
 def eta_sla_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each vendor's durations of the last week against the 95th percentile of earlier trips."""
+    """Per vendor, last week's rides that took longer than 95% of similar earlier ones.
+
+    A vendor well above a rate of 5% is slower than its routes and hours explain.
+    """
     judged_from = dataset.SNAPSHOT_DATE - vendors.JUDGED_PERIOD
     history = dataset.trips(spark, data_dir, end=judged_from)
     return vendors.duration_breaches(history, dataset.trips(spark, data_dir, start=judged_from))

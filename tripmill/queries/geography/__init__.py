@@ -7,40 +7,64 @@ from tripmill.queries import dataset
 
 
 def borough_pair_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trips, fare and speed between each pair of boroughs, inside and outside the rushes."""
+    """The origin and destination table of the city, split by rush hour.
+
+    Comparing a pair's two speeds shows which crossings congestion hits hardest.
+    """
     return flows.borough_pair_flows(dataset.trips(spark, data_dir))
 
 
 def borough_hourly_imbalance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where vehicles pile up or run short through each day."""
+    """Vehicles gained and lost by each borough, hour by hour and since midnight.
+
+    A borough that keeps losing vehicles will need empty ones sent back.
+    """
     return flows.borough_hourly_imbalance(dataset.trips(spark, data_dir))
 
 
 def pickup_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 20 busiest pickup cells for each day type and time of day."""
+    """A top 20 of city blocks by pickups, for each of the eight parts of the week.
+
+    Boroughs are too coarse to tell anyone where to wait.
+    """
     return flows.pickup_hotspots(dataset.trips(spark, data_dir))
 
 
 def frequent_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The routes between map cells that carry at least a thousandth of all trips."""
+    """The corridors from cell to cell that have one trip in a thousand or more.
+
+    They are the candidates for fixed prices and shared rides.
+    """
     return flows.frequent_routes(dataset.trips(spark, data_dir))
 
 
 def fleet_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where vehicles end up after 12 trips without repositioning, against where demand is."""
+    """Each cell's share of demand, and its share of a fleet that has just followed 12 fares.
+
+    The difference is the repositioning that a shift makes necessary.
+    """
     return flows.fleet_drift(dataset.trips(spark, data_dir))
 
 
 def demand_regions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Adjoining busy map cells, joined into deployment zones."""
+    """The busy cells of the map, each labelled with the connected patch that it lies in.
+
+    The patches make dispatch zones that follow demand instead of borough borders.
+    """
     return regions.demand_regions(dataset.trips(spark, data_dir))
 
 
 def pickup_stands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """20 waiting stands, placed so that pickups lie close to their nearest one."""
+    """Sites for 20 stands, with the pickups that each would serve and how far away they are.
+
+    Vehicles that wait there have short empty runs to their next fare.
+    """
     return stands.place_stands(dataset.trips(spark, data_dir))
 
 
 def driver_deployment_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The moves of idle vehicles that meet the forecast demand of the snapshot date."""
+    """How many idle vehicles to send from which area to which, in each hour of the snapshot date.
+
+    It turns the usual pickups and dropoffs of that weekday into orders for dispatchers.
+    """
     return deployment.deployment_plan(dataset.trips(spark, data_dir), dataset.SNAPSHOT_DATE)

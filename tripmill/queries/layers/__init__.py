@@ -48,7 +48,10 @@ def silver_guarded_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_latest_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The winning version of each trip, from a stored table with one row per trip id."""
+    """What remains of each trip id once later versions have replaced earlier ones.
+
+    Plain silver counts a resent or corrected trip every time, which billing must not.
+    """
     lake = dataset.new_lake(spark)
     silver.build_latest_trips(spark, dataset.bronze_path(data_dir), lake.silver)
     stored = silver.latest_trips_table(spark, lake.silver).read()
@@ -89,15 +92,24 @@ def layer_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trips, means and revenue per date, hour and pickup borough."""
+    """The gold demand table: what happened in each borough in each clock hour.
+
+    Demand reports and forecasts read these few rows instead of the trips.
+    """
     return dataset.hourly(spark, data_dir)
 
 
 def driver_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trips, revenue and the mean trip per vendor and day."""
+    """The gold vendor table: each vendor's trips, takings and typical ride per day.
+
+    It is the basis for settling with vendors and for comparing them.
+    """
     return gold.driver_performance(dataset.trips(spark, data_dir))
 
 
 def surge_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The surge multiplier per hour and day type."""
+    """The gold surge table: how dear each weekday and weekend hour is against the median fare.
+
+    The records carry no surge factor, so it has to be inferred from the fares.
+    """
     return gold.surge_analysis(dataset.trips(spark, data_dir))

@@ -37,10 +37,16 @@ def demand_forecast_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fare_feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What speed, rush hour and the borough pair add to a linear model of fares since 2023."""
+    """The cross-validated error of four linear fare models, each with one more feature.
+
+    It shows which engineered features earn their place. It uses the trips since 2023.
+    """
     return least_squares.fare_feature_ablation(dataset.trips(spark, data_dir, FARE_FEATURES_START))
 
 
 def vendor_tariff_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each vendor's base fare, price per mile and price per minute."""
+    """The tariff that best explains each vendor's fares: flag fall, mile rate and minute rate.
+
+    Set against a published tariff, it reveals meters that charge something else.
+    """
     return least_squares.vendor_tariffs(dataset.trips(spark, data_dir))

@@ -25,17 +25,26 @@ def rejection_reasons_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late the trips of each load are, and how many gold dates the load reopens."""
+    """The age profile of every load, and the span of pickup dates that it brings.
+
+    It tells how long gold figures keep changing, and how much a refresh has to rewrite.
+    """
     return quality.late_arrivals(dataset.trips(spark, data_dir))
 
 
 def distinct_counts_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct trip ids and vendors per load and over the trailing week."""
+    """Rows against approximate distinct trip ids per load, with 7-day totals of ids and vendors.
+
+    Far fewer ids than rows point to resends, and a falling vendor count to a dead feed.
+    """
     return quality.distinct_counts_estimate(dataset.bronze(spark, data_dir))
 
 
 def payment_code_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which vendors send payment codes outside the declared list."""
+    """Every payment code that each vendor uses, and whether it is a known one.
+
+    Validation ignores the code, so stray spellings silently end up as other in tip reports.
+    """
     return audits.payment_code_audit(dataset.bronze(spark, data_dir))
 
 
@@ -66,7 +75,10 @@ def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored quarantine of CSV lines that lenient loading would pad, cut or null."""
+    """The damaged lines of the landing CSV files, as stored with their position and fault.
+
+    A sender needs the exact line to fix an export, and bronze no longer has it.
+    """
     lines = dataset.landing_lines(spark, data_dir)
     return quarantine_malformed_lines(lines, dataset.new_lake(spark).quarantine)
 

@@ -21,19 +21,28 @@ def _hourly_and_surge(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Da
 
 
 def revenue_by_time_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue and surge by time of day, with every trip counted under both day types."""
+    """Takings, fares and surge for each part of the day, in the report's established form.
+
+    That form lists every trip under weekday and again under weekend, so its rows must not be added.
+    """
     return reports.revenue_by_time_of_day(*_hourly_and_surge(spark, data_dir))
 
 
 def revenue_by_time_of_day_matched(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue and surge by time of day, with every trip counted under its own day type."""
+    """Takings, fares and surge for each part of weekdays and of weekends.
+
+    Each trip appears once, so this is the form for comparing what shifts can earn.
+    """
     return reports.revenue_by_time_of_day_matched(*_hourly_and_surge(spark, data_dir))
 
 
 def duration_distribution(
     spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DATE
 ) -> DataFrame:
-    """Duration percentiles of the last 7 days by distance category and time of day."""
+    """How long last week's rides took, as percentiles per length of ride and part of the day.
+
+    Promised arrival times can be held against it.
+    """
     recent = dataset.trips(spark, data_dir, as_of - reports.DURATION_PERIOD)
     return reports.duration_distribution(recent, as_of)
 
@@ -58,5 +67,8 @@ def rolling_demand_calendar(
 def demand_forecast_backtest(
     spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DATE
 ) -> DataFrame:
-    """How well yesterday, last week and the 7-day mean forecast each borough's demand."""
+    """The errors of three rule-of-thumb demand forecasts in each borough.
+
+    The best of them is the bar that a learned forecast has to clear.
+    """
     return demand.forecast_backtest(dataset.hourly(spark, data_dir), as_of)

@@ -54,7 +54,10 @@ def stream_vendor_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_rejection_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each vendor's rejection rate over sliding three-day windows of load time."""
+    """Rejections per vendor in every run of three load days, flagged when above the limit.
+
+    The guard looks at all rows together, and so misses a small vendor whose feed has broken.
+    """
     lake, bronze = dataset.new_lake(spark), dataset.bronze_stream(spark, data_dir)
     aggregates.stream_rejection_windows(bronze, lake.gold, lake.state)
     return aggregates.rejection_windows_table(spark, lake.gold).read_or_empty().drop("month_start")

@@ -2,7 +2,7 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill import schema
@@ -30,11 +30,12 @@ def build_quarantine(
 ) -> RowCounts:
     """Store the invalid bronze rows. Overwriting leaves no earlier ones, even if there are none."""
     require_separate(spark, bronze=bronze_path, quarantine=quarantine_path)
-    bronze, written = bronze_table(spark, bronze_path).read(), Observation()
-    rejected = rejected_trips(bronze).observe(written, F.count("*").alias("rows"))
-    quarantine_table(spark, quarantine_path).write(rejected, mode)
-    # Neither count costs a scan: Parquet footers hold the one, and the write gives the other.
-    return RowCounts(total=bronze.count(), rejected=written.get["rows"])
+    bronze = bronze_table(spark, bronze_path).read()
+    quarantine = quarantine_table(spark, quarantine_path)
+    # None of these counts costs a scan, since the Parquet footers hold them.
+    held_before = quarantine.read_or_empty().count() if mode == "append" else 0
+    quarantine.write(rejected_trips(bronze), mode)
+    return RowCounts(total=bronze.count(), rejected=quarantine.read().count() - held_before)
 
 
 def write_silver(

@@ -5,7 +5,7 @@ from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -66,7 +66,7 @@ class Table:
         """Replace the whole table with ``rows``, or append them."""
         if mode not in WRITE_MODES:
             raise ValueError(f"Unknown write mode {mode!r}; use one of {WRITE_MODES}")
-        self._save(self._arranged(rows), mode, overwrite_scope="static")
+        self._save(rows, mode, overwrite_scope="static")
 
     def append_once(self, rows: DataFrame, write_id: str) -> None:
         """Append ``rows``, unless a write with this id has done so before.
@@ -98,20 +98,18 @@ class Table:
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions in which ``rows`` fall, and leave all other files alone."""
-        self._save(self._arranged(rows), "overwrite", overwrite_scope="dynamic")
+        self._save(rows, "overwrite", overwrite_scope="dynamic")
 
     def rewrite_partitions(self, partitions: set[str], rows: DataFrame) -> None:
         """Make ``partitions`` hold exactly ``rows``, also where that leaves one of them empty."""
         if not partitions:
             return
-        written = Observation()
-        filled = F.collect_set(self._partition_name()).alias("partitions")
-        observed = self._arranged(rows).observe(written, filled)
-        self._save(observed, "overwrite", overwrite_scope="dynamic")
+        emptied = partitions - self.partitions_of(rows)
+        self.replace_partitions(rows)
         # Spark replaces only the partitions for which it has rows.
-        for emptied in partitions.difference(written.get["partitions"]):
+        for partition in emptied:
             no_rows = self._no_rows().drop(*self.partition_by)
-            no_rows.write.parquet(f"{self.path}/{emptied}", "overwrite")
+            no_rows.write.parquet(f"{self.path}/{partition}", "overwrite")
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions in which ``rows`` fall: at most one per calendar date or month."""
@@ -137,16 +135,13 @@ class Table:
             files.touch(self.spark, f"{path}.complete")
         return staged
 
-    def _arranged(self, rows: DataFrame) -> DataFrame:
+    def _save(self, rows: DataFrame, mode: str, overwrite_scope: str) -> None:
         rows = rows.select(*self.schema.names)
         if self.compact and self.partition_by:
             # The explicit count keeps Spark from handing all the small partitions to one task.
             tasks = self.spark.sparkContext.defaultParallelism
             file_number = F.floor(F.spark_partition_id() / _TASKS_PER_COMPACT_FILE)
             rows = rows.repartition(tasks, *self.partition_by, file_number)
-        return rows
-
-    def _save(self, rows: DataFrame, mode: str, overwrite_scope: str) -> None:
         writer = rows.write.options(partitionOverwriteMode=overwrite_scope, **_ENCODINGS)
         writer.parquet(self.path, mode, list(self.partition_by))
 

@@ -62,7 +62,7 @@ def stream_vendor_revenue(bronze: DataFrame, path: str, checkpoint: str) -> None
         booked = ledger.read()
         months = ledger.partitions_of(booked.where(F.col("booked_by") == write_id))
         totals = _daily_totals(booked.where(ledger.in_partitions(months)))
-        revenue.rewrite_partitions(months, totals)
+        revenue.rewrite_partitions(months, materialize(totals))
 
     drain(bronze, f"{checkpoint}/progress", book)
 

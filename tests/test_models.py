@@ -44,6 +44,14 @@ def test_fare_model_explains_later_fares_and_reports_its_errors(split, tmp_path)
     assert_same_rows(rows_of(test.errors), [(split[1].count(), r2, mae)])
 
 
+def test_absurd_but_valid_training_trips_do_not_spoil_the_fare_model(spark, split, tmp_path):
+    absurd = [trip(f"2023-02-04 {hour}:00:00", fare_amount=1e6) for hour in (11, 17, 22)]
+    absurd += [trip(f"2023-02-06 {hour}:00:00", trip_distance=1e6) for hour in (11, 17, 22)]
+    training, later = split
+    test = fare.train_and_test(training.union(silver_of(spark, absurd)), later, str(tmp_path))
+    assert test.errors.first().r2 > 0.96
+
+
 def test_duration_model_beats_a_line_on_distance(split, tmp_path):
     test = duration.train_and_test(*split, str(tmp_path))
     timed = (part.where("trip_duration_minutes BETWEEN 1 AND 240") for part in split)
@@ -117,6 +125,17 @@ def test_demand_forecast_beats_repeating_last_week(spark, sample_dir, tmp_path):
     assert_same_rows(rows_of(test.errors), [errors])
 
 
+@pytest.mark.parametrize("day", ["2022-12-01", "2023-01-17", "2023-02-26", "2023-03-10"])
+def test_a_flood_of_resends_does_not_echo_in_the_forecasts(spark, sample_dir, day):
+    flood = hourly_demand(silver_of(spark, [trip(f"{day} 11:00:00")] * 9000))
+    hourly = dataset.hourly(spark, sample_dir)
+    calm, flooded = (
+        columns(demand_forecast.forecast_demand(rows, *PERIOD), "predicted_trips").max()
+        for rows in (hourly, hourly.union(flood))
+    )
+    assert flooded == pytest.approx(calm, rel=0.1)
+
+
 def weekly_pattern() -> list[dict]:
     days = [PERIOD[0] + timedelta(days=offset) for offset in range(121)]
     return [trip(f"{day} 11:00:00") for day in days for _ in range(day.weekday())]

@@ -18,11 +18,29 @@ from tripmill.sources.workspace import materialize
 _MEMORY_DAYS = 84
 _RIDGE_PENALTY = 1e-3
 
+# A count is a one-off beyond this multiple of its precedent, plus this many trips.
+_SPIKE_FACTOR = 2
+_SPIKE_MARGIN = 5
+
+
+def _without_spikes(test_start: date) -> Column:
+    """``daily_trips`` with one-offs, such as a flood of resends, cut down so that they do not echo.
+
+    The precedent is the highest of the day before, the week before and a busy training day. So
+    weekly peaks pass unchanged, and a lasting rise does from its second day.
+    """
+    in_training = F.when(F.col("pickup_date") < test_start, F.col("daily_trips"))
+    whole_series = Window.partitionBy("pickup_borough", "pickup_hour")
+    busy_day = F.percentile(in_training, 0.9).over(whole_series)
+    recent = naive_forecasts()
+    precedent = F.greatest(busy_day, recent["previous_day"], recent["previous_week"])
+    return F.least("daily_trips", precedent * _SPIKE_FACTOR + _SPIKE_MARGIN)
+
 
 def _mean_of_earlier_days(*alike: Column) -> Column:
     days = Window.partitionBy("pickup_borough", "pickup_hour", *alike)
     earlier = days.orderBy(F.unix_date("pickup_date")).rangeBetween(-_MEMORY_DAYS, -1)
-    return F.avg("daily_trips").over(earlier)
+    return F.avg("steady_trips").over(earlier)
 
 
 def forecast_demand(hourly: DataFrame, start: date, test_start: date, end: date) -> DataFrame:
@@ -32,18 +50,20 @@ def forecast_demand(hourly: DataFrame, start: date, test_start: date, end: date)
     towards other averages of earlier days. It is fitted on the dates from ``start`` until
     ``test_start``, so no forecast depends on its own date or a later one.
     """
-    averages = naive_forecasts()
+    averages = naive_forecasts("steady_trips")
     last_week = averages.pop("previous_week")
     averages["same_weekday"] = _mean_of_earlier_days(F.dayofweek("pickup_date"))
     averages["same_day_type"] = _mean_of_earlier_days(day_type(F.col("pickup_date")))
     averages["any_day"] = _mean_of_earlier_days()
     leads = {f"{name}_lead": F.col(name) - F.col("last_week") for name in averages}
+    plain_repeat = naive_forecasts()["previous_week"]
 
     days = materialize(
         demand_calendar(hourly, start, end)
+        .withColumns({"steady_trips": _without_spikes(test_start), "repeated_trips": plain_repeat})
         .withColumns({"last_week": last_week, **averages})
         .where(F.col("pickup_date") >= start + WEEK)
-        .withColumns({**leads, "label": F.col("daily_trips") - F.col("last_week")})
+        .withColumns({**leads, "label": F.col("steady_trips") - F.col("last_week")})
     )
     # Series without a past teach nothing, and would let a borough that appears later sway the fit.
     training = days.where((F.col("pickup_date") < test_start) & (F.col("any_day") > 0))
@@ -63,7 +83,7 @@ def forecast_demand(hourly: DataFrame, start: date, test_start: date, end: date)
         *HOURLY_DEMAND_KEY,
         F.col("daily_trips").alias("actual_trips"),
         F.when(F.col("any_day") > 0, rounded(forecast, 3)).otherwise(0.0).alias("predicted_trips"),
-        F.col("last_week").alias("repeated_trips"),
+        "repeated_trips",
     )
 
 

@@ -11,6 +11,7 @@ from tripmill.operators.reports import with_fare_features
 # Validation lets absurd values through, so distance, speed and fare are held to what a cab can do.
 _MILES = "least(trip_distance, 500)"
 _SPEED = "least(greatest(speed_miles_per_min, 0.08), 1)"
+_FARE = f"least(target_fare, 150 + 25 * {_MILES})"
 
 # A meter charges for miles and minutes, at rates that change over the week.
 FARE_REGRESSION = TripRegression(
@@ -29,9 +30,9 @@ FARE_REGRESSION = TripRegression(
         "origin": "pickup_borough",
         "is_local": "string(same_borough)",
     },
-    label="least(target_fare, 5000)",
+    label=_FARE,
     # Fares scatter more on long trips, which would otherwise decide the fit alone.
-    weight=f"1 / (1 + {_MILES})",
+    weight="1 / (1 + least(trip_distance, 1e9))",
     prediction="greatest(prediction, 0) AS predicted_fare",
 )
 

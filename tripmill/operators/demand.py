@@ -106,12 +106,12 @@ def _is_anomaly(frame: WindowSpec) -> Column:
     return gap * gap * (entries - 1) > spread * entries * ANOMALY_DEVIATIONS**2
 
 
-def naive_forecasts() -> dict[str, Column]:
-    """Rule-of-thumb forecasts of ``daily_trips`` on a demand calendar, from earlier days only."""
+def naive_forecasts(counts: str = "daily_trips") -> dict[str, Column]:
+    """Rule-of-thumb forecasts of ``counts`` on a demand calendar, from earlier days only."""
     return {
-        "previous_day": F.lag("daily_trips", 1).over(series()).cast("double"),
-        "previous_week": F.lag("daily_trips", 7).over(series()).cast("double"),
-        "mean_7d": F.avg("daily_trips").over(series().rowsBetween(-7, -1)),
+        "previous_day": F.lag(counts, 1).over(series()).cast("double"),
+        "previous_week": F.lag(counts, 7).over(series()).cast("double"),
+        "mean_7d": F.avg(counts).over(series().rowsBetween(-7, -1)),
     }
 
 

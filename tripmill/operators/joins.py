@@ -15,6 +15,9 @@ BROADCAST_LIMIT_BYTES = 32 * 2**20
 # A shuffled join cuts groups into slices of at most this fraction of all rows.
 _SLICES = 10_000
 
+_TEXT_TYPES = ("string", "binary")
+_NESTED_TYPES = ("array", "map", "struct")
+
 
 def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     """Measure stored ``rows``, and mark them for broadcast if they are within ``limit`` bytes."""
@@ -28,8 +31,9 @@ def join_group_figures(
     keys: Sequence[str],
     size: str,
     broadcast_limit: int = BROADCAST_LIMIT_BYTES,
+    how: str = "inner",
 ) -> DataFrame:
-    """Inner join of scanned ``rows`` to ``groups``, which has one row per key.
+    """Inner, left, semi or anti join of scanned ``rows`` to ``groups``, which has one row per key.
 
     ``groups`` is computed right away and measured. If it is small it is broadcast, and ``rows``
     stay where they are. Otherwise both are shuffled, with large groups cut into slices according to
@@ -38,7 +42,7 @@ def join_group_figures(
     groups = materialize(groups)
     total_bytes, total_rows = groups.agg(F.sum(_row_bytes(groups)), F.sum(size)).first()
     if (total_bytes or 0) <= broadcast_limit:
-        return rows.join(F.broadcast(groups), list(keys))
+        return rows.join(F.broadcast(groups), list(keys), how)
 
     slices = F.greatest(F.ceil(F.col(size) / (total_rows // _SLICES + 1)), F.lit(1))
     # Fewer than _SLICES groups can be larger than one slice, which bounds this broadcast.
@@ -48,10 +52,14 @@ def join_group_figures(
         "slice", F.spark_partition_id() % F.coalesce("slices", F.lit(1))
     )
     sliced_groups = groups.withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1)))
-    return sliced_rows.join(sliced_groups.hint("merge"), [*keys, "slice"]).drop("slice", "slices")
+    joined = sliced_rows.join(sliced_groups.hint("merge"), [*keys, "slice"], how)
+    return joined.drop("slice", "slices")
 
 
 def _row_bytes(rows: DataFrame) -> Column:
     """About the size of a row in a broadcast hash table."""
-    texts = [name for name, kind in rows.dtypes if kind == "string"]
-    return F.octet_length(F.concat_ws("", *texts)) + 32 + 8 * len(rows.columns)
+    texts = [F.col(name).cast("string") for name, kind in rows.dtypes if kind in _TEXT_TYPES]
+    nested = [F.to_json(name) for name, kind in rows.dtypes if kind.startswith(_NESTED_TYPES)]
+    text_bytes, json_bytes = (F.octet_length(F.concat_ws("", *parts)) for parts in (texts, nested))
+    # A number that takes two bytes as JSON takes eight in a row.
+    return text_bytes + 4 * json_bytes.cast("long") + 32 + 8 * len(rows.columns)

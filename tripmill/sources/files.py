@@ -41,6 +41,21 @@ def touch(spark: SparkSession, path: str) -> None:
     system.createNewFile(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of ``path`` with its scheme, which means the same on every machine."""
+    return _resolve(spark, path)[1].toString()
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file, and the folders above it. An existing file is an error."""
+    system, location = _resolve(spark, path)
+    stream = system.create(location, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
 def move_files(spark: SparkSession, pattern: str, destination_of: Callable[[str], str]) -> None:
     """Move each file that matches a glob pattern, several at a time as object stores are slow."""
     system, location = _resolve(spark, pattern)

@@ -35,6 +35,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame, purpose: str) -> DataFrame:
+    """Write ``rows`` to the shared folder as Parquet, and read them from there.
+
+    Unlike a checkpoint, this lets later steps read single columns, and tells Spark their true size.
+    """
+    path = new_work_folder(rows.sparkSession, purpose)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Hold ``rows`` on the executors for a while. Lost parts are recomputed from lineage."""

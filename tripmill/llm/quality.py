@@ -233,4 +233,4 @@ def judge_quality(documents: DataFrame, sketches: DataFrame | None = None, **opt
 def keep_good_documents(documents: DataFrame, sketches: DataFrame | None = None, **options) -> DataFrame:
     """The rows that ``judge_quality`` keeps, with all their columns. Ids play no part in it."""
     rejected = _verdicts(documents, sketches, **options).where(~F.col("kept"))
-    return without(documents, _row_key(), rejected)
+    return without(documents, _row_key(), rejected.groupBy("key").agg(F.count("*").alias("copies")))

@@ -16,7 +16,6 @@ def join_findings(rows: DataFrame, key: Column, findings: DataFrame, how: str) -
     return join_group_figures(keyed, findings, ["key"], size="copies", how=how)
 
 
-def without(rows: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame:
-    """The rows, with all their columns, whose ``key`` is not in the column ``key`` of another."""
-    counted = unwanted.groupBy("key").agg(F.count("*").alias("copies"))
-    return join_findings(rows, key, counted, "left_anti").select("row.*")
+def without(rows: DataFrame, key: Column, findings: DataFrame) -> DataFrame:
+    """The rows that have no findings, with all their columns."""
+    return join_findings(rows, key, findings.select("key", "copies"), "left_anti").select("row.*")

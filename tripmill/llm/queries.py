@@ -4,13 +4,25 @@ They read ``documents.parquet``, ``pages.parquet``, ``benchmark.parquet`` or ``l
 one operator on the whole table, and report on every row.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmill.llm import main_text, quality, token_shards, url_filter, warc
+from tripmill.llm import (
+    decontamination,
+    main_text,
+    packing,
+    personal_data,
+    quality,
+    token_shards,
+    toxicity,
+    url_filter,
+    warc,
+)
+from tripmill.llm.near_duplicates import JaccardJoin
 from tripmill.sources.workspace import new_work_folder
 
 SHARD_END_ID = 2
+PACKING_END_ID = 0
 ARCHIVE_SEGMENT_BYTES = 16 * 2**10
 
 # The host, path and verdict of each rule of the crawl policy.
@@ -62,3 +74,50 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
     index = url_filter.build_rule_index(rules)
     return url_filter.judge_urls(read_table(spark, data_dir, "pages"), index)
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The personal data in every document: counts of the seed kinds, and the places of all spans."""
+    found = personal_data.find_personal_data(read_table(spark, data_dir, "documents"))
+    return personal_data.summarise_spans(found)
+
+
+def packing_plan(documents: DataFrame) -> DataFrame:
+    """Where each piece of the documents goes in the packed sequences, with a checksum of its ids."""
+    pieces = packing.cut_into_pieces(documents, end_id=PACKING_END_ID)
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents packed into sequences of 2,048 tokens, as one row per piece."""
+    return packing_plan(read_table(spark, data_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a benchmark item, and which one it is closest to."""
+    documents, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return decontamination.flag_contaminated(documents, benchmark)
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of every document, where documents link if they share 85% of their 4-word shingles."""
+    documents = read_table(spark, data_dir, "documents")
+    return JaccardJoin(documents, shingle_words=4, threshold=0.85).groups()
+
+
+def is_held_out() -> Column:
+    """Whether a ``doc_id`` is in the fifth of all documents whose labels are kept for testing."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of every document, by a model that has not seen the held-out labels."""
+    documents, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    model = toxicity.train_toxicity_model(documents, labels.where(~is_held_out()))
+    return toxicity.score_toxicity(documents, model).select(
+        "doc_id",
+        is_held_out().alias("held_out"),
+        "score",
+        "predicted",
+        F.size("offending").alias("n_offending_sentences"),
+    )

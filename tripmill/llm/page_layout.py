@@ -37,6 +37,8 @@ _MODIFIERS = ("has-", "is-", "no-", "with-", "tag-", "category-")
 
 # A container passes this share of its score to the one around it, so the tightest one wins.
 _DECAY = 0.8
+# An article is a whole by itself: its parts pass on all of their score, and it passes on little.
+_ARTICLE_DECAY = 0.3
 _ARTICLE_TAG_BONUS = 1.6
 _HEADLINE_BONUS = 1.3
 _ARTICLE_WORD_BONUS = 1.15
@@ -96,6 +98,7 @@ class Element:
     steps: tuple[str, ...]
     is_furniture: bool = False
     bonus: float = 1.0
+    article: "Element | None" = None
     weight: float = 0.0
     has_headline: bool = False
 
@@ -110,6 +113,13 @@ class Element:
         is_titled = self.has_headline and self.parent is not None
         return self.weight * self.bonus * (_HEADLINE_BONUS if is_titled else 1.0)
 
+    @property
+    def decay(self) -> float:
+        """The share of its weight that the element passes to its parent."""
+        if self.article or self.tag not in _CONTAINERS:
+            return 1.0
+        return _ARTICLE_DECAY if self.tag == "article" else _DECAY
+
 
 class Page:
     """A parsed page. Parsing takes linear time, and accepts unclosed and stray tags."""
@@ -175,19 +185,15 @@ class Page:
         element, kind = self._open[-1][1], _kind_of(tag, attributes)
         # An element within a line needs a place of its own only to hide its text.
         if tag not in _INLINE or kind.is_furniture:
-            parent = self._place_for(tag)
+            article = element if element.tag == "article" else element.article
+            # A headline belongs to its article, also from within a header.
+            parent = article if article and tag == "h1" and element.tag == "header" else element
             steps = (*parent.steps, kind.step)[-_PATH_STEPS:]
-            element = Element(tag, parent, steps, kind.is_furniture, kind.bonus)
+            element = Element(tag, parent, steps, kind.is_furniture, kind.bonus, article)
             self._elements.append(element)
         self._open.append((tag, element))
         self._depths[tag] += 1
 
-    def _place_for(self, tag: str) -> Element:
-        """The parent of a new element. A headline belongs to its article, also from a header."""
-        if tag == "h1" and self._depths["article"]:
-            return next(element for name, element in reversed(self._open) if name == "article")
-        return self._open[-1][1]
-
     def _close(self, tag: str) -> None:
         if tag not in _INLINE:
             self._end_block()
@@ -203,22 +209,16 @@ class Page:
 
     def _weigh(self) -> None:
         children = self._elements[1:]
-        # Whatever its name, an element around the main part or a titled article only lays them out.
-        wrappers = set()
-        for element in reversed(children):
-            is_headline = element.tag == "h1" and element.parent.tag == "article"
-            if element.tag == "main" or element in wrappers:
-                wrappers.add(element.parent)
-            elif is_headline and not element.parent.is_furniture:
-                wrappers.add(element.parent)
+        # Whatever its name, an element around the main part or the titled article only lays it out.
+        core = next((e for e in children if e.tag == "main" or (e.tag == "h1" and e.article)), None)
+        while core := core and core.parent:
+            core.is_furniture &= core.tag not in ("div", "form")
         for element in children:
-            is_wrapper = element in wrappers and element.tag in ("div", "form")
-            element.is_furniture &= not is_wrapper
             element.is_furniture |= element.parent.is_furniture
         for owner, _, unlinked in self._blocks:
             if not owner.is_furniture:
                 owner.weight += unlinked
                 owner.has_headline |= owner.tag == "h1"
         for element in reversed(children):
-            element.parent.weight += element.weight * (_DECAY if element.tag in _CONTAINERS else 1)
+            element.parent.weight += element.weight * element.decay
             element.parent.has_headline |= element.has_headline

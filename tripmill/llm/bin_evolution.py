@@ -2,7 +2,7 @@
 
 A packing gives each item the number of its bin. The genes are whole bins: a child takes some
 well-filled bins from one parent, drops the bins of the other that hold the same items, and places
-the items that this displaces by best fit.
+the items that this displaces by best fit. Before that, each may take the place of a shorter item.
 """
 
 from bisect import bisect_left, insort
@@ -12,6 +12,7 @@ import numpy as np
 
 _INJECTED_BINS = 12
 _EMPTIED_BINS = 6
+_EXCHANGES = 2
 # All first packings but one take the items in an order that is off by about this share of a length.
 _ORDER_NOISE = 0.02
 
@@ -68,8 +69,31 @@ class Island:
         is_displaced = self._holds(host, np.concatenate([host.bins[is_injected], emptied]))
 
         bins = np.where(is_injected, donor.bins + host.n_bins, np.where(is_displaced, -1, host.bins))
-        displaced = np.flatnonzero(bins < 0)
-        return self._best_fit(bins, displaced[np.argsort(-self._lengths[displaced], kind="stable")])
+        self._exchange(bins)
+        return self._best_fit(bins, self._displaced(bins))
+
+    def _displaced(self, bins: np.ndarray) -> np.ndarray:
+        """The items without a bin, longest first."""
+        items = np.flatnonzero(bins < 0)
+        return items[np.argsort(-self._lengths[items], kind="stable")]
+
+    def _exchange(self, bins: np.ndarray) -> None:
+        """Swap displaced items for shorter ones, which fills bins and leaves less to place."""
+        lengths, placed = self._lengths, np.flatnonzero(bins >= 0)
+        room = self._capacity - np.bincount(bins[placed], lengths[placed]).astype(np.int64)
+        seated = placed[room[bins[placed]] > 0]
+        seats, sizes = bins[seated], lengths[seated]
+        for item in self._displaced(bins) if len(seated) else ():
+            for _ in range(_EXCHANGES):
+                gains = lengths[item] - sizes
+                gains[gains > room[seats]] = 0
+                best = gains.argmax()
+                if gains[best] <= 0:
+                    break
+                room[seats[best]] -= gains[best]
+                bins[item], sizes[best] = seats[best], lengths[item]
+                item, seated[best] = seated[best], item
+                bins[item] = -1
 
     @staticmethod
     def _holds(packing: Packing, some_bins: np.ndarray) -> np.ndarray:

@@ -7,10 +7,11 @@ import os
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import islice, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -20,9 +21,9 @@ from tripmill.llm.tasks import Batches, Words, text_slices
 TOKEN_ID = np.dtype("<u4")
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
 
-# Each Python worker remembers the ids of this many short words, in about 150 MB.
-_REMEMBERED_WORDS = 1_000_000
-_SHORT_WORD = 40
+# Each Python worker remembers the ids of the first words that it meets, about a million of them.
+_MEMORY = pa.schema({"word": pa.string(), "ids": pa.large_binary()})
+_MEMORY_BYTES = 36 * 2**20
 _TEXTS_PER_CALL = 2_000
 # A tokenizer that treats the words of this text alike alone and together ignores white space.
 _PROBE = " One  two\tthree\n\nit's 42, (x)\r\n\x0bÉté\x0c- end. "
@@ -52,7 +53,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
+        self._known = _MEMORY.empty_table()
         self.by_word = self._encode([_PROBE]) == [b"".join(self._encode(_PROBE.split()))]
         self.largest_id = max(self._tokenizer.get_vocab().values())
 
@@ -62,22 +63,23 @@ class Encoder:
             encoded = self._encode(texts.fill_null("").to_pylist())
             return [np.frombuffer(ids, np.uint32) for ids in encoded]
         words = Words.of(texts)
-        per_word = pa.array(self._encode_words(words.vocabulary), pa.large_binary()).take(words.codes)
+        per_word = self._encode_words(words.vocabulary.cast(pa.string())).take(words.codes)
         _, offsets, content = per_word.buffers()
         bounds = np.frombuffer(offsets, np.int64)[words.bounds] // TOKEN_ID.itemsize
         ids = np.frombuffer(content, np.uint32, bounds[-1])
         return [ids[start:end] for start, end in pairwise(bounds.tolist())]
 
-    def _encode_words(self, vocabulary: pa.Array) -> np.ndarray:
-        words = vocabulary.to_numpy(zero_copy_only=False)
-        encoded = np.fromiter(map(self._known.get, words), object, len(words))
-        is_new = np.equal(encoded, None)
-        new_words = words[is_new].tolist()
-        new_ids = self._encode(new_words)
-        encoded[is_new] = np.array(new_ids, object)
-        short = (entry for entry in zip(new_words, new_ids) if len(entry[0]) <= _SHORT_WORD)
-        self._known.update(islice(short, _REMEMBERED_WORDS - len(self._known)))
-        return encoded
+    def _encode_words(self, vocabulary: pa.Array) -> pa.Array:
+        """The ids of distinct words, from memory as far as possible."""
+        places = pc.index_in(self._known["word"], vocabulary)
+        remembered = places.drop_null().to_numpy()
+        new = np.setdiff1d(np.arange(len(vocabulary)), remembered, assume_unique=True)
+        words = vocabulary.take(new)
+        learnt = pa.table([words, self._encode(words.to_pylist())], schema=_MEMORY)
+        ids = pa.concat_tables([self._known.filter(places.is_valid()), learnt])["ids"]
+        if len(new) and self._known.nbytes + learnt.nbytes <= _MEMORY_BYTES:
+            self._known = pa.concat_tables([self._known, learnt])
+        return ids.combine_chunks().take(np.argsort(np.concatenate([remembered, new])))
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [

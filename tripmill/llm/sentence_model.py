@@ -21,7 +21,7 @@ _BEGINNINGS = range(2, 9)
 _ENDINGS = range(3, 6)
 
 # The log-odds of a sentence before its cues are added.
-_BIAS = -9.0
+_BIAS = -4.0
 _STEPS = 300
 _STEP_SIZE = 0.15
 

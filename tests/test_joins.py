@@ -15,11 +15,12 @@ def rows(spark):
     return spark.range(40_000, numPartitions=40).select(key.alias("key"), F.lit(1).alias("one"))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 @pytest.mark.parametrize("limit", [2**20, 0])
-def test_both_strategies_equal_a_plain_join(rows, limit):
+def test_both_strategies_equal_a_plain_join(rows, limit, how):
     groups = rows.groupBy("key").count().where(~F.col("key").eqNullSafe("A"))
-    joined = join_group_figures(rows, groups, ["key"], "count", broadcast_limit=limit)
-    assert_same_frames(joined, rows.join(groups, "key"))
+    joined = join_group_figures(rows, groups, ["key"], "count", broadcast_limit=limit, how=how)
+    assert_same_frames(joined, rows.join(groups, "key", how))
 
 
 def test_groups_too_large_to_broadcast_are_shuffled_with_the_hot_key_spread(spark, rows):
@@ -29,7 +30,9 @@ def test_groups_too_large_to_broadcast_are_shuffled_with_the_hot_key_spread(spar
     assert max(size for _, size in per_task) < 10_000
 
 
-def test_long_texts_count_against_the_broadcast_limit(spark):
-    short, long = (spark.range(100).select(F.lit("x" * size).alias("id")) for size in (5, 5_000))
+@pytest.mark.parametrize("shape", ["{}", "binary({})", "array(struct({}))"])
+def test_long_values_count_against_the_broadcast_limit(spark, shape):
+    values = (shape.format(f"repeat('x', {size})") + " AS value" for size in (5, 5_000))
+    short, long = map(spark.range(100).selectExpr, values)
     assert broadcast_if_small(short, limit=50_000) is not short
     assert broadcast_if_small(long, limit=50_000) is long

@@ -3,14 +3,16 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from tests.builders import data_files, frame
 from tests.comparison import assert_same_rows, rows_of
 from tests.settings import settings
 from tripmill.schema import INT, TEXT, record
-from tripmill.sources import files
+from tripmill.sources import files, tables
 from tripmill.sources.tables import Table
 from tripmill.sources.workspace import materialize, new_work_folder, shared_folder
 
@@ -85,22 +87,22 @@ def test_append_once_shows_nothing_of_a_write_that_was_not_completed(table, rows
 def test_upsert_matches_null_keys_and_leaves_other_partitions_alone(table, rows):
     table.write(rows((1, "a", 1), (1, None, 1), (2, "b", 1), (None, "c", 1), (None, "d", 1)))
     untouched = {file for file in data_files(table.path) if file.startswith("part=2")}
-    table.upsert(rows((1, None, 5), (3, "e", 5), (None, "c", 5)), ["part", "key"], "change")
+    table.upsert(rows((1, None, 5), (3, "e", 5), (None, "c", 5)), ["part", "key"])
     kept = (1, "a", 1), (2, "b", 1), (None, "d", 1)
     assert_holds(table, *kept, (1, None, 5), (3, "e", 5), (None, "c", 5))
     assert untouched < data_files(table.path)
 
 
 def test_upsert_restores_a_partition_lost_in_an_interrupted_rewrite(table, rows, monkeypatch):
-    def lose_partition_and_fail(self, merged):
+    def lose_partition_and_fail(self, merged, partitions):
         rows().drop("part").write.parquet(f"{self.path}/part=1", "overwrite")
         raise OSError("cut off")
 
     table.write(rows((1, "a", 1), (1, "b", 1)))
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(Table, "replace_partitions", lose_partition_and_fail)
-        table.upsert(rows((1, "b", 2)), ["part", "key"], "change")
-    table.upsert(rows((1, "b", 2)), ["part", "key"], "change")
+        table.upsert(rows((1, "b", 2)), ["part", "key"])
+    table.upsert(rows((1, "b", 2)), ["part", "key"])
     assert_holds(table, (1, "a", 1), (1, "b", 2))
 
 
@@ -111,6 +113,54 @@ def test_rewriting_can_leave_partitions_empty(table, rows, remaining):
     assert_holds(table, (3, "c", 1), *remaining)
 
 
+def test_rows_that_fail_while_being_computed_leave_the_table_as_it_was(table, rows):
+    table.write(rows((1, "a", 1)))
+    failing = table.read().withColumn("value", F.raise_error("key").cast("int"))
+    with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
+        table.write(failing)
+    with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
+        table.rewrite_partitions({"part=1"}, failing)
+    assert_holds(table.recovered(), (1, "a", 1))
+
+
+@pytest.mark.parametrize("stop_before", ["pending", "cleared", "done"])
+def test_a_table_overwritten_from_itself_is_whole_after_a_stop_at_any_step(
+    table, rows, monkeypatch, stop_before
+):
+    def rename_or_fail(spark, path, new_path, rename=files.rename):
+        if new_path.endswith(stop_before):
+            raise OSError("cut off")
+        rename(spark, path, new_path)
+
+    table.write(rows((1, "a", 1), (2, "b", 1)))
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(files, "rename", rename_or_fail)
+        table.write(table.read().where("part = 2"))
+    table.write(rows((3, "c", 1)), "append")
+    not_begun = [(1, "a", 1)] if stop_before == "pending" else []
+    assert_holds(table, *not_begun, (2, "b", 1), (3, "c", 1))
+
+
+def test_no_staged_rows_outlast_a_write(spark, table, rows, tmp_path):
+    for value in range(3):
+        table.upsert(rows((1, "a", value), (2, "b", value)), ["part", "key"])
+    every_file = tmp_path.rglob("*.parquet")
+    assert sum(pq.read_metadata(file).num_rows for file in every_file) == 2
+
+
+@pytest.mark.parametrize("commits_by_itself", [False, True])
+def test_the_session_can_choose_another_format(spark, table, rows, monkeypatch, commits_by_itself):
+    if commits_by_itself:
+        monkeypatch.setattr(tables, "_FILE_FORMATS", ())
+    with settings(spark, {tables.FORMAT_SETTING: "ORC"}):
+        for value in (1, 2):
+            table.write(rows((1, "a", value)))
+        table.append_once(rows((1, "b", 1)), "load")
+        table.upsert(rows((1, "b", 3)), ["part", "key"])
+    assert_holds(table.in_format("orc"), (1, "a", 2), (1, "b", 3))
+    assert not data_files(table.path)
+
+
 @pytest.mark.parametrize("other", ["{}/x", "{}/x/", "file://{}/x", "{}/y/../x", "{}/x/inner", "{}"])
 def test_equal_or_nested_paths_are_refused_however_they_are_spelled(spark, tmp_path, other):
     with pytest.raises(ValueError, match="apart"):

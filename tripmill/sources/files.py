@@ -6,6 +6,7 @@ local folders, HDFS and object stores.
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
 from itertools import permutations
 
 from pyspark.sql import SparkSession
@@ -47,13 +48,35 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
-    """Create a small file, and the folders above it. An existing file is an error."""
+    """Make a small file hold ``content``, creating it and the folders above it if need be."""
     system, location = _resolve(spark, path)
-    stream = system.create(location, False)
-    try:
+    with closing(system.create(location)) as stream:
         stream.write(content)
-    finally:
-        stream.close()
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    system, location = _resolve(spark, path)
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes())
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file another name."""
+    system, location = _resolve(spark, path)
+    if not system.rename(location, _resolve(spark, new_path)[1]):
+        raise OSError(f"Could not move {path} to {new_path}")
+
+
+def hidden_entries(spark: SparkSession, folder: str) -> list[str]:
+    """The files and folders with content at any depth that Spark's readers skip for their names."""
+    system, location = _resolve(spark, folder)
+    hadoop_path, level, found = spark._jvm.org.apache.hadoop.fs.Path, location.toString(), []
+    while system.globStatus(hadoop_path(f"{level}/*")):
+        hidden = [status.getPath() for status in system.globStatus(hadoop_path(f"{level}/[_.]*"))]
+        found += [path.toString() for path in hidden if system.getContentSummary(path).getLength()]
+        level += "/[^_.]*"
+    return sorted(found)
 
 
 def move_files(spark: SparkSession, pattern: str, destination_of: Callable[[str], str]) -> None:

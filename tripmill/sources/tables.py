@@ -1,7 +1,8 @@
-"""Stored tables: folders of Parquet files with a fixed schema and partitioning."""
+"""Stored tables: folders with a fixed schema and partitioning, in any format that Spark has."""
 
+import json
 import operator
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 
@@ -13,7 +14,13 @@ from tripmill.schema import NEARLY_UNIQUE
 from tripmill.sources import files
 
 WRITE_MODES = ("append", "overwrite")
+# The session setting that names the format of all tables that are not given one.
+FORMAT_SETTING = "spark.tripmill.tableFormat"
+# Keeps a backlog from becoming one micro-batch of any size.
+FILES_PER_BATCH = 10_000
 
+# In these formats a table is just its files. Any other is trusted to commit its own writes.
+_FILE_FORMATS = ("parquet", "orc", "avro", "json", "csv")
 # Spark's readers skip folders that begin with an underscore.
 _STAGING_FOLDER = "_staging"
 # The folder name that Spark gives to a null partition value.
@@ -30,7 +37,11 @@ class Table:
 
     Partitions are named by their folder, such as ``pickup_year=2023/pickup_month=3``. A ``compact``
     table is gathered into one file per partition, or more as it grows, which suits aggregates.
-    Tables of trips are written straight from the tasks that hold the rows, without a shuffle.
+    Tables of trips are written straight from the tasks that hold the rows, without a shuffle,
+    unless ``arrange`` deals them out first. No file gets over ``max_file_rows``, if that is given.
+
+    Rows that replace stored ones are first written in full to ``<path>.staging``. A failure while
+    they are computed leaves the table as it was, and after a later one ``recovered`` can finish.
     """
 
     spark: SparkSession
@@ -38,6 +49,13 @@ class Table:
     schema: StructType
     partition_by: tuple[str, ...] = ()
     compact: bool = False
+    table_format: str | None = None
+    arrange: Callable[[DataFrame], DataFrame] | None = None
+    max_file_rows: int | None = None
+
+    def in_format(self, table_format: str | None) -> "Table":
+        """The same table in a format; with None, in that of the session, by default Parquet."""
+        return replace(self, table_format=table_format)
 
     def exists(self) -> bool:
         """Whether anything has been written to the table's path."""
@@ -45,28 +63,35 @@ class Table:
 
     def read(self) -> DataFrame:
         """The stored rows. A missing table is an error, so a mistyped path cannot pass as empty."""
-        return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
+        return self.spark.read.load(self.path, self._format, self.schema).select(*self.schema.names)
 
     def read_or_empty(self) -> DataFrame:
         """The stored rows, or none if the table has not been written yet."""
         return self.read() if self.exists() else self._no_rows()
 
-    def read_stream(self, files_per_batch: int | None = None) -> DataFrame:
+    def read_files_since(self, moment: Column) -> DataFrame:
+        """At least the rows written since a moment. Older files are not even opened."""
+        is_recent = F.col("_metadata.file_modification_time") >= moment
+        return self.read().where(is_recent) if self._is_just_files else self.read()
+
+    def read_stream(self, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """The rows of an append-only table as a stream."""
-        reader = self.spark.readStream.schema(self.schema)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        if not files.is_file(self.spark, self.path):
-            return reader.parquet(self.path)
-        # A file stream takes folders and patterns only, so name the one file by a pattern.
-        folder, slash, name = self.path.rpartition("/")
-        return reader.parquet(f"{folder}{slash}{{{name}}}")
+        path = self.path
+        if files.is_file(self.spark, path):
+            # A file stream takes folders and patterns only, so name the one file by a pattern.
+            folder, slash, name = path.rpartition("/")
+            path = f"{folder}{slash}{{{name}}}"
+        reader = self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+        return reader.load(path, self._format, self.schema if self._is_just_files else None)
 
     def write(self, rows: DataFrame, mode: str = "overwrite") -> None:
-        """Replace the whole table with ``rows``, or append them."""
+        """Replace the whole table with ``rows``, which may be its own, or append them."""
         if mode not in WRITE_MODES:
             raise ValueError(f"Unknown write mode {mode!r}; use one of {WRITE_MODES}")
-        self._save(rows, mode, overwrite_scope="static")
+        if self.recovered().exists() and mode == "overwrite" and self._is_just_files:
+            self._replace(rows, partitions=None)
+        else:
+            self._save(rows, mode)
 
     def append_once(self, rows: DataFrame, write_id: str) -> None:
         """Append ``rows``, unless a write with this id has done so before.
@@ -74,42 +99,70 @@ class Table:
         The rows are staged in full and then moved in. A repeat after a failure at any point writes
         them anew or moves what is left, so they arrive exactly once.
         """
-        staged = self._stage(rows, write_id, self.partition_by)
-        levels = len(self.partition_by)
-
-        def in_table(file: str) -> str:
-            return "/".join([self.path, *file.split("/")[-levels - 1 :]])
-
-        files.move_files(self.spark, f"{staged.path}/{'*/' * levels}part-*", in_table)
+        if not self._is_just_files:
+            self._save(rows, "append", txnAppId=write_id, txnVersion="0")
+            return
+        staged = replace(self.recovered(), path=f"{self.path}/{_STAGING_FOLDER}/{write_id}")
+        if not files.exists(self.spark, f"{staged.path}.complete"):
+            staged._save(rows, "overwrite")
+            files.touch(self.spark, f"{staged.path}.complete")
+        self._move_in(staged)
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], write_id: str) -> None:
+    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Insert ``rows`` in place of the stored rows with the same keys; null keys match.
 
-        The keys must determine the partition. Only the partitions of ``rows`` are rewritten, from a
-        staged copy that lets a repeat with the same id finish an interrupted rewrite.
+        The keys must determine the partition. Only the partitions of ``rows`` are rewritten, and a
+        repeat changes nothing.
         """
-        if not self.exists():
+        if not self.recovered().exists():
             self.write(rows, "append")
             return
-        stored = self.read().where(self.in_partitions(self.partitions_of(rows)))
+        partitions = self.partitions_of(rows)
+        stored = self.read().where(self.in_partitions(partitions))
         same_key = reduce(operator.and_, (stored[key].eqNullSafe(rows[key]) for key in keys))
         merged = stored.join(rows, same_key, "left_anti").unionByName(rows)
-        self.replace_partitions(self._stage(merged, write_id, partition_by=()).read())
+        self.rewrite_partitions(partitions, merged)
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions in which ``rows`` fall, and leave all other files alone."""
-        self._save(rows, "overwrite", overwrite_scope="dynamic")
+    def replace_partitions(self, rows: DataFrame, partitions: Collection[str] = ()) -> None:
+        """Replace the partitions in which ``rows`` fall, and empty the rest of ``partitions``.
 
-    def rewrite_partitions(self, partitions: set[str], rows: DataFrame) -> None:
-        """Make ``partitions`` hold exactly ``rows``, also where that leaves one of them empty."""
-        if not partitions:
-            return
-        emptied = partitions - self.partitions_of(rows)
-        self.replace_partitions(rows)
+        This keeps no staged copy, so it is for rows that a retry can compute from other tables.
+        """
+        emptied = set(partitions) - self.partitions_of(rows) if partitions else ()
+        self._save(rows, "overwrite", overwrite_scope="dynamic")
         # Spark replaces only the partitions for which it has rows.
+        if emptied and not self._is_just_files:
+            self._save(self.read().where(~self.in_partitions(emptied)), "overwrite")
+            return
         for partition in emptied:
             no_rows = self._no_rows().drop(*self.partition_by)
-            no_rows.write.parquet(f"{self.path}/{partition}", "overwrite")
+            no_rows.write.save(f"{self.path}/{partition}", self._format, "overwrite")
+
+    def rewrite_partitions(self, partitions: Collection[str], rows: DataFrame) -> None:
+        """Make ``partitions`` hold exactly ``rows``, which may come from those very partitions."""
+        if partitions:
+            self.recovered()._replace(rows, sorted(partitions))
+
+    def recovered(self) -> "Table":
+        """The table, after finishing a replacement that was cut off. Call this before changing it.
+
+        One small file tells by its name how far the replacement got: pending, cleared or done.
+        """
+        staged = self._staged()
+        pending, cleared, done = map(self._staging_path, ("pending", "cleared", "done"))
+        if files.exists(self.spark, pending):
+            partitions = json.loads(files.read_bytes(self.spark, pending))
+            if partitions is None:
+                self._clear()
+                files.rename(self.spark, pending, cleared)
+            else:
+                self.replace_partitions(staged.read(), partitions)
+                files.rename(self.spark, pending, done)
+                staged._clear()
+        if files.exists(self.spark, cleared):
+            self._move_in(staged)
+            files.rename(self.spark, cleared, done)
+        return self
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions in which ``rows`` fall: at most one per calendar date or month."""
@@ -120,6 +173,14 @@ class Table:
         """Filter for the rows of some partitions. On the stored table it skips all other files."""
         return self._partition_name().isin(sorted(partitions))
 
+    @property
+    def _format(self) -> str:
+        return (self.table_format or self.spark.conf.get(FORMAT_SETTING, "parquet")).lower()
+
+    @property
+    def _is_just_files(self) -> bool:
+        return self._format in _FILE_FORMATS
+
     def _partition_name(self) -> Column:
         levels = [
             F.concat(F.lit(f"{key}="), F.ifnull(F.col(key).cast("string"), F.lit(_NULL_PARTITION)))
@@ -127,23 +188,48 @@ class Table:
         ]
         return F.concat_ws("/", *levels)
 
-    def _stage(self, rows: DataFrame, write_id: str, partition_by: tuple[str, ...]) -> "Table":
-        path = f"{self.path}/{_STAGING_FOLDER}/{write_id}"
-        staged = replace(self, path=path, partition_by=partition_by)
-        if not files.exists(self.spark, f"{path}.complete"):
-            staged.write(rows)
-            files.touch(self.spark, f"{path}.complete")
-        return staged
+    def _staging_path(self, name: str) -> str:
+        return f"{self.path.rstrip('/')}.staging/{name}"
+
+    def _staged(self) -> "Table":
+        return replace(self, path=self._staging_path("rows"), arrange=None)
+
+    def _replace(self, rows: DataFrame, partitions: list[str] | None) -> None:
+        self._staged()._save(rows, "overwrite")
+        files.write_bytes(self.spark, self._staging_path("done"), json.dumps(partitions).encode())
+        files.rename(self.spark, self._staging_path("done"), self._staging_path("pending"))
+        self.recovered()
+
+    def _move_in(self, staged: "Table") -> None:
+        levels = len(self.partition_by)
+
+        def in_table(file: str) -> str:
+            return "/".join([self.path, *file.split("/")[-levels - 1 :]])
+
+        files.move_files(self.spark, f"{staged.path}/{'*/' * levels}part-*", in_table)
 
-    def _save(self, rows: DataFrame, mode: str, overwrite_scope: str) -> None:
-        rows = rows.select(*self.schema.names)
+    def _clear(self) -> None:
+        self._no_rows().write.save(
+            self.path,
+            self._format,
+            "overwrite",
+            list(self.partition_by),
+            partitionOverwriteMode="static",
+        )
+
+    def _save(
+        self, rows: DataFrame, mode: str, overwrite_scope: str = "static", **options: str
+    ) -> None:
+        rows = (self.arrange(rows) if self.arrange else rows).select(*self.schema.names)
         if self.compact and self.partition_by:
             # The explicit count keeps Spark from handing all the small partitions to one task.
             tasks = self.spark.sparkContext.defaultParallelism
             file_number = F.floor(F.spark_partition_id() / _TASKS_PER_COMPACT_FILE)
             rows = rows.repartition(tasks, *self.partition_by, file_number)
-        writer = rows.write.options(partitionOverwriteMode=overwrite_scope, **_ENCODINGS)
-        writer.parquet(self.path, mode, list(self.partition_by))
+        if self.max_file_rows:
+            options["maxRecordsPerFile"] = str(self.max_file_rows)
+        writer = rows.write.options(partitionOverwriteMode=overwrite_scope, **_ENCODINGS, **options)
+        writer.save(self.path, self._format, mode, list(self.partition_by))
 
     def _no_rows(self) -> DataFrame:
         nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]

@@ -37,9 +37,9 @@ def drain_updates(
 ) -> None:
     """Keep ``table`` equal to a streaming aggregate, after ``finish`` if that is given."""
 
-    def upsert(changed: DataFrame, write_id: str) -> None:
+    def upsert(changed: DataFrame, _write_id: str) -> None:
         # The upsert reads the batch more than once, but the state should be updated only once.
         with cached(changed):
-            table.upsert(finish(changed) if finish else changed, keys, write_id)
+            table.upsert(finish(changed) if finish else changed, keys)
 
     drain(aggregate, checkpoint, upsert, mode="update")

@@ -7,7 +7,7 @@ from tripmill.models.fare import predict_fares
 from tripmill.operators.silver import valid_trips
 from tripmill.schema import DOUBLE, TEXT, TIMESTAMP, record
 from tripmill.sources.landing import stream_landing
-from tripmill.sources.tables import Table
+from tripmill.sources.tables import FILES_PER_BATCH, Table
 from tripmill.streaming.runner import drain
 
 
@@ -25,7 +25,7 @@ def score_landing_files(
     model_path: str,
     scores_path: str,
     checkpoint: str,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> None:
     """Append a score for each valid trip of the CSV files that have not been scored yet."""
     trips = valid_trips(stream_landing(spark, landing_folder, files_per_batch=files_per_batch))

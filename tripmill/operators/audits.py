@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from tripmill import schema
 from tripmill.functions.categories import PAYMENT_CODES, first_label
 from tripmill.functions.clock import DAY, seconds_between
+from tripmill.functions.digests import row_digest
 from tripmill.functions.exact import rounded, rounded_sum
 from tripmill.functions.geo import Grid
+from tripmill.functions.lines import is_blank
 from tripmill.functions.trips import miles_per_minute
 from tripmill.functions.validity import has_plausible_duration
 from tripmill.operators.joins import join_group_figures
-from tripmill.sources.landing import is_blank
 
 # Beyond these, a valid trip comes from a faulty meter or clock.
 MAX_PLAUSIBLE_AGE_DAYS = 365
@@ -87,8 +88,8 @@ def _profile(rows: DataFrame, names: list[str], blank: Column, extent: Column) -
 def duplicate_trip_audit(bronze: DataFrame) -> DataFrame:
     """The trip ids in more than one row. A ``version_count`` of 1 means plain resends.
 
-    The repeated ids are found from the id column alone, so whole rows are compared only for those.
-    Distinct versions are shuffled by their content, which spreads even a placeholder id.
+    The repeated ids are found from the id column alone. Rows meet them as a digest of their
+    content, and are shuffled by that digest, which spreads even a placeholder id.
     """
     repeated = (
         bronze.where(F.col("trip_id").isNotNull())
@@ -96,12 +97,15 @@ def duplicate_trip_audit(bronze: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("copies"))
         .where(F.col("copies") > 1)
     )
+    versions = bronze.select(
+        "trip_id", row_digest(schema.TRIP_COLUMNS), "source_file", "ingested_at"
+    )
     return (
-        join_group_figures(bronze, repeated, ["trip_id"], size="copies")
+        join_group_figures(versions, repeated, ["trip_id"], size="copies")
         .groupBy("trip_id")
         .agg(
             F.count("*").alias("row_count"),
-            F.count_distinct(F.struct(*schema.TRIP_COLUMNS)).alias("version_count"),
+            F.count_distinct("digest").alias("version_count"),
             F.count_distinct("source_file").alias("file_count"),
             F.min("ingested_at").alias("first_ingested_at"),
             F.max("ingested_at").alias("last_ingested_at"),

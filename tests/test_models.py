@@ -11,6 +11,8 @@ from tests import awkward
 from tests.builders import silver_of, trip, write_csv
 from tests.comparison import assert_same_frames, assert_same_rows, rows_of
 from tripmill.models import demand_forecast, duration, fare, least_squares
+from tripmill.models.demand_forecast import RobustWeights
+from tripmill.models.regression import FeatureLimits
 from tripmill.operators.gold import hourly_demand
 from tripmill.queries import dataset
 from tripmill.streaming.scoring import fare_scores_table, score_landing_files
@@ -151,6 +153,37 @@ def test_demand_that_repeats_weekly_is_forecast_without_error(spark):
     assert actual.any() and (actual == predicted).all()
 
 
+def test_demand_from_any_time_back_moves_a_forecast(spark):
+    steady = [trip(f"{PERIOD[0] + timedelta(days=day)} 11:00:00") for day in range(0, 121, 2)]
+    december = [trip(f"2022-12-{day:02} 05:00:00") for day in range(1, 20)] * 3
+    forecasts = forecast(spark, steady + december).where("pickup_date > DATE '2023-03-20'")
+    by_hour = forecasts.groupBy("pickup_hour").avg("predicted_trips")
+    means = dict(rows_of(by_hour))
+    assert means[5] > means[6] == 0
+
+
+def test_plain_least_squares_learns_from_the_whole_of_a_spike(spark):
+    rows = weekly_pattern() + [trip("2023-02-25 11:00:00")] * 270
+    hourly = hourly_demand(silver_of(spark, rows))
+    robust, plain = (
+        columns(demand_forecast.forecast_demand(hourly, *PERIOD, weights), "predicted_trips").max()
+        for weights in (RobustWeights(), RobustWeights(margin=math.inf))
+    )
+    assert robust == pytest.approx(6, abs=0.5) and plain > robust + 1
+
+
+def test_feature_limits_are_parameters_and_leave_the_fare_alone(spark, tmp_path):
+    meter = [trip(trip_distance=float(miles), fare_amount=40.0 * miles) for miles in range(1, 60)]
+    parts = silver_of(spark, meter), silver_of(spark, meter[-1:])
+
+    def predicted(name: str, **options) -> float:
+        test = fare.train_and_test(*parts, str(tmp_path / name), **options)
+        return test.predictions.first().predicted_fare
+
+    assert predicted("usual") == pytest.approx(40 * 59, rel=0.01)
+    assert predicted("short", limits=FeatureLimits(max_miles=10)) < 40 * 40
+
+
 def test_later_trips_do_not_change_a_forecast(spark):
     rows = weekly_pattern()[::2] + weekly_pattern()[::5]
     later = [trip("2023-03-15 11:00:00"), trip("2023-03-15 05:00:00", pickup_borough="New")] * 30

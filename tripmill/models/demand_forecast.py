@@ -1,11 +1,12 @@
 """Forecasting each borough's hourly demand one day ahead."""
 
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tripmill.functions.categories import day_type
@@ -15,70 +16,92 @@ from tripmill.operators.demand import WEEK, demand_calendar, naive_forecasts
 from tripmill.schema import HOURLY_DEMAND_KEY
 from tripmill.sources.workspace import materialize
 
-_MEMORY_DAYS = 84
 _RIDGE_PENALTY = 1e-3
 
-# A count is a one-off beyond this multiple of its precedent, plus this many trips.
-_SPIKE_FACTOR = 2
-_SPIKE_MARGIN = 5
 
+@dataclass(frozen=True)
+class RobustWeights:
+    """How much a day counts in the averages and the fit. Its demand itself is never changed.
 
-def _without_spikes(test_start: date) -> Column:
-    """``daily_trips`` with one-offs, such as a flood of resends, cut down so that they do not echo.
-
-    The precedent is the highest of the day before, the week before and a busy training day. So
-    weekly peaks pass unchanged, and a lasting rise does from its second day.
+    A day counts fully up to ``factor`` times its precedent plus ``margin`` trips, and beyond that
+    by the square of that limit over its demand. The precedent is the highest of the day before, the
+    week before and a busy training day. So weekly peaks count fully, and a lasting rise does from
+    its second day, but a one-off does not echo. An infinite margin gives plain least squares.
     """
-    in_training = F.when(F.col("pickup_date") < test_start, F.col("daily_trips"))
-    whole_series = Window.partitionBy("pickup_borough", "pickup_hour")
-    busy_day = F.percentile(in_training, 0.9).over(whole_series)
-    recent = naive_forecasts()
-    precedent = F.greatest(busy_day, recent["previous_day"], recent["previous_week"])
-    return F.least("daily_trips", precedent * _SPIKE_FACTOR + _SPIKE_MARGIN)
+
+    factor: float = 2.0
+    margin: float = 5.0
+
+    def column(self, test_start: date) -> Column:
+        """The weight of each row of a demand calendar."""
+        in_training = F.when(F.col("pickup_date") < test_start, F.col("daily_trips"))
+        busy_day = F.percentile(in_training, 0.9).over(_series())
+        recent = naive_forecasts()
+        precedent = F.greatest(busy_day, recent["previous_day"], recent["previous_week"])
+        share = F.try_divide(precedent * self.factor + self.margin, "daily_trips")
+        return F.least(share * share, F.lit(1.0))
 
 
-def _mean_of_earlier_days(*alike: Column) -> Column:
-    days = Window.partitionBy("pickup_borough", "pickup_hour", *alike)
-    earlier = days.orderBy(F.unix_date("pickup_date")).rangeBetween(-_MEMORY_DAYS, -1)
-    return F.avg("steady_trips").over(earlier)
+def _series(*alike: Column) -> WindowSpec:
+    return Window.partitionBy("pickup_borough", "pickup_hour", *alike)
 
 
-def forecast_demand(hourly: DataFrame, start: date, test_start: date, end: date) -> DataFrame:
+def _earlier(*alike: Column, first: int = Window.unboundedPreceding, last: int = -1) -> WindowSpec:
+    return _series(*alike).orderBy("pickup_date").rowsBetween(first, last)
+
+
+def forecast_demand(
+    hourly: DataFrame,
+    start: date,
+    test_start: date,
+    end: date,
+    weights: RobustWeights = RobustWeights(),
+) -> DataFrame:
     """Forecasts for every borough and hour from ``test_start`` until ``end``, exclusive.
 
-    The model starts from the demand of a week earlier, and learns how far to move from there
-    towards other averages of earlier days. It is fitted on the dates from ``start`` until
-    ``test_start``, so no forecast depends on its own date or a later one.
+    The model starts from the mean of all earlier days of the same weekday, and learns how far to
+    move from there towards other sets of earlier days. It is fitted to the true demand of the dates
+    from ``start`` until ``test_start``, so no forecast depends on its own date or a later one.
     """
-    averages = naive_forecasts("steady_trips")
-    last_week = averages.pop("previous_week")
-    averages["same_weekday"] = _mean_of_earlier_days(F.dayofweek("pickup_date"))
-    averages["same_day_type"] = _mean_of_earlier_days(day_type(F.col("pickup_date")))
-    averages["any_day"] = _mean_of_earlier_days()
-    leads = {f"{name}_lead": F.col(name) - F.col("last_week") for name in averages}
+    same_weekday = _earlier(F.dayofweek("pickup_date"))
+    others = {
+        "previous_day": _earlier(first=-1),
+        "previous_week": _earlier(first=-7, last=-7),
+        "last_7_days": _earlier(first=-7),
+        "same_day_type": _earlier(day_type(F.col("pickup_date"))),
+        "all_days": _earlier(),
+    }
+    trips, weight, usual = F.col("daily_trips"), F.col("weight"), F.col("usual")
+
+    def mean(days: WindowSpec) -> Column:
+        return F.sum(trips * weight).over(days) / F.sum(weight).over(days)
+
+    def trust(days: WindowSpec) -> Column:
+        return F.least(F.sum(weight).over(days), F.lit(1.0))
+
+    leads = {f"{name}_lead": (mean(days) - usual) * trust(days) for name, days in others.items()}
     plain_repeat = naive_forecasts()["previous_week"]
-
     days = materialize(
         demand_calendar(hourly, start, end)
-        .withColumns({"steady_trips": _without_spikes(test_start), "repeated_trips": plain_repeat})
-        .withColumns({"last_week": last_week, **averages})
+        .withColumns({"weight": weights.column(test_start), "repeated_trips": plain_repeat})
+        .withColumns({"usual": mean(same_weekday), "any_day": mean(others["all_days"])})
+        .withColumns({**leads, "label": trips - usual, "fit_weight": weight * trust(same_weekday)})
         .where(F.col("pickup_date") >= start + WEEK)
-        .withColumns({**leads, "label": F.col("steady_trips") - F.col("last_week")})
     )
     # Series without a past teach nothing, and would let a borough that appears later sway the fit.
     training = days.where((F.col("pickup_date") < test_start) & (F.col("any_day") > 0))
     ahead = days.where(F.col("pickup_date") >= test_start)
 
     if training.isEmpty():
-        corrected = ahead.withColumn("prediction", F.col("mean_7d_lead"))
+        corrected = ahead.withColumn("prediction", F.col("last_7_days_lead"))
     else:
         stages = [
             VectorAssembler(inputCols=list(leads), outputCol="features"),
-            GeneralizedLinearRegression(regParam=_RIDGE_PENALTY),
+            GeneralizedLinearRegression(regParam=_RIDGE_PENALTY, weightCol="fit_weight"),
         ]
         corrected = Pipeline(stages=stages).fit(training).transform(ahead)
 
-    forecast = F.greatest(F.col("last_week") + F.col("prediction"), F.lit(0.0))
+    forecast = F.greatest(usual + F.col("prediction"), F.lit(0.0))
     return corrected.select(
         *HOURLY_DEMAND_KEY,
         F.col("daily_trips").alias("actual_trips"),

@@ -5,37 +5,45 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.functions.validity import PLAUSIBLE_MINUTES, has_plausible_duration
-from tripmill.models.regression import HeldOutTest, TripRegression, predict
-
-_MILES = "least(greatest(trip_distance, 0.05), 500)"
-_SHORTEST, _LONGEST = PLAUSIBLE_MINUTES
-
-# Traffic and place scale a duration rather than add to it, so the fit is on logarithms. That also
-# aims at the typical duration instead of the mean, which keeps the absolute error low.
-DURATION_REGRESSION = TripRegression(
-    numbers={"log_miles": f"ln({_MILES})", "log_miles_beyond_first": f"log1p({_MILES})"},
-    categories={
-        "part_of_week": "concat(day_type, time_of_day)",
-        "hour_of_week": "concat(day_type, pickup_hour)",
-        "origin": "pickup_borough",
-        "destination": "dropoff_borough",
-    },
-    label="ln(trip_duration_minutes)",
-    prediction=f"least(greatest(exp(prediction), {_SHORTEST}), {_LONGEST}) AS predicted_minutes",
+from tripmill.models.regression import (
+    FeatureLimits,
+    HeldOutTest,
+    TripRegression,
+    held_between,
+    predict,
 )
 
 
-def train_duration_model(training: DataFrame, model_path: str) -> PipelineModel | None:
-    """Fit the model on plausible durations and save it with its encoding; None without any."""
-    model = DURATION_REGRESSION.fit(training.where(has_plausible_duration()))
+def duration_regression(limits: FeatureLimits = FeatureLimits()) -> TripRegression:
+    """A fit on logarithms, since traffic and place scale a duration rather than add to it.
+
+    That also aims at the typical duration instead of the mean, which keeps the absolute error low.
+    """
+    miles = held_between("trip_distance", limits.min_miles, limits.max_miles)
+    return TripRegression(
+        numbers={"log_miles": f"ln({miles})", "log_miles_beyond_first": f"log1p({miles})"},
+        categories={
+            "part_of_week": "concat(day_type, time_of_day)",
+            "hour_of_week": "concat(day_type, pickup_hour)",
+            "origin": "pickup_borough",
+            "destination": "dropoff_borough",
+        },
+        label="ln(trip_duration_minutes)",
+        prediction=f"{held_between('exp(prediction)', *PLAUSIBLE_MINUTES)} AS predicted_minutes",
+    )
+
+
+def train_duration_model(training: DataFrame, model_path: str, **options) -> PipelineModel | None:
+    """Fit ``duration_regression(**options)`` to plausible durations, if any, and save it."""
+    model = duration_regression(**options).fit(training.where(has_plausible_duration()))
     if model is not None:
         model.save(model_path)
     return model
 
 
-def train_and_test(training: DataFrame, later: DataFrame, folder: str) -> HeldOutTest:
+def train_and_test(training: DataFrame, later: DataFrame, folder: str, **options) -> HeldOutTest:
     """Train on some trips and test on ``later`` ones. Model and test go to a new ``folder``."""
-    model = train_duration_model(training, f"{folder}/model")
+    model = train_duration_model(training, f"{folder}/model", **options)
     actual = F.col("trip_duration_minutes").alias("actual_minutes")
     columns = ["trip_id", "pickup_datetime", "distance_category", "time_of_day", actual]
     judged = later.where(has_plausible_duration())

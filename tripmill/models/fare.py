@@ -5,41 +5,56 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.functions.categories import TIMES_OF_DAY
-from tripmill.models.regression import HeldOutTest, TripRegression, predict
+from tripmill.models.regression import (
+    FeatureLimits,
+    HeldOutTest,
+    TripRegression,
+    held_between,
+    predict,
+)
 from tripmill.operators.reports import with_fare_features
 
-# Validation lets absurd values through, so distance, speed and fare are held to what a cab can do.
-_MILES = "least(trip_distance, 500)"
-_SPEED = "least(greatest(speed_miles_per_min, 0.08), 1)"
-_FARE = f"least(target_fare, 150 + 25 * {_MILES})"
 
-# A meter charges for miles and minutes, at rates that change over the week.
-FARE_REGRESSION = TripRegression(
-    numbers={
-        "miles": _MILES,
-        "root_miles": "sqrt(miles)",
-        "minutes": f"miles / {_SPEED}",
-        **{
-            f"miles_{days}_{part}": f"int(day_type = '{days}' AND time_of_day = '{part}') * miles"
-            for days in ("weekday", "weekend")
-            for part in TIMES_OF_DAY
+def fare_regression(
+    limits: FeatureLimits = FeatureLimits(),
+    credible_base: float = 150.0,
+    credible_per_mile: float = 25.0,
+) -> TripRegression:
+    """A meter's charge for miles and minutes, at rates that change over the week.
+
+    The label is the true fare. One above ``credible_base`` plus ``credible_per_mile`` dollars a
+    mile counts by the square of that limit over the fare, so a few broken meters cannot decide the
+    fit.
+    """
+    miles = held_between("trip_distance", 0, limits.max_miles)
+    speed = held_between("speed_miles_per_min", limits.min_speed, limits.max_speed)
+    credible = f"(double('{credible_base}') + double('{credible_per_mile}') * {miles})"
+    return TripRegression(
+        numbers={
+            "miles": miles,
+            "root_miles": "sqrt(miles)",
+            "minutes": f"miles / {speed}",
+            **{
+                f"miles_{day}_{part}": f"int(day_type = '{day}' AND time_of_day = '{part}') * miles"
+                for day in ("weekday", "weekend")
+                for part in TIMES_OF_DAY
+            },
         },
-    },
-    categories={
-        "hour_of_week": "concat(day_type, pickup_hour)",
-        "origin": "pickup_borough",
-        "is_local": "string(same_borough)",
-    },
-    label=_FARE,
-    # Fares scatter more on long trips, which would otherwise decide the fit alone.
-    weight="1 / (1 + least(trip_distance, 1e9))",
-    prediction="greatest(prediction, 0) AS predicted_fare",
-)
+        categories={
+            "hour_of_week": "concat(day_type, pickup_hour)",
+            "origin": "pickup_borough",
+            "is_local": "string(same_borough)",
+        },
+        label="target_fare",
+        # Fares also scatter more on long trips, which would otherwise decide the fit alone.
+        weight=f"least(pow({credible} / target_fare, 2), 1) / (1 + trip_distance)",
+        prediction="greatest(prediction, 0) AS predicted_fare",
+    )
 
 
-def train_fare_model(training: DataFrame, model_path: str) -> PipelineModel | None:
-    """Fit the model on valid trips and save it with its feature encoding; None without trips."""
-    model = FARE_REGRESSION.fit(with_fare_features(training))
+def train_fare_model(training: DataFrame, model_path: str, **options) -> PipelineModel | None:
+    """Fit ``fare_regression(**options)`` and save it with its encoding; None without trips."""
+    model = fare_regression(**options).fit(with_fare_features(training))
     if model is not None:
         model.save(model_path)
     return model
@@ -51,9 +66,9 @@ def predict_fares(model: PipelineModel | None, trips: DataFrame) -> DataFrame:
     return predict(model, with_fare_features(trips), columns, "predicted_fare")
 
 
-def train_and_test(training: DataFrame, later: DataFrame, folder: str) -> HeldOutTest:
+def train_and_test(training: DataFrame, later: DataFrame, folder: str, **options) -> HeldOutTest:
     """Train on some trips and test on ``later`` ones. Model and test go to a new ``folder``."""
-    model = train_fare_model(training, f"{folder}/model")
+    model = train_fare_model(training, f"{folder}/model", **options)
     predictions = predict_fares(model, later).withColumnRenamed("fare_amount", "target_fare")
     return HeldOutTest.store(predictions, _errors, folder)
 

@@ -16,6 +16,30 @@ _HASHED_FEATURES = 512
 _RIDGE_PENALTY = 1e-3
 
 
+@dataclass(frozen=True)
+class FeatureLimits:
+    """The ranges to which features are held, since validation lets absurd values through.
+
+    They drop no trip and change no label.
+
+    Attributes:
+        min_miles: The least distance whose logarithm the duration model takes.
+        max_miles: The greatest distance in both models.
+        min_speed: The least miles per minute from which the fare model derives metered minutes.
+        max_speed: The greatest such speed.
+    """
+
+    min_miles: float = 0.05
+    max_miles: float = 500.0
+    min_speed: float = 0.08
+    max_speed: float = 1.0
+
+
+def held_between(expression: str, low: float, high: float) -> str:
+    """SQL for a value held to a range, whose ends may be infinite."""
+    return f"least(greatest({expression}, double('{low}')), double('{high}'))"
+
+
 @dataclass(frozen=True)
 class TripRegression:
     """A ridge regression over trips, described by SQL expressions so that it can be saved whole.
@@ -34,6 +58,9 @@ class TripRegression:
 
     def fit(self, training: DataFrame) -> PipelineModel | None:
         """The fitted pipeline from trips to predictions, or None without training trips."""
+        targets = {"label": F.expr(self.label), "weight": F.expr(self.weight)}
+        # An infinite label has no weight, but would still turn the sums into NaN.
+        training = training.withColumns(targets).where(F.col("weight") > 0)
         if training.isEmpty():
             return None
         features = {**self.numbers, **self.categories}
@@ -47,8 +74,7 @@ class TripRegression:
             GeneralizedLinearRegression(regParam=_RIDGE_PENALTY, weightCol="weight"),
             SQLTransformer(statement=f"SELECT *, {self.prediction} FROM __THIS__"),
         ]
-        targets = {"label": F.expr(self.label), "weight": F.expr(self.weight)}
-        return Pipeline(stages=stages).fit(training.withColumns(targets))
+        return Pipeline(stages=stages).fit(training)
 
 
 @dataclass(frozen=True)

@@ -1,16 +1,20 @@
 """The nightly run: order, alerts, retries and resuming."""
 
+import json
+import os
 from dataclasses import replace
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 
-from tests.builders import append_bronze, data_files, trip, write_csv
+from tests.builders import append_bronze, data_files, trip, utc, write_csv, write_lines
 from tests.comparison import assert_same_rows, rows_of
 from tripmill.plans.accounts import table_sizes
 from tripmill.plans.corrections import replay_quarantine
 from tripmill.plans.guards import LayerValidationError, RejectionRateError
 from tripmill.plans.nightly import NightlyRun
+from tripmill.plans.refresh import refresh_silver_months
 from tripmill.sources.layers import lake_tables
 
 STEPS = ["bronze", "silver", "hourly_demand", "driver_performance", "surge_analysis", "validation"]
@@ -123,16 +127,35 @@ def test_an_incremental_night_equals_a_rebuild_but_spares_old_partitions(night,
     assert_equals_a_rebuild(night)
 
 
-def test_an_incremental_night_makes_up_for_one_that_the_guard_refused(night, landing):
+def test_a_refused_load_is_reported_and_holds_up_no_other(night, landing, alerts):
+    write_csv(landing / "history.csv", [trip()] * 90)
     night.attempt()
-    write_csv(landing / "b.csv", [trip("2023-02-01 09:00:00"), trip(passenger_count=0)])
-    with pytest.raises(RejectionRateError):
-        replace(night, incremental=True, run_id="refused").attempt()
-    assert trips_in(night) == [12, 9, 2, 9, 9, 9]
+    write_csv(landing / "b.csv", [trip("2023-02-01 09:00:00"), *[trip(passenger_count=0)] * 5])
+    replace(night, incremental=True, run_id="refused").attempt()
+    assert trips_in(night) == [106, 99, 6, 99, 99, 99]
 
-    write_csv(landing / "c.csv", [trip()] * 8)
-    replace(night, incremental=True, run_id="catching up").attempt()
-    assert trips_in(night) == [20, 18, 2, 18, 18, 18]
+    write_csv(landing / "c.csv", [trip()] * 2)
+    replace(night, incremental=True, run_id="clean").attempt()
+    assert trips_in(night) == [108, 101, 6, 101, 101, 101]
+    assert problems(alerts) == [("silver", "refused a load")] and "5 of the 6" in alerts[0].detail
+
+
+def test_an_incremental_night_reads_no_rows_of_old_loads_or_untouched_months(night, landing, lake):
+    night.attempt()
+    old_files = [*Path(lake.bronze).glob("*.parquet"), *Path(lake.silver).glob("*/*=3/*.parquet")]
+    originals = {file: file.read_bytes() for file in old_files}
+    for file, content in originals.items():
+        # Made unreadable for the test: all is zeroed but the footer, which holds the row count.
+        footer = 8 + int.from_bytes(content[-8:-4], "little")
+        file.write_bytes(content[:4].ljust(len(content) - footer, b"\0") + content[-footer:])
+        file.with_name(f".{file.name}.crc").unlink()
+        os.utime(file, (1e9, 1e9))
+    write_csv(landing / "b.csv", [trip("2023-04-02 09:30:00", fare_amount=30.0)] * 12)
+    replace(night, incremental=True, run_id="april only").attempt()
+
+    for file, content in originals.items():
+        file.write_bytes(content)
+    assert trips_in(night) == [22, 21, 1, 21, 21, 21]
     assert_equals_a_rebuild(night)
 
 
@@ -151,10 +174,23 @@ def test_an_incremental_night_doubles_nothing_of_one_that_died_after_silver(nigh
     assert_equals_a_rebuild(night)
 
 
-def test_an_incremental_night_keeps_replayed_trips(spark, night, landing, lake):
-    write_csv(landing / "b.csv", [trip()] * 9 + [trip(pickup_datetime="2023-03-08T11:00:00")])
+def test_replayed_trips_reach_gold_and_outlast_every_rebuild(spark, night, landing, lake):
+    write_csv(landing / "b.csv", [trip()] * 9 + [trip(pickup_datetime="03/08/2023 11:00:00")])
     night.attempt()
     replay_quarantine(spark, lake.quarantine, lake.silver)
-    write_csv(landing / "c.csv", [trip()])
+    write_csv(landing / "c.csv", [trip("2023-04-05 11:00:00")])
     replace(night, incremental=True, run_id="after the replay").attempt()
     assert trips_in(night) == [21, 20, 1, 20, 20, 20]
+
+    refresh_silver_months(spark, lake.bronze, lake.silver, utc("2023-01-01"))
+    assert trips_in(night) == [21, 20, 1, 20, 20, 20]
+    assert_equals_a_rebuild(night)
+
+
+def test_a_night_can_load_json_and_reports_hidden_files(spark, landing, lake, alerts):
+    for name in ("a.json", "_b.json"):
+        write_lines(landing / name, [json.dumps(trip(ingested_at=None))])
+    night = NightlyRun(spark, str(landing), lake, file_format="json", notify=alerts.append)
+    night.attempt()
+    assert trips_in(night) == [1, 1, 0, 1, 1, 1]
+    assert problems(alerts) == [("bronze", "skipped files")]

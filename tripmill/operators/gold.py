@@ -15,6 +15,8 @@ from tripmill.schema import HOURLY_DEMAND_KEY
 
 MAX_SURGE = 3.0
 
+_SURGE_PERIOD = ("pickup_hour", "day_type", "time_of_day")
+
 
 def hourly_demand(trips: DataFrame) -> DataFrame:
     """Trips, their means and their revenue per date, hour and pickup borough. Works on streams."""
@@ -51,7 +53,21 @@ def surge_analysis(trips: DataFrame) -> DataFrame:
     One pass over the trips feeds the means, their medians and the overall median. The medians are
     exact, although the table's column name promises less.
     """
-    fares = Histogram.of(trips, ["pickup_hour", "day_type", "time_of_day"], "fare_amount")
+    return _surge_of(Histogram.of(trips, _SURGE_PERIOD, "fare_amount"))
+
+
+def monthly_fare_counts(trips: DataFrame) -> DataFrame:
+    """The ``frequency`` of each fare per month, hour and day type: all that surge needs to know."""
+    month = F.trunc("pickup_date", "month").alias("month_start")
+    return trips.groupBy(month, *_SURGE_PERIOD, "fare_amount").agg(F.count("*").alias("frequency"))
+
+
+def surge_from_counts(stored_counts: DataFrame) -> DataFrame:
+    """``surge_analysis`` of the trips behind some ``monthly_fare_counts``."""
+    return _surge_of(Histogram(stored_counts, _SURGE_PERIOD, "fare_amount", stored_counts.count()))
+
+
+def _surge_of(fares: Histogram) -> DataFrame:
     hours = fares.quantiles(
         {"median_fare_approx": 0.5},
         fares.size().alias("trip_count"),

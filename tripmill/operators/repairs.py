@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from tripmill import schema
 from tripmill.functions.geo import TRIP_ENDS, in_service_area, point
+from tripmill.functions.validity import is_rejected
+from tripmill.operators.silver import enrich
 
 # How to rewrite the date part of yyyy-MM-dd'T'HH:mm:ss and of MM/dd/yyyy HH:mm:ss.
 _DATE_REWRITES = {
@@ -45,3 +47,11 @@ def repaired(quarantine: DataFrame) -> DataFrame:
         fixed_coordinates.alias("fixed_coordinates"),
         F.struct(*quarantine.columns).alias("original"),
     )
+
+
+def mended(bronze: DataFrame) -> DataFrame:
+    """The same bronze rows, repaired where that makes them valid and otherwise as they are."""
+    as_received = [schema.RAW_DATETIMES.get(name, name) for name in schema.BRONZE.names]
+    retried = enrich(repaired(bronze.withColumnsRenamed(schema.RAW_DATETIMES).select(*as_received)))
+    chosen = F.when(is_rejected(), F.col("original")).otherwise(F.struct(*as_received))
+    return retried.select(F.inline(F.array(chosen))).toDF(*schema.BRONZE.names)

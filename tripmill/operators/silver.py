@@ -3,6 +3,7 @@
 Enriching and splitting work row by row, without a shuffle, on batches and on streams alike.
 """
 
+from collections.abc import Iterable
 from datetime import date
 from functools import cache
 
@@ -92,3 +93,9 @@ def picked_up_since(start: date) -> Column:
     """Filter for silver rows picked up on or after ``start``, which also prunes earlier months."""
     month = F.col("pickup_year") * 12 + F.col("pickup_month")
     return (month >= start.year * 12 + start.month) & (F.col("pickup_date") >= start)
+
+
+def picked_up_in_months_of(days: Iterable[date]) -> Column:
+    """Filter for silver rows that prunes all months but those of ``days``."""
+    month = F.make_date("pickup_year", "pickup_month", F.lit(1))
+    return clock.is_among(month, {day.replace(day=1) for day in days})

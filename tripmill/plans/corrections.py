@@ -1,7 +1,5 @@
 """Changing a stored silver table: merging corrected trips, and taking back repaired ones."""
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +10,7 @@ from tripmill.operators.repairs import repaired
 from tripmill.operators.silver import enrich, not_yet_quarantined
 from tripmill.operators.versions import changes_to, latest_versions
 from tripmill.sources.files import require_separate
-from tripmill.sources.layers import quarantine_table, silver_table
+from tripmill.sources.layers import quarantine_table, replays_table, silver_table
 from tripmill.sources.workspace import materialize
 
 
@@ -27,7 +25,8 @@ def merge_into_silver(delivery: DataFrame, silver_path: str, quarantine_path: st
     """
     spark = delivery.sparkSession
     require_separate(spark, silver=silver_path, quarantine=quarantine_path)
-    silver, quarantine = silver_table(spark, silver_path), quarantine_table(spark, quarantine_path)
+    silver = silver_table(spark, silver_path).recovered()
+    quarantine = quarantine_table(spark, quarantine_path).recovered()
     rows = materialize(enrich(delivery).withColumn("refused", is_rejected() | F.isnull("trip_id")))
 
     refused = not_yet_quarantined(rows.where("refused"), quarantine.read_or_empty())
@@ -55,19 +54,26 @@ def replay_quarantine(spark: SparkSession, quarantine_path: str, silver_path: st
     """Move the quarantined trips that repairs make valid into silver.
 
     Returns them, with ``fixed_datetime`` and ``fixed_coordinates``. A second replay finds none.
+    Their loads and dates are noted beside silver, so that rebuilds keep these trips and the next
+    refresh of gold takes them in. After an interruption, replay again before any other job.
     """
     require_separate(spark, silver=silver_path, quarantine=quarantine_path)
-    quarantine = quarantine_table(spark, quarantine_path)
+    quarantine = quarantine_table(spark, quarantine_path).recovered()
     held = quarantine.read()
-    # This copy is what allows the quarantine to be overwritten with some of its own rows.
-    retried = materialize(enrich(repaired(held)).withColumn("still_rejected", is_rejected()))
-    recovered = retried.where(~F.col("still_rejected")).select(
-        *schema.SILVER.names, "fixed_datetime", "fixed_coordinates"
+    retried = enrich(repaired(held))
+    recovered = materialize(
+        retried.where(~is_rejected()).select(
+            *schema.SILVER.names, "fixed_datetime", "fixed_coordinates"
+        )
     )
     if not recovered.isEmpty():
-        # The files name this state of the quarantine. If the replay stops between its two writes,
+        loads = recovered.select("ingested_at", "pickup_date").distinct()
+        noted = loads.withColumn("replayed_at", F.current_timestamp())
+        replays_table(spark, silver_path).write(noted, "append")
+        # The files name this state of the quarantine. If the replay stops before its last write,
         # the next one sees the same files and does not append their rows again.
-        contents = hashlib.sha256("\n".join(sorted(held.inputFiles())).encode()).hexdigest()
+        names = held.select(F.xxhash64(F.input_file_name()).alias("name")).distinct()
+        [contents] = names.agg(F.hex(F.bit_xor("name"))).first()
         silver_table(spark, silver_path).append_once(recovered, f"replay-{contents}")
-        quarantine.write(retried.where("still_rejected").select("original.*"))
+        quarantine.write(retried.where(is_rejected()).select("original.*"))
     return recovered

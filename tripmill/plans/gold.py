@@ -1,18 +1,33 @@
-"""Building the gold tables from silver."""
+"""Building the gold tables from silver, whole or for some dates."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from datetime import date
 from functools import partial
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from tripmill.concurrency import run_together
-from tripmill.operators.gold import GOLD_BUILDERS
+from tripmill.functions.clock import is_among
+from tripmill.operators.gold import GOLD_BUILDERS, monthly_fare_counts, surge_from_counts
+from tripmill.operators.silver import picked_up_in_months_of
 from tripmill.sources.files import require_separate
-from tripmill.sources.layers import GOLD_TABLES, gold_table, silver_table
+from tripmill.sources.layers import (
+    DATED_GOLD_TABLES,
+    GOLD_TABLES,
+    fare_counts_table,
+    gold_table,
+    silver_table,
+)
+from tripmill.sources.workspace import materialize
 
 
 def build_gold(
-    spark: SparkSession, silver_path: str, gold_folder: str, tables: Sequence[str] = GOLD_TABLES
+    spark: SparkSession,
+    silver_path: str,
+    gold_folder: str,
+    tables: Sequence[str] = GOLD_TABLES,
+    table_format: str | None = None,
 ) -> None:
     """Overwrite gold tables, by default all three, leaving nothing of an earlier run.
 
@@ -20,9 +35,51 @@ def build_gold(
     a copy of the trips.
     """
     require_separate(spark, silver=silver_path, gold=gold_folder)
-    trips = silver_table(spark, silver_path).read()
+    trips = silver_table(spark, silver_path).in_format(table_format).read()
 
     def build(name: str) -> None:
-        gold_table(spark, gold_folder, name).write(GOLD_BUILDERS[name](trips))
+        table = gold_table(spark, gold_folder, name).in_format(table_format)
+        if name in DATED_GOLD_TABLES:
+            table.write(GOLD_BUILDERS[name](trips))
+        else:
+            counts = fare_counts_table(spark, gold_folder).in_format(table_format)
+            counts.write(monthly_fare_counts(trips))
+            table.write(surge_from_counts(counts.read()))
 
     run_together(spark, [partial(build, name) for name in tables])
+
+
+def renew_dates(
+    spark: SparkSession, silver_path: str, gold_folder: str, dates: Collection[date]
+) -> None:
+    """Rewrite some dates of both dated gold tables, emptying those that have no trips any more."""
+    require_separate(spark, silver=silver_path, gold=gold_folder)
+    trips = silver_table(spark, silver_path).read()
+    on_dates = trips.where(picked_up_in_months_of(dates) & is_among(F.col("pickup_date"), dates))
+
+    def renew(name: str) -> None:
+        rows = materialize(GOLD_BUILDERS[name](on_dates))
+        gold_table(spark, gold_folder, name).replace_partitions(
+            rows, [f"pickup_date={day}" for day in dates]
+        )
+
+    if dates:
+        run_together(spark, [partial(renew, name) for name in DATED_GOLD_TABLES])
+
+
+def renew_surge(
+    spark: SparkSession, silver_path: str, gold_folder: str, dates: Collection[date]
+) -> None:
+    """Bring the surge table up to date after the trips of some dates have changed.
+
+    It spans all history, but only the months of those dates are read from silver. The others come
+    from their stored fare counts.
+    """
+    counts = fare_counts_table(spark, gold_folder).recovered()
+    if not counts.exists():
+        build_gold(spark, silver_path, gold_folder, ["surge_analysis"])
+    elif dates:
+        trips = silver_table(spark, silver_path).read().where(picked_up_in_months_of(dates))
+        months = {f"month_start={day.replace(day=1)}" for day in dates}
+        counts.replace_partitions(materialize(monthly_fare_counts(trips)), months)
+        gold_table(spark, gold_folder, "surge_analysis").write(surge_from_counts(counts.read()))

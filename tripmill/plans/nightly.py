@@ -15,18 +15,19 @@ from datetime import UTC, datetime, timedelta
 from functools import partial
 from urllib.parse import quote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.concurrency import run_together
+from tripmill.operators.silver import valid_trips
 from tripmill.plans.bronze import load_bronze
-from tripmill.plans.gold import build_gold
+from tripmill.plans.gold import build_gold, renew_dates, renew_surge
 from tripmill.plans.guards import DataQualityError, validate_layers
-from tripmill.plans.refresh import append_new_rows, refresh_gold_dates
+from tripmill.plans.refresh import append_new_rows, changed_dates, new_bronze_rows
 from tripmill.plans.silver import build_silver
 from tripmill.schema import TIMESTAMP, record
 from tripmill.sources import files
-from tripmill.sources.layers import DATED_GOLD_TABLES, GOLD_TABLES, LakePaths, silver_table
+from tripmill.sources.layers import GOLD_TABLES, LakePaths, bronze_table
 from tripmill.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -45,7 +46,7 @@ RETRY_DELAY = timedelta(minutes=5)
 
 @dataclass(frozen=True)
 class Alert:
-    """Something that the people on call should hear: a stage ``failed`` or ``overran``."""
+    """News for the people on call: a stage failed, overran, skipped files or refused a load."""
 
     run_id: str
     stage: str
@@ -68,8 +69,10 @@ class NightlyRun:
 
     Attributes:
         run_id: A scheduler should pass its own name for the night, so that its retries resume.
-        incremental: Guard and append only the rows loaded since the last successful night, and
-            rewrite only their gold dates. Without such a night, everything is rebuilt.
+        incremental: Append only the loads since the last successful night, and rewrite only their
+            gold dates. A load that fails the guard is reported and left out. Without an earlier
+            night, everything is rebuilt.
+        file_format: The format of the landing files, csv or json.
         concurrent: Run the steps of a stage side by side.
         notify: Receives every alert; the place to send mail or pages.
         on_step: Hears the name of each finished step.
@@ -80,6 +83,7 @@ class NightlyRun:
     lake: LakePaths
     run_id: str = field(default_factory=lambda: uuid.uuid4().hex)
     incremental: bool = False
+    file_format: str = "csv"
     concurrent: bool = True
     notify: Callable[[Alert], None] = log_alert
     on_step: Callable[[str], None] = _log_step
@@ -115,31 +119,51 @@ class NightlyRun:
                         job()
 
     def _bronze_steps(self) -> Steps:
-        load = partial(load_bronze, self.spark, self.landing_folder, self.lake.bronze)
-        return {"bronze": partial(load, checkpoint=f"{self.lake.state}/bronze")}
+        def load() -> None:
+            options = {"file_format": self.file_format, "checkpoint": f"{self.lake.state}/bronze"}
+            if hidden := load_bronze(self.spark, self.landing_folder, self.lake.bronze, **options):
+                self.notify(Alert(self.run_id, "bronze", "skipped files", ", ".join(hidden)))
+
+        return {"bronze": load}
 
     def _silver_steps(self) -> Steps:
         tables = self.spark, self.lake.bronze, self.lake.silver, self.lake.quarantine
-        if since := self._refresh_since():
-            return {"silver": partial(append_new_rows, *tables, since)}
-        return {"silver": partial(build_silver, *tables)}
+
+        def append(since: datetime) -> None:
+            for load in append_new_rows(*tables, since).toLocalIterator():
+                detail = (
+                    f"{load.rejected_records} of the {load.total_records} rows loaded at "
+                    f"{load.ingested_at.astimezone(UTC)} are invalid"
+                )
+                self.notify(Alert(self.run_id, "silver", "refused a load", detail))
+
+        since = self._refresh_since()
+        return {"silver": partial(append, since) if since else partial(build_silver, *tables)}
 
     def _gold_steps(self) -> Steps:
         tables = self.spark, self.lake.silver, self.lake.gold
-        rebuilds = {name: partial(build_gold, *tables, [name]) for name in GOLD_TABLES}
         if since := self._refresh_since():
-            undated = {name: job for name, job in rebuilds.items() if name not in DATED_GOLD_TABLES}
-            return {"gold_dates": partial(refresh_gold_dates, *tables, since), **undated}
-        return rebuilds
+            dates = changed_dates(valid_trips(self._new_rows()), self.lake.silver, since)
+            return {
+                "gold_dates": partial(renew_dates, *tables, dates),
+                "surge_analysis": partial(renew_surge, *tables, dates),
+            }
+        return {name: partial(build_gold, *tables, [name]) for name in GOLD_TABLES}
 
     def _validation_steps(self) -> Steps:
         def validate_and_record() -> None:
             validate_layers(self.spark, self.lake.bronze, self.lake.silver)
-            trips = silver_table(self.spark, self.lake.silver).read()
-            self._published().write(trips.agg(F.max("ingested_at").alias("last_load")), "append")
+            last_load = self._new_rows().agg(F.max("ingested_at").alias("last_load"))
+            self._published().write(last_load, "append")
 
         return {"validation": validate_and_record}
 
+    def _new_rows(self) -> DataFrame:
+        """The bronze rows that this night has to carry through."""
+        if since := self._refresh_since():
+            return new_bronze_rows(self.spark, self.lake.bronze, since)
+        return bronze_table(self.spark, self.lake.bronze).read()
+
     def _published(self) -> Table:
         """One row per successful night, with the latest load that it carried through to gold."""
         return Table(self.spark, f"{self.lake.state}/published", record(last_load=TIMESTAMP))

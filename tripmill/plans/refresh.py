@@ -1,27 +1,32 @@
 """Bringing the layers up to date at a cost that depends on the new rows, not on all history.
 
-A row is new if it was ingested at or after ``since``. Each job leaves what a full rebuild would,
-and a repeat changes nothing.
+A row is new if it was ingested at or after ``since``. A repeat of any of these jobs changes
+nothing.
 """
 
-from datetime import date, datetime
-from functools import partial
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmill.concurrency import run_together
-from tripmill.functions.clock import is_among, month_start
-from tripmill.operators.gold import GOLD_BUILDERS
+from tripmill.functions.clock import month_start
+from tripmill.operators.joins import broadcast_if_small
+from tripmill.operators.quality import over_rejection_limit, rejection_figures
 from tripmill.operators.silver import (
+    enrich,
     not_yet_quarantined,
     raw_pickup_in,
     rejected_trips,
     valid_trips,
 )
-from tripmill.plans.guards import guard_rejection_rate
+from tripmill.plans.gold import renew_dates
+from tripmill.plans.silver import with_replayed_repairs
 from tripmill.sources import layers
 from tripmill.sources.files import require_separate
+from tripmill.sources.workspace import materialize
+
+# How far the clock of a file store may lag behind that of the job that stamps the rows.
+_CLOCK_MARGIN = timedelta(days=1)
 
 
 def _new(rows: DataFrame, since: datetime) -> DataFrame:
@@ -33,22 +38,47 @@ def _distinct_dates(dates: DataFrame) -> list[date]:
     return sorted(day for (day,) in dates.distinct().collect())
 
 
+def new_bronze_rows(spark: SparkSession, bronze_path: str, since: datetime) -> DataFrame:
+    """The new rows, without opening older files: a row is written after it was stamped."""
+    earliest = min(since.astimezone(UTC), datetime.now(UTC)) - _CLOCK_MARGIN
+    return _new(layers.bronze_table(spark, bronze_path).read_files_since(F.lit(earliest)), since)
+
+
+def changed_dates(new_trips: DataFrame, silver_path: str, since: datetime) -> list[date]:
+    """The pickup dates of ``new_trips``, and those of the trips that were replayed since."""
+    replays = layers.replays_table(new_trips.sparkSession, silver_path).read_or_empty()
+    replayed = replays.where(F.col("replayed_at") >= since)
+    return _distinct_dates(new_trips.select("pickup_date").union(replayed.select("pickup_date")))
+
+
 def append_new_rows(
     spark: SparkSession, bronze_path: str, silver_path: str, quarantine_path: str, since: datetime
-) -> None:
-    """Append the new bronze rows to the quarantine and, if they pass the guard, to silver."""
+) -> DataFrame:
+    """Append the new invalid rows to the quarantine, and the valid ones of sound loads to silver.
+
+    The rejection guard judges each load alone, so a bad one holds up no other. Returns the
+    ``ingested_at`` and the figures of the refused loads, whose valid rows stay in bronze only.
+    """
     require_separate(spark, bronze=bronze_path, silver=silver_path, quarantine=quarantine_path)
-    arrived = _new(layers.bronze_table(spark, bronze_path).read(), since)
+    arrived = with_replayed_repairs(new_bronze_rows(spark, bronze_path, since), silver_path)
 
-    quarantine = layers.quarantine_table(spark, quarantine_path)
+    quarantine = layers.quarantine_table(spark, quarantine_path).recovered()
     held = _new(quarantine.read_or_empty(), since)
     quarantine.write(not_yet_quarantined(rejected_trips(arrived), held), "append")
-    guard_rejection_rate(arrived.count(), _new(quarantine.read(), since).count())
 
-    silver = layers.silver_table(spark, silver_path)
-    trips, published = valid_trips(arrived), _new(silver.read_or_empty(), since)
+    loads = enrich(arrived).groupBy("ingested_at").agg(*rejection_figures())
+    refused = materialize(loads.where(over_rejection_limit()))
+    trips = valid_trips(arrived.join(broadcast_if_small(refused), "ingested_at", "left_anti"))
+
+    silver = layers.silver_table(spark, silver_path).recovered()
+    trips = trips.select(*silver.schema.names)
+    in_their_months = silver.read_or_empty().where(
+        silver.in_partitions(silver.partitions_of(trips))
+    )
+    published = _new(in_their_months, since)
     # Rows have to be compared only if an earlier attempt got this far.
     silver.write(trips if published.isEmpty() else trips.exceptAll(published), "append")
+    return refused
 
 
 def refresh_silver_months(
@@ -56,35 +86,27 @@ def refresh_silver_months(
 ) -> list[date]:
     """Rebuild from bronze the silver months with a new valid trip, and return their first days."""
     require_separate(spark, bronze=bronze_path, silver=silver_path)
-    bronze = layers.bronze_table(spark, bronze_path).read()
+    bronze = with_replayed_repairs(layers.bronze_table(spark, bronze_path).read(), silver_path)
     new_trips = valid_trips(_new(bronze, since))
     months = _distinct_dates(new_trips.select(month_start("pickup_datetime")))
     if months:
         # A valid pickup begins with its month, so other months are dropped before parsing.
         named = F.substring("pickup_datetime", 1, 7).isin([m.isoformat()[:7] for m in months])
         in_months = bronze.where(raw_pickup_in(months[0]) & named)
-        layers.silver_table(spark, silver_path).replace_partitions(valid_trips(in_months))
+        layers.silver_table(spark, silver_path).recovered().replace_partitions(
+            valid_trips(in_months)
+        )
     return months
 
 
 def refresh_gold_dates(
     spark: SparkSession, silver_path: str, gold_folder: str, since: datetime
 ) -> list[date]:
-    """Rewrite the dates that hold a new trip in both dated gold tables, and return those dates.
+    """Rewrite the dates with a new or replayed trip in both dated gold tables, and return them.
 
-    The surge table spans all history, so only ``build_gold`` renews it.
+    The surge table is left to ``renew_surge``.
     """
-    require_separate(spark, silver=silver_path, gold=gold_folder)
     trips = layers.silver_table(spark, silver_path).read()
-    dates = _distinct_dates(_new(trips, since).select("pickup_date"))
-    month = F.make_date("pickup_year", "pickup_month", F.lit(1))
-    in_months = is_among(month, {day.replace(day=1) for day in dates})
-    on_dates = trips.where(in_months & is_among(F.col("pickup_date"), dates))
-
-    def renew(name: str) -> None:
-        table = layers.gold_table(spark, gold_folder, name)
-        table.replace_partitions(GOLD_BUILDERS[name](on_dates))
-
-    if dates:
-        run_together(spark, [partial(renew, name) for name in layers.DATED_GOLD_TABLES])
+    dates = changed_dates(_new(trips, since), silver_path, since)
+    renew_dates(spark, silver_path, gold_folder, dates)
     return dates

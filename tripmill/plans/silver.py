@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from tripmill import schema
 from tripmill.functions.trips import load_date
 from tripmill.functions.validity import MAX_REJECTION_RATE
+from tripmill.operators.joins import broadcast_if_small
 from tripmill.operators.quality import over_rejection_limit, rejection_figures
+from tripmill.operators.repairs import mended
 from tripmill.operators.silver import enrich, rejected_trips, valid_trips
 from tripmill.operators.versions import latest_versions
 from tripmill.plans.guards import guard_rejection_rate
 from tripmill.sources.files import require_separate
-from tripmill.sources.layers import bronze_table, quarantine_table, silver_table
+from tripmill.sources.layers import bronze_table, quarantine_table, replays_table, silver_table
 from tripmill.sources.tables import Table
 from tripmill.sources.workspace import materialize
 
@@ -25,16 +27,37 @@ class RowCounts(NamedTuple):
     rejected: int
 
 
+def with_replayed_repairs(bronze: DataFrame, silver_path: str) -> DataFrame:
+    """Bronze rows as a silver table sees them: mended in the loads that were replayed into it.
+
+    Every rebuild starts from these, so none undoes a replay, and bronze stays as it was received.
+    """
+    replays = replays_table(bronze.sparkSession, silver_path)
+    if not replays.exists():
+        return bronze
+    loads = broadcast_if_small(replays.read().select("ingested_at").distinct())
+    replayed, others = (bronze.join(loads, "ingested_at", how) for how in ("semi", "anti"))
+    return mended(replayed).unionByName(others)
+
+
 def build_quarantine(
-    spark: SparkSession, bronze_path: str, quarantine_path: str, mode: str = "overwrite"
+    spark: SparkSession,
+    bronze_path: str,
+    quarantine_path: str,
+    mode: str = "overwrite",
+    silver_path: str | None = None,
 ) -> RowCounts:
-    """Store the invalid bronze rows. Overwriting leaves no earlier ones, even if there are none."""
+    """Store the invalid bronze rows, but for those that were replayed into ``silver_path``.
+
+    Overwriting leaves no earlier ones, even if there are none now.
+    """
     require_separate(spark, bronze=bronze_path, quarantine=quarantine_path)
     bronze = bronze_table(spark, bronze_path).read()
-    quarantine = quarantine_table(spark, quarantine_path)
+    judged = with_replayed_repairs(bronze, silver_path) if silver_path else bronze
+    quarantine = quarantine_table(spark, quarantine_path).recovered()
     # None of these counts costs a scan, since the Parquet footers hold them.
     held_before = quarantine.read_or_empty().count() if mode == "append" else 0
-    quarantine.write(rejected_trips(bronze), mode)
+    quarantine.write(rejected_trips(judged), mode)
     return RowCounts(total=bronze.count(), rejected=quarantine.read().count() - held_before)
 
 
@@ -43,8 +66,8 @@ def write_silver(
 ) -> None:
     """Store the valid bronze rows, with neither quarantine nor guard."""
     require_separate(spark, bronze=bronze_path, silver=silver_path)
-    trips = valid_trips(bronze_table(spark, bronze_path).read())
-    silver_table(spark, silver_path).write(trips, mode)
+    bronze = with_replayed_repairs(bronze_table(spark, bronze_path).read(), silver_path)
+    silver_table(spark, silver_path).write(valid_trips(bronze), mode)
 
 
 def build_silver(
@@ -61,7 +84,7 @@ def build_silver(
     ``RejectionRateError``. Silver is then left as it was.
     """
     require_separate(spark, bronze=bronze_path, silver=silver_path, quarantine=quarantine_path)
-    counts = build_quarantine(spark, bronze_path, quarantine_path, mode)
+    counts = build_quarantine(spark, bronze_path, quarantine_path, mode, silver_path)
     guard_rejection_rate(counts.total, counts.rejected, max_rejection_rate)
     write_silver(spark, bronze_path, silver_path, mode)
     return counts

@@ -108,6 +108,12 @@ SURGE_ANALYSIS = record(
     is_peak_hour=BOOLEAN,
 )
 
+FARE_COUNT = record(
+    pickup_hour=INT, day_type=TEXT, time_of_day=TEXT, fare_amount=DOUBLE, frequency=LONG
+)
+
+REPLAY = record(ingested_at=TIMESTAMP, pickup_date=DATE, replayed_at=TIMESTAMP)
+
 # One line of a landing file, numbered from 1.
 LANDING_LINE = record(file_name=TEXT, line_no=LONG, arrived_at=TIMESTAMP, line_text=TEXT)
 

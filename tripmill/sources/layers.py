@@ -61,14 +61,27 @@ def monthly_table(
     return Table(spark, path, with_month, ("month_start",), compact)
 
 
-def lake_tables(spark: SparkSession, paths: LakePaths) -> dict[str, Table]:
+def fare_counts_table(spark: SparkSession, gold_folder: str) -> Table:
+    """How often each fare occurs per month and surge period, from which the surge table follows."""
+    return monthly_table(spark, f"{gold_folder}/fare_counts", schema.FARE_COUNT)
+
+
+def replays_table(spark: SparkSession, silver_path: str) -> Table:
+    """Beside silver: the loads whose repaired trips a replay has added to it, with their dates."""
+    return Table(spark, f"{silver_path.rstrip('/')}.replays", schema.REPLAY)
+
+
+def lake_tables(
+    spark: SparkSession, paths: LakePaths, table_format: str | None = None
+) -> dict[str, Table]:
     """All six tables by name."""
-    return {
+    tables = {
         "bronze": bronze_table(spark, paths.bronze),
         "silver": silver_table(spark, paths.silver),
         "rejected": quarantine_table(spark, paths.quarantine),
         **{name: gold_table(spark, paths.gold, name) for name in GOLD_TABLES},
     }
+    return {name: table.in_format(table_format) for name, table in tables.items()}
 
 
 def register_views(spark: SparkSession, paths: LakePaths) -> None:

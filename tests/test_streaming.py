@@ -1,8 +1,10 @@
 """Streams must end with the same tables however rows are batched, restarted or repeated."""
 
 from datetime import date
+from functools import partial
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
@@ -10,6 +12,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from tests import awkward
 from tests.builders import append_bronze, bronze_of, data_files, partitions, silver_of, trip, utc
 from tests.comparison import assert_matches_sql, assert_same_frames, rows_of
+from tests.metrics import stages_of
+from tests.settings import settings
 from tripmill.operators.silver import rejected_trips
 from tripmill.queries.sql import statements
 from tripmill.sources.layers import bronze_table, gold_table, quarantine_table, silver_table
@@ -49,8 +53,9 @@ def feed(spark, lake, monkeypatch):
 
 @pytest.fixture
 def assert_final(awkward_dir):
-    def compare(table, name: str) -> None:
-        assert_matches_sql(table.read().drop("month_start"), statements()[name], awkward_dir)
+    def compare(table, name: str, *helper_columns: str) -> None:
+        rows = table.read().drop("month_start", *helper_columns)
+        assert_matches_sql(rows, statements()[name], awkward_dir)
 
     return compare
 
@@ -65,7 +70,8 @@ def test_silver_stream(spark, lake, feed):
 
 def test_distinct_records_stream(spark, lake, feed, assert_final):
     feed(records.stream_distinct_records, lake.silver, lake.state)
-    assert_final(records.distinct_records_table(spark, lake.silver), "stream_trip_dedup")
+    table = records.distinct_records_table(spark, lake.silver)
+    assert_final(table, "stream_trip_dedup", "digest", "pickup_date")
 
 
 def test_hourly_demand_stream(spark, lake, feed, assert_final):
@@ -123,3 +129,18 @@ def test_a_late_trip_rewrites_only_its_own_date(spark, lake):
     deliver(spark, lake, aggregates.stream_hourly_demand, [trip(fare_amount=None)])
     [kept] = before & data_files(f"{lake.gold}/hourly_demand")
     assert Path(kept).parent.name == "pickup_date=2031-07-19"
+
+
+@pytest.mark.parametrize("job", [records.stream_distinct_records, revenue.stream_vendor_revenue])
+def test_the_tenth_batch_shuffles_no_more_than_the_second(spark, lake, job):
+    shuffled = []
+    with settings(
+        spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "2"}
+    ):
+        for batch in range(10):
+            rows = [trip(trip_id=str(number)) for number in range(batch * 90, batch * 90 + 100)]
+            stages = stages_of(spark, partial(deliver, spark, lake, job, rows))
+            shuffled.append(sum(stage.shuffleWriteRecords() for stage in stages))
+    assert 0 < shuffled[-1] <= shuffled[1] + 10
+    staged = Path(lake.gold).parent.glob("**/*staging/**/*.parquet")
+    assert not any(pq.read_metadata(file).num_rows for file in staged)

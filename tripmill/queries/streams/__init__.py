@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.queries import dataset
+from tripmill.schema import TRIP_COLUMNS
 from tripmill.sources.layers import gold_table, quarantine_table, silver_table
 from tripmill.streaming import aggregates, records, revenue
 
@@ -36,7 +37,7 @@ def stream_trip_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct trip record once: resends are dropped and corrections pass."""
     lake, bronze = dataset.new_lake(spark), dataset.bronze_stream(spark, data_dir)
     records.stream_distinct_records(bronze, lake.silver, lake.state)
-    return records.distinct_records_table(spark, lake.silver).read_or_empty().drop("month_start")
+    return records.distinct_records_table(spark, lake.silver).read_or_empty().select(*TRIP_COLUMNS)
 
 
 def stream_hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:

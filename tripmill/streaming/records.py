@@ -4,19 +4,21 @@ Every job here and in the sibling modules takes a stream of bronze rows, works o
 waiting and stops. Started again with the same checkpoint, it takes only what has come since.
 """
 
-import operator
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill import schema
 from tripmill.concurrency import run_together
-from tripmill.functions.clock import month_start, parse_datetime
+from tripmill.functions.clock import is_among, month_start, parse_datetime, utc_date
+from tripmill.functions.digests import DIGEST, row_digest
+from tripmill.operators.joins import broadcast_if_small
 from tripmill.operators.silver import rejected_trips, valid_trips
 from tripmill.sources.files import require_separate
 from tripmill.sources.layers import monthly_table, quarantine_table, silver_table
 from tripmill.sources.tables import Table
+from tripmill.sources.workspace import materialize
 from tripmill.streaming.runner import drain
 
 
@@ -37,27 +39,44 @@ def stream_silver(
 
 
 def distinct_records_table(spark: SparkSession, path: str) -> Table:
-    """Each distinct trip record once, by the month that its pickup text names, if any."""
-    return monthly_table(spark, path, schema.TRIP, compact=False)
+    """Each distinct trip record once, with its digest and the date that its pickup text names."""
+    columns = schema.record(schema.TRIP, digest=DIGEST, pickup_date=schema.DATE)
+    return monthly_table(spark, path, columns, compact=False)
 
 
 def stream_distinct_records(bronze: DataFrame, path: str, checkpoint: str) -> None:
     """Append each trip record when it is first seen, however late its resends come.
 
     A record that differs in any trip column is a correction, and passes. The output table is the
-    memory of what has been seen, so no second copy of all history sits in a state store. Equal
-    records share their month, so a batch is compared only with the months that it holds.
+    memory of what has been seen, so no second copy of all history sits in a state store. A batch
+    looks only at the stored digests of its own pickup dates, and only those that it repeats move.
     """
     table = distinct_records_table(bronze.sparkSession, path)
-    month = month_start(parse_datetime(F.col("pickup_datetime")))
+    pickup = parse_datetime(F.col("pickup_datetime"))
+    marks = (
+        row_digest(schema.TRIP_COLUMNS), utc_date(pickup).alias("pickup_date"), month_start(pickup)
+    )
 
     def append_unseen(batch: DataFrame, write_id: str) -> None:
-        records = batch.select(*schema.TRIP_COLUMNS, month)
-        unseen = records.distinct()
+        records = batch.select(*schema.TRIP_COLUMNS, *marks)
         if table.exists():
-            seen = table.read().where(table.in_partitions(table.partitions_of(records)))
-            equal = (unseen[name].eqNullSafe(seen[name]) for name in schema.TRIP_COLUMNS)
-            unseen = unseen.join(seen, reduce(operator.and_, equal), "left_anti")
-        table.append_once(unseen, write_id)
+            records = records.join(_seen_before(records, table), "digest", "left_anti")
+        unseen = records.select(*schema.TRIP_COLUMNS).distinct().select("*", *marks)
+        # In this order, later lookups can skip the other dates in a file.
+        table.append_once(unseen.sortWithinPartitions("month_start", "pickup_date"), write_id)
 
     drain(bronze, checkpoint, append_unseen)
+
+
+def _seen_before(records: DataFrame, table: Table) -> DataFrame:
+    """The digests among ``records`` that the table already has."""
+    arrived = materialize(records.select("digest", "pickup_date", "month_start").distinct())
+    day = F.col("pickup_date")
+    dates = [date for (date,) in arrived.select(day).dropna().distinct().collect()]
+    nearby = table.read().where(
+        table.in_partitions(table.partitions_of(arrived)) & (is_among(day, dates) | day.isNull())
+    )
+    seen = nearby.select("digest").join(
+        broadcast_if_small(arrived.select("digest")), "digest", "left_semi"
+    )
+    return broadcast_if_small(materialize(seen))

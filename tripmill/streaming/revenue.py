@@ -1,27 +1,48 @@
 """Daily revenue per vendor from a stream in which corrections replace earlier versions of a trip.
 
-The job keeps an append-only ledger. A trip's first version is booked with sign +1. A better one
-is booked too, along with a reversal, sign -1, of the version that it displaces. Daily figures are
-signed sums over the ledger, so a displaced version leaves no trace under any date or vendor. The
-ledger takes the place of per-trip streaming state, and is never rewritten.
+Two streams follow each other. The first reduces each micro-batch to its best version of each trip
+id, so even a placeholder id offers one version per batch. The second keeps those offers in keyed
+state. Where a batch brings a new winner, it is booked with sign +1 and the version that it
+displaces with sign -1. Only these changes are added to the stored balances, so no batch reads
+earlier trips.
 """
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.functions.clock import month_start, utc_date
-from tripmill.functions.exact import exact_sum, rounded_sum
-from tripmill.operators.joins import broadcast_if_small
+from tripmill.functions.exact import MILLION, exact_sum, millionths, rounded_sum
 from tripmill.operators.silver import valid_trips
 from tripmill.operators.versions import VERSION_ORDER
-from tripmill.schema import DATE, DOUBLE, INT, LONG, TEXT, TIMESTAMP, record
+from tripmill.schema import DATE, DOUBLE, LONG, TEXT, TIMESTAMP, record
 from tripmill.sources.layers import monthly_table
 from tripmill.sources.tables import Table
 from tripmill.sources.workspace import materialize
 from tripmill.streaming.runner import drain
 
 _VERSION = (*VERSION_ORDER, "vendor_id")
+_OFFER = record(
+    trip_id=TEXT,
+    ingested_at=TIMESTAMP,
+    pickup_datetime=TIMESTAMP,
+    total_amount=DOUBLE,
+    vendor_id=TEXT,
+)
+
+# NaN or an absurd amount would not cancel in a sum, so the trips with each are counted apart.
 _ABSURD_AMOUNT = 1e6
+_ACCOUNT = ("month_start", "pickup_date", "vendor_id", "absurd_amount")
+_BALANCE = record(
+    pickup_date=DATE,
+    vendor_id=TEXT,
+    absurd_amount=DOUBLE,
+    trips=LONG,
+    revenue=DOUBLE,
+    booked_by=TEXT,
+)
 
 
 def vendor_revenue_table(spark: SparkSession, path: str) -> Table:
@@ -30,75 +51,96 @@ def vendor_revenue_table(spark: SparkSession, path: str) -> Table:
     return monthly_table(spark, path, columns)
 
 
-def _ledger_table(spark: SparkSession, path: str) -> Table:
-    columns = record(
-        trip_id=TEXT,
-        ingested_at=TIMESTAMP,
-        pickup_datetime=TIMESTAMP,
-        total_amount=DOUBLE,
-        vendor_id=TEXT,
-        sign=INT,
-        booked_by=TEXT,
+def stream_vendor_revenue(bronze: DataFrame, path: str, checkpoint: str) -> None:
+    """Keep the table at ``path`` current. Offers and balances are part of the ``checkpoint``."""
+    spark = bronze.sparkSession
+    revenue = vendor_revenue_table(spark, path)
+    offers = Table(spark, f"{checkpoint}/offers", _OFFER)
+    balances = monthly_table(spark, f"{checkpoint}/balances", _BALANCE)
+
+    def offer(batch: DataFrame, write_id: str) -> None:
+        trips = valid_trips(batch.where(F.col("trip_id").isNotNull()))
+        best = trips.groupBy("trip_id").agg(F.max(F.struct(*_VERSION)).alias("version"))
+        offers.append_once(best.select("trip_id", "version.*"), write_id)
+
+    def book(touched: DataFrame, write_id: str) -> None:
+        changes = materialize(_changes(touched))
+        months = balances.partitions_of(changes)
+        in_months = balances.in_partitions(months)
+        standing = balances.recovered().read_or_empty().where(in_months)
+        balances.upsert(materialize(_booked(changes, standing, write_id)), _ACCOUNT)
+        revenue.replace_partitions(_daily_totals(balances.read().where(in_months)), months)
+
+    drain(bronze, f"{checkpoint}/offering", offer)
+    if offers.exists():
+        drain(_offers_by_id(offers.read_stream()), f"{checkpoint}/booking", book, mode="update")
+
+
+def _offers_by_id(offers: DataFrame) -> DataFrame:
+    """A stream of each touched id's ``winner``, and the one ``before`` this micro-batch."""
+    # In a stream this is the time of the micro-batch, which a repeat of it keeps.
+    batch = F.current_timestamp()
+    offer = F.struct(F.struct(*_VERSION).alias("version"), "batch")
+    earlier = F.filter("offers", lambda seen: seen["batch"] != F.col("batch"))
+    return (
+        offers.withColumn("batch", batch)
+        .groupBy("trip_id")
+        .agg(F.collect_list(offer).alias("offers"))
+        .withColumn("batch", batch)
+        .select(
+            F.array_max("offers.version").alias("winner"),
+            F.array_max(earlier["version"]).alias("before"),
+        )
     )
-    return monthly_table(spark, path, columns, compact=False)
 
 
-def stream_vendor_revenue(bronze: DataFrame, path: str, checkpoint: str) -> None:
-    """Keep the table at ``path`` current. The ledger is part of the ``checkpoint`` folder."""
-    revenue = vendor_revenue_table(bronze.sparkSession, path)
-    ledger = _ledger_table(bronze.sparkSession, f"{checkpoint}/ledger")
-
-    def book(batch: DataFrame, write_id: str) -> None:
-        arrived = _best_versions(valid_trips(batch.where(F.col("trip_id").isNotNull())))
-        known = ledger.read_or_empty().where(F.col("sign") > 0)
-        if ledger.exists():
-            arrived = materialize(arrived)
-            ids = broadcast_if_small(arrived.select("trip_id"))
-            known = known.join(ids, "trip_id", "left_semi")
-        entries = _entries(arrived, known)
-        ledger.append_once(entries.withColumn("booked_by", F.lit(write_id)), write_id)
-
-        # Taken from the ledger, the months are the same when the batch has to be repeated.
-        booked = ledger.read()
-        months = ledger.partitions_of(booked.where(F.col("booked_by") == write_id))
-        totals = _daily_totals(booked.where(ledger.in_partitions(months)))
-        revenue.rewrite_partitions(months, materialize(totals))
-
-    drain(bronze, f"{checkpoint}/progress", book)
-
-
-def _best_versions(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("trip_id").agg(F.max(F.struct(*_VERSION)).alias("version"))
-
-
-def _entries(arrived: DataFrame, known: DataFrame) -> DataFrame:
-    """The bookings and reversals for the versions that beat all ``known`` ones."""
-    standing = _best_versions(known).withColumnRenamed("version", "displaced")
-    version, displaced = F.col("version"), F.col("displaced")
-    winners = arrived.join(standing, "trip_id", "left").where(
-        displaced.isNull() | (version > displaced)
+def _changes(touched: DataFrame) -> DataFrame:
+    """The signed ``trips`` and ``revenue`` that a micro-batch adds to each account."""
+
+    def entry(version: str, sign: int) -> Column:
+        return F.struct(F.col(version).alias("version"), F.lit(sign).alias("sign"))
+
+    entries = (
+        touched.where(~F.col("winner").eqNullSafe(F.col("before")))
+        .select(F.inline(F.array(entry("winner", 1), entry("before", -1))))
+        .where(F.col("version").isNotNull())
+        .select("version.*", "sign")
+    )
+    amount = F.zeroifnull("total_amount")
+    is_sane = F.abs(amount) < _ABSURD_AMOUNT
+    return entries.groupBy(
+        month_start("pickup_datetime"),
+        utc_date("pickup_datetime").alias("pickup_date"),
+        "vendor_id",
+        F.when(~is_sane, amount).alias("absurd_amount"),
+    ).agg(
+        F.sum("sign").alias("trips"),
+        exact_sum(F.when(is_sane, amount * F.col("sign")).otherwise(0.0)).alias("revenue"),
     )
 
-    def entry(booked: Column, sign: int) -> Column:
-        return F.struct(booked.alias("version"), F.lit(sign).alias("sign"))
 
-    entries = winners.select("trip_id", F.inline(F.array(entry(version, 1), entry(displaced, -1))))
+def _booked(changes: DataFrame, standing: DataFrame, write_id: str) -> DataFrame:
+    """The new balances of the changed accounts, but for those that this write has booked before."""
+    same_account = reduce(
+        operator.and_, (changes[key].eqNullSafe(standing[key]) for key in _ACCOUNT)
+    )
+    exact = millionths(changes["revenue"]) + millionths(F.zeroifnull(standing["revenue"]))
     return (
-        entries.where(version.isNotNull())
-        .select("trip_id", "version.*", "sign")
-        .withColumn("month_start", month_start("pickup_datetime"))
+        changes.join(standing, same_account, "left")
+        .where(~standing["booked_by"].eqNullSafe(write_id))
+        .select(
+            *(changes[key] for key in _ACCOUNT),
+            (changes["trips"] + F.zeroifnull(standing["trips"])).alias("trips"),
+            (exact / MILLION).alias("revenue"),
+            F.lit(write_id).alias("booked_by"),
+        )
     )
 
 
-def _daily_totals(ledger: DataFrame) -> DataFrame:
-    day, amount = utc_date("pickup_datetime").alias("pickup_date"), F.zeroifnull("total_amount")
-    # NaN or an absurd amount would not cancel in a sum, so each is netted apart from the others.
-    absurd = F.when(~(F.abs(amount) < _ABSURD_AMOUNT), amount)
-    netted = ledger.groupBy("month_start", day, "vendor_id", absurd).agg(
-        F.sum("sign").alias("trips"), exact_sum(amount * F.col("sign")).alias("revenue")
-    )
+def _daily_totals(balances: DataFrame) -> DataFrame:
+    revenue = F.coalesce(F.col("absurd_amount") * F.col("trips"), "revenue")
     return (
-        netted.where(F.col("trips") > 0)
+        balances.where(F.col("trips") > 0)
         .groupBy("month_start", "pickup_date", "vendor_id")
-        .agg(F.sum("trips").alias("total_trips"), rounded_sum("revenue").alias("total_revenue"))
+        .agg(F.sum("trips").alias("total_trips"), rounded_sum(revenue).alias("total_revenue"))
     )

@@ -2,15 +2,21 @@
 
 import re
 from datetime import date
+from functools import partial
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import silver_of, trip
+from tests.builders import silver_of, trip, write_csv
+from tests.metrics import stages_of, task_metrics
+from tests.settings import settings
 from tests.test_statements import QUERIES
-from tripmill.operators import audits, gold, pricing, reports, vendors, versions
+from tripmill.functions.geo import Grid
+from tripmill.operators import audits, gold, pricing, ranking, reports, vendors, versions
 from tripmill.operators.silver import valid_trips
 from tripmill.queries import dataset
+from tripmill.sources.landing import read_landing
 from tripmill.sources.layers import gold_table, silver_table
 from tripmill.sources.workspace import materialize
 
@@ -18,7 +24,7 @@ ONE_PASS_QUERIES = """
     hourly_demand driver_performance busiest_zones fare_features rolling_demand
     rolling_demand_calendar demand_forecast_backtest rush_hour_share borough_trips_per_hour
     weekend_night_fare_per_mile airport_fare_ratio tip_rate_by_payment
-    revenue_per_minute_by_distance surge_episodes fare_per_mile_quantiles peak_concurrent_trips
+    revenue_per_minute_by_distance surge_episodes peak_concurrent_trips
     borough_pair_flows borough_hourly_imbalance pickup_hotspots frequent_routes
     driver_deployment_plan bronze_quality rejection_stats rejection_reasons_by_file late_arrivals
     distinct_counts_estimate payment_code_audit charge_mismatch_audit fare_feature_ablation
@@ -105,3 +111,57 @@ def test_copies_of_one_trip_are_combined_before_any_shuffle(spark, operator):
     nodes = executed_nodes(operator(valid_trips(copies)))
     shuffles = [node.metrics() for node in nodes if node.nodeName() == "Exchange"]
     assert sum(shuffle.apply("shuffleRecordsWritten").value() for shuffle in shuffles) < 50
+
+
+@pytest.mark.parametrize("file_format", ["csv", "json"])
+def test_loading_shuffles_no_lines(spark, landing, file_format):
+    write_csv(landing / "a", [trip()])
+    nodes = executed_nodes(read_landing(spark, str(landing), file_format))
+    assert not any("Exchange" in node.nodeName() for node in nodes)
+
+
+def test_the_days_of_a_deployment_plan_reach_the_scan(spark, awkward_dir):
+    [scan] = scans(executed_nodes(QUERIES["driver_deployment_plan"](spark, awkward_dir)))
+    pushed = scan.metadata().apply("PushedFilters")
+    assert "LessThan(pickup_datetime,2023-03-26 00:00:00)" in pushed
+    assert "GreaterThanOrEqual(dropoff_datetime,2023-02-03 23:00:00)" in pushed
+
+
+def test_the_duplicate_audit_shuffles_digests_when_it_cannot_broadcast(
+    spark, awkward_dir, monkeypatch
+):
+    monkeypatch.setattr(
+        audits, "join_group_figures", partial(audits.join_group_figures, broadcast_limit=0)
+    )
+    nodes = executed_nodes(QUERIES["duplicate_trip_audit"](spark, awkward_dir))
+    assert any(node.nodeName() == "SortMergeJoin" for node in nodes)
+    shuffled = " ".join(node.output().toString() for node in nodes if node.nodeName() == "Exchange")
+    assert "digest" in shuffled and "fare_amount" not in shuffled
+
+
+def test_a_vendor_with_a_third_of_the_trips_gets_exact_quantiles_from_many_tasks(
+    spark, monkeypatch
+):
+    monkeypatch.setattr(ranking, "ONE_TASK_ROWS", 0)
+    trips = spark.range(300_000, numPartitions=4).select(
+        F.when(F.col("id") % 3 > 0, F.hex(F.col("id") % 7)).alias("vendor_id"),
+        F.lit("short").alias("distance_category"),
+        (3 + F.rand(1) / 10).alias("fare_per_mile"),
+    )
+    found = []
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        stages = stages_of(
+            spark, lambda: found.extend(pricing.fare_per_mile_quantiles(trips).collect())
+        )
+
+    rates = trips.where("vendor_id IS NULL").toPandas().fare_per_mile
+    exact = np.quantile(rates, [0.05, 0.5, 0.95], method="inverted_cdf")
+    assert (None, "short", 100_000, *exact) in found
+    busiest = max(stages, key=lambda stage: stage.shuffleReadRecords())
+    read = [task.shuffleReadMetrics().recordsRead() for task in task_metrics(spark, busiest)]
+    assert sum(read) > 50_000 and max(read) < sum(read) / 6
+
+
+def test_only_a_coarse_grid_is_broadcast(spark):
+    cells = spark.range(1)
+    assert Grid(100).broadcast(cells) is not cells and Grid(1_000_000).broadcast(cells) is cells

@@ -1,6 +1,8 @@
 """An hour-by-hour plan for moving idle vehicles to where pickups are expected."""
 
-from datetime import date
+import operator
+from datetime import UTC, date, datetime, time, timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,6 +32,28 @@ def deployment_plan(
     return moves.select(F.lit(plan_date).alias("plan_date"), "*")
 
 
+def under_way_on_like_days(
+    plan_date: date, weeks: int = HISTORY_WEEKS, *, unparsed: bool = False
+) -> Column:
+    """Filter for the trips that can count towards a plan, which a scan can apply.
+
+    They are under way on the same weekday in one of the previous ``weeks``, or in the hour before.
+    With ``unparsed`` it is for bronze rows, whose valid datetimes sort as text as they do in time.
+    """
+
+    def bound(moment: datetime) -> datetime | str:
+        return str(moment) if unparsed else moment.replace(tzinfo=UTC)
+
+    def under_way(midnight: datetime) -> Column:
+        has_begun = F.col("pickup_datetime") < bound(midnight + timedelta(days=1))
+        return has_begun & (F.col("dropoff_datetime") >= bound(midnight - timedelta(hours=1)))
+
+    days = (
+        datetime.combine(plan_date, time()) - timedelta(weeks=back + 1) for back in range(weeks)
+    )
+    return reduce(operator.or_, map(under_way, days))
+
+
 def forecast_balance(trips: DataFrame, plan_date: date, weeks: int = HISTORY_WEEKS) -> DataFrame:
     """The vehicles ``needed`` and ``idle`` per area and ``plan_hour``.
 
@@ -45,7 +69,8 @@ def forecast_balance(trips: DataFrame, plan_date: date, weeks: int = HISTORY_WEE
         hour = F.when(is_like_day, clock.utc_hour(moment))
         return [hour.alias("plan_hour"), *AREA_GRID.cell(end)]
 
-    history = count_trip_ends(trips, hour_and_area).where(F.col("plan_hour").isNotNull())
+    relevant = trips.where(under_way_on_like_days(plan_date, weeks))
+    history = count_trip_ends(relevant, hour_and_area).where(F.col("plan_hour").isNotNull())
     return history.select(
         "plan_hour",
         "cell_y",

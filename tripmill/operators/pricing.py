@@ -9,13 +9,12 @@ from tripmill.functions.exact import MILLION, millionths, rounded
 from tripmill.functions.trips import starts_in_rush
 from tripmill.operators.gold import surge_multiplier
 from tripmill.operators.joins import join_group_figures
-from tripmill.operators.quantiles import Histogram
+from tripmill.operators.quantiles import Histogram, select_quantiles
 
 EPISODE_MULTIPLIER = 1.25
 OUTLIER_SPREADS = 3
 
 _RATE_QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
-_ACCURACY = 20_000
 
 
 def surge_by_weekday_and_borough(trips: DataFrame) -> DataFrame:
@@ -98,13 +97,7 @@ def fare_outliers(trips: DataFrame, spreads: float = OUTLIER_SPREADS) -> DataFra
 
 
 def fare_per_mile_quantiles(trips: DataFrame) -> DataFrame:
-    """The low, middle and high fare per mile of each vendor in each distance category.
-
-    These ratios rarely repeat, so a histogram would not shrink them. A sketch does, and gives
-    actual values whose rank is off by at most one in ``_ACCURACY``.
-    """
-    quantiles = F.percentile_approx("fare_per_mile", list(_RATE_QUANTILES.values()), _ACCURACY)
-    return trips.groupBy("vendor_id", "distance_category").agg(
-        F.count("*").alias("trip_count"),
-        *(quantiles[position].alias(name) for position, name in enumerate(_RATE_QUANTILES)),
-    )
+    """The exact low, middle and high fare per mile of each vendor in each distance category."""
+    groups = ["vendor_id", "distance_category"]
+    quantiles = select_quantiles(trips, groups, "fare_per_mile", _RATE_QUANTILES)
+    return quantiles.withColumnRenamed("size", "trip_count")

@@ -9,10 +9,11 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmill.functions.exact import MILLION, millionths
+from tripmill.operators.joins import join_group_figures
 from tripmill.operators.ranking import magnitude, with_running_count
 from tripmill.sources.workspace import materialize
 
@@ -65,3 +66,50 @@ class Histogram:
         """The median of all groups together, as a scalar subquery."""
         pooled = self.counts.groupBy(self.value).agg(self.size().alias("frequency"))
         return replace(self, counts=pooled, keys=()).quantiles({"median": 0.5}).scalar()
+
+
+def select_quantiles(
+    rows: DataFrame, keys: Sequence[str], value: str, fractions: Mapping[str, float]
+) -> DataFrame:
+    """Like ``Histogram.quantiles``, with each group's ``size``, for values that rarely repeat.
+
+    One pass counts the rows in narrow buckets of the value, which tells the buckets that hold the
+    wanted ranks. A second ranks only the values in those, about one row in a hundred per fraction.
+    """
+    place = ["group", "bucket"]
+    bucketed = rows.where(F.col(value).isNotNull()).select(
+        F.struct(*keys).alias("group"), magnitude(value).alias("bucket"), value
+    )
+    group = Window.partitionBy("group")
+    size, through = F.sum("count").over(group), F.sum("count").over(group.orderBy("bucket"))
+    buckets = (
+        bucketed.groupBy(*place)
+        .count()
+        .withColumns({"size": size, "before": through - F.col("count")})
+    )
+
+    def reaches(fraction: float, within_bucket: Column | int) -> Column:
+        share = Fraction(str(fraction))
+        return (
+            (F.col("before") + within_bucket) * share.denominator >= F.col("size") * share.numerator
+        )
+
+    holds_rank = [reaches(p, F.col("count")) & ~reaches(p, 0) for p in fractions.values()]
+    wanted = materialize(buckets.where(F.array_contains(F.array(*holds_rank), True)))
+    [selected_rows] = wanted.agg(F.sum("count")).first()
+    values = join_group_figures(bucketed, wanted, place, size="count").groupBy(
+        *place, "size", "before", value
+    )
+    ranked = with_running_count(
+        values.count(),
+        place,
+        magnitude(value, parts=200_000),
+        value,
+        max_rows=selected_rows or 0,
+        weight=F.col("count"),
+    )
+    picks = [
+        F.min(F.when(reaches(fraction, F.col("running_count")), F.col(value))).alias(name)
+        for name, fraction in fractions.items()
+    ]
+    return ranked.groupBy("group", "size").agg(*picks).select("group.*", "size", *fractions)

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 ONE_TASK_ROWS = 1_000_000
 
 
-def magnitude(number: str) -> Column:
-    """Ranges for any number column: they keep its order, and each spans about half a percent."""
-    return F.rint(F.signum(number) * F.log1p(F.abs(number)) * 200)
+def magnitude(number: str, parts: int = 200) -> Column:
+    """Ranges for any number column: they keep its order, and each spans about one in ``parts``."""
+    return F.rint(F.signum(number) * F.log1p(F.abs(number)) * parts)
 
 
 def with_running_count(

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmill.operators import deployment, flows, regions, stands
+from tripmill.operators.silver import valid_trips
 from tripmill.queries import dataset
 
 
@@ -67,4 +68,6 @@ def driver_deployment_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
     It turns the usual pickups and dropoffs of that weekday into orders for dispatchers.
     """
-    return deployment.deployment_plan(dataset.trips(spark, data_dir), dataset.SNAPSHOT_DATE)
+    is_relevant = deployment.under_way_on_like_days(dataset.SNAPSHOT_DATE, unparsed=True)
+    trips = valid_trips(dataset.bronze(spark, data_dir).where(is_relevant))
+    return deployment.deployment_plan(trips, dataset.SNAPSHOT_DATE)

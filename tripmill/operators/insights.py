@@ -63,7 +63,11 @@ def weekend_night_fare_per_mile(trips: DataFrame) -> DataFrame:
     )
 
     def of_the_rest(name: str) -> Column:
-        return F.sum(name).over(Window.partitionBy()) - F.col(name)
+        # Taking a band from the total instead would lose the others beside one huge value.
+        in_order = Window.orderBy("day_type", "hour_band")
+        before = F.sum(name).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        after = F.sum(name).over(in_order.rowsBetween(1, Window.unboundedFollowing))
+        return F.zeroifnull(before) + F.zeroifnull(after)
 
     own_mean = F.col("rate_total") / F.col("trip_count")
     rest_mean = F.try_divide(of_the_rest("rate_total"), of_the_rest("trip_count"))

@@ -1,9 +1,12 @@
 """Refreshing, merging into and repairing stored tables."""
 
+from contextlib import contextmanager
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
+from tests import awkward
 from tests.builders import append_bronze, bronze_of, data_files, silver_of, trip, utc
 from tests.comparison import assert_same_frames, rows_of
 from tripmill.operators.gold import GOLD_BUILDERS
@@ -11,9 +14,17 @@ from tripmill.operators.silver import rejected_trips
 from tripmill.plans.compaction import compact_silver
 from tripmill.plans.corrections import merge_into_silver, replay_quarantine
 from tripmill.plans.gold import build_gold
+from tripmill.plans.migration import MigrationError, migrate_lake
 from tripmill.plans.refresh import refresh_gold_dates, refresh_silver_months
+from tripmill.plans.rollback import roll_back_loads
 from tripmill.plans.silver import build_silver, write_silver
-from tripmill.sources.layers import gold_table, quarantine_table, silver_table
+from tripmill.sources.layers import (
+    LakePaths,
+    gold_table,
+    lake_tables,
+    quarantine_table,
+    silver_table,
+)
 from tripmill.sources.tables import Table
 
 LATER = utc("2023-03-25")
@@ -69,13 +80,93 @@ def test_compaction_merges_fragmented_months_and_keeps_their_rows(spark, lake):
         silver.write(silver_of(spark, [row]), "append")
     february = files_with(lake.silver, "pickup_month=2")
 
-    assert compact_silver(spark, lake.silver, small_file_bytes=100) == set()
+    assert compact_silver(spark, lake.silver, target_rows=1) == set()
     assert compact_silver(spark, lake.silver) == {"pickup_year=2023/pickup_month=1"}
     assert len(files_with(lake.silver, "pickup_month=1")) == 1
     assert files_with(lake.silver, "pickup_month=2") == february
     assert_same_frames(silver.read(), silver_of(spark, OLD))
 
 
+@contextmanager
+def losing_partitions_of(path: str, monkeypatch):
+    """Cuts a job off in the middle of a commit, with the old partitions of a table already gone."""
+
+    def empty_and_fail(table, rows, partitions=(), replace=Table.replace_partitions):
+        replace(table, rows.limit(0) if table.path == path else rows, partitions)
+        if table.path == path:
+            raise OSError("cut off")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="cut off"):
+        patch.setattr(Table, "replace_partitions", empty_and_fail)
+        yield
+
+
+def test_compaction_that_was_cut_off_is_finished_within_the_allowance(spark, lake, monkeypatch):
+    trips = silver_of(spark, [trip(trip_id=str(number % 30)) for number in range(45)])
+    silver_table(spark, lake.silver).write(trips.repartition(12))
+    with losing_partitions_of(lake.silver, monkeypatch):
+        compact_silver(spark, lake.silver, target_rows=10)
+    compact_silver(spark, lake.silver, target_rows=10)
+
+    merged = data_files(lake.silver)
+    sizes = [pq.read_metadata(f"{lake.silver}/{file}").num_rows for file in merged]
+    assert len(sizes) <= 5 and max(sizes) <= 20
+    assert_same_frames(silver_table(spark, lake.silver).read(), trips)
+    assert compact_silver(spark, lake.silver, target_rows=10) == set()
+    assert data_files(lake.silver) == merged
+
+
+def test_a_merge_that_was_cut_off_loses_no_month(spark, lake, monkeypatch):
+    silver_table(spark, lake.silver).write(silver_of(spark, [trip(), trip(trip_id="b")]))
+    correction = trip(total_amount=15.0)
+    with losing_partitions_of(lake.silver, monkeypatch):
+        merge_into_silver(bronze_of(spark, [correction]), lake.silver, lake.quarantine)
+    merge_into_silver(bronze_of(spark, [correction]), lake.silver, lake.quarantine)
+    expected = silver_of(spark, [correction, trip(trip_id="b")])
+    assert_same_frames(silver_table(spark, lake.silver).read(), expected)
+
+
+def built_lake(spark, lake: LakePaths, rows: list[dict]) -> LakePaths:
+    append_bronze(spark, lake.bronze, rows)
+    build_silver(spark, lake.bronze, lake.silver, lake.quarantine, max_rejection_rate=1)
+    build_gold(spark, lake.silver, lake.gold)
+    return lake
+
+
+def assert_same_lakes(actual: dict[str, Table], expected: dict[str, Table]) -> None:
+    for name, table in expected.items():
+        assert_same_frames(actual[name].read(), table.read())
+
+
+def test_rollback_equals_a_lake_without_the_load_even_if_cut_off(
+    spark, lake, tmp_path, monkeypatch
+):
+    staying = [*OLD, NEW[0] | {"ingested_at": utc("2023-03-26")}, trip(fare_amount=0.0)]
+    built_lake(spark, lake, staying + NEW)
+    untouched = files_with(lake.silver, "pickup_month=2") | files_with(lake.gold, "2023-01-06")
+    with losing_partitions_of(lake.silver, monkeypatch):
+        roll_back_loads(spark, lake, [LATER.date()])
+    for _ in range(2):
+        roll_back_loads(spark, lake, [LATER.date()])
+
+    without_it = built_lake(spark, LakePaths.under(str(tmp_path / "other")), staying)
+    assert_same_lakes(lake_tables(spark, lake), lake_tables(spark, without_it))
+    assert untouched < data_files(lake.silver) | data_files(lake.gold)
+
+
+def test_migration_keeps_every_row_or_fails(spark, lake, tmp_path):
+    built_lake(
+        spark, lake, [*awkward.trips(200), trip(ingested_at=utc("2023-03-09 02:00:00.000001"))]
+    )
+    target, source_files = LakePaths.under(str(tmp_path / "target")), data_files(lake.silver)
+    # JSON keeps times only to the millisecond.
+    with pytest.raises(MigrationError):
+        migrate_lake(spark, lake, target, "parquet", "json")
+    migrate_lake(spark, lake, target, "parquet", "orc")
+    assert_same_lakes(lake_tables(spark, target, "orc"), lake_tables(spark, lake))
+    assert data_files(lake.silver) == source_files
+
+
 def test_merge_inserts_corrects_and_quarantines_once(spark, lake):
     stored = {
         "moved": trip("2002-01-01 10:00:00"),

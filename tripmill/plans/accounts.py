@@ -5,9 +5,16 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmill.functions.clock import parse_datetime, utc_date
 from tripmill.functions.exact import rounded_sum
 from tripmill.operators.quality import totals_side_by_side
-from tripmill.sources.layers import GOLD_TABLES, LakePaths, gold_table, lake_tables
+from tripmill.sources.layers import (
+    DATED_GOLD_TABLES,
+    GOLD_TABLES,
+    LakePaths,
+    gold_table,
+    lake_tables,
+)
 
 # Where each gold table counts its trips. In all other tables a row is one trip.
 _TRIP_COUNTS = {
@@ -63,3 +70,42 @@ def trips_by_date(spark: SparkSession, lake: LakePaths) -> DataFrame:
         hourly_trips=trips_in("hourly_demand"),
         vendor_trips=trips_in("driver_performance"),
     )
+
+
+def rows_by_date(spark: SparkSession, lake: LakePaths, **other_records: DataFrame) -> DataFrame:
+    """What every layer holds per pickup date, after the counts of some other bronze rows."""
+    tables = lake_tables(spark, lake)
+
+    def of_records(records: DataFrame) -> DataFrame:
+        return records.select(utc_date(parse_datetime(F.col("pickup_datetime"))), F.lit(1))
+
+    def trips_in(name: str) -> DataFrame:
+        return tables[name].read().select("pickup_date", _trips_per_row(name))
+
+    return totals_side_by_side(
+        "pickup_date",
+        **{name: of_records(records) for name, records in other_records.items()},
+        bronze_rows=of_records(tables["bronze"].read()),
+        rejected_rows=trips_in("rejected"),
+        silver_rows=trips_in("silver"),
+        hourly_trips=trips_in("hourly_demand"),
+        vendor_trips=trips_in("driver_performance"),
+    )
+
+
+def partition_sizes(
+    spark: SparkSession, lake: LakePaths, table_format: str | None = None
+) -> DataFrame:
+    """The rows and trips in each partition of all six tables, by the partition's first day."""
+    day = F.col("pickup_date")
+    starts = {"silver": F.trunc(day, "month"), **dict.fromkeys(DATED_GOLD_TABLES, day)}
+    rows = (
+        table.read().select(
+            F.lit(name).alias("table_name"),
+            starts.get(name, F.lit(None).cast("date")).alias("partition_start"),
+            _trips_per_row(name).alias("trips"),
+        )
+        for name, table in lake_tables(spark, lake, table_format).items()
+    )
+    partitions = reduce(DataFrame.union, rows).groupBy("table_name", "partition_start")
+    return partitions.agg(F.count("*").alias("row_count"), F.sum("trips").alias("trip_count"))

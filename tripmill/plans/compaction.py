@@ -1,30 +1,55 @@
 """Merging the small files that appends, streams and stray pickup dates leave in silver."""
 
-from pyspark.sql import SparkSession
+from dataclasses import replace
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.schema import PICKUP_MONTH
 from tripmill.sources.layers import silver_table
+from tripmill.sources.workspace import materialize
+
+TARGET_ROWS = 1_000_000
+
 
-SMALL_FILE_BYTES = 8 * 2**20
+def files_per_month(spark: SparkSession, silver_path: str) -> DataFrame:
+    """The ``files`` that hold trips, and the ``rows`` in them, for each month of silver."""
+    trips = silver_table(spark, silver_path).read()
+    files = (
+        trips.select(*PICKUP_MONTH, "_metadata.file_name")
+        .groupBy(*PICKUP_MONTH, "file_name")
+        .count()
+    )
+    return files.groupBy(*PICKUP_MONTH).agg(
+        F.count("*").alias("files"), F.sum("count").alias("rows")
+    )
 
 
 def compact_silver(
-    spark: SparkSession, silver_path: str, small_file_bytes: int = SMALL_FILE_BYTES
+    spark: SparkSession, silver_path: str, target_rows: int = TARGET_ROWS
 ) -> set[str]:
-    """Rewrite the months that have several files and a small mean file, and return them.
+    """Rewrite the months with more files than one per ``target_rows`` rows, and return them.
 
-    Silver is written without a shuffle, so each task leaves a file in every month that it meets.
-    Only the months where that hurts pay for a shuffle here, which Spark splits by size.
+    Afterwards they have no more than that, and no file has over twice the target. Other months keep
+    their files. A compaction that was cut off is finished first.
     """
-    silver = silver_table(spark, silver_path)
-    trips = silver.read()
-    files = trips.select(*PICKUP_MONTH, "_metadata.file_name", "_metadata.file_size").distinct()
-    is_fragmented = (F.count("*") > 1) & (F.avg("file_size") < small_file_bytes)
-    months = files.groupBy(*PICKUP_MONTH).agg(is_fragmented.alias("is_fragmented"))
-
-    fragmented = silver.partitions_of(months.where("is_fragmented"))
-    if fragmented:
-        rows = trips.where(silver.in_partitions(fragmented))
-        silver.replace_partitions(rows.hint("rebalance", *PICKUP_MONTH))
-    return fragmented
+    silver = silver_table(spark, silver_path).recovered()
+    allowance = F.ceil(F.col("rows") / target_rows)
+    # A writer leaves at most one file that is not full, so half as many keep to the allowance.
+    writers = F.ceil(allowance / 2).alias("writers")
+    months = files_per_month(spark, silver_path).where(F.col("files") > allowance)
+    fragmented = materialize(months.select(*PICKUP_MONTH, writers))
+
+    def deal_to_writers(trips: DataFrame) -> DataFrame:
+        [tasks] = fragmented.agg(F.sum("writers")).first()
+        writer = F.pmod(F.xxhash64("trip_id", "pickup_datetime", F.spark_partition_id()), "writers")
+        # One row per calendar month.
+        counted = trips.join(F.broadcast(fragmented), list(PICKUP_MONTH))
+        return counted.repartition(
+            max(tasks, spark.sparkContext.defaultParallelism), *PICKUP_MONTH, writer
+        )
+
+    partitions = silver.partitions_of(fragmented)
+    gathering = replace(silver, arrange=deal_to_writers, max_file_rows=2 * target_rows)
+    gathering.rewrite_partitions(partitions, silver.read().where(silver.in_partitions(partitions)))
+    return partitions

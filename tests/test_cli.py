@@ -1,5 +1,7 @@
 """The command line, and reports on a stored lake."""
 
+from datetime import UTC, datetime, timedelta
+
 import pytest
 
 from tests import awkward
@@ -99,3 +101,39 @@ def test_a_trained_model_scores_new_files(run, count, awkward_lake, landing, tmp
     write_csv(landing / "a.csv", [trip()])
     assert run("score", landing, tmp_path / "fare/model", tmp_path / "out", tmp_path / "state") == 0
     assert count(tmp_path / "out") == 1
+
+
+def test_forecast_rain_and_alert_commands(spark, run, count, awkward_lake, awkward_dir, tmp_path):
+    period = "--start", "2022-12-01", "--test-from", "2023-03-01", "--until", "2023-03-03"
+    assert run("forecast", awkward_lake.gold, tmp_path / "forecast", *period) == 0
+    boroughs = spark.read.parquet(awkward_lake.silver).select("pickup_borough").distinct().count()
+    assert count(tmp_path / "forecast/predictions") == 48 * boroughs
+
+    readings = f"{awkward_dir}/rain_readings.parquet"
+    assert run("rain", awkward_lake.silver, readings, tmp_path / "rain_demand_lift") == 0
+    paths = awkward_lake.bronze, awkward_lake.silver, tmp_path / "stream_demand_alerts"
+    assert run("stream-alerts", *paths, tmp_path / "state", "--watch-from", "2023-03-01") == 0
+    for name in ("rain_demand_lift", "stream_demand_alerts"):
+        stored = spark.read.parquet(str(tmp_path / name)).drop("month_start")
+        assert_matches_sql(stored, statements()[name], awkward_dir)
+
+
+def test_the_resent_command_names_the_copy(run, count, landing, tmp_path):
+    for name, trip_id in {"a.csv": "a", "a-again.csv": "a", "b.csv": "b"}.items():
+        write_csv(landing / name, [trip(trip_id=trip_id)])
+    assert run("resent", landing, tmp_path / "resent") == 0
+    assert count(tmp_path / "resent") == 1
+
+
+def test_a_lake_in_another_format_can_be_run_rolled_back_and_migrated(
+    run, count, landing, tmp_path
+):
+    write_csv(landing / "a.csv", [trip()] * 2)
+    orc, parquet = tmp_path / "orc", tmp_path / "parquet"
+    assert run("--table-format", "orc", "nightly", landing, orc, "--retries", 0) == 0
+    assert any(orc.rglob("*.orc")) and not any(orc.rglob("*.parquet"))
+    assert run("migrate", orc, parquet, "--from", "orc", "--to", "parquet") == 0
+    assert count(parquet / "silver") == 2
+    today = datetime.now(UTC).date()
+    assert run("rollback", parquet, today - timedelta(days=1), today) == 0
+    assert count(parquet / "bronze") == count(parquet / "gold/surge_analysis") == 0

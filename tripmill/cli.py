@@ -8,19 +8,23 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import SparkSession
 
-from tripmill.models import duration, fare
-from tripmill.operators.csv_lines import parse_lines
+from tripmill.models import demand_forecast, duration, fare
+from tripmill.operators.csv_lines import parse_lines, resent_files
+from tripmill.operators.insights import rain_demand_lift
 from tripmill.operators.silver import split_at
 from tripmill.plans import bronze, corrections, nightly, refresh
-from tripmill.plans.compaction import compact_silver
-from tripmill.plans.gold import build_gold
+from tripmill.plans.compaction import TARGET_ROWS, compact_silver
+from tripmill.plans.gold import build_gold, renew_surge
 from tripmill.plans.guards import DataQualityError, validate_layers
+from tripmill.plans.migration import migrate_lake
 from tripmill.plans.reports import REPORTS, run_report
+from tripmill.plans.rollback import roll_back_loads
 from tripmill.plans.silver import append_passing_loads, build_latest_trips, build_silver
+from tripmill.schema import RAIN_READING
 from tripmill.session import get_session
 from tripmill.sources.landing import FILE_FORMATS, read_lines
-from tripmill.sources.layers import LakePaths, bronze_table, silver_table
-from tripmill.sources.tables import WRITE_MODES
+from tripmill.sources.layers import LakePaths, bronze_table, gold_table, silver_table
+from tripmill.sources.tables import FORMAT_SETTING, WRITE_MODES, Table
 from tripmill.streaming import aggregates, records, revenue
 from tripmill.streaming.scoring import score_landing_files
 
@@ -84,7 +88,10 @@ def _validate(spark: SparkSession, args: argparse.Namespace) -> None:
 def _nightly(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run ingest, silver, gold and validation in order, with retries."""
     lake = LakePaths.under(args.lake)
-    nightly.NightlyRun(spark, args.landing, lake, args.run_id, args.incremental).run(args.retries)
+    night = nightly.NightlyRun(
+        spark, args.landing, lake, args.run_id, args.incremental, args.format
+    )
+    night.run(args.retries)
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -92,6 +99,7 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     lake = LakePaths.under(args.lake)
     months = refresh.refresh_silver_months(spark, lake.bronze, lake.silver, args.since)
     dates = refresh.refresh_gold_dates(spark, lake.silver, lake.gold, args.since)
+    renew_surge(spark, lake.silver, lake.gold, dates)
     log.info("Rewrote %d silver months and %d gold dates", len(months), len(dates))
 
 
@@ -110,7 +118,18 @@ def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge the small files of silver's fragmented months."""
-    log.info("Compacted %d months", len(compact_silver(spark, args.silver)))
+    log.info("Compacted %d months", len(compact_silver(spark, args.silver, args.target_rows)))
+
+
+def _rollback(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take the loads of some dates back out of every layer."""
+    roll_back_loads(spark, LakePaths.under(args.lake), args.load_dates)
+
+
+def _migrate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Copy a lake to another table format, prove that no row changed, and build gold there."""
+    source, target = LakePaths.under(args.source), LakePaths.under(args.target)
+    migrate_lake(spark, source, target, args.source_format, args.target_format)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -124,6 +143,30 @@ def _stream_silver(spark: SparkSession, args: argparse.Namespace) -> None:
     records.stream_silver(rows, args.silver, args.quarantine, args.checkpoint)
 
 
+def _stream_alerts(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep a table of the hours in which a borough has over twice its usual pickups."""
+    rows, history = bronze_table(spark, args.bronze).read_stream(), silver_table(spark, args.silver)
+    paths = args.output, args.checkpoint
+    aggregates.stream_demand_alerts(rows, history.read(), args.watch_from, *paths)
+
+
+def _forecast(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Forecast hourly demand one day ahead, storing forecasts and errors in a new folder."""
+    hourly = gold_table(spark, args.gold, "hourly_demand").read()
+    demand_forecast.train_and_test(hourly, args.start, args.test_from, args.until, args.output)
+
+
+def _rain(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store how much rain raises demand, going by a table of gauge readings."""
+    readings = Table(spark, args.readings, RAIN_READING).read()
+    rain_demand_lift(silver_table(spark, args.silver).read(), readings).write.parquet(args.output)
+
+
+def _resent(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store the landing files that repeat an earlier one under a new name."""
+    resent_files(read_lines(spark, args.landing)).write.parquet(args.output)
+
+
 def _train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Train a model on silver and test it on later trips, storing both in a new folder."""
     trips = silver_table(spark, args.silver).read()
@@ -152,6 +195,9 @@ def _instant(text: str) -> datetime:
 def build_parser() -> argparse.ArgumentParser:
     """The parser of the command line; the chosen command's function is its ``run``."""
     parser = argparse.ArgumentParser(prog="tripmill", description=__doc__)
+    parser.add_argument(
+        "--table-format", help="the format of all stored tables; parquet by default"
+    )
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(name: str, run: Callable, *paths: str) -> argparse.ArgumentParser:
@@ -167,6 +213,7 @@ def build_parser() -> argparse.ArgumentParser:
     ingest.add_argument("--checkpoint", help="load incrementally, keeping progress here")
     command("ingest-checked", _ingest_checked, "landing", "bronze", "refused")
     command("malformed", _malformed, "landing", "output")
+    command("resent", _resent, "landing", "output")
 
     silver = command("silver", _silver, "bronze", "silver", "quarantine")
     silver.add_argument("--mode", choices=WRITE_MODES, default="overwrite")
@@ -177,6 +224,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     night = command("nightly", _nightly, "landing", "lake")
     night.add_argument("--run-id", default=uuid.uuid4().hex, help="repeat an id to resume its run")
+    night.add_argument("--format", choices=FILE_FORMATS, default="csv")
     night.add_argument("--retries", type=int, default=nightly.RETRIES)
     night.add_argument("--incremental", action="store_true", help="process only the new rows")
 
@@ -184,16 +232,28 @@ def build_parser() -> argparse.ArgumentParser:
     recent.add_argument("--since", type=_instant, required=True, help="load time, UTC by default")
     command("merge", _merge, "landing", "silver", "quarantine")
     command("replay", _replay, "quarantine", "silver")
-    command("compact", _compact, "silver")
+    compact = command("compact", _compact, "silver")
+    compact.add_argument("--target-rows", type=int, default=TARGET_ROWS, help="rows per file")
+    rollback = command("rollback", _rollback, "lake")
+    rollback.add_argument("load_dates", type=date.fromisoformat, nargs="+", help="dates in UTC")
+    migrate = command("migrate", _migrate, "source", "target")
+    migrate.add_argument("--from", dest="source_format", default="parquet")
+    migrate.add_argument("--to", dest="target_format", required=True)
 
     stream = command("stream", _stream, "bronze", "output", "checkpoint")
     stream.add_argument("--job", choices=STREAMS, required=True)
     command("stream-silver", _stream_silver, "bronze", "silver", "quarantine", "checkpoint")
+    alerts = command("stream-alerts", _stream_alerts, "bronze", "silver", "output", "checkpoint")
+    alerts.add_argument("--watch-from", type=date.fromisoformat, required=True)
 
     train = command("train", _train, "silver", "output")
     train.add_argument("--model", choices=MODELS, required=True)
     train.add_argument("--test-from", type=date.fromisoformat, required=True)
     command("score", _score, "landing", "model", "output", "checkpoint")
+    forecast = command("forecast", _forecast, "gold", "output")
+    for bound in ("--start", "--test-from", "--until"):
+        forecast.add_argument(bound, type=date.fromisoformat, required=True)
+    command("rain", _rain, "silver", "readings", "output")
 
     report = command("report", _report, "lake")
     report.add_argument("name", choices=REPORTS, metavar="name", help=", ".join(REPORTS))
@@ -208,8 +268,12 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     log.setLevel(logging.INFO)
+    spark = spark or get_session()
+    if args.table_format:
+        spark = spark.newSession()
+        spark.conf.set(FORMAT_SETTING, args.table_format)
     try:
-        args.run(spark or get_session(), args)
+        args.run(spark, args)
     except DataQualityError as error:
         log.error("%s", error)
         return EXIT_BAD_DATA

@@ -28,7 +28,10 @@ CLASHING = """row key copies count slice spans score kept words hashes host path
 def words(count: int, seed: object) -> list[str]:
     """Random words that no other seed shares."""
     chance = random.Random(str(seed))
-    return ["".join(chance.choices(string.ascii_lowercase, k=chance.randint(4, 8))) for _ in range(count)]
+    return [
+        "".join(chance.choices(string.ascii_lowercase, k=chance.randint(4, 8)))
+        for _ in range(count)
+    ]
 
 
 def prose(count: int, seed: object) -> str:

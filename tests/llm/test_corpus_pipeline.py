@@ -1,4 +1,4 @@
-"""The stages of the corpus pipeline, one by one and together. The texts are made up for the tests."""
+"""The stages of the corpus pipeline. The texts are made up for the tests."""
 
 import zlib
 
@@ -24,9 +24,15 @@ def data_dir(tmp_path) -> str:
 def test_each_stage_acts_on_what_the_one_before_kept(spark, data_dir):
     clean = numbered(prose(80, seed) for seed in range(20))
     clean += [row for row in dict.fromkeys(ODD_DOCUMENTS) if (row[1] or "").count(" ") >= 29]
-    private, masked = ([document(30, f"{prose(40, 'mail')} {mail}")] for mail in ("a@b.example", "[EMAIL]"))
+    private, masked = (
+        [document(30, f"{prose(40, 'mail')} {mail}")] for mail in ("a@b.example", "[EMAIL]")
+    )
     leaking = [document(31, f"{prose(40, 'quiz')} {QUESTION}")]
-    copies = [document(32, prose(80, 1)), document(33, prose(84, 2)), document(9007, prose(30, "repeated row"))]
+    copies = [
+        document(32, prose(80, 1)),
+        document(33, prose(84, 2)),
+        document(9007, prose(30, "repeated row")),
+    ]
     junk = [document(-1, prose(80, 3).upper()), *(row for row in ODD_DOCUMENTS if row not in clean)]
     after_stages = [
         clean + private + leaking + copies,

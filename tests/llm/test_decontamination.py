@@ -1,4 +1,4 @@
-"""SimHash windows against plain counting, and planted leaks. The items are made up for the tests."""
+"""SimHash against plain counting, and planted leaks. The items are made up for the tests."""
 
 import random
 import re
@@ -7,7 +7,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, rows_of
-from tests.llm.corpus import ODD_DOCUMENTS, documents_of, numbered, prose, stored_rows, with_extras, words
+from tests.llm.corpus import (
+    ODD_DOCUMENTS,
+    documents_of,
+    numbered,
+    prose,
+    stored_rows,
+    with_extras,
+    words,
+)
 from tripmill.llm import decontamination, queries, simhash
 from tripmill.llm.decontamination import flag_contaminated, remove_contaminated
 
@@ -26,11 +34,15 @@ def test_fingerprints_are_bitwise_majorities(spark):
 
     def majority(start: int, size: int) -> int:
         window = hashes[start : start + size]
-        return signed(sum((2 * sum(h >> bit & 1 for h in window) > size) << bit for bit in range(64)))
+        return signed(
+            sum((2 * sum(h >> bit & 1 for h in window) > size) << bit for bit in range(64))
+        )
 
     rows = spark.createDataFrame([(hashes,)], "hashes array<long>")
     found = simhash.sliding_fingerprints(rows, simhash.WINDOW_SIZES).drop("hashes")
-    expected = [(start, *(majority(start, size) for size in simhash.WINDOW_SIZES)) for start in range(86)]
+    expected = [
+        (start, *(majority(start, size) for size in simhash.WINDOW_SIZES)) for start in range(86)
+    ]
     assert rows_of(found) == expected
 
 
@@ -38,7 +50,9 @@ def test_fingerprints_are_bitwise_majorities(spark):
 def test_blocks_find_every_fingerprint_within_the_radius(spark, radius):
     chance = random.Random(radius)
     evenly = sum(1 << (flip % 4 * 16 + flip // 4) for flip in range(radius))
-    flips = [evenly, *(sum(1 << bit for bit in chance.sample(range(64), radius)) for _ in range(300))]
+    flips = [
+        evenly, *(sum(1 << bit for bit in chance.sample(range(64), radius)) for _ in range(300))
+    ]
     pairs = [(signed(bits := chance.getrandbits(64)), signed(bits ^ flip)) for flip in flips]
     indexed = simhash.keys_within(F.col("one"), F.lit(15), radius)
     meets = F.arrays_overlap(indexed, F.array(*simhash.block_keys(F.col("other"), 15)))
@@ -65,10 +79,14 @@ def test_items_of_any_length_are_found_anywhere_also_in_several_passes(spark, mo
         **{f"{prose(7, 'lead')}: “{text.upper()}”": (size, 7) for size, text in items.items()},
         f"{prose(50_000, 'far')} {items[30].replace(' ', ', ')} and so on": (30, 50_000),
     }
-    clean = [items[30][: len(items[30]) // 2], " ".join(reversed(words(47, 47))), "too few words here"]
+    clean = [
+        items[30][: len(items[30]) // 2], " ".join(reversed(words(47, 47))), "too few words here"
+    ]
     rows, others = numbered(cases) * 2, numbered(clean, first=100) + ODD_DOCUMENTS
     odd_items = [(900, items[14]), (901, None), (902, ""), (None, "too few words here")]
-    documents, benchmark = documents_of(spark, rows + others), benchmark_of(spark, [*items.items(), *odd_items])
+    documents, benchmark = (
+        documents_of(spark, rows + others), benchmark_of(spark, [*items.items(), *odd_items])
+    )
 
     expected = [(doc_id, True, 1, *cases[text], 1.0) for doc_id, text, *_ in rows]
     expected += [(doc_id, False, 0, None, None, None) for doc_id, *_ in others]
@@ -79,8 +97,14 @@ def test_items_of_any_length_are_found_anywhere_also_in_several_passes(spark, mo
 def test_edits_lower_the_similarity_and_a_shared_template_weighs_little(spark):
     template, question, other = words(40, "template"), words(4, "question"), words(4, "other")
     long = words(60, "long")
-    items = [(1, " ".join(template + question)), (2, " ".join(template + other)), (3, " ".join(long))]
-    texts = [words(9, "lead") + template + words(4, "unseen"), [*long[:30], "changed", *long[31:]], long[3:]]
+    items = [
+        (1, " ".join(template + question)), (2, " ".join(template + other)), (3, " ".join(long))
+    ]
+    texts = [
+        words(9, "lead") + template + words(4, "unseen"),
+        [*long[:30], "changed", *long[31:]],
+        long[3:],
+    ]
     documents = documents_of(spark, numbered(map(" ".join, texts)))
     found = flag_contaminated(documents, benchmark_of(spark, items), threshold=0.5)
     assert_same_rows(
@@ -90,6 +114,8 @@ def test_edits_lower_the_similarity_and_a_shared_template_weighs_little(spark):
 
 
 def test_empty_tables(spark):
-    documents, benchmark = documents_of(spark, numbered([prose(9, 1)])), benchmark_of(spark, [(1, prose(9, 1))])
+    documents, benchmark = (
+        documents_of(spark, numbered([prose(9, 1)])), benchmark_of(spark, [(1, prose(9, 1))])
+    )
     assert flag_contaminated(documents_of(spark, []), benchmark).isEmpty()
     assert remove_contaminated(documents, benchmark_of(spark, [])).count() == 1

@@ -18,18 +18,23 @@ PAGES = {
     "": "",
     "<html><body><nav>Home</nav></body></html>": "",
     "just  text, 1 < 2": "just text, 1 < 2",
-    "<p>a<b>b</b>c<br>d\n\t e&nbsp;f &amp;lt; &#233;&#x1F600;<p>g<li>h<li>i": "abc d e f &lt; é😀 g h i",
-    "<title>t</title><SCRIPT>'</p><p>'</script><style>p{}</style><!-- <p>no --><p title='a>b'>yes": "yes",
+    "<p>a<b>b</b>c<br>d\n\t e&nbsp;f &amp;lt; &#233;&#x1F600;<p>g<li>h": "abc d e f &lt; é😀 g h",
+    "<title>t</title><SCRIPT>'</p><p>'</script><style>p{}</style>yes": "yes",
+    "<!-- <p>no --><p title='a>b'>yes": "yes",
     f"""<header><h1>Site</h1></header><div class="cookie-notice">{NOISE}</div>
         <div class="page has-sidebar"><article><header><h1>Title</h1>by us</header><p>{STORY}
-        <div class="ad">{NOISE}</div><form>Mail<input></form><p hidden>x</p><p>End<span class="share">Share</span>.
-        <section id="comments"><article><h1>Re</h1>{NOISE}</article></section><footer>Tags</footer></article>
+        <div class="ad">{NOISE}</div><form>Mail<input></form><p hidden>x</p>
+        <p>End<span class="share">Share</span>.
+        <section id="comments"><article><h1>Re</h1>{NOISE}</article></section>
+        <footer>Tags</footer></article>
         <aside>{NOISE}</aside></div><div role="contentinfo">{NOISE}</div>""": f"Title {STORY} End.",
     f"""<div><a href="/">{NOISE}</a></div>
         <div class="x"><h1>Title</h1><div class="y"><p>{STORY}</p></div></div>""": f"Title {STORY}",
     f"<form><div class=layout-sidebar><main><p>{STORY}</main></div>Footnote</form>": STORY,
-    f"<main><article><h1>Title</h1><p>{STORY}</article><div>{prose(25, 'blurb')}</div></main>": f"Title {STORY}",
-    f"<article><h1>Title</h1><div><div><div><div class=entry><p>{STORY}</div></div></div></div></article>": f"Title {STORY}",
+    f"<main><article><h1>Title</h1><p>{STORY}</article>"
+    f"<div>{prose(25, 'blurb')}</div></main>": f"Title {STORY}",
+    f"<article><h1>Title</h1><div><div><div><div class=entry><p>{STORY}"
+    "</div></div></div></div></article>": f"Title {STORY}",
     f"<table><tr><td class=menu>{NOISE}<td class=text>{STORY}<td>Hi</table>": STORY,
     "<div>" * 20_000 + "deep" + "</span>" * 20_000: "deep",
     "<p>x &#" + "9" * 5_000 + ";" + "<a " * 50_000: "x \ufffd",
@@ -54,12 +59,20 @@ def templated(number: int, story: str) -> str:
 def test_the_hosts_vote_corrects_pages_that_mislead(spark):
     stories = {number: prose(400, number) for number in range(8)}
     stories |= {8: "Short news.", 9: prose(30, "as long as the blurb")}
-    rows = [(number, f"http://NEWS.test/{number}", templated(number, story)) for number, story in stories.items()]
-    rows += [(10, "http://news.test/odd", f"<section>{STORY}"), (11, "http://alone.test/", templated(0, "Short news."))]
+    rows = [
+        (number, f"http://NEWS.test/{number}", templated(number, story))
+        for number, story in stories.items()
+    ]
+    rows += [
+        (10, "http://news.test/odd", f"<section>{STORY}"),
+        (11, "http://alone.test/", templated(0, "Short news.")),
+    ]
     pages = pages_of(spark, rows)
 
     assert rows_of(consensus_paths(pages)) == [("news.test", 11, ["div.wrap/div.col-a.item"])]
-    found = {row.page_id: (row.text, row.by_consensus) for row in extract_main_text(pages).collect()}
+    found = {
+        row.page_id: (row.text, row.by_consensus) for row in extract_main_text(pages).collect()
+    }
     assert found == {
         **{number: (story, True) for number, story in stories.items()},
         10: (STORY, False),
@@ -77,8 +90,12 @@ def test_the_query_gives_the_content_of_each_article_element(spark, sample_dir):
         content = re.search("(?s)<article>(.*)</article>", markup)[1]
         return " ".join(html.unescape(re.sub("<[^>]*>", " ", content)).split())
 
-    expected = [(page_id, article(markup)) for page_id, _, markup in stored_rows(sample_dir, "pages")]
-    assert_same_rows(rows_of(queries.page_main_text(spark, sample_dir).select("page_id", "text")), expected)
+    expected = [
+        (page_id, article(markup)) for page_id, _, markup in stored_rows(sample_dir, "pages")
+    ]
+    assert_same_rows(
+        rows_of(queries.page_main_text(spark, sample_dir).select("page_id", "text")), expected
+    )
 
 
 @pytest.mark.parametrize("operator", [consensus_paths, extract_main_text])

@@ -20,7 +20,13 @@ from tripmill.llm.packing import Evolution, assemble_sequences, cut_into_pieces,
 def plain_pieces(rows: list[tuple], capacity: int) -> list[tuple]:
     doc_ids, texts, *_ = zip(*rows)
     return [
-        (doc_id, start // capacity, start, len(piece := ids[start : start + capacity]), as_bytes(piece))
+        (
+            doc_id,
+            start // capacity,
+            start,
+            len(piece := ids[start : start + capacity]),
+            as_bytes(piece),
+        )
         for doc_id, ids in zip(doc_ids, plain_ids(texts, end_id=0))
         for start in range(0, len(ids), capacity)
     ]
@@ -48,8 +54,13 @@ def best_fit_decreasing(lengths: list[int], capacity: int) -> int:
 def test_the_query_packs_exact_pieces_into_nearly_the_fewest_sequences(spark, sample_dir):
     packed = queries.packed_sequences(spark, sample_dir).collect()
     pieces = plain_pieces(stored_rows(sample_dir, "documents"), 2048)
-    assert_same_rows([row[:5] for row in packed], [(*piece, zlib.crc32(ids)) for *piece, ids in pieces])
-    assert len(legal_sequences(packed, 2048)) <= math.ceil(sum(row.length for row in packed) / 2048) + 1
+    assert_same_rows(
+        [row[:5] for row in packed], [(*piece, zlib.crc32(ids)) for *piece, ids in pieces]
+    )
+    assert (
+        len(legal_sequences(packed, 2048))
+        <= math.ceil(sum(row.length for row in packed) / 2048) + 1
+    )
 
 
 def test_odd_documents_are_cut_packed_and_assembled(spark):
@@ -58,7 +69,12 @@ def test_odd_documents_are_cut_packed_and_assembled(spark):
     rows = packed.collect()
     assert_same_rows([row[:5] for row in rows], plain_pieces(ODD_DOCUMENTS, 256))
     expected = [
-        (sequence, b"".join(p.ids for p in members), [p.doc_id for p in members], [p.length for p in members])
+        (
+            sequence,
+            b"".join(p.ids for p in members),
+            [p.doc_id for p in members],
+            [p.length for p in members],
+        )
         for sequence, members in legal_sequences(rows, 256).items()
     ]
     assert_same_rows(rows_of(assemble_sequences(packed)), expected)
@@ -75,10 +91,15 @@ def test_evolution_in_several_pools_beats_best_fit_on_awkward_lengths(spark):
 
 def test_rows_that_cannot_share_stand_alone_and_keep_their_columns(spark):
     lengths = [None, 0, -1, 10, 11, 5, 5]
-    pieces = spark.createDataFrame([(n, "mine", "old") for n in lengths], "length long, item string, offset string")
+    pieces = spark.createDataFrame(
+        [(n, "mine", "old") for n in lengths], "length long, item string, offset string"
+    )
     packed = pack(pieces, 10, Evolution(epochs=1)).collect()
     assert len({row.sequence_id for row in packed}) == 6
-    assert {row.item for row in packed} == {"mine"} and sorted(row.offset for row in packed) == [0] * 6 + [5]
+    assert (
+        {row.item for row in packed} == {"mine"}
+        and sorted(row.offset for row in packed) == [0] * 6 + [5]
+    )
 
 
 def test_a_child_holds_every_item_within_capacity():
@@ -94,7 +115,9 @@ def test_a_child_holds_every_item_within_capacity():
 
 def test_an_islands_best_packing_migrates_around_the_ring():
     row = {"pool": 0, "island": 2, "items": [1, 2, 3], "lengths": [6, 7, 4]}
-    bred = packing._breed(pa.Table.from_pylist([row], packing._ISLAND_ROW), 0, 10, Evolution(islands=3))
+    bred = packing._breed(
+        pa.Table.from_pylist([row], packing._ISLAND_ROW), 0, 10, Evolution(islands=3)
+    )
     [migrant] = [row for row in bred.to_pylist() if row["island"] != 2]
     assert migrant["island"] == 0 and np.frombuffer(migrant["bins"], np.int32).tolist() == [1, 0, 1]
 

@@ -9,7 +9,12 @@ import pytest
 from tests.comparison import assert_same_rows, rows_of
 from tests.llm.corpus import ODD_DOCUMENTS, documents_of, numbered, prose, stored_rows, with_extras
 from tripmill.llm import queries
-from tripmill.llm.personal_data import Bootstrap, find_personal_data, mask_personal_data, summarise_spans
+from tripmill.llm.personal_data import (
+    Bootstrap,
+    find_personal_data,
+    mask_personal_data,
+    summarise_spans,
+)
 
 ONE_ROUND = Bootstrap(rounds=1)
 
@@ -19,7 +24,9 @@ def digits(value: str) -> list[int]:
 
 
 def passes_luhn(value: str) -> bool:
-    terms = (sum(divmod(digit * (1 + place % 2), 10)) for place, digit in enumerate(digits(value)[::-1]))
+    terms = (
+        sum(divmod(digit * (1 + place % 2), 10)) for place, digit in enumerate(digits(value)[::-1])
+    )
     return 12 <= len(digits(value)) <= 19 and sum(terms) % 10 == 0
 
 
@@ -60,7 +67,18 @@ def test_the_query_reports_the_plain_seeds(spark, sample_dir):
 
 def test_tangled_and_odd_texts_give_the_plain_seeds(spark):
     chance = random.Random(1)
-    parts = [*"@.-+_ ()\né😀a0", "ab.c", "@b.c", "255", "256", "007", ".1.2.3", "4111 1111 1111 1111", "+49 30 123456", "٣"]
+    parts = [
+        *"@.-+_ ()\né😀a0",
+        "ab.c",
+        "@b.c",
+        "255",
+        "256",
+        "007",
+        ".1.2.3",
+        "4111 1111 1111 1111",
+        "+49 30 123456",
+        "٣",
+    ]
     tangles = ["".join(chance.choices(parts, k=chance.randint(1, 25))) for _ in range(600)]
     huge = ["1 " * 30_000, "a@" + "b." * 30_000, "x@y.z 1.2.3.4, " * 3_000]
     rows = numbered(tangles + huge) + ODD_DOCUMENTS
@@ -81,20 +99,25 @@ def test_trust_spreads_from_seeds_through_patterns_to_unseen_identifiers(spark,
         *["Order 4111 1111 1111 1111"] * 50,
         "Order 77123456",
     ]
-    found = find_personal_data(documents_of(spark, numbered(texts)), Bootstrap(rounds=rounds)).collect()
+    found = find_personal_data(
+        documents_of(spark, numbered(texts)), Bootstrap(rounds=rounds)
+    ).collect()
     discovered = [
-        texts[row.doc_id][span.start : span.end] for row in found for span in row.spans if span.kind == "identifier"
+        texts[row.doc_id][span.start : span.end]
+        for row in found
+        for span in row.spans
+        if span.kind == "identifier"
     ]
     assert sorted(discovered) == sorted([*local * 2, *[local[0], "AB-55501999"][:reach]])
 
 
 def test_masking_replaces_spans_and_nothing_else(spark):
-    filler = prose(400, "filler") + " 😀\n"
+    fillers = [prose(count, "filler") + " 😀\n" for count in (400, 1_200, 400)]
     masked = {
         "a@b.org": "[EMAIL]",
         "é😀 10.0.0.1, 4111-1111-1111-1111; 10.0.0.256": "é😀 [IP], [CARD]; 10.0.0.256",
         "to root@10.0.0.1 or +1 (202) 555-0143.": "to [EMAIL] or [PHONE].",
-        f"{filler}a@b.org {filler * 3}c@d.org {filler}": f"{filler}[EMAIL] {filler * 3}[EMAIL] {filler}",
+        "a@b.org ".join(fillers): "[EMAIL] ".join(fillers),
     }
     documents = documents_of(spark, numbered(masked) * 2 + ODD_DOCUMENTS)
     result = mask_personal_data(documents, ONE_ROUND)

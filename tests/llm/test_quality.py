@@ -7,9 +7,24 @@ import numpy as np
 import pytest
 
 from tests.comparison import assert_same_frames, assert_same_rows, rows_of
-from tests.llm.corpus import ODD_DOCUMENTS, document, documents_of, numbered, prose, stored_rows, with_extras, words
+from tests.llm.corpus import (
+    ODD_DOCUMENTS,
+    document,
+    documents_of,
+    numbered,
+    prose,
+    stored_rows,
+    with_extras,
+    words,
+)
 from tripmill.llm import queries
-from tripmill.llm.quality import judge_quality, keep_good_documents, measure, scope_limits, sketch_signals
+from tripmill.llm.quality import (
+    judge_quality,
+    keep_good_documents,
+    measure,
+    scope_limits,
+    sketch_signals,
+)
 
 
 def counted(text: str | None) -> tuple:
@@ -18,7 +33,12 @@ def counted(text: str | None) -> tuple:
     lines = [line for line in text.split("\n") if re.search(r"[^ \t-\r]", line)]
     windows = [tuple(found[start : start + 5]) for start in range(len(found) - 4)]
     seen = Counter(windows)
-    repeated = {start + step for start, window in enumerate(windows) if seen[window] > 1 for step in range(5)}
+    repeated = {
+        start + step
+        for start, window in enumerate(windows)
+        if seen[window] > 1
+        for step in range(5)
+    }
     return (
         len(found),
         sum(map(len, found)),
@@ -31,7 +51,9 @@ def counted(text: str | None) -> tuple:
 
 def test_the_query_counts_exactly_and_agrees_with_the_labels(spark, sample_dir):
     verdicts = queries.quality_verdicts(spark, sample_dir).collect()
-    expected = [(doc_id, *counted(text)) for doc_id, text, *_ in stored_rows(sample_dir, "documents")]
+    expected = [
+        (doc_id, *counted(text)) for doc_id, text, *_ in stored_rows(sample_dir, "documents")
+    ]
     assert_same_rows([row[:7] for row in verdicts], expected)
     assert not any(row.kept for row in verdicts if row.base_failed)
 
@@ -44,7 +66,14 @@ def test_the_query_counts_exactly_and_agrees_with_the_labels(spark, sample_dir):
 def test_odd_documents_are_counted_and_filtered(spark):
     phrase = prose(5, "phrase")
     on_the_limit = f"{phrase} {prose(40, 'between')} {phrase}"
-    edges = [prose(9, 1), prose(10, 2), on_the_limit, f"{phrase} {prose(39, 3)} {phrase}", "a " * 6, "a\n \n \na\r\na\n<&>"]
+    edges = [
+        prose(9, 1),
+        prose(10, 2),
+        on_the_limit,
+        f"{phrase} {prose(39, 3)} {phrase}",
+        "a " * 6,
+        "a\n \n \na\r\na\n<&>",
+    ]
     rows = ODD_DOCUMENTS + numbered(edges)
     documents = documents_of(spark, rows)
     expected = [(doc_id, *counted(text), not counted(text)[-1]) for doc_id, text, *_ in rows]
@@ -60,8 +89,12 @@ def test_what_is_normal_in_one_group_is_an_outlier_in_another(spark):
     def code(seed) -> str:
         return " ".join(f"${word}" for word in words(40, seed))
 
-    usual = {("en", "web"): lambda seed: prose(40, seed), ("de", "web"): compounds, ("en", None): code}
-    rows = [document(None, style(seed), *group) for group, style in usual.items() for seed in range(12)]
+    usual = {
+        ("en", "web"): lambda seed: prose(40, seed), ("de", "web"): compounds, ("en", None): code
+    }
+    rows = [
+        document(None, style(seed), *group) for group, style in usual.items() for seed in range(12)
+    ]
     rows += [
         document(1, compounds("x"), "en", "web"),
         document(2, prose(40, "x"), "de", "web"),
@@ -83,7 +116,9 @@ def test_what_is_normal_in_one_group_is_an_outlier_in_another(spark):
 def test_sketches_of_parts_merge_to_that_of_the_whole_within_one_percent(spark):
     texts = [" ".join(word * (1 + seed % 5) for word in words(20, seed)) for seed in range(101)]
     measures = measure(documents_of(spark, numbered(texts)))
-    parts = sketch_signals(measures.where("doc_id < 30")).union(sketch_signals(measures.where("doc_id >= 30")))
+    parts = sketch_signals(measures.where("doc_id < 30")).union(
+        sketch_signals(measures.where("doc_id >= 30"))
+    )
     merged = scope_limits(parts, fence=0)
     assert_same_frames(merged, scope_limits(sketch_signals(measures), fence=0))
 

@@ -71,7 +71,9 @@ def test_any_sequence_is_a_view_of_the_mapped_file(spark, tmp_path, end_id, id_t
         shard[len(shard)]
 
 
-@pytest.mark.parametrize("name, by_word", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
+@pytest.mark.parametrize(
+    "name, by_word", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)]
+)
 def test_words_are_remembered_only_where_that_changes_no_id(monkeypatch, name, by_word):
     monkeypatch.setattr(tokens, "_MEMORY_BYTES", 3_000)
     path = os.path.join(os.environ["TOKENIZER_DIR"], name)

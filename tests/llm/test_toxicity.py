@@ -33,8 +33,13 @@ def labelled_texts() -> list[tuple[str, int]]:
 @pytest.fixture(scope="module")
 def training(spark):
     texts, toxic = zip(*labelled_texts())
-    odd_labels = [(None, 1), (1, None), (0, 0), (9001, 0), (9002, 0), (9004, 0), (9007, 0), (12345, 1)]
-    return documents_of(spark, numbered(texts) + ODD_DOCUMENTS), labels_of(spark, [*enumerate(toxic), *odd_labels])
+    odd_labels = [
+        (None, 1), (1, None), (0, 0), (9001, 0), (9002, 0), (9004, 0), (9007, 0), (12345, 1)
+    ]
+    return (
+        documents_of(spark, numbered(texts) + ODD_DOCUMENTS),
+        labels_of(spark, [*enumerate(toxic), *odd_labels]),
+    )
 
 
 @pytest.fixture(scope="module")
@@ -58,10 +63,15 @@ def test_offending_sentences_are_located_and_combine_by_noisy_or(spark, model):
     calm = ". ".join(text for text, toxic in labelled_texts() if not toxic)
     offences = ["What a SNORGLE!", "It was (blarfy), I say."]
     text = f"Héllo 😀. {offences[0]} {calm}\n{offences[1]} Bye"
-    scored = {row.doc_id: row for row in score_toxicity(documents_of(spark, numbered([text, calm])), model).collect()}
+    scored = {
+        row.doc_id: row
+        for row in score_toxicity(documents_of(spark, numbered([text, calm])), model).collect()
+    }
 
     assert [text[found.start : found.end] for found in scored[0].offending] == offences
-    all_harmless = math.prod(1 - found.score for found in scored[0].offending) * math.exp(-model.leak)
+    all_harmless = (
+        math.prod(1 - found.score for found in scored[0].offending) * math.exp(-model.leak)
+    )
     assert scored[0].score == pytest.approx(1 - all_harmless, abs=1e-3) and scored[0].predicted == 1
     assert scored[1].score < 0.05 and scored[1].offending == []
 

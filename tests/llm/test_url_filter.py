@@ -43,16 +43,24 @@ def judged(url: str | None, rules: list[tuple], default: str = "allow") -> tuple
 
 
 def index_of(spark, rules, **options):
-    return build_rule_index(spark.createDataFrame(rules, "host string, path string, verdict string"), **options)
+    return build_rule_index(
+        spark.createDataFrame(rules, "host string, path string, verdict string"), **options
+    )
 
 
 def test_the_query_equals_a_scan_of_the_rules(spark, sample_dir):
-    expected = [(page_id, *judged(url, queries.URL_RULES)) for page_id, url, _ in stored_rows(sample_dir, "pages")]
+    expected = [
+        (page_id, *judged(url, queries.URL_RULES))
+        for page_id, url, _ in stored_rows(sample_dir, "pages")
+    ]
     assert_same_rows(rows_of(queries.url_verdicts(spark, sample_dir)), expected)
 
 
 def test_odd_urls_are_judged_and_filtered(spark):
-    rows = [(number, url, None) for number, url in enumerate(ODD_URLS)] + [(None, "a://com/de/", "")] * 2
+    rows = (
+        [(number, url, None) for number, url in enumerate(ODD_URLS)]
+        + [(None, "a://com/de/", "")] * 2
+    )
     pages, index = pages_of(spark, rows), index_of(spark, queries.URL_RULES)
     expected = [(page_id, *judged(url, queries.URL_RULES)) for page_id, url, _ in rows]
     assert_same_rows(rows_of(judge_urls(pages, index)), expected)
@@ -92,5 +100,7 @@ def test_missing_and_incomplete_rules(spark, rules, ruling):
 
 def test_colliding_digests_are_told_apart_by_their_strings():
     entries = pa.record_batch({"digest": [-4, 7, 7, 7, 9], "key": ["low", "a", "b", "c", "high"]})
-    found, rows = probe(entries, np.array([7, 7, 9, 8, -4]), pa.array(["c", "d", "a", "high", "low"]))
+    found, rows = probe(
+        entries, np.array([7, 7, 9, 8, -4]), pa.array(["c", "d", "a", "high", "low"])
+    )
     assert (found.tolist(), rows.tolist()) == ([0, 4], [3, 0])

@@ -1,4 +1,4 @@
-"""Web archives: round trips, and segments that are scattered or damaged on purpose for the tests."""
+"""Web archives: round trips, and scattered or damaged segments made up for the tests."""
 
 import base64
 import gzip
@@ -43,7 +43,9 @@ def test_odd_pages_survive_the_round_trip_and_copies_become_revisits(spark, tmp_
     folder = str(tmp_path / "web archives")
     write_archives(pages_of(spark, pages), folder, segment_bytes=301, chunk_bytes=17)
     read = read_archives(spark, folder)
-    columns = "page_id", "url", "record_type", "refers_to", "payload", "payload_bytes", "payload_digest"
+    columns = (
+        "page_id", "url", "record_type", "refers_to", "payload", "payload_bytes", "payload_digest"
+    )
 
     def expected(page_id, url, html, refers_to=None) -> tuple:
         kind, payload = ("revisit", None) if refers_to else ("response", html.encode())
@@ -80,7 +82,10 @@ def segments(name: str, message: bytes = MESSAGE, *fields: str, surplus: int = 0
     first = "WARC-Type: response", f"WARC-Record-ID: <{name}>", "WARC-Segment-Number: 1"
     return [
         record(message[:9], *first, *fields),
-        *(record(message[n + 7 : n + 8], *later, f"WARC-Segment-Number: {n}") for n in range(2, 12)),
+        *(
+            record(message[n + 7 : n + 8], *later, f"WARC-Segment-Number: {n}")
+            for n in range(2, 12)
+        ),
         record(message[19:], *later, "WARC-Segment-Number: 12", total),
     ]
 
@@ -124,7 +129,9 @@ def test_segments_are_gathered_from_any_files_and_damage_is_named(spark, tmp_pat
     )
 
 
-@pytest.mark.parametrize("body", [b"", b"5\r\nabc", b"3\r\nabcd\r\n0\r\n\r\n", b"3\r\nabc\r\n", b"F" * 30 + b"\r\n"])
+@pytest.mark.parametrize(
+    "body", [b"", b"5\r\nabc", b"3\r\nabcd\r\n0\r\n\r\n", b"3\r\nabc\r\n", b"F" * 30 + b"\r\n"]
+)
 def test_broken_chunk_framing_is_refused(body):
     assert warc_format.decode_chunks(body) is None
 

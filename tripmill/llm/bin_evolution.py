@@ -19,7 +19,7 @@ _ORDER_NOISE = 0.02
 
 @dataclass(frozen=True, order=True)
 class Packing:
-    """Sorts by fewest bins, and then by most uneven loads, which bring a bin closer to being freed."""
+    """Sorts by fewest bins, then by most uneven loads, which come closer to freeing a bin."""
 
     n_bins: int
     evenness: int
@@ -61,14 +61,16 @@ class Island:
         return population
 
     def crossover(self, host: Packing, donor: Packing) -> Packing:
-        """Inject well-filled bins of ``donor`` into ``host``. As a mutation, empty some poor ones."""
+        """Inject well-filled bins of ``donor`` into ``host``. As a mutation, empty poor ones."""
         well_filled = np.flatnonzero(donor.loads >= np.median(donor.loads))
         is_injected = self._holds(donor, self._random.choice(well_filled, _INJECTED_BINS))
         waste = (self._capacity - host.loads) * self._random.random(host.n_bins)
         emptied = np.argsort(waste)[-_EMPTIED_BINS:]
         is_displaced = self._holds(host, np.concatenate([host.bins[is_injected], emptied]))
 
-        bins = np.where(is_injected, donor.bins + host.n_bins, np.where(is_displaced, -1, host.bins))
+        bins = np.where(
+            is_injected, donor.bins + host.n_bins, np.where(is_displaced, -1, host.bins)
+        )
         self._exchange(bins)
         return self._best_fit(bins, self._displaced(bins))
 
@@ -102,11 +104,11 @@ class Island:
         return is_chosen[packing.bins]
 
     def _best_fit(self, bins: np.ndarray, items: np.ndarray) -> Packing:
-        """Put each of ``items`` in turn into the fullest bin with room for it, or into a new one."""
+        """Put ``items`` in turn into the fullest bin with enough room, or into a new one."""
         is_placed = bins >= 0
         loads = np.bincount(bins[is_placed], self._lengths[is_placed]).astype(np.int64)
         usable = np.flatnonzero((loads > 0) & (loads < self._capacity))
-        # An open bin is one integer, its room above its number, so that a list of them sorts by room.
+        # An open bin is one integer, its room above its number, so that they sort by room.
         open_bins = np.sort((self._capacity - loads[usable]) << 32 | usable).tolist()
         next_bin, chosen = len(loads), []
         for needed in (self._lengths[items] << 32).tolist():

@@ -63,11 +63,19 @@ def _index(items: DataFrame, sizes: Sequence[int], radius: int) -> DataFrame:
     )
 
 
-def _candidates(documents: DataFrame, index: DataFrame, sizes: Sequence[int], radius: int) -> DataFrame:
+def _candidates(
+    documents: DataFrame, index: DataFrame, sizes: Sequence[int], radius: int
+) -> DataFrame:
     """The distinct ``passage`` of a text that each hit aligns with its ``item``."""
     texts = documents.select(computed_once(key=text_key("text"), hashes=_hashes("text")))
-    keys = [key for size in sizes for key in simhash.block_keys(simhash.fingerprint_of(size, sizes), size)]
-    probes = simhash.sliding_fingerprints(texts, sizes).withColumn("block", F.explode(F.array(*keys)))
+    keys = [
+        key
+        for size in sizes
+        for key in simhash.block_keys(simhash.fingerprint_of(size, sizes), size)
+    ]
+    probes = simhash.sliding_fingerprints(texts, sizes).withColumn(
+        "block", F.explode(F.array(*keys))
+    )
     distance = F.bit_count(simhash.fingerprint_of(F.col("size"), sizes).bitwiseXOR(F.col("wanted")))
     begin = F.col("start") - F.col("offset")
     first_word = F.greatest(begin, F.lit(0))
@@ -89,7 +97,7 @@ def _candidates(documents: DataFrame, index: DataFrame, sizes: Sequence[int], ra
 
 
 def _weighted_shingles(items: DataFrame, width: int) -> DataFrame:
-    """Per item, its shingles grouped by weight. One that n items share, like a template, weighs 1/n."""
+    """Per item, its shingles by weight. One that n items share, like a template, weighs 1/n."""
     shingles = F.explode(F.array_distinct(shingle_hashes(F.col("hashes"), width)))
     held = items.select("item", "item_id", shingles.alias("shingle"))
     return (
@@ -105,7 +113,11 @@ def _similarity(weighted: Column, found: Column) -> Column:
     """Weighted Jaccard similarity, in which shingles that the item lacks weigh 1."""
 
     def total(count) -> Column:
-        return F.aggregate(weighted, F.lit(0.0), lambda so_far, group: so_far + group["weight"] * count(group["shingles"]))
+        return F.aggregate(
+            weighted,
+            F.lit(0.0),
+            lambda so_far, group: so_far + group["weight"] * count(group["shingles"]),
+        )
 
     shared = total(lambda shingles: F.size(F.array_intersect(shingles, found)))
     foreign = F.size(F.array_except(found, F.flatten(weighted["shingles"])))
@@ -124,7 +136,9 @@ def _leaks(
     sizes = sorted(size for (size,) in items.select("size").distinct().collect())
     sizes = sizes or simhash.WINDOW_SIZES[:1]
     index = stored(_index(items, sizes, radius), "benchmark-index")
-    weighted = broadcast_if_small(stored(_weighted_shingles(items, shingle_words), "benchmark-shingles"))
+    weighted = broadcast_if_small(
+        stored(_weighted_shingles(items, shingle_words), "benchmark-shingles")
+    )
 
     found = F.array_distinct(shingle_hashes(F.col("passage"), shingle_words))
     match = F.struct((-F.col("similarity")).alias("rank"), "item_id", "first_word", "similarity")
@@ -144,20 +158,22 @@ def _leaks(
 
 
 def flag_contaminated(documents: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
-    """Per document: ``doc_id``, ``contaminated``, and the ``n_items`` of the benchmark that it holds.
+    """Per document: ``doc_id``, ``contaminated``, and the ``n_items`` that it holds.
 
     ``item_id``, ``first_word`` and ``similarity`` describe the closest match; of equal ones, that
-    with the smallest item id and then the earliest. ``benchmark`` has an ``item_id`` and a ``text``.
-    The options are ``threshold``, ``radius`` and ``shingle_words``.
+    with the smallest item id and then the earliest. ``benchmark`` has an ``item_id`` and a
+    ``text``. The options are ``threshold``, ``radius`` and ``shingle_words``.
 
     Case and punctuation are ignored. A verbatim item is always found, anywhere in a text of any
     length. An edited one is found if one of its windows stays within the radius. Items of under
-    five words, null ones included, are no evidence and match nothing, and repeated items count once.
-    A null or empty text is clean. Every row comes back, also a repeated one or one with a null id.
-    With no items all documents are clean, and no documents give no rows.
+    five words, null ones included, are no evidence and match nothing, and repeated items count
+    once. A null or empty text is clean. Every row comes back, also a repeated one or one with a
+    null id. With no items all documents are clean, and no documents give no rows.
     """
     leaks = _leaks(documents, benchmark, **options)
-    return join_findings(documents.select("doc_id", "text"), text_key("text"), leaks, "left").select(
+    return join_findings(
+        documents.select("doc_id", "text"), text_key("text"), leaks, "left"
+    ).select(
         "row.doc_id",
         F.col("closest").isNotNull().alias("contaminated"),
         F.zeroifnull("n_items").alias("n_items"),

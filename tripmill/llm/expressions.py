@@ -43,7 +43,7 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def computed_once(**columns: Column) -> Column:
-    """Columns for a ``select`` whose expressions Spark cannot copy into later filters or lambdas."""
+    """Columns for a ``select`` that Spark cannot copy into later filters or lambdas."""
     return F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items()))))
 
 
@@ -74,7 +74,8 @@ def shingle_hashes(hashes: Column, width: int) -> Column:
     def of_runs(words: Column) -> Column:
         firsts = F.slice(words, 1, F.greatest(F.size(words) - (width - 1), F.lit(1)))
         return F.transform(
-            firsts, lambda first, i: F.xxhash64(first, *(F.get(words, i + k) for k in range(1, width)))
+            firsts,
+            lambda first, i: F.xxhash64(first, *(F.get(words, i + k) for k in range(1, width))),
         )
 
     return let(hashes, of_runs)

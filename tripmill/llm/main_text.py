@@ -66,7 +66,9 @@ def consensus_paths(
     )
 
 
-def _article(markup: str | None, winning_paths: Sequence[str] | None) -> tuple[str, str | None, bool]:
+def _article(
+    markup: str | None, winning_paths: Sequence[str] | None
+) -> tuple[str, str | None, bool]:
     page = Page(markup)
     containers = page.containers()
     agreed = _best([found for found in containers if found.path in (winning_paths or ())])
@@ -105,5 +107,10 @@ def extract_main_text(pages: DataFrame, consensus: DataFrame | None = None) -> D
     advised = join_group_figures(hosted, consensus, ["host"], size="n_pages", how="left")
     schema = "page_id long, url string, text string, path string, by_consensus boolean"
     return map_batches(advised, _extract, schema).select(
-        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "path", "by_consensus"
+        "page_id",
+        "url",
+        "text",
+        F.length("text").cast("long").alias("n_chars"),
+        "path",
+        "by_consensus",
     )

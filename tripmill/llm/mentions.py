@@ -113,7 +113,9 @@ def _without_shadowed(ordered: Column) -> Column:
 
     def with_reach(reach: Column) -> Column:
         def stands_alone(one: Column, i: Column) -> Column:
-            touches = (F.get(reach, i - 1) > one["start"]) | (F.get(ordered, i + 1)["start"] < one["end"])
+            touches = (
+                (F.get(reach, i - 1) > one["start"]) | (F.get(ordered, i + 1)["start"] < one["end"])
+            )
             return (one["rank"] < IDENTIFIER_RANK) | ~F.coalesce(touches, F.lit(False))
 
         return F.filter(ordered, stands_alone)
@@ -122,9 +124,9 @@ def _without_shadowed(ordered: Column) -> Column:
 
 
 def mentions(text: Column) -> Column:
-    """The ``start``, ``rank``, ``end`` and ``value`` of each mention, and what is ``before`` and ``after``.
+    """The ``start``, ``rank``, ``end`` and ``value`` of each mention, in order.
 
-    Null for a text that cannot have any.
+    Each also has the text ``before`` and ``after`` it. Null for a text that cannot have any.
     """
     found = F.concat(*(_of_kind(text, rank, kind) for rank, kind in enumerate(KINDS.values())))
     return F.when(text.rlike("[0-9@]"), let(F.sort_array(found), _without_shadowed))
@@ -137,13 +139,24 @@ def context_patterns(before: Column, after: Column) -> Column:
     """
 
     def words(context: Column, line: int) -> Column:
-        return F.regexp_extract_all(F.lower(F.substring_index(context, "\n", line)), F.lit(r"\p{L}+"), 0)
+        return F.regexp_extract_all(
+            F.lower(F.substring_index(context, "\n", line)), F.lit(r"\p{L}+"), 0
+        )
 
     def patterns(left: Column, right: Column) -> Column:
         a, b = (F.get(left, F.size(left) - back) for back in (2, 1))
         c, d = (F.get(right, ahead) for ahead in (0, 1))
         space, slot = F.lit(" "), F.lit("_")
-        shapes = [(b, space, slot), (a, space, b, space, slot), (b, space, slot, space, c), (slot, space, c, space, d)]
-        return F.filter(F.array(*(F.concat(*shape) for shape in shapes)), lambda one: one.isNotNull())
-
-    return let(words(before, -1), lambda left: let(words(after, 1), lambda right: patterns(left, right)))
+        shapes = [
+            (b, space, slot),
+            (a, space, b, space, slot),
+            (b, space, slot, space, c),
+            (slot, space, c, space, d),
+        ]
+        return F.filter(
+            F.array(*(F.concat(*shape) for shape in shapes)), lambda one: one.isNotNull()
+        )
+
+    return let(
+        words(before, -1), lambda left: let(words(after, 1), lambda right: patterns(left, right))
+    )

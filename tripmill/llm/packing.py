@@ -1,4 +1,4 @@
-"""Packing documents into as few training sequences as possible, cutting only those too long for one.
+"""Packing documents into few training sequences, cutting only those too long for one.
 
 Pieces are dealt by a hash into pools of bounded size, each a sample of all lengths. Several islands
 evolve packings of the same pool in separate tasks. After each epoch a shuffle sends every island's
@@ -23,7 +23,13 @@ from tripmill.sources.workspace import stored
 MAX_TOKENS = 2048
 
 _PIECE = pa.struct(
-    {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary()}
+    {
+        "doc_id": pa.int64(),
+        "piece": pa.int32(),
+        "start": pa.int64(),
+        "length": pa.int64(),
+        "ids": pa.binary(),
+    }
 )
 # A row holds an island's items and their lengths, or one packing of them.
 _ISLAND_ROW = pa.schema(
@@ -58,7 +64,11 @@ class Evolution:
 
 
 def cut_into_pieces(
-    documents: DataFrame, *, end_id: int, vocabulary: str | None = None, max_tokens: int = MAX_TOKENS
+    documents: DataFrame,
+    *,
+    end_id: int,
+    vocabulary: str | None = None,
+    max_tokens: int = MAX_TOKENS,
 ) -> DataFrame:
     """Encode each text, append ``end_id``, and cut it only if it is longer than ``max_tokens``.
 
@@ -82,13 +92,15 @@ def _cut(batches: Batches, vocabulary: Broadcast, end_id: int, max_tokens: int)
         yield pa.RecordBatch.from_struct_array(pa.array(pieces, _PIECE))
 
 
-def pack(pieces: DataFrame, max_tokens: int = MAX_TOKENS, evolution: Evolution = Evolution()) -> DataFrame:
-    """Give each row with a ``length`` a ``sequence_id``, and its gapless ``offset`` in that sequence.
+def pack(
+    pieces: DataFrame, max_tokens: int = MAX_TOKENS, evolution: Evolution = Evolution()
+) -> DataFrame:
+    """Give each row with a ``length`` a ``sequence_id``, and its gapless ``offset`` there.
 
-    No pool needs more sequences than best fit by decreasing length would. Equal lengths and repeated
-    rows are separate pieces. A row whose length is null, not positive or at least ``max_tokens`` has
-    a sequence to itself. All other columns are kept, but for any named like the two new ones. No
-    pieces give no rows.
+    No pool needs more sequences than best fit by decreasing length would. Equal lengths and
+    repeated rows are separate pieces. A row whose length is null, not positive or at least
+    ``max_tokens`` has a sequence to itself. All other columns are kept, but for any named like the
+    two new ones. No pieces give no rows.
     """
     row = F.struct("*").alias("row")
     numbered = pieces.drop("sequence_id", "offset").select(row, F.col("length").cast("long"))
@@ -138,25 +150,31 @@ def _breed(rows: pa.Table, epoch: int, capacity: int, evolution: Evolution) -> p
     home = {"pool": pool, "island": number}
     stayers = [home | {"bins": packing.bins.tobytes()} for packing in population]
     migrant = stayers[0] | {"island": (number + 1) % evolution.islands}
-    return pa.Table.from_pylist([home | {"items": items, "lengths": lengths}, *stayers, migrant], _ISLAND_ROW)
+    return pa.Table.from_pylist(
+        [home | {"items": items, "lengths": lengths}, *stayers, migrant], _ISLAND_ROW
+    )
 
 
 def _place(rows: pa.Table, capacity: int) -> pa.Table:
-    """The places of a pool's items in its best packing. A sequence is named after its first item."""
+    """The places of a pool's items in its best packing. A sequence goes by its first item."""
     items, lengths = _listed(rows, "items"), _listed(rows, "lengths")
     island = Island(lengths, capacity, np.random.default_rng(0))
     bins = min(map(island.packing, _assignments(rows))).bins
     order = np.argsort(bins, kind="stable")
     first = np.searchsorted(bins[order], bins[order])
     starts = bounds_of(lengths[order])[:-1]
-    return pa.table({"item": items[order], "sequence_id": items[order][first], "offset": starts - starts[first]})
+    return pa.table(
+        {"item": items[order], "sequence_id": items[order][first], "offset": starts - starts[first]}
+    )
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """Per ``sequence_id`` of packed pieces: its ``ids``, and the ``doc_ids`` and ``lengths`` in it."""
+    """Per ``sequence_id`` of packed pieces: its ``ids``, and their ``doc_ids`` and ``lengths``."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     return packed.groupBy("sequence_id").agg(
-        F.aggregate(parts["ids"], F.lit(b""), lambda so_far, ids: F.concat(so_far, ids)).alias("ids"),
+        F.aggregate(
+            parts["ids"], F.lit(b""), lambda so_far, ids: F.concat(so_far, ids)
+        ).alias("ids"),
         parts["doc_id"].alias("doc_ids"),
         parts["length"].alias("lengths"),
     )

@@ -32,7 +32,7 @@ _FURNITURE_WORDS = set(
     advertising sponsor sponsored promo comment comments reply replies discussion""".split()
 )
 _ARTICLE_WORDS = {"article", "content", "entry", "main", "post", "story"}
-# Classes that begin like this describe an element's state or topic, as in has-sidebar or tag-social.
+# Classes that begin like this describe a state or topic, as in has-sidebar or tag-social.
 _MODIFIERS = ("has-", "is-", "no-", "with-", "tag-", "category-")
 
 # A container passes this share of its score to the one around it, so the tightest one wins.
@@ -69,8 +69,12 @@ class _Kind:
 
 @lru_cache(maxsize=4096)
 def _kind_of(tag: str, attribute_text: str) -> _Kind:
-    attributes = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attribute_text.lower())}
-    classes = [name for name in attributes.get("class", "").split() if not name.startswith(_MODIFIERS)]
+    attributes = {
+        name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attribute_text.lower())
+    }
+    classes = [
+        name for name in attributes.get("class", "").split() if not name.startswith(_MODIFIERS)
+    ]
     # The id of a heading repeats its words, and says nothing about its part in the page.
     names = classes if re.fullmatch("h[1-6]", tag) else [*classes, attributes.get("id", "")]
     words = set(re.findall("[a-z]+", " ".join(names)))
@@ -91,7 +95,7 @@ def _kind_of(tag: str, attribute_text: str) -> _Kind:
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """A block-level element. ``steps`` are the tags and classes down to it, without their numbers."""
+    """A block-level element. ``steps`` are the tags and classes down to it, without numbers."""
 
     tag: str
     parent: "Element | None"
@@ -170,7 +174,9 @@ class Page:
     def _end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
             owner = self._open[-1][1]
-            self._blocks.append((owner.parent if owner.tag in _INLINE else owner, text, self._unlinked))
+            self._blocks.append(
+                (owner.parent if owner.tag in _INLINE else owner, text, self._unlinked)
+            )
         self._pieces, self._unlinked = [], 0
 
     def _begin(self, tag: str, attributes: str) -> None:

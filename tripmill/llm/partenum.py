@@ -21,7 +21,9 @@ from xxhash import xxh3_64_intdigest
 from tripmill.llm.tasks import Words, bounds_of, spread_runs
 
 # The multipliers of the SplitMix64 generator.
-_GOLDEN, _MIX_1, _MIX_2 = map(np.uint64, (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
+_GOLDEN, _MIX_1, _MIX_2 = map(
+    np.uint64, (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
+)
 
 # A matrix product handles this many pairs of sets in the time that it takes to count one by one.
 _MATRIX_ADVANTAGE = 200
@@ -47,9 +49,9 @@ def run_lengths(ordered: np.ndarray) -> np.ndarray:
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
-    """Per text, the sorted distinct 64-bit hashes of its runs of ``width`` words, ignoring ASCII case.
+    """Per text, the sorted distinct 64-bit hashes of its runs of ``width`` words.
 
-    A shorter text is one shingle, and a text without words has none.
+    ASCII case is ignored. A shorter text is one shingle, and a text without words has none.
     """
     words = Words.of(pc.ascii_lower(texts))
     spellings = words.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
@@ -88,7 +90,9 @@ class PartEnum:
     band_ratio: float = 1.5
 
     def __post_init__(self) -> None:
-        if not (0 < self.threshold <= 1 and 0 <= self.left_out < self.cells and self.band_ratio > 1):
+        if not (
+            0 < self.threshold <= 1 and 0 <= self.left_out < self.cells and self.band_ratio > 1
+        ):
             raise ValueError(f"{self} cannot give signatures")
 
     @cached_property
@@ -114,7 +118,7 @@ class PartEnum:
         return borne.astype(np.int64) // (self.left_out + 1) + 1
 
     def bands(self, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Positions of sets, each with a band that it takes part in. Pairs meet in the larger one's."""
+        """Positions of sets, each with one of its bands. A pair meets in the larger set's own."""
         own = np.searchsorted(self._band_ends, sizes)
         last = np.searchsorted(self._band_ends, self._largest_partner(sizes))
         sets, step = spread_runs(last - own + 1)
@@ -130,7 +134,9 @@ class PartEnum:
         intact = np.array([comb(self.cells - spoilt, kept) for spoilt in range(self.left_out + 2)])
         return with_more * intact[each + 1] + (partitions - with_more) * intact[each]
 
-    def signatures(self, sets: list[np.ndarray], bands: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def signatures(
+        self, sets: list[np.ndarray], bands: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The signatures of each set in its band, and the position of the set that each is of."""
         partitions, sizes = self._partitions(bands), list(map(len, sets))
         cells = (partitions * self.cells).astype(np.uint64)

@@ -45,11 +45,16 @@ class Bootstrap:
         """The ``score`` of each ``instance`` among the mentions that trusted patterns surround."""
         links = found.select("instance", "is_seed", F.explode("patterns").alias("pattern"))
         seed_score = F.max(F.col("is_seed").cast("double")).alias("seed_score")
-        edges = stored(links.groupBy("pattern", "instance").agg(seed_score, F.count("*").alias("uses")), "pattern-graph")
+        edges = stored(
+            links.groupBy("pattern", "instance").agg(seed_score, F.count("*").alias("uses")),
+            "pattern-graph",
+        )
 
         discovered = self._score_instances(edges, edges.withColumn("score", F.lit(0.0)))
         for _ in range(self.rounds - 1):
-            scored = join_group_figures(edges, discovered, ["instance"], size="n_patterns", how="left")
+            scored = join_group_figures(
+                edges, discovered, ["instance"], size="n_patterns", how="left"
+            )
             discovered = self._score_instances(edges, scored)
         return discovered
 
@@ -76,7 +81,9 @@ class Bootstrap:
 
 def _spans_by_text(documents: DataFrame, bootstrap: Bootstrap) -> DataFrame:
     """Per ``key`` of a text with personal data: its ``spans`` in order."""
-    located = documents.select(text_key("text").alias("key"), mentions(F.col("text")).alias("mentions"))
+    located = documents.select(
+        text_key("text").alias("key"), mentions(F.col("text")).alias("mentions")
+    )
     found = stored(
         located.select("key", F.inline_outer("mentions"))
         .where(F.col("value").isNotNull())
@@ -90,7 +97,11 @@ def _spans_by_text(documents: DataFrame, bootstrap: Bootstrap) -> DataFrame:
         "mentions",
     )
     confirmed = join_group_figures(
-        found.where(~F.col("is_seed")), bootstrap.discover(found), ["instance"], size="n_mentions", how="left_semi"
+        found.where(~F.col("is_seed")),
+        bootstrap.discover(found),
+        ["instance"],
+        size="n_mentions",
+        how="left_semi",
     )
     spans = F.sort_array(F.collect_set("span"))
     return (
@@ -105,26 +116,34 @@ def find_personal_data(documents: DataFrame, bootstrap: Bootstrap = Bootstrap())
     """Per document: ``doc_id``, and its ``spans`` of ``kind``, ``start`` and exclusive ``end``.
 
     Positions count code points. Spans are ordered by start, and then as email, ip, card, phone and
-    identifier. Seeds of different kinds may overlap. A discovered identifier is reported wherever it
-    occurs, also outside the patterns that found it.
+    identifier. Seeds of different kinds may overlap. A discovered identifier is reported wherever
+    it occurs, also outside the patterns that found it.
 
     A null or empty text has no spans, and a long one is searched whole. Every row comes back, also
     a repeated one or one with a null id. No documents give no rows.
     """
 
     def named(span: Column) -> Column:
-        return F.struct(kind_name(span["rank"]).alias("kind"), span["start"].alias("start"), span["end"].alias("end"))
+        return F.struct(
+            kind_name(span["rank"]).alias("kind"),
+            span["start"].alias("start"),
+            span["end"].alias("end"),
+        )
 
     findings = _spans_by_text(documents, bootstrap)
     joined = join_findings(documents.select("doc_id", "text"), text_key("text"), findings, "left")
-    return joined.select("row.doc_id", F.transform(F.coalesce("spans", F.expr(_NO_SPANS)), named).alias("spans"))
+    return joined.select(
+        "row.doc_id", F.transform(F.coalesce("spans", F.expr(_NO_SPANS)), named).alias("spans")
+    )
 
 
 def summarise_spans(found: DataFrame) -> DataFrame:
-    """A report on ``find_personal_data``: the count of each seed kind, a digest of the seeds, all spans."""
+    """A report on ``find_personal_data``: the seeds' counts and digest, and all spans as text."""
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+        return F.array_join(
+            F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ","
+        )
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
@@ -145,7 +164,9 @@ def _masked(text: Column, spans: Column) -> Column:
             first, count = (F.floor(chars / _CHUNK_CHARS).cast("int") for chars in (start, length))
             nearby = F.array_join(F.slice(chunks, first + 1, count + 2), "")
             mask = F.concat(F.lit("["), F.upper(kind_name(span["rank"])), F.lit("]"))
-            return F.when(length >= 0, F.concat(nearby.substr(start % _CHUNK_CHARS + 1, length), mask))
+            return F.when(
+                length >= 0, F.concat(nearby.substr(start % _CHUNK_CHARS + 1, length), mask)
+            )
 
         rest = F.substr(text, F.element_at(reach, -1) + 1)
         return F.concat(F.array_join(F.transform(spans, up_to_mask), ""), rest)
@@ -159,15 +180,20 @@ def mask_personal_data(documents: DataFrame, bootstrap: Bootstrap = Bootstrap())
     """All rows and columns, with each span of ``find_personal_data`` replaced as in ``[EMAIL]``.
 
     Overlapping spans become one mask, named after the first. A text without spans, a null one
-    included, stays as it is. Where there is a column ``n_chars``, a masked text gets its new length.
+    included, stays as it is. Where there is a column ``n_chars``, a masked text gets its new
+    length.
     """
-    joined = join_findings(documents, text_key("text"), _spans_by_text(documents, bootstrap), "left")
+    joined = join_findings(
+        documents, text_key("text"), _spans_by_text(documents, bootstrap), "left"
+    )
     row = F.col("row")
 
     def with_text(text: Column) -> Column:
         changed = row.withField("text", text)
         if "n_chars" in documents.columns:
-            changed = changed.withField("n_chars", F.length(text).cast(documents.schema["n_chars"].dataType))
+            changed = changed.withField(
+                "n_chars", F.length(text).cast(documents.schema["n_chars"].dataType)
+            )
         return changed
 
     masked = let(_masked(row["text"], F.col("spans")), with_text)

@@ -67,7 +67,7 @@ SIGNALS = {
 
 
 def _repeated_words(words: Column) -> Column:
-    """How many words lie in a window that occurs more than once. Windows compare by 64-bit hashes."""
+    """How many words lie in a window that occurs more than once, going by 64-bit hashes."""
 
     def starts_of_repeats(ordered: Column) -> Column:
         def has_twin(window: Column, i: Column) -> Column:
@@ -92,7 +92,9 @@ def _repeated_words(words: Column) -> Column:
 
 def _scope(*columns: str) -> Column:
     """The name of a language and source, of a language, or of the corpus. Null is a value too."""
-    return F.to_json(F.array(*(F.col(name).cast("string") for name in columns)).cast("array<string>"))
+    return F.to_json(
+        F.array(*(F.col(name).cast("string") for name in columns)).cast("array<string>")
+    )
 
 
 def _row_key() -> Column:
@@ -100,7 +102,7 @@ def _row_key() -> Column:
 
 
 def measure(documents: DataFrame) -> DataFrame:
-    """Per document: ``doc_id``, ``lang``, ``source``, its counts and ``base_failed``. No shuffle."""
+    """Per document: ``doc_id``, ``lang``, ``source``, its counts and ``base_failed``."""
     text, words, lines = or_empty("text"), F.col("words"), F.col("lines")
     parts = computed_once(
         words=F.regexp_extract_all(text, F.lit(WORD), 0),
@@ -130,15 +132,19 @@ def measure(documents: DataFrame) -> DataFrame:
 
 
 def sketch_signals(measures: DataFrame, signals: Mapping[str, Signal] = SIGNALS) -> DataFrame:
-    """The sketches of all documents that pass the base rules. A union of such results is their merge.
+    """The sketches of all documents that pass the base rules. A union of results merges them.
 
     A row is the ``count`` of a ``lang``, ``source`` and ``signal`` in a ``bucket``, null for zero.
     """
     buckets = [
-        F.struct(F.lit(name).alias("signal"), F.ceil(F.log(BUCKET_RATIO, signal.value())).alias("bucket"))
+        F.struct(
+            F.lit(name).alias("signal"), F.ceil(F.log(BUCKET_RATIO, signal.value())).alias("bucket")
+        )
         for name, signal in signals.items()
     ]
-    placed = measures.where(~F.col("base_failed")).select("lang", "source", F.inline(F.array(*buckets)))
+    placed = measures.where(~F.col("base_failed")).select(
+        "lang", "source", F.inline(F.array(*buckets))
+    )
     return placed.groupBy("lang", "source", "signal", "bucket").count()
 
 
@@ -207,7 +213,9 @@ def _verdicts(
 
     outlying = F.concat_ws(",", *(if_outlying(name, signal) for name, signal in signals.items()))
     return (
-        join_group_figures(measures.select("*", group), narrowest, ["group"], size="count", how="left")
+        join_group_figures(
+            measures.select("*", group), narrowest, ["group"], size="count", how="left"
+        )
         .withColumn("outlying_signals", outlying)
         .withColumn("kept", ~F.col("base_failed") & (F.col("outlying_signals") == ""))
     )
@@ -230,7 +238,9 @@ def judge_quality(documents: DataFrame, sketches: DataFrame | None = None, **opt
     return verdicts.select("doc_id", *COUNTS, "base_failed", "kept", "outlying_signals")
 
 
-def keep_good_documents(documents: DataFrame, sketches: DataFrame | None = None, **options) -> DataFrame:
+def keep_good_documents(
+    documents: DataFrame, sketches: DataFrame | None = None, **options
+) -> DataFrame:
     """The rows that ``judge_quality`` keeps, with all their columns. Ids play no part in it."""
     rejected = _verdicts(documents, sketches, **options).where(~F.col("kept"))
     return without(documents, _row_key(), rejected.groupBy("key").agg(F.count("*").alias("copies")))

@@ -55,7 +55,13 @@ def web_archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = read_table(spark, data_dir, "pages")
     warc.write_archives(pages, folder, segment_bytes=ARCHIVE_SEGMENT_BYTES)
     return warc.read_archives(spark, folder).select(
-        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "n_segments", "status"
+        "page_id",
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        "refers_to",
+        "n_segments",
+        "status",
     )
 
 
@@ -77,13 +83,13 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The personal data in every document: counts of the seed kinds, and the places of all spans."""
+    """The personal data in every document: counts of the seed kinds, and all spans."""
     found = personal_data.find_personal_data(read_table(spark, data_dir, "documents"))
     return personal_data.summarise_spans(found)
 
 
 def packing_plan(documents: DataFrame) -> DataFrame:
-    """Where each piece of the documents goes in the packed sequences, with a checksum of its ids."""
+    """Where each piece of the documents goes in the sequences, with a checksum of its ids."""
     pieces = packing.cut_into_pieces(documents, end_id=PACKING_END_ID)
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
@@ -95,12 +101,14 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds a benchmark item, and which one it is closest to."""
-    documents, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    documents, benchmark = (
+        read_table(spark, data_dir, name) for name in ("documents", "benchmark")
+    )
     return decontamination.flag_contaminated(documents, benchmark)
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The group of every document, where documents link if they share 85% of their 4-word shingles."""
+    """The group of every document, where those that share 85% of their 4-word shingles link."""
     documents = read_table(spark, data_dir, "documents")
     return JaccardJoin(documents, shingle_words=4, threshold=0.85).groups()
 

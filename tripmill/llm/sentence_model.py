@@ -1,4 +1,4 @@
-"""A model of sentences that is learnt from labels of whole documents (Viola, Platt and Zhang, 2005).
+"""A model of sentences, learnt from labels of whole documents (Viola, Platt and Zhang, 2005).
 
 A sentence's score is logistic in the weights of its cues: words, and beginnings and endings of
 words. A document is toxic if any of its sentences is, so its score is their noisy-or. Weights are
@@ -29,8 +29,12 @@ _STEP_SIZE = 0.15
 def cues_of(vocabulary: pa.Array) -> tuple[np.ndarray, pa.Array]:
     """The cues of some words, each with its word's position: ``<word>``, ``<wo`` and ``ord>``."""
     bare = pc.utf8_trim(pc.utf8_lower(vocabulary.cast(pa.string())), _PUNCTUATION)
-    marked, lengths = pc.binary_join_element_wise("<", bare, ">", ""), pc.utf8_length(bare).to_numpy()
-    cuts = [(1, 0, None), *((n, 0, n + 1) for n in _BEGINNINGS), *((n, -n - 1, None) for n in _ENDINGS)]
+    marked, lengths = (
+        pc.binary_join_element_wise("<", bare, ">", ""), pc.utf8_length(bare).to_numpy()
+    )
+    cuts = [
+        (1, 0, None), *((n, 0, n + 1) for n in _BEGINNINGS), *((n, -n - 1, None) for n in _ENDINGS)
+    ]
     positions = [np.flatnonzero(lengths >= letters) for letters, _, _ in cuts]
     cues = [
         pc.utf8_slice_codeunits(marked.take(long_enough), start, stop or 2**31 - 1)
@@ -47,7 +51,7 @@ class Sentences(NamedTuple):
 
     @classmethod
     def of(cls, texts: pa.Array) -> "Sentences":
-        """Split at line breaks, and at the space after a full stop, question or exclamation mark."""
+        """Split at line breaks, and after a full stop, question or exclamation mark."""
         texts = texts.fill_null("")
         for mark in ".?!":
             texts = pc.replace_substring(texts, f"{mark} ", f"{mark}\n")
@@ -76,7 +80,9 @@ class Sentences(NamedTuple):
         places = np.flatnonzero((per_word > 0)[words.codes])
         place, step = spread_runs(per_word[words.codes[places]])
         sentences = np.searchsorted(words.bounds, places, "right") - 1
-        return sentences[place], numbers[known][bounds_of(per_word)[words.codes[places]][place] + step]
+        return (
+            sentences[place], numbers[known][bounds_of(per_word)[words.codes[places]][place] + step]
+        )
 
 
 class Bags(NamedTuple):
@@ -103,7 +109,7 @@ class SentenceModel:
 
     @classmethod
     def fit(cls, cues: list[str], penalties: np.ndarray, bags: Bags) -> "SentenceModel":
-        """Maximise the likelihood of the labels less an L1 penalty per cue, by projected Adam steps."""
+        """Maximise the labels' likelihood less an L1 penalty per cue, by projected Adam steps."""
         if not bags.is_toxic.any():
             return cls({}, 0.0)
         sentences, documents = len(bags.document_of_sentence), len(bags.is_toxic)
@@ -112,11 +118,17 @@ class SentenceModel:
         mean, square = np.zeros_like(parameters), np.zeros_like(parameters)
         for step in range(1, _STEPS + 1):
             leak = np.exp(parameters[-1])
-            evidence = np.bincount(bags.sentence_of_occurrence, parameters[bags.cue_of_occurrence], sentences)
+            evidence = np.bincount(
+                bags.sentence_of_occurrence, parameters[bags.cue_of_occurrence], sentences
+            )
             hazard = leak + np.bincount(bags.document_of_sentence, _hazard(evidence), documents)
-            by_hazard = bags.weights * np.where(bags.is_toxic, np.exp(-hazard) / np.expm1(-hazard), 1)
+            by_hazard = (
+                bags.weights * np.where(bags.is_toxic, np.exp(-hazard) / np.expm1(-hazard), 1)
+            )
             by_evidence = by_hazard[bags.document_of_sentence] / (1 + np.exp(-_BIAS - evidence))
-            by_weight = np.bincount(bags.cue_of_occurrence, by_evidence[bags.sentence_of_occurrence], len(cues))
+            by_weight = np.bincount(
+                bags.cue_of_occurrence, by_evidence[bags.sentence_of_occurrence], len(cues)
+            )
             gradient = np.append(by_weight + penalties, leak * by_hazard.sum() - 1)
 
             mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2

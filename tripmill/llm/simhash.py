@@ -29,19 +29,23 @@ class _Adders:
         self.layers: dict[int, dict[str, Column]] = defaultdict(dict)
 
     def count(self, offset: int, size: int) -> list[Column]:
-        """The planes, lowest digit first, for ``size`` words from ``offset`` words after the start."""
+        """The planes, lowest digit first, for ``size`` words from ``offset`` after the start."""
         if size == 1:
             return [F.coalesce(F.get(self._hashes, self._start + offset), F.lit(0).cast("long"))]
         if (offset, size) not in self._counts:
             head = 2 ** (size.bit_length() - 1) - 1
             [carry], planes = self.count(offset + size - 1, 1), []
-            for one, other in zip_longest(self.count(offset, head), self.count(offset + head, size - head - 1)):
+            for one, other in zip_longest(
+                self.count(offset, head), self.count(offset + head, size - head - 1)
+            ):
                 odd = one if other is None else one.bitwiseXOR(other)
                 planes.append(odd.bitwiseXOR(carry))
                 carry = odd.bitwiseAND(carry)
                 if other is not None:
                     carry = carry.bitwiseOR(one.bitwiseAND(other))
-            named = {f"votes_{offset}_{size}_{i}": plane for i, plane in enumerate([*planes, carry])}
+            named = {
+                f"votes_{offset}_{size}_{i}": plane for i, plane in enumerate([*planes, carry])
+            }
             self.layers[len(named)].update(named)
             self._counts[offset, size] = list(map(F.col, named))
         return self._counts[offset, size]
@@ -89,10 +93,12 @@ def block_keys(fingerprint: Column, size: Column | int) -> list[Column]:
 
 
 def keys_within(fingerprint: Column, size: Column, radius: int) -> Column:
-    """Keys that hold a block key of every fingerprint within ``radius`` bits (Norouzi et al., 2012).
+    """Keys that hold a block key of every fingerprint within ``radius`` bits.
 
-    Such a fingerprint differs in at most radius / BLOCKS bits of at least one block.
+    It differs in at most radius / BLOCKS bits of some block (Norouzi, Punjani and Fleet, 2012).
     """
     flips = F.lit([bits for bits in range(2**_BLOCK_BITS) if bits.bit_count() <= radius // BLOCKS])
     keys = F.array(*block_keys(fingerprint, size))
-    return F.flatten(F.transform(keys, lambda key: F.transform(flips, lambda bits: key.bitwiseXOR(bits))))
+    return F.flatten(
+        F.transform(keys, lambda key: F.transform(flips, lambda bits: key.bitwiseXOR(bits)))
+    )

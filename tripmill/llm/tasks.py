@@ -47,7 +47,11 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema:
 
 
 def map_groups(
-    rows: DataFrame, keys: list[str], function: Callable[[pa.Table], pa.Table], schema: str, tasks: int
+    rows: DataFrame,
+    keys: list[str],
+    function: Callable[[pa.Table], pa.Table],
+    schema: str,
+    tasks: int,
 ) -> DataFrame:
     """``applyInArrow`` on groups of bounded size, in at least ``tasks`` tasks.
 

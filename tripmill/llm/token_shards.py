@@ -48,8 +48,8 @@ def write_token_shards(
 
     A null or empty text gives only the end id, and a long one runs over as many sequences as it
     needs. Rows without a ``doc_id`` come first. Repeated rows and ids are all written, ordered by a
-    hash of their text. No documents give no shards. Unless ``shards`` is given, their number follows
-    the session's shuffle settings.
+    hash of their text. No documents give no shards. Unless ``shards`` is given, their number
+    follows the session's shuffle settings.
     """
     spark = documents.sparkSession
     folder = claim_folder(spark, folder)
@@ -61,7 +61,9 @@ def write_token_shards(
         F.spark_partition_id().alias("origin"),
     )
     order = ["doc_id", "tie", "origin"]
-    ranges = texts.repartitionByRange(shards, *order) if shards else texts.repartitionByRange(*order)
+    ranges = (
+        texts.repartitionByRange(shards, *order) if shards else texts.repartitionByRange(*order)
+    )
     write = partial(
         _write_shard,
         folder=folder,

@@ -1,8 +1,9 @@
-"""Scoring documents for toxicity and locating the offending sentences, by multiple-instance learning.
+"""Scoring toxicity and locating the offending sentences, by multiple-instance learning.
 
 Labels say only whether a document is toxic somewhere. Spark draws a bounded sample of the labelled
 documents, finds the cues that are far more frequent in the toxic ones, and reduces each document to
-the cues in its sentences. The noisy-or model is fitted to that. Scoring is one scan without a shuffle.
+the cues in its sentences. The noisy-or model is fitted to that. Scoring is one scan without a
+shuffle.
 """
 
 from functools import partial
@@ -29,11 +30,15 @@ PENALTY = 0.3
 THRESHOLD = 0.5
 
 
-def _sample(documents: DataFrame, labels: DataFrame, max_documents: int, max_bytes: int) -> DataFrame:
-    """Distinct labelled texts in the order of their hashes, each with the ``weight`` that it stands for."""
+def _sample(
+    documents: DataFrame, labels: DataFrame, max_documents: int, max_bytes: int
+) -> DataFrame:
+    """Distinct labelled texts, drawn by their hashes, with the ``weight`` that each stands for."""
     judged = labels.where(F.col("toxic").cast("int").isin(0, 1)).groupBy("doc_id")
     verdicts = judged.agg((F.max(F.col("toxic").cast("int")) == 1).alias("toxic"))
-    texts = documents.select("doc_id", F.col("text").cast("string"), F.xxhash64("text").alias("draw"))
+    texts = documents.select(
+        "doc_id", F.col("text").cast("string"), F.xxhash64("text").alias("draw")
+    )
     labelled = stored(
         texts.select("doc_id", "draw", F.zeroifnull(F.octet_length("text")).alias("size"))
         .distinct()
@@ -49,14 +54,20 @@ def _sample(documents: DataFrame, labels: DataFrame, max_documents: int, max_byt
         # These windows see no more than max_documents rows.
         within = first.withColumn("bytes", F.sum("size").over(Window.orderBy("draw")))
         weight = members.count() / F.count("*").over(Window.partitionBy())
-        return within.where(F.col("bytes") <= max_bytes).select("draw", "toxic", weight.alias("weight"))
+        return within.where(F.col("bytes") <= max_bytes).select(
+            "draw", "toxic", weight.alias("weight")
+        )
 
     chosen = F.broadcast(drawn(True).union(drawn(False)))
-    return texts.join(chosen, "draw").select("draw", "toxic", "weight", "text").dropDuplicates(["draw"])
+    return (
+        texts.join(chosen, "draw")
+        .select("draw", "toxic", "weight", "text")
+        .dropDuplicates(["draw"])
+    )
 
 
 def _count_cues(batches: Batches) -> Batches:
-    """Per cue, in how many toxic and clean documents each word with it occurs. The null cue is all words."""
+    """Per cue, the toxic and clean documents of the words with it. The null cue is in all words."""
     for batch in text_slices(batches):
         words = Words.of(batch["text"])
         documents = np.repeat(np.arange(batch.num_rows), np.diff(words.bounds))
@@ -70,7 +81,9 @@ def _count_cues(batches: Batches) -> Batches:
             per_word = np.bincount(held, minlength=len(words.vocabulary))
             per_cue = np.bincount(coded.indices.to_numpy(), per_word[word_of])
             counts[name] = np.append(per_cue, len(held)).astype(np.int64)
-        yield pa.record_batch({"cue": pa.concat_arrays([coded.dictionary, pa.nulls(1, pa.string())]), **counts})
+        yield pa.record_batch(
+            {"cue": pa.concat_arrays([coded.dictionary, pa.nulls(1, pa.string())]), **counts}
+        )
 
 
 def _telling_cues(sample: DataFrame, max_cues: int) -> dict[str, float]:
@@ -87,7 +100,9 @@ def _telling_cues(sample: DataFrame, max_cues: int) -> dict[str, float]:
         return F.zeroifnull(F.col(name) * F.log(F.col(name) / expected))
 
     is_enriched = F.col("toxic") / totals.toxic >= MIN_ENRICHMENT * F.col("clean") / totals.clean
-    rated = counts.where(is_enriched).select("cue", (surprise("toxic") + surprise("clean")).alias("evidence"))
+    rated = counts.where(is_enriched).select(
+        "cue", (surprise("toxic") + surprise("clean")).alias("evidence")
+    )
     best = rated.where(F.col("evidence") >= MIN_EVIDENCE).orderBy(F.desc("evidence"), "cue")
     return dict(best.limit(max_cues).collect())
 
@@ -99,13 +114,17 @@ def _reduce_to_cues(batches: Batches, cues: list[str]) -> Batches:
         bounds = np.searchsorted(sentence_of, sentences.bounds).astype(np.int32)
         reduced = batch.select(["draw", "toxic", "weight"])
         for name, values in {"sentences": sentence_of, "cues": cue_of}.items():
-            reduced = reduced.append_column(name, pa.ListArray.from_arrays(bounds, values.astype(np.int32)))
+            reduced = reduced.append_column(
+                name, pa.ListArray.from_arrays(bounds, values.astype(np.int32))
+            )
         yield reduced
 
 
 def _collect_bags(sample: DataFrame, cues: list[str]) -> Bags:
     schema = "draw long, toxic boolean, weight double, sentences array<int>, cues array<int>"
-    bags = map_batches(sample, partial(_reduce_to_cues, cues=cues), schema).toArrow().sort_by("draw")
+    bags = (
+        map_batches(sample, partial(_reduce_to_cues, cues=cues), schema).toArrow().sort_by("draw")
+    )
     sentences, cue_lists = bags["sentences"].combine_chunks(), bags["cues"].combine_chunks()
     places = sentences.value_parent_indices().to_numpy() << 32 | sentences.flatten().to_numpy()
     distinct, sentence_of = np.unique(places, return_inverse=True)
@@ -145,25 +164,31 @@ def _score(batches: Batches, model: SentenceModel) -> Batches:
         scores, sentence_scores = model.score(sentences)
         # In a document that is toxic only by the sum of its sentences, the worst of them offends.
         worst = np.maximum.reduceat(sentence_scores, sentences.bounds[:-1])
-        bars = np.where((scores >= THRESHOLD) & (worst > 0), np.minimum(worst, THRESHOLD), THRESHOLD)
+        bars = np.where(
+            (scores >= THRESHOLD) & (worst > 0), np.minimum(worst, THRESHOLD), THRESHOLD
+        )
         offending = np.flatnonzero(sentence_scores >= np.repeat(bars, np.diff(sentences.bounds)))
         found = pa.StructArray.from_arrays(
             [*sentences.spans(offending), sentence_scores[offending]], ["start", "end", "score"]
         )
-        listed = pa.ListArray.from_arrays(np.searchsorted(offending, sentences.bounds).astype(np.int32), found)
+        listed = pa.ListArray.from_arrays(
+            np.searchsorted(offending, sentences.bounds).astype(np.int32), found
+        )
         yield pa.record_batch({"doc_id": batch["doc_id"], "score": scores, "offending": listed})
 
 
 def score_toxicity(documents: DataFrame, model: SentenceModel) -> DataFrame:
-    """Per document: ``doc_id``, a ``score`` from 0 to 1, ``predicted`` and its ``offending`` sentences.
+    """Per document: ``doc_id``, a ``score`` of 0 to 1, ``predicted`` and ``offending`` sentences.
 
     ``predicted`` is 1 from a score of 0.5. Each offending sentence has its ``start`` and exclusive
-    ``end`` in code points, and its ``score``. A null or empty text gets the score of any text without
-    cues, and a long one is read whole. Every row comes back, also a repeated one or one with a null
-    id. No documents give no rows.
+    ``end`` in code points, and its ``score``. A null or empty text gets the score of any text
+    without cues, and a long one is read whole. Every row comes back, also a repeated one or one
+    with a null id. No documents give no rows.
     """
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    schema = "doc_id long, score double, offending array<struct<start: long, end: long, score: double>>"
+    schema = (
+        "doc_id long, score double, offending array<struct<start: long, end: long, score: double>>"
+    )
     return map_batches(texts, partial(_score, model=model), schema).select(
         "doc_id", "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"), "offending"
     )

@@ -33,9 +33,10 @@ _SEED = 42
 
 @dataclass(frozen=True)
 class RuleIndex:
-    """The files of a rule list. An entry lies in the file whose number is its digest modulo ``parts``.
+    """The files of a rule list. An entry's file is numbered by its digest modulo ``parts``.
 
-    There is an entry for each rule, and one for each host that lists the lengths of its rules' paths.
+    There is an entry for each rule, and one for each host that lists the lengths of its rules'
+    paths.
     """
 
     folder: str
@@ -52,13 +53,17 @@ class RuleIndex:
         for part, name in self.files.items():
             asked = np.flatnonzero(parts == part)
             if len(asked):
-                with open_file(SparkFiles.get(name) if self.is_copied else f"{self.folder}/{name}") as file:
+                with open_file(
+                    SparkFiles.get(name) if self.is_copied else f"{self.folder}/{name}"
+                ) as file:
                     entries = pa.ipc.open_file(file).get_batch(0)
                     found, rows = probe(entries, digests[asked], texts.take(asked))
                     yield from zip(asked[found].tolist(), entries[column].take(rows).to_pylist())
 
 
-def probe(entries: pa.RecordBatch, digests: np.ndarray, keys: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def probe(
+    entries: pa.RecordBatch, digests: np.ndarray, keys: pa.Array
+) -> tuple[np.ndarray, np.ndarray]:
     """Which of the keys are among entries that are sorted by ``digest``, and in which rows."""
     sorted_digests = entries["digest"].to_numpy(zero_copy_only=True)
     first = np.searchsorted(sorted_digests, digests, "left")
@@ -87,7 +92,9 @@ def build_rule_index(
         ascii_lower("host").alias("host"),
         or_empty("path").alias("path"),
         F.when(F.col("verdict") == ALLOW, ALLOW).otherwise(BLOCK).alias("verdict"),
-    ).where((F.col("host") != "") & ~F.contains("host", F.lit("/")) & F.col("path").rlike(r"\A(/|\z)"))
+    ).where(
+        (F.col("host") != "") & ~F.contains("host", F.lit("/")) & F.col("path").rlike(r"\A(/|\z)")
+    )
     of_rules = usable.select(F.concat("host", "path").alias("key"), "verdict")
     of_hosts = usable.select(F.col("host").alias("key"), F.length("path").alias("path_length"))
     entries = stored(
@@ -132,7 +139,9 @@ def _domains(host: str, longest: int) -> Iterator[str]:
 
 def _longest_rules(index: RuleIndex, hosts: list[str], paths: list[str]) -> pa.StructArray:
     domains = [
-        (row, domain) for row, host in enumerate(hosts) for domain in _domains(host, index.longest_host)
+        (row, domain)
+        for row, host in enumerate(hosts)
+        for domain in _domains(host, index.longest_host)
     ]
     candidates = []
     for position, path_lengths in index.look_up([domain for _, domain in domains], "path_lengths"):

@@ -263,7 +263,7 @@ def _in_bounded_lists(records: Iterable[dict]) -> Iterator[list[dict]]:
 
 
 def reassemble(records: DataFrame) -> DataFrame:
-    """One row per logical record of ``read_records``, with ``n_segments``, ``block`` and ``status``.
+    """One row per logical record of ``read_records``, with its whole ``block`` and a ``status``.
 
     Only segments are shuffled. A segment that was stored several times counts once, so no group is
     larger than its record.
@@ -295,5 +295,5 @@ def reassemble(records: DataFrame) -> DataFrame:
 
 
 def _concatenated(blocks: Column) -> Column:
-    """Binary values in a row. Casts to and from text keep all bytes, also those of cut characters."""
+    """Binary values in a row. Casts to and from text keep all bytes, valid UTF-8 or not."""
     return F.array_join(blocks.cast("array<string>"), "").cast("binary")

@@ -119,6 +119,7 @@ def test_stored_gold_equals_the_operators_and_keeps_nothing_of_an_earlier_run(sp
         "hourly_demand/pickup_date=2023-03-08",
         "driver_performance/pickup_date=2023-03-08",
         "surge_analysis",
+        "fare_counts/month_start=2023-03-01",
     }
 
 

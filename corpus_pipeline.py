@@ -1,9 +1,12 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes all that the one before it kept, and its result is stored as Parquet in the shared
-folder. All but the last return the columns of the documents.
+folder. All but the last return the columns that they are given, whatever their names. No stage
+minds a null id, language or source, every text is used whole, and no documents give no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmill.llm.decontamination import remove_contaminated
@@ -11,31 +14,47 @@ from tripmill.llm.near_duplicates import JaccardJoin
 from tripmill.llm.personal_data import mask_personal_data
 from tripmill.llm.quality import keep_good_documents
 from tripmill.llm.queries import packing_plan, read_table
+from tripmill.session import get_session
 from tripmill.sources.workspace import stored
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what fails the base rules, or is an outlier in its language and source."""
+    """Drop what fails the base rules, or is an outlier in its language and source.
+
+    Null and empty texts go. A value exactly on a limit passes, and repeated rows share their fate.
+    """
     return keep_good_documents(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group linked by 80% of their 5-word shingles."""
+    """Keep the first document of each group linked by 80% of their 5-word shingles.
+
+    Of repeated rows or ties for the smallest id, one stays. Null and empty texts all stay.
+    """
     return JaccardJoin(docs).deduplicated()
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the folder's benchmark."""
+    """Drop the documents that hold an item of the folder's benchmark.
+
+    Null and empty texts stay, and repeated rows share their fate.
+    """
     return remove_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mask_identifiers(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by the name of its kind."""
+    """Replace personal data by the name of its kind.
+
+    Every row stays, and null and empty texts stay as they are.
+    """
     return mask_personal_data(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of the remaining texts in a sequence of at most 2,048 tokens."""
+    """Place every piece of the remaining texts in a sequence of at most 2,048 tokens.
+
+    A null or empty text is one end token, and each of repeated rows is packed.
+    """
     return packing_plan(docs)
 
 
@@ -54,3 +73,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="a folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    arguments = parser.parse_args()
+    run(get_session("corpus-pipeline"), arguments.data).write.parquet(arguments.output)

@@ -36,6 +36,8 @@ PAGES = {
     f"<article><h1>Title</h1><div><div><div><div class=entry><p>{STORY}"
     "</div></div></div></div></article>": f"Title {STORY}",
     f"<table><tr><td class=menu>{NOISE}<td class=text>{STORY}<td>Hi</table>": STORY,
+    "<div><a>x</a> | <a>y</a> | <a>z</a></div><p>See <a>1</a>, <a>2</a>, <a>3</a>": "See 1, 2, 3",
+    "<article><p>Sources<ul><li><a>x</a><li><a>y</a><li><a>z</a></ul></article>": "Sources x y z",
     "<div>" * 20_000 + "deep" + "</span>" * 20_000: "deep",
     "<p>x &#" + "9" * 5_000 + ";" + "<a " * 50_000: "x \ufffd",
     "<article>" + f"<p>{STORY}" * 3_000: " ".join([STORY] * 3_000),

@@ -44,6 +44,10 @@ _HEADLINE_BONUS = 1.3
 _ARTICLE_WORD_BONUS = 1.15
 _PATH_STEPS = 8
 
+# An element with this many links and nothing but separators between them is a menu.
+_MENU_LINKS = 3
+_SEPARATORS = " \t\r\n\xa0|/,·•»›>-–—"
+
 _MARKUP = re.compile(
     rf"""<!--.*?(?:-->|\Z)
     | <(?P<raw>{"|".join(_RAW)})(?=[\s/>]).*?(?:</(?P=raw)\s*+>|\Z)
@@ -104,6 +108,7 @@ class Element:
     bonus: float = 1.0
     article: "Element | None" = None
     weight: float = 0.0
+    links: int = 0
     has_headline: bool = False
 
     @property
@@ -169,7 +174,7 @@ class Page:
             if "&" in text:
                 text = html.unescape(_LONG_REFERENCE.sub(r"&#\1", text))
             self._pieces.append(text)
-            self._unlinked += 0 if self._depths["a"] else len(text.strip())
+            self._unlinked += 0 if self._depths["a"] else len(text.strip(_SEPARATORS))
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
@@ -189,6 +194,7 @@ class Page:
         if tag in _VOID or (attributes.endswith("/") and (tag == "svg" or self._depths["svg"])):
             return
         element, kind = self._open[-1][1], _kind_of(tag, attributes)
+        element.links += tag == "a"
         # An element within a line needs a place of its own only to hide its text.
         if tag not in _INLINE or kind.is_furniture:
             article = element if element.tag == "article" else element.article
@@ -227,4 +233,7 @@ class Page:
                 owner.has_headline |= owner.tag == "h1"
         for element in reversed(children):
             element.parent.weight += element.weight * element.decay
+            element.parent.links += element.links
             element.parent.has_headline |= element.has_headline
+            is_menu = element.links >= _MENU_LINKS and not (element.weight or element.article)
+            element.is_furniture |= is_menu

@@ -41,7 +41,7 @@ def test_fingerprints_are_bitwise_majorities(spark):
     rows = spark.createDataFrame([(hashes,)], "hashes array<long>")
     found = simhash.sliding_fingerprints(rows, simhash.WINDOW_SIZES).drop("hashes")
     expected = [
-        (start, *(majority(start, size) for size in simhash.WINDOW_SIZES)) for start in range(86)
+        (start, *(majority(start, size) for size in simhash.WINDOW_SIZES)) for start in range(88)
     ]
     assert rows_of(found) == expected
 
@@ -113,6 +113,14 @@ def test_edits_lower_the_similarity_and_a_shared_template_weighs_little(spark):
     )
 
 
+def test_most_passages_with_a_changed_word_are_found(spark):
+    items = [words(56, seed) for seed in range(100)]
+    texts = [[*item[:25], "changed", *item[26:]] for item in items]
+    benchmark = benchmark_of(spark, enumerate(map(" ".join, items)))
+    found = flag_contaminated(documents_of(spark, numbered(map(" ".join, texts))), benchmark)
+    assert found.where("item_id = doc_id").count() >= 85
+
+
 def test_empty_tables(spark):
     documents, benchmark = (
         documents_of(spark, numbered([prose(9, 1)])), benchmark_of(spark, [(1, prose(9, 1))])

@@ -6,6 +6,9 @@ by block, which finds all that lie within a Hamming radius of an item's. Each hi
 item would begin. The passage there, exactly as long as the item, is then compared with it by the
 weighted Jaccard similarity of their word shingles.
 
+The features of a fingerprint are pairs of neighbouring words. With single words, all windows that
+are full of "the" and "of" would lie close together, and hits would grow with the benchmark.
+
 Documents are never shuffled. The index is broadcast, in several parts and passes if it is large.
 """
 
@@ -16,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.llm import simhash
-from tripmill.llm.expressions import computed_once, or_empty, shingle_hashes, text_key, word_hashes
+from tripmill.llm.expressions import computed_once, or_empty, shingle_hashes, text_key
 from tripmill.llm.rows import join_findings, without
 from tripmill.operators.joins import broadcast_if_small, join_group_figures
 from tripmill.sources.workspace import stored
@@ -24,31 +27,33 @@ from tripmill.sources.workspace import stored
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 RADIUS = 7
-INDEX_ROWS_PER_PASS = 500_000
+# About 100 MB as a broadcast, or 10,000 items of 40 words.
+INDEX_ROWS_PER_PASS = 2_000_000
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 
 
 def _hashes(text: str) -> Column:
+    """A hash of each pair of neighbouring words. A shingle of n words is a run of n - 1 of them."""
     words = F.regexp_extract_all(F.lower(or_empty(text)), F.lit(_WORD), 0)
-    return word_hashes(words)
+    return shingle_hashes(words, 2)
 
 
-def _distinct_items(benchmark: DataFrame) -> DataFrame:
-    """Per ``item``: its smallest ``item_id``, word ``hashes`` and window ``size``."""
+def _distinct_items(benchmark: DataFrame, width: int) -> DataFrame:
+    """Per ``item``: its smallest ``item_id``, its ``hashes`` and window ``size``."""
     fitting = F.filter(F.lit(list(simhash.WINDOW_SIZES)), lambda size: size <= F.size("hashes"))
     return (
         benchmark.groupBy(_hashes("text").alias("hashes"))
         .agg(F.min(F.col("item_id").cast("long")).alias("item_id"))
         .withColumns({"item": F.monotonically_increasing_id(), "size": F.array_max(fitting)})
-        .where(F.col("size").isNotNull())
+        .where(F.col("size").isNotNull() & (F.size("hashes") >= width))
     )
 
 
 def _index(items: DataFrame, sizes: Sequence[int], radius: int) -> DataFrame:
-    """The keys of each item's first and last window, and of half-overlapping ones between them."""
+    """The keys of each item's first and last window, and of overlapping ones between them."""
     start, size, last = F.col("start"), F.col("size"), F.size("hashes") - F.col("size")
-    is_indexed = (start == last) | ((start < last) & (start % F.ceil(size / 2) == 0))
+    is_indexed = (start == last) | ((start < last) & (start % F.ceil(size / 4) == 0))
     return (
         simhash.sliding_fingerprints(items, sizes)
         .where(is_indexed)
@@ -132,15 +137,14 @@ def _leaks(
     shingle_words: int = SHINGLE_WORDS,
 ) -> DataFrame:
     """Per ``key`` of a contaminated text: its ``n_items`` and the ``closest`` of them."""
-    items = stored(_distinct_items(benchmark), "benchmark-items")
+    width = shingle_words - 1
+    items = stored(_distinct_items(benchmark, width), "benchmark-items")
     sizes = sorted(size for (size,) in items.select("size").distinct().collect())
     sizes = sizes or simhash.WINDOW_SIZES[:1]
     index = stored(_index(items, sizes, radius), "benchmark-index")
-    weighted = broadcast_if_small(
-        stored(_weighted_shingles(items, shingle_words), "benchmark-shingles")
-    )
+    weighted = broadcast_if_small(stored(_weighted_shingles(items, width), "benchmark-shingles"))
 
-    found = F.array_distinct(shingle_hashes(F.col("passage"), shingle_words))
+    found = F.array_distinct(shingle_hashes(F.col("passage"), width))
     match = F.struct((-F.col("similarity")).alias("rank"), "item_id", "first_word", "similarity")
     return (
         _candidates(documents, index, sizes, radius)
@@ -162,11 +166,11 @@ def flag_contaminated(documents: DataFrame, benchmark: DataFrame, **options) ->
 
     ``item_id``, ``first_word`` and ``similarity`` describe the closest match; of equal ones, that
     with the smallest item id and then the earliest. ``benchmark`` has an ``item_id`` and a
-    ``text``. The options are ``threshold``, ``radius`` and ``shingle_words``.
+    ``text``. The options are ``threshold``, ``radius`` and ``shingle_words``, which is at least 2.
 
     Case and punctuation are ignored. A verbatim item is always found, anywhere in a text of any
-    length. An edited one is found if one of its windows stays within the radius. Items of under
-    five words, null ones included, are no evidence and match nothing, and repeated items count
+    length. An edited one is found if one of its windows stays within the radius. Items shorter
+    than a shingle, null ones included, are no evidence and match nothing, and repeated items count
     once. A null or empty text is clean. Every row comes back, also a repeated one or one with a
     null id. With no items all documents are clean, and no documents give no rows.
     """

@@ -68,14 +68,14 @@ def word_hashes(words: Column | str) -> Column:
     return F.transform(words, lambda word: F.xxhash64(word))
 
 
-def shingle_hashes(hashes: Column, width: int) -> Column:
-    """A hash of each run of ``width`` word hashes, in order. Fewer words make one shorter run."""
+def shingle_hashes(values: Column, width: int) -> Column:
+    """A hash of each run of ``width`` words or hashes, in order. Fewer make one shorter run."""
 
-    def of_runs(words: Column) -> Column:
-        firsts = F.slice(words, 1, F.greatest(F.size(words) - (width - 1), F.lit(1)))
-        return F.transform(
-            firsts,
-            lambda first, i: F.xxhash64(first, *(F.get(words, i + k) for k in range(1, width))),
-        )
+    def of_runs(array: Column) -> Column:
+        def of_run(first: Column, i: Column) -> Column:
+            return F.xxhash64(first, *(F.get(array, i + step) for step in range(1, width)))
+
+        firsts = F.slice(array, 1, F.greatest(F.size(array) - (width - 1), F.lit(1)))
+        return F.transform(firsts, of_run)
 
-    return let(hashes, of_runs)
+    return let(values, of_runs)

@@ -1,8 +1,8 @@
-"""SimHash fingerprints of sliding word windows, and multi-index keys to search them.
+"""SimHash fingerprints of sliding windows, and multi-index keys to search them.
 
-Bit i of a fingerprint is the majority of bit i among the hashes of the window's words (Charikar,
+Bit i of a fingerprint is the majority of bit i among the hashes in the window (Charikar,
 2002). All 64 votes are counted at once: a count is kept as bit planes, one long for each binary
-digit, and planes are added by the logic of full adders. That is about five operations per word, all
+digit, and planes are added by the logic of full adders. That is about five operations per hash, all
 in generated code, and a larger window reuses the count of the smaller one that it begins with.
 """
 
@@ -14,14 +14,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The sizes that the adders count. They are odd, so votes never tie.
-WINDOW_SIZES = (5, 7, 11, 15, 23, 31, 47, 63)
+WINDOW_SIZES = (3, 5, 7, 11, 15, 23, 31, 47, 63)
 
 BLOCKS = 4
 _BLOCK_BITS = 64 // BLOCKS
 
 
 class _Adders:
-    """The columns that count the votes of runs of words, in layers that build on each other."""
+    """The columns that count the votes of runs of hashes, in layers that build on each other."""
 
     def __init__(self, hashes: Column, start: Column) -> None:
         self._hashes, self._start = hashes, start
@@ -29,7 +29,7 @@ class _Adders:
         self.layers: dict[int, dict[str, Column]] = defaultdict(dict)
 
     def count(self, offset: int, size: int) -> list[Column]:
-        """The planes, lowest digit first, for ``size`` words from ``offset`` after the start."""
+        """The planes, lowest digit first, for ``size`` hashes from ``offset`` after the start."""
         if size == 1:
             return [F.coalesce(F.get(self._hashes, self._start + offset), F.lit(0).cast("long"))]
         if (offset, size) not in self._counts:
@@ -51,7 +51,7 @@ class _Adders:
         return self._counts[offset, size]
 
     def majority(self, size: int) -> Column:
-        """The bits that over half of the first ``size`` words have."""
+        """The bits that over half of the first ``size`` hashes have."""
         needed, enough = size // 2 + 1, F.lit(-1).cast("long")
         for digit, plane in enumerate(self.count(0, size)):
             enough = plane.bitwiseAND(enough) if needed >> digit & 1 else plane.bitwiseOR(enough)
@@ -59,9 +59,9 @@ class _Adders:
 
 
 def sliding_fingerprints(rows: DataFrame, sizes: Sequence[int]) -> DataFrame:
-    """A row for each ``start`` in the word ``hashes`` of a row, with a fingerprint for each size.
+    """A row for each ``start`` in the ``hashes`` of a row, with a fingerprint for each size.
 
-    Words beyond the end of a text vote against every bit.
+    Places beyond the last hash vote against every bit.
     """
     starts = F.sequence(F.lit(0), F.greatest(F.size("hashes") - min(sizes), F.lit(0)))
     windows = rows.withColumn("start", F.explode(starts))

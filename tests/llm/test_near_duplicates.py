@@ -131,7 +131,7 @@ def test_a_signature_in_a_third_of_all_sets_overloads_no_block():
     for _ in range(200):
         signatures = chance.integers(2**64, size=900, dtype=np.uint64)
         signatures[::3] = 7
-        loads.update(shared_signatures._blocks_of(signatures, 20).tolist())
+        loads.update(shared_signatures._routes(signatures, 20)[1].tolist())
     assert max(loads.values()) < 1.5 * loads.total() / 20
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmill.operators.joins import join_group_figures
+from tripmill.llm.rows import join_sliced
 from tripmill.sources.workspace import stored
 
 
@@ -45,5 +45,5 @@ def _choices(edges: DataFrame, round_number: int) -> DataFrame:
 
 def _renamed(rows: DataFrame, column: str, choices: DataFrame) -> DataFrame:
     names = choices.select(F.col("node").alias(column), F.col("component").alias("name"), F.col("degree").alias("uses"))
-    joined = join_group_figures(rows, names, [column], size="uses", how="left")
+    joined = join_sliced(rows, names, [column], size="uses", how="left")
     return joined.withColumn(column, F.coalesce("name", column)).select(*rows.columns)

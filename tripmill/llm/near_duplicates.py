@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from tripmill.llm.components import connected_components
 from tripmill.llm.expressions import or_empty, text_key
 from tripmill.llm.partenum import PartEnum, overlaps, shingle_sets
-from tripmill.llm.rows import join_findings, without
-from tripmill.llm.shared_signatures import set_key, shared_signatures
+from tripmill.llm.rows import join_findings, join_sliced, without
+from tripmill.llm.shared_signatures import set_key, shared_signatures, tag_of
 from tripmill.llm.tasks import Batches, map_batches, map_groups, text_slices
 from tripmill.operators.joins import join_group_figures
 from tripmill.sources.workspace import stored
@@ -77,7 +77,8 @@ class JaccardJoin:
         )
         [total] = self._members.agg(F.sum("n_shingles")).first()
         sharing = shared_signatures(documents, shingle_words, self._scheme, total or 0)
-        numbered = sharing.join(self._sets, "key").withColumn("node", F.monotonically_increasing_id())
+        candidates = sharing.join(self._sets.select("*", tag_of("key")), "tag").drop("tag")
+        numbered = candidates.withColumn("node", F.monotonically_increasing_id())
         self._nodes = stored(numbered, "candidate-sets")
 
     def groups(self) -> DataFrame:
@@ -132,7 +133,7 @@ class JaccardJoin:
         counted = held.groupBy("signature").agg(F.count("*").alias("holders"), F.min("node").alias("first"))
         rarest = F.slice("ranked", 1, F.size("ranked") - F.col("needed") + 1)
         return (
-            join_group_figures(held, counted.where(F.col("holders") > 1), ["signature"], size="holders")
+            join_sliced(held, counted.where(F.col("holders") > 1), ["signature"], size="holders")
             .groupBy("node", "n_shingles", "band", "needed")
             .agg(F.sort_array(F.collect_list(F.struct("holders", "signature", "first"))).alias("ranked"))
             .where(F.size("ranked") >= F.col("needed"))
@@ -155,7 +156,7 @@ class JaccardJoin:
 
         held = tiled.select("node", "tile", F.explode("signatures").alias("signature"))
         spread = held.groupBy("signature").agg(F.collect_set("tile").alias("meets"), F.count("*").alias("holders"))
-        away = join_group_figures(held, spread.where(F.size("meets") > 1), ["signature"], size="holders")
+        away = join_sliced(held, spread.where(F.size("meets") > 1), ["signature"], size="holders")
         return (
             tiled.select("node", "tile", F.array("tile").alias("meets"))
             .union(away.select("node", "tile", "meets"))
@@ -194,14 +195,14 @@ class JaccardJoin:
             "linked-sets",
         )
         heads = linked.groupBy("component").agg(F.min("leader").alias("head"), F.count("*").alias("sets"))
-        headed = join_group_figures(linked, heads, ["component"], size="sets")
+        headed = join_sliced(linked, heads, ["component"], size="sets")
         findings = self._sets.join(headed.select("key", "links", "head"), "key", "left").select(
             "key",
             "copies",
             F.coalesce("head", "leader").alias("leader"),
             (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links"),
         )
-        return join_group_figures(
+        return join_sliced(
             self._members, findings.where(F.col("n_links") > 0), ["key"], size="copies", how="left"
         )
 

@@ -6,6 +6,13 @@ from pyspark.sql import functions as F
 from tripmill.operators.joins import join_group_figures
 
 
+def join_sliced(
+    rows: DataFrame, groups: DataFrame, keys: list[str], size: str, how: str = "inner"
+) -> DataFrame:
+    """``join_group_figures`` by shuffle at any size, for fingerprints and links of the whole corpus."""
+    return join_group_figures(rows, groups, keys, size, broadcast_limit=0, how=how)
+
+
 def join_findings(rows: DataFrame, key: Column, findings: DataFrame, how: str) -> DataFrame:
     """Join ``rows``, packed into the struct ``row`` so that no names clash, to their findings.
 

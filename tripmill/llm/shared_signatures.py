@@ -1,7 +1,11 @@
 """Finding the sets that share enough signatures with others to have a similar partner at all.
 
 A corpus has about as many signatures as words, and nearly all occur once. They are therefore
-shuffled as packed arrays, in blocks by their hash, and only those that several sets hold become rows.
+shuffled as packed arrays of twelve bytes each, in blocks by their hash, and only those that several
+sets hold become rows. Four of the bytes tell a signature from the others of its block. Eight name
+its holder: a tag of the set, the band, and how many signatures a partner shares with it there.
+
+Sets with the same tag get each other's signatures as well, which adds candidates but loses none.
 """
 
 from functools import partial
@@ -9,7 +13,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -18,9 +22,12 @@ from tripmill.llm.tasks import Batches, bounds_of, map_batches, map_groups, spre
 
 SHINGLES_PER_BLOCK = 2_000_000
 
-# A set in one of its bands, with the number of signatures that a partner shares with it there.
-_HOLDER = np.dtype([("key", "V16"), ("band", "<i4"), ("needed", "<i4")])
-_PACKED = pa.schema({"block": pa.int64(), **dict.fromkeys(["holders", "counts", "signatures"], pa.binary())})
+_TAG_BYTES = 5
+_BAND_BITS = 8
+_NEEDED_BITS = 16
+_PACKED = pa.schema(
+    {"route": pa.int64(), "block": pa.int64(), "holders": pa.binary(), "signatures": pa.binary()}
+)
 
 
 def set_key(shingles: np.ndarray) -> bytes:
@@ -28,94 +35,100 @@ def set_key(shingles: np.ndarray) -> bytes:
     return xxh3_128_digest(shingles)
 
 
+def tag_of(key: str) -> Column:
+    """The first bytes of a set's key, as a number."""
+    return F.conv(F.hex(F.substring(key, 1, _TAG_BYTES)), 16, 10).cast("long").alias("tag")
+
+
 def shared_signatures(
     documents: DataFrame, width: int, scheme: PartEnum, total_shingles: int
 ) -> DataFrame:
-    """Per ``key`` of a set that may have a partner: the ``bands`` in which it may.
+    """Per ``tag`` of a set that may have a partner: the ``bands`` in which it may.
 
     Each has its ``signatures`` that other sets hold too, at least as many as ``needed``.
     """
-    blocks = max(total_shingles // SHINGLES_PER_BLOCK, documents.sparkSession.sparkContext.defaultParallelism)
+    cores = documents.sparkSession.sparkContext.defaultParallelism
+    blocks = max(total_shingles // SHINGLES_PER_BLOCK, cores)
     packed = map_batches(
         documents.select(F.col("text").cast("string")),
         partial(_pack, width=width, scheme=scheme, blocks=blocks),
-        "block long, holders binary, counts binary, signatures binary",
+        "route long, block long, holders binary, signatures binary",
     )
-    schema = "key binary, band int, needed int, signatures array<long>"
+    holder = F.col("holder")
+    band = F.shiftright(holder, _NEEDED_BITS).bitwiseAND(2**_BAND_BITS - 1).alias("band")
+    needed = holder.bitwiseAND(2**_NEEDED_BITS - 1)
     return (
-        map_groups(packed, ["block"], _keep_shared, schema, tasks=blocks)
-        .groupBy("key", "band", "needed")
+        map_groups(packed, ["route"], _keep_shared, "holder long, signatures array<long>", blocks)
+        .groupBy(holder)
         .agg(F.array_distinct(F.flatten(F.collect_set("signatures"))).alias("signatures"))
-        .where(F.size("signatures") >= F.col("needed"))
-        .groupBy("key")
-        .agg(F.collect_list(F.struct("band", "needed", "signatures")).alias("bands"))
+        .where(F.size("signatures") >= needed)
+        .groupBy(F.shiftrightunsigned(holder, _BAND_BITS + _NEEDED_BITS).alias("tag"))
+        .agg(F.collect_list(F.struct(band, needed.alias("needed"), "signatures")).alias("bands"))
     )
 
 
+def _signed(by_key: dict[bytes, np.ndarray], scheme: PartEnum) -> tuple[np.ndarray, np.ndarray]:
+    """All signatures of some distinct sets, and the holder of each."""
+    sets = list(by_key.values())
+    sizes = np.array(list(map(len, sets)))
+    tags = np.array([int.from_bytes(key[:_TAG_BYTES]) for key in by_key])
+    banded, bands = scheme.bands(sizes)
+    # Asking for fewer shared signatures than are certain is always safe.
+    needed = np.minimum(scheme.shared_at_least(sizes[banded], bands), 2**_NEEDED_BITS - 1)
+    holders = (tags[banded] << _BAND_BITS | bands) << _NEEDED_BITS | needed
+    signatures, held_by = scheme.signatures([sets[i] for i in banded], bands)
+    return signatures, holders[held_by]
+
+
 def _pack(batches: Batches, width: int, scheme: PartEnum, blocks: int) -> Batches:
     for batch in text_slices(batches):
-        by_key = {set_key(found): found for found in shingle_sets(batch["text"], width) if len(found)}
+        by_key = {set_key(held): held for held in shingle_sets(batch["text"], width) if len(held)}
         if not by_key:
             continue
-        sets = list(by_key.values())
-        sizes = np.array(list(map(len, sets)))
-        banded, bands = scheme.bands(sizes)
-        holders = np.empty(len(bands), _HOLDER)
-        holders["key"] = np.frombuffer(b"".join(by_key), "V16")[banded]
-        holders["band"], holders["needed"] = bands, scheme.shared_at_least(sizes[banded], bands)
-        signatures, held_by = scheme.signatures([sets[i] for i in banded], bands)
-
-        block_of = _blocks_of(signatures, blocks)
-        order = np.argsort(block_of, kind="stable")
+        signatures, holders = _signed(by_key, scheme)
+        own_blocks, routes = _routes(signatures, blocks)
+        order = np.lexsort([own_blocks, routes])
+        parcels = routes[order].astype(np.int64) * blocks + own_blocks[order]
         rows = []
-        for start, end in pairwise(bounds_of(run_lengths(block_of[order]))):
+        for start, end in pairwise(bounds_of(run_lengths(parcels))):
             chosen = order[start:end]
-            counts = run_lengths(held_by[chosen])
-            present = holders[held_by[chosen[bounds_of(counts)[:-1]]]]
-            arrays = present, counts.astype("<i4"), signatures[chosen]
-            rows.append((int(block_of[chosen[0]]), *(array.tobytes() for array in arrays)))
+            content = holders[chosen].tobytes(), signatures[chosen].astype(np.uint32).tobytes()
+            rows.append((*divmod(int(parcels[start]), blocks), *content))
         yield pa.record_batch(list(map(list, zip(*rows))), _PACKED)
 
 
-def _blocks_of(signatures: np.ndarray, blocks: int) -> np.ndarray:
-    """The block for each signature of one batch, such that a frequent one overloads none.
+def _routes(signatures: np.ndarray, blocks: int) -> tuple[np.ndarray, np.ndarray]:
+    """The block of each signature of a batch, and where to send it so that none is overloaded.
 
     Two holders go to the signature's own block, to show all others there that it is shared. If at
-    least two more are left, they show that to each other, and go to a block that varies by batch.
+    least two more are left, they show that to each other, and go to a place that varies by batch.
     """
+    own_blocks = (signatures >> 32) % np.uint64(blocks)
     order = np.argsort(signatures)
     holders = run_lengths(signatures[order])
     run, place = spread_runs(holders)
-    addresses = signatures.copy()
-    addresses[order[(place >= 2) & (holders[run] >= 4)]] ^= signatures.sum()
-    return (addresses % np.uint64(blocks)).astype(np.min_scalar_type(blocks))
+    routes = own_blocks.copy()
+    routes[order[(place >= 2) & (holders[run] >= 4)]] += signatures.sum() >> 32
+    small = np.min_scalar_type(blocks)
+    return own_blocks.astype(small), (routes % np.uint64(blocks)).astype(small)
 
 
-def _keep_shared(block: pa.Table) -> pa.Table:
-    def unpacked(column: str, kind: np.dtype | str) -> np.ndarray:
-        return np.frombuffer(b"".join(block[column].to_pylist()), kind)
+def _keep_shared(parcels: pa.Table) -> pa.Table:
+    def unpacked(column: str, kind: type) -> np.ndarray:
+        return np.frombuffer(b"".join(parcels[column].to_pylist()), kind)
 
-    # Copies of a text in different batches are one holder.
-    listed = pa.array(unpacked("holders", f"S{_HOLDER.itemsize}"), pa.binary(_HOLDER.itemsize))
-    coded = listed.dictionary_encode()
-    holders = np.frombuffer(coded.dictionary.buffers()[1], _HOLDER, len(coded.dictionary))
-    signatures = unpacked("signatures", "<i8")
+    sizes = [len(content) // 4 for content in parcels["signatures"].to_pylist()]
+    signatures = np.repeat(parcels["block"].to_numpy() << 32, sizes)
+    signatures |= unpacked("signatures", np.uint32)
     order = np.argsort(signatures)
-    signatures = signatures[order]
-    held_by = np.repeat(coded.indices.to_numpy(), unpacked("counts", "<i4"))[order]
+    signatures, holders = signatures[order], unpacked("holders", np.int64)[order]
 
     lengths = run_lengths(signatures)
     starts = bounds_of(lengths)[:-1]
-    is_shared = np.minimum.reduceat(held_by, starts) < np.maximum.reduceat(held_by, starts)
+    # Copies of a text in different batches are one holder, and share nothing.
+    is_shared = np.minimum.reduceat(holders, starts) < np.maximum.reduceat(holders, starts)
     shared = np.flatnonzero(np.repeat(is_shared, lengths))
-    shared = shared[np.argsort(held_by[shared], kind="stable")]
-    bounds = bounds_of(run_lengths(held_by[shared]))
-    sharing = holders[held_by[shared[bounds[:-1]]]]
-    return pa.table(
-        {
-            "key": pa.array(sharing["key"].tolist(), pa.binary()),
-            "band": sharing["band"],
-            "needed": sharing["needed"],
-            "signatures": pa.ListArray.from_arrays(bounds.astype(np.int32), signatures[shared]),
-        }
-    )
+    shared = shared[np.argsort(holders[shared], kind="stable")]
+    bounds = bounds_of(run_lengths(holders[shared]))
+    listed = pa.ListArray.from_arrays(bounds.astype(np.int32), signatures[shared])
+    return pa.table({"holder": holders[shared[bounds[:-1]]], "signatures": listed})

@@ -20,7 +20,7 @@ from xxhash import xxh3_128_digest
 from tripmill.llm.partenum import PartEnum, run_lengths, shingle_sets
 from tripmill.llm.tasks import Batches, bounds_of, map_batches, map_groups, spread_runs, text_slices
 
-SHINGLES_PER_BLOCK = 2_000_000
+SHINGLES_PER_BLOCK = 1_000_000
 
 _TAG_BYTES = 5
 _BAND_BITS = 8

@@ -23,14 +23,21 @@ from tripmill.sources.workspace import new_work_folder
 Batches = Iterator[pa.RecordBatch]
 
 # Arrays per word take many times the room of the text, so tasks work on this much text at a time.
-SLICE_BYTES = 4 * 2**20
+SLICE_BYTES = 2 * 2**20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PACKAGE = Path(__file__).resolve().parents[1]
 
 
 @cache
-def ship_package(spark: SparkSession) -> None:
-    """Let the executors import this package, whether or not it is installed there."""
+def prepare_session(spark: SparkSession) -> None:
+    """Let the executors import this package, and send them small batches unless told otherwise.
+
+    A batch is held several times outside the heap, by the JVM and by Python, where Spark does not
+    account for it.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, SLICE_BYTES)
     archive = io.BytesIO()
     with zipfile.ZipFile(archive, "w") as zipped:
         for module in _PACKAGE.rglob("*.py"):
@@ -42,8 +49,14 @@ def ship_package(spark: SparkSession) -> None:
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` with a function of this package."""
-    ship_package(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+
+    def run_and_release(batches: Batches) -> Batches:
+        yield from function(batches)
+        # The worker lives on, and its next task may need the room for something else.
+        pa.default_memory_pool().release_unused()
+
+    prepare_session(rows.sparkSession)
+    return rows.mapInArrow(run_and_release, schema)
 
 
 def map_groups(
@@ -58,7 +71,7 @@ def map_groups(
     Spark would size the tasks by their bytes, which say little about the work in these groups.
     """
     spark = rows.sparkSession
-    ship_package(spark)
+    prepare_session(spark)
     spread = rows.repartition(max(tasks, spark.sparkContext.defaultParallelism), *keys)
     return spread.groupBy(*keys).applyInArrow(lambda group: function(group), schema)
 

@@ -10,7 +10,16 @@ import numpy as np
 import pytest
 
 from tests.comparison import assert_same_rows, rows_of
-from tests.llm.corpus import ODD_DOCUMENTS, document, documents_of, numbered, prose, stored_rows, with_extras, words
+from tests.llm.corpus import (
+    ODD_DOCUMENTS,
+    document,
+    documents_of,
+    numbered,
+    prose,
+    stored_rows,
+    with_extras,
+    words,
+)
 from tripmill.llm import near_duplicates, queries, shared_signatures
 from tripmill.llm.components import connected_components
 from tripmill.llm.near_duplicates import JaccardJoin
@@ -19,7 +28,9 @@ from tripmill.llm.partenum import PartEnum, overlaps
 
 def shingles(text: str | None, width: int) -> frozenset:
     found = re.findall(rb"[^ \t-\r]+", (text or "").encode().lower())
-    return frozenset(tuple(found[i : i + width]) for i in range(max(len(found) - width + 1, 1)) if found)
+    return frozenset(
+        tuple(found[i : i + width]) for i in range(max(len(found) - width + 1, 1)) if found
+    )
 
 
 class AllPairs:
@@ -31,9 +42,15 @@ class AllPairs:
         for position, held in enumerate(self.sets):
             for shingle in held:
                 holders[shingle].append(position)
-        shared = Counter(pair for positions in holders.values() for pair in combinations(positions, 2))
+        shared = Counter(
+            pair for positions in holders.values() for pair in combinations(positions, 2)
+        )
         unions = {(a, b): len(self.sets[a]) + len(self.sets[b]) - n for (a, b), n in shared.items()}
-        self.links = {pair: n / unions[pair] for pair, n in shared.items() if 100 * n >= percent * unions[pair]}
+        self.links = {
+            pair: n / unions[pair]
+            for pair, n in shared.items()
+            if 100 * n >= percent * unions[pair]
+        }
         self.group_of = [{position} for position in range(len(rows))]
         for a, b in self.links:
             if self.group_of[a] is not self.group_of[b]:
@@ -42,7 +59,10 @@ class AllPairs:
                     self.group_of[position] = merged
 
     def leader(self, positions) -> int:
-        return min(positions, key=lambda position: (self.ids[position] is None, self.ids[position] or 0, position))
+        return min(
+            positions,
+            key=lambda position: (self.ids[position] is None, self.ids[position] or 0, position),
+        )
 
     def groups(self) -> list[tuple]:
         degrees = Counter(position for pair in self.links for position in pair)
@@ -64,10 +84,19 @@ def crowded_corpus() -> list[tuple]:
     chain, passage = words(400, "chain"), prose(70, "shared passage")
     texts = [
         *(edited(words(150, "crowd"), seed % 5, seed) for seed in range(150)),
-        *(edited(words(size, size), size // 60 + seed % 3, seed) for size in range(3, 400, 9) for seed in range(3)),
+        *(
+            edited(words(size, size), size // 60 + seed % 3, seed)
+            for size in range(3, 400, 9)
+            for seed in range(3)
+        ),
         *(" ".join(chain[start : start + 100]) for start in range(300, -1, -10)),
         *(f"{passage} {prose(seed, seed)}" for seed in range(60)),
-        *[prose(44, "on the limit"), prose(54, "on the limit"), prose(43, "under"), prose(54, "under")],
+        *[
+            prose(44, "on the limit"),
+            prose(54, "on the limit"),
+            prose(43, "under"),
+            prose(54, "under"),
+        ],
         *["Two words", "two\tWORDS", "two words more", "É", "é", "", "", None],
         prose(59_000, "long"),
     ]
@@ -87,9 +116,14 @@ def test_crowds_chains_and_odd_rows_in_small_tiles_equal_all_pairs(spark, monkey
     assert_same_rows(rows_of(join.groups()), truth.groups())
 
     leaders = {truth.leader(group) for group in truth.group_of}
-    assert_same_rows(rows_of(join.deduplicated()), with_extras(rows[position] for position in leaders))
+    assert_same_rows(
+        rows_of(join.deduplicated()), with_extras(rows[position] for position in leaders)
+    )
 
-    names = {held: truth.ids[truth.leader(i for i, other in enumerate(truth.sets) if other == held)] for held in truth.sets}
+    names = {
+        held: truth.ids[truth.leader(i for i, other in enumerate(truth.sets) if other == held)]
+        for held in truth.sets
+    }
     pairs = {
         (*sorted([names[truth.sets[a]], names[truth.sets[b]]]), similarity)
         for (a, b), similarity in truth.links.items()
@@ -103,14 +137,19 @@ def test_no_documents_give_no_rows(spark):
 
 
 @pytest.mark.parametrize("threshold", ["1/2", "4/5", "17/20", "1"])
-@pytest.mark.parametrize("layout", [{}, {"spare": 0}, {"cells": 5, "left_out": 2, "band_ratio": 1.1}])
+@pytest.mark.parametrize(
+    "layout", [{}, {"spare": 0}, {"cells": 5, "left_out": 2, "band_ratio": 1.1}]
+)
 def test_the_least_similar_partners_share_the_promised_signatures(threshold, layout):
     scheme, chance = PartEnum(Fraction(threshold), **layout), np.random.default_rng(5)
     for union in [*range(1, 200), 1_000, 5_000]:
         elements = chance.integers(2**64, size=union, dtype=np.uint64)
         differing = int(union * (1 - scheme.threshold))
         own = chance.integers(differing + 1)
-        sets = [elements[: union - differing + own], np.delete(elements, slice(union - differing, union - differing + own))]
+        sets = [
+            elements[: union - differing + own],
+            np.delete(elements, slice(union - differing, union - differing + own)),
+        ]
         sizes = np.array([len(held) for held in sets])
         owners, bands = scheme.bands(sizes)
         common = np.repeat(np.intersect1d(bands[owners == 0], bands[owners == 1])[0], 2)
@@ -138,6 +177,8 @@ def test_a_signature_in_a_third_of_all_sets_overloads_no_block():
 def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     edges = [*((n, n + 1) for n in range(60)), *((199, n) for n in range(100, 199)), (-1, -1)]
     members = defaultdict(list)
-    for node, component in connected_components(spark.createDataFrame(edges, "a long, b long")).collect():
+    for node, component in connected_components(
+        spark.createDataFrame(edges, "a long, b long")
+    ).collect():
         members[component].append(node)
     assert sorted(map(sorted, members.values())) == [[-1], list(range(61)), list(range(100, 200))]

@@ -8,7 +8,7 @@ from tripmill.sources.workspace import stored
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Each ``node`` of the edges between integers ``a`` and ``b``, with a node of its ``component``.
+    """Each ``node`` of the edges between integers ``a`` and ``b``, with its ``component``.
 
     In a round, every node joins the first of its neighbours and itself. The order changes from
     round to round, so even a long chain shrinks by a constant factor (Bögeholz, Brand and Todor,
@@ -44,6 +44,8 @@ def _choices(edges: DataFrame, round_number: int) -> DataFrame:
 
 
 def _renamed(rows: DataFrame, column: str, choices: DataFrame) -> DataFrame:
-    names = choices.select(F.col("node").alias(column), F.col("component").alias("name"), F.col("degree").alias("uses"))
+    names = choices.select(
+        F.col("node").alias(column), F.col("component").alias("name"), F.col("degree").alias("uses")
+    )
     joined = join_sliced(rows, names, [column], size="uses", how="left")
     return joined.withColumn(column, F.coalesce("name", column)).select(*rows.columns)

@@ -39,7 +39,9 @@ TILE_SHINGLES = 1_000_000
 
 
 def _row_key() -> Column:
-    return text_key(F.concat(or_empty(F.col("doc_id").cast("string")), F.lit(":"), or_empty("text")))
+    return text_key(
+        F.concat(or_empty(F.col("doc_id").cast("string")), F.lit(":"), or_empty("text"))
+    )
 
 
 class _Links(NamedTuple):
@@ -58,7 +60,8 @@ class JaccardJoin:
     nothing, not even its like. A similarity of exactly ``threshold`` links. Every row is a document
     of its own, also a repeated one and one with a repeated or null id. No documents give no rows.
 
-    Making the object searches the candidates, and leaves them in the shared folder.
+    Making the object searches the candidates, and leaves them in the shared folder. The documents
+    are scanned several times, so they should be a stored table.
     """
 
     def __init__(
@@ -72,7 +75,9 @@ class JaccardJoin:
             .groupBy("key", "n_shingles")
             .agg(
                 F.count("*").alias("copies"),
-                F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "row_key")).alias("leader"),
+                F.min(
+                    F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "row_key")
+                ).alias("leader"),
             )
         )
         [total] = self._members.agg(F.sum("n_shingles")).first()
@@ -106,13 +111,17 @@ class JaccardJoin:
         """Of each group, one row with the smallest id, with all its columns."""
         grouped = self._grouped().where(F.col("leader").isNotNull())
         stays = (F.col("row_key") == F.col("leader.row_key")).alias("stays")
-        rows = grouped.groupBy(F.col("row_key").alias("key"), stays).agg(F.count("*").alias("copies"))
+        rows = grouped.groupBy(F.col("row_key").alias("key"), stays).agg(
+            F.count("*").alias("copies")
+        )
         surplus = stored(rows.where(~F.col("stays") | (F.col("copies") > 1)), "surplus-rows")
         kept = without(self._documents, _row_key(), surplus)
         repeated = surplus.where("stays")
         if repeated.isEmpty():
             return kept
-        once = join_findings(self._documents, _row_key(), repeated, "left_semi").dropDuplicates(["key"])
+        once = join_findings(
+            self._documents, _row_key(), repeated, "left_semi"
+        ).dropDuplicates(["key"])
         return kept.union(once.select("row.*"))
 
     def _describe(self) -> DataFrame:
@@ -124,18 +133,24 @@ class JaccardJoin:
         return described.withColumn("key", F.coalesce("key", "row_key"))
 
     def _rarest_signatures(self) -> DataFrame:
-        """Per node: its ``signatures`` without the commonest, and the first ``neighbour`` to hold one.
+        """Per node: its rarest ``signatures``, and the first ``neighbour`` to hold one.
 
         Sets that share n signatures still share one if each drops its last n - 1 in a common order.
         """
         held = self._nodes.select("node", "n_shingles", F.inline("bands"))
         held = held.withColumn("signature", F.explode("signatures")).drop("signatures")
-        counted = held.groupBy("signature").agg(F.count("*").alias("holders"), F.min("node").alias("first"))
+        counted = held.groupBy("signature").agg(
+            F.count("*").alias("holders"), F.min("node").alias("first")
+        )
         rarest = F.slice("ranked", 1, F.size("ranked") - F.col("needed") + 1)
         return (
             join_sliced(held, counted.where(F.col("holders") > 1), ["signature"], size="holders")
             .groupBy("node", "n_shingles", "band", "needed")
-            .agg(F.sort_array(F.collect_list(F.struct("holders", "signature", "first"))).alias("ranked"))
+            .agg(
+                F.sort_array(
+                    F.collect_list(F.struct("holders", "signature", "first"))
+                ).alias("ranked")
+            )
             .where(F.size("ranked") >= F.col("needed"))
             .groupBy("node", "n_shingles")
             .agg(
@@ -148,14 +163,18 @@ class JaccardJoin:
         """Per ``node``: its ``tile``, and the tiles that it ``meets``."""
         nodes = stored(self._rarest_signatures(), "rarest-signatures")
         room = F.greatest(F.col("n_shingles") / TILE_SHINGLES, F.lit(1 / TILE_SETS))
-        crowds = nodes.groupBy("neighbour").agg(F.ceil(F.sum(room)).alias("tiles"), F.count("*").alias("sets"))
+        crowds = nodes.groupBy("neighbour").agg(
+            F.ceil(F.sum(room)).alias("tiles"), F.count("*").alias("sets")
+        )
         tile = F.xxhash64("neighbour", F.pmod(F.xxhash64("node"), F.coalesce("tiles", F.lit(1))))
         tiled = join_group_figures(
             nodes, crowds.where(F.col("tiles") > 1), ["neighbour"], size="sets", how="left"
         ).select("node", tile.alias("tile"), "signatures")
 
         held = tiled.select("node", "tile", F.explode("signatures").alias("signature"))
-        spread = held.groupBy("signature").agg(F.collect_set("tile").alias("meets"), F.count("*").alias("holders"))
+        spread = held.groupBy("signature").agg(
+            F.collect_set("tile").alias("meets"), F.count("*").alias("holders")
+        )
         away = join_sliced(held, spread.where(F.size("meets") > 1), ["signature"], size="holders")
         return (
             tiled.select("node", "tile", F.array("tile").alias("meets"))
@@ -168,13 +187,17 @@ class JaccardJoin:
         planned = stored(self._meetings().join(self._nodes.drop("bands"), "node"), "meetings")
         [load] = planned.agg(F.sum(F.col("n_shingles") * F.size("meets"))).first()
         leaders = planned.select(F.col("leader.row_key").alias("key"), "copies")
-        texts = join_findings(self._documents.select("doc_id", "text"), _row_key(), leaders, "left_semi")
+        texts = join_findings(
+            self._documents.select("doc_id", "text"), _row_key(), leaders, "left_semi"
+        )
         sets = map_batches(
             texts.select(F.col("row.text").cast("string").alias("text")),
             partial(_with_sets, width=self._width, whole=True),
             "key binary, shingles binary",
         )
-        sent = planned.join(sets.dropDuplicates(["key"]), "key").withColumn("met", F.explode("meets"))
+        sent = planned.join(sets.dropDuplicates(["key"]), "key").withColumn(
+            "met", F.explode("meets")
+        )
         pairing = sent.select(
             F.least("tile", "met").alias("low"),
             F.greatest("tile", "met").alias("high"),
@@ -194,7 +217,9 @@ class JaccardJoin:
             .join(self._nodes.select("node", "key", "leader"), "node"),
             "linked-sets",
         )
-        heads = linked.groupBy("component").agg(F.min("leader").alias("head"), F.count("*").alias("sets"))
+        heads = linked.groupBy("component").agg(
+            F.min("leader").alias("head"), F.count("*").alias("sets")
+        )
         headed = join_sliced(linked, heads, ["component"], size="sets")
         findings = self._sets.join(headed.select("key", "links", "head"), "key", "left").select(
             "key",
@@ -208,7 +233,7 @@ class JaccardJoin:
 
 
 def _with_sets(batches: Batches, width: int, whole: bool) -> Batches:
-    """Replace ``text`` by its set's ``key``, null if empty, and by the whole set or else its size."""
+    """Replace ``text`` by its set's ``key``, null if empty, and by the set or else its size."""
     for batch in text_slices(batches):
         sets = shingle_sets(batch["text"], width)
         keys = pa.array([set_key(found) if len(found) else None for found in sets], pa.binary())
@@ -219,7 +244,9 @@ def _with_sets(batches: Batches, width: int, whole: bool) -> Batches:
             yield keyed.append_column("n_shingles", pa.array(list(map(len, sets))))
 
 
-def _compare(meeting: pa.Table, scheme: PartEnum, report: Callable[[pa.Table, _Links], pa.Table]) -> pa.Table:
+def _compare(
+    meeting: pa.Table, scheme: PartEnum, report: Callable[[pa.Table, _Links], pa.Table]
+) -> pa.Table:
     sets = [np.frombuffer(shingles, np.uint64) for shingles in meeting["shingles"].to_pylist()]
     sizes, tiles = np.array(list(map(len, sets))), meeting["tile"].to_numpy()
     low, high = (meeting[side][0].as_py() for side in ("low", "high"))
@@ -229,18 +256,24 @@ def _compare(meeting: pa.Table, scheme: PartEnum, report: Callable[[pa.Table, _L
     union = sizes[left, None] + sizes[right] - shared
     is_link = scheme.is_similar(shared, union)
     rows, columns = np.nonzero(np.triu(is_link, 1) if low == high else is_link)
-    return report(meeting, _Links(left[rows], right[columns], shared[rows, columns] / union[rows, columns]))
+    return report(
+        meeting, _Links(left[rows], right[columns], shared[rows, columns] / union[rows, columns])
+    )
 
 
 def _list_pairs(meeting: pa.Table, links: _Links) -> pa.Table:
     ids = meeting["doc_id"]
     return pa.table(
-        {"one": ids.take(links.left), "other": ids.take(links.right), "similarity": links.similarity}
+        {
+            "one": ids.take(links.left),
+            "other": ids.take(links.right),
+            "similarity": links.similarity,
+        }
     )
 
 
 def _summarise(meeting: pa.Table, links: _Links) -> pa.Table:
-    """One row per linked set: the smallest node that it reaches here, and the documents it links to."""
+    """Per linked set: the smallest node that it reaches here, and the documents it links to."""
     nodes, copies = meeting["node"].to_numpy(), meeting["copies"].to_numpy()
     by_node = np.argsort(nodes)
     counts, roots = np.zeros_like(copies), np.argsort(by_node)
@@ -251,4 +284,6 @@ def _summarise(meeting: pa.Table, links: _Links) -> pa.Table:
         for here, there in directions:
             np.minimum.at(roots, here, roots[there])
         roots = roots[by_node[roots]]
-    return pa.table({"node": nodes, "root": nodes[by_node[roots]], "links": counts}).filter(counts > 0)
+    return pa.table(
+        {"node": nodes, "root": nodes[by_node[roots]], "links": counts}
+    ).filter(counts > 0)

@@ -9,7 +9,7 @@ from tripmill.operators.joins import join_group_figures
 def join_sliced(
     rows: DataFrame, groups: DataFrame, keys: list[str], size: str, how: str = "inner"
 ) -> DataFrame:
-    """``join_group_figures`` by shuffle at any size, for fingerprints and links of the whole corpus."""
+    """``join_group_figures`` by shuffle at any size, for the corpus's fingerprints and links."""
     return join_group_figures(rows, groups, keys, size, broadcast_limit=0, how=how)
 
 

@@ -9,7 +9,6 @@ Sets with the same tag get each other's signatures as well, which adds candidate
 """
 
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -89,12 +88,16 @@ def _pack(batches: Batches, width: int, scheme: PartEnum, blocks: int) -> Batche
         own_blocks, routes = _routes(signatures, blocks)
         order = np.lexsort([own_blocks, routes])
         parcels = routes[order].astype(np.int64) * blocks + own_blocks[order]
-        rows = []
-        for start, end in pairwise(bounds_of(run_lengths(parcels))):
-            chosen = order[start:end]
-            content = holders[chosen].tobytes(), signatures[chosen].astype(np.uint32).tobytes()
-            rows.append((*divmod(int(parcels[start]), blocks), *content))
-        yield pa.record_batch(list(map(list, zip(*rows))), _PACKED)
+        bounds = bounds_of(run_lengths(parcels))
+        contents = _cut(holders[order], bounds), _cut(signatures[order].astype(np.uint32), bounds)
+        yield pa.record_batch([*np.divmod(parcels[bounds[:-1]], blocks), *contents], _PACKED)
+
+
+def _cut(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The bytes of the values between each two bounds."""
+    offsets = pa.py_buffer((bounds * values.itemsize).astype(np.int32))
+    buffers = [None, offsets, pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
 
 
 def _routes(signatures: np.ndarray, blocks: int) -> tuple[np.ndarray, np.ndarray]:

@@ -25,6 +25,9 @@ Batches = Iterator[pa.RecordBatch]
 # Arrays per word take many times the room of the text, so tasks work on this much text at a time.
 SLICE_BYTES = 2 * 2**20
 
+# Beyond this many tasks, a shuffle's bookkeeping outweighs its data. Tasks then take more groups.
+MAX_TASKS = 50_000
+
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PACKAGE = Path(__file__).resolve().parents[1]
 
@@ -66,13 +69,14 @@ def map_groups(
     schema: str,
     tasks: int,
 ) -> DataFrame:
-    """``applyInArrow`` on groups of bounded size, in at least ``tasks`` tasks.
+    """``applyInArrow`` on groups of bounded size, in about ``tasks`` tasks.
 
     Spark would size the tasks by their bytes, which say little about the work in these groups.
     """
     spark = rows.sparkSession
     prepare_session(spark)
-    spread = rows.repartition(max(tasks, spark.sparkContext.defaultParallelism), *keys)
+    cores = spark.sparkContext.defaultParallelism
+    spread = rows.repartition(max(min(tasks, MAX_TASKS), cores), *keys)
     return spread.groupBy(*keys).applyInArrow(lambda group: function(group), schema)
 
 
@@ -122,9 +126,9 @@ def claim_folder(spark: SparkSession, folder: str) -> str:
 
 
 def _locate(path: str) -> tuple[fs.FileSystem, str]:
-    local = re.fullmatch(r"(?:file:(?://)?)?(/.*)", path)
-    if local:
-        return fs.LocalFileSystem(use_mmap=True), local[1]
+    plain = re.sub("^file:(//)?", "", path)
+    if not re.match(r"\w+:/", plain):
+        return fs.LocalFileSystem(use_mmap=True), plain
     return fs.FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", path), safe="/:@"))
 
 

@@ -22,7 +22,7 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripmill.llm.tasks import Batches, claim_folder, map_batches, open_file, publishing
+from tripmill.llm.tasks import MAX_TASKS, Batches, claim_folder, map_batches, open_file, publishing
 from tripmill.llm.tokens import TOKEN_ID, encoded_documents, encoder_for, share_vocabulary
 from tripmill.sources.files import qualified
 from tripmill.sources.workspace import stored
@@ -173,8 +173,8 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
         for shard in chain.from_iterable(batch.to_pylist() for batch in batches):
             yield from _documents_of(_stream(f"{folder}/{shard['file']}"), shard["first_token"])
 
-    one_each = manifest.repartition(max(manifest.count(), 1))
-    return map_batches(one_each, read, "doc_id long, start long, n_tokens long, ids binary")
+    spread = manifest.repartition(min(manifest.count(), MAX_TASKS) or 1)
+    return map_batches(spread, read, "doc_id long, start long, n_tokens long, ids binary")
 
 
 def _documents_of(sequences: Iterator[pa.RecordBatch], start: int) -> Batches:

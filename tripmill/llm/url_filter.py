@@ -53,9 +53,8 @@ class RuleIndex:
         for part, name in self.files.items():
             asked = np.flatnonzero(parts == part)
             if len(asked):
-                with open_file(
-                    SparkFiles.get(name) if self.is_copied else f"{self.folder}/{name}"
-                ) as file:
+                path = SparkFiles.get(name) if self.is_copied else f"{self.folder}/{name}"
+                with open_file(path) as file:
                     entries = pa.ipc.open_file(file).get_batch(0)
                     found, rows = probe(entries, digests[asked], texts.take(asked))
                     yield from zip(asked[found].tolist(), entries[column].take(rows).to_pylist())
@@ -88,13 +87,12 @@ def build_rule_index(
     allow and block, null included, blocks too.
     """
     spark = rules.sparkSession
+    is_host = F.col("host").rlike(r"\A[^/]+\z")
     usable = rules.select(
         ascii_lower("host").alias("host"),
         or_empty("path").alias("path"),
         F.when(F.col("verdict") == ALLOW, ALLOW).otherwise(BLOCK).alias("verdict"),
-    ).where(
-        (F.col("host") != "") & ~F.contains("host", F.lit("/")) & F.col("path").rlike(r"\A(/|\z)")
-    )
+    ).where(is_host & F.col("path").rlike(r"\A(/|\z)"))
     of_rules = usable.select(F.concat("host", "path").alias("key"), "verdict")
     of_hosts = usable.select(F.col("host").alias("key"), F.length("path").alias("path_length"))
     entries = stored(

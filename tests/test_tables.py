@@ -100,7 +100,7 @@ def test_upsert_restores_a_partition_lost_in_an_interrupted_rewrite(table, rows,
 
     table.write(rows((1, "a", 1), (1, "b", 1)))
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(Table, "replace_partitions", lose_partition_and_fail)
+        patch.setattr(Table, "_swap_partitions", lose_partition_and_fail)
         table.upsert(rows((1, "b", 2)), ["part", "key"])
     table.upsert(rows((1, "b", 2)), ["part", "key"])
     assert_holds(table, (1, "a", 1), (1, "b", 2))

@@ -91,13 +91,13 @@ def test_compaction_merges_fragmented_months_and_keeps_their_rows(spark, lake):
 def losing_partitions_of(path: str, monkeypatch):
     """Cuts a job off in the middle of a commit, with the old partitions of a table already gone."""
 
-    def empty_and_fail(table, rows, partitions=(), replace=Table.replace_partitions):
-        replace(table, rows.limit(0) if table.path == path else rows, partitions)
+    def empty_and_fail(table, rows, partitions, swap=Table._swap_partitions):
+        swap(table, rows.limit(0) if table.path == path else rows, partitions)
         if table.path == path:
             raise OSError("cut off")
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="cut off"):
-        patch.setattr(Table, "replace_partitions", empty_and_fail)
+        patch.setattr(Table, "_swap_partitions", empty_and_fail)
         yield
 
 

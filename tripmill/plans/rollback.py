@@ -23,6 +23,8 @@ def roll_back_loads(spark: SparkSession, lake: LakePaths, load_dates: Collection
     Only the silver months and gold dates with a trip of those loads are rewritten. Bronze and the
     quarantine have no partitions, and are rewritten whole. Bronze comes last, so a repeat after an
     interruption still finds what the loads touched, and a repeat after the end finds nothing.
+
+    Streams that read bronze would take its new files for new rows, and have to be started afresh.
     """
     require_separate(
         spark, bronze=lake.bronze, silver=lake.silver, quarantine=lake.quarantine, gold=lake.gold

@@ -128,15 +128,7 @@ class Table:
 
         This keeps no staged copy, so it is for rows that a retry can compute from other tables.
         """
-        emptied = set(partitions) - self.partitions_of(rows) if partitions else ()
-        self._save(rows, "overwrite", overwrite_scope="dynamic")
-        # Spark replaces only the partitions for which it has rows.
-        if emptied and not self._is_just_files:
-            self._save(self.read().where(~self.in_partitions(emptied)), "overwrite")
-            return
-        for partition in emptied:
-            no_rows = self._no_rows().drop(*self.partition_by)
-            no_rows.write.save(f"{self.path}/{partition}", self._format, "overwrite")
+        self.recovered()._swap_partitions(rows, partitions)
 
     def rewrite_partitions(self, partitions: Collection[str], rows: DataFrame) -> None:
         """Make ``partitions`` hold exactly ``rows``, which may come from those very partitions."""
@@ -156,7 +148,7 @@ class Table:
                 self._clear()
                 files.rename(self.spark, pending, cleared)
             else:
-                self.replace_partitions(staged.read(), partitions)
+                self._swap_partitions(staged.read(), partitions)
                 files.rename(self.spark, pending, done)
                 staged._clear()
         if files.exists(self.spark, cleared):
@@ -200,6 +192,17 @@ class Table:
         files.rename(self.spark, self._staging_path("done"), self._staging_path("pending"))
         self.recovered()
 
+    def _swap_partitions(self, rows: DataFrame, partitions: Collection[str]) -> None:
+        emptied = set(partitions) - self.partitions_of(rows) if partitions else ()
+        self._save(rows, "overwrite", overwrite_scope="dynamic")
+        # Spark replaces only the partitions for which it has rows.
+        if emptied and not self._is_just_files:
+            self._save(self.read().where(~self.in_partitions(emptied)), "overwrite")
+            return
+        for partition in emptied:
+            no_rows = self._no_rows().drop(*self.partition_by)
+            no_rows.write.save(f"{self.path}/{partition}", self._format, "overwrite")
+
     def _move_in(self, staged: "Table") -> None:
         levels = len(self.partition_by)
 

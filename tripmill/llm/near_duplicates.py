@@ -44,6 +44,10 @@ def _row_key() -> Column:
     )
 
 
+def _count(name: str) -> Column:
+    return F.count("*").alias(name)
+
+
 class _Links(NamedTuple):
     """The links of a meeting, between the rows ``left`` and ``right`` of its table."""
 
@@ -70,15 +74,11 @@ class JaccardJoin:
         self._documents, self._width = documents, shingle_words
         self._scheme = PartEnum(Fraction(threshold).limit_denominator(10_000))
         self._members = stored(self._describe(), "set-members")
+        precedence = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "row_key")
         self._sets = (
             self._members.where(F.col("n_shingles") > 0)
             .groupBy("key", "n_shingles")
-            .agg(
-                F.count("*").alias("copies"),
-                F.min(
-                    F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "row_key")
-                ).alias("leader"),
-            )
+            .agg(_count("copies"), F.min(precedence).alias("leader"))
         )
         [total] = self._members.agg(F.sum("n_shingles")).first()
         sharing = shared_signatures(documents, shingle_words, self._scheme, total or 0)
@@ -111,18 +111,14 @@ class JaccardJoin:
         """Of each group, one row with the smallest id, with all its columns."""
         grouped = self._grouped().where(F.col("leader").isNotNull())
         stays = (F.col("row_key") == F.col("leader.row_key")).alias("stays")
-        rows = grouped.groupBy(F.col("row_key").alias("key"), stays).agg(
-            F.count("*").alias("copies")
-        )
+        rows = grouped.groupBy(F.col("row_key").alias("key"), stays).agg(_count("copies"))
         surplus = stored(rows.where(~F.col("stays") | (F.col("copies") > 1)), "surplus-rows")
         kept = without(self._documents, _row_key(), surplus)
         repeated = surplus.where("stays")
         if repeated.isEmpty():
             return kept
-        once = join_findings(
-            self._documents, _row_key(), repeated, "left_semi"
-        ).dropDuplicates(["key"])
-        return kept.union(once.select("row.*"))
+        copies = join_findings(self._documents, _row_key(), repeated, "left_semi")
+        return kept.union(copies.dropDuplicates(["key"]).select("row.*"))
 
     def _describe(self) -> DataFrame:
         rows = self._documents.select(
@@ -139,18 +135,13 @@ class JaccardJoin:
         """
         held = self._nodes.select("node", "n_shingles", F.inline("bands"))
         held = held.withColumn("signature", F.explode("signatures")).drop("signatures")
-        counted = held.groupBy("signature").agg(
-            F.count("*").alias("holders"), F.min("node").alias("first")
-        )
+        counted = held.groupBy("signature").agg(_count("holders"), F.min("node").alias("first"))
+        ranked = F.sort_array(F.collect_list(F.struct("holders", "signature", "first")))
         rarest = F.slice("ranked", 1, F.size("ranked") - F.col("needed") + 1)
         return (
             join_sliced(held, counted.where(F.col("holders") > 1), ["signature"], size="holders")
             .groupBy("node", "n_shingles", "band", "needed")
-            .agg(
-                F.sort_array(
-                    F.collect_list(F.struct("holders", "signature", "first"))
-                ).alias("ranked")
-            )
+            .agg(ranked.alias("ranked"))
             .where(F.size("ranked") >= F.col("needed"))
             .groupBy("node", "n_shingles")
             .agg(
@@ -163,18 +154,15 @@ class JaccardJoin:
         """Per ``node``: its ``tile``, and the tiles that it ``meets``."""
         nodes = stored(self._rarest_signatures(), "rarest-signatures")
         room = F.greatest(F.col("n_shingles") / TILE_SHINGLES, F.lit(1 / TILE_SETS))
-        crowds = nodes.groupBy("neighbour").agg(
-            F.ceil(F.sum(room)).alias("tiles"), F.count("*").alias("sets")
-        )
+        crowds = nodes.groupBy("neighbour").agg(F.ceil(F.sum(room)).alias("tiles"), _count("sets"))
         tile = F.xxhash64("neighbour", F.pmod(F.xxhash64("node"), F.coalesce("tiles", F.lit(1))))
         tiled = join_group_figures(
             nodes, crowds.where(F.col("tiles") > 1), ["neighbour"], size="sets", how="left"
         ).select("node", tile.alias("tile"), "signatures")
 
         held = tiled.select("node", "tile", F.explode("signatures").alias("signature"))
-        spread = held.groupBy("signature").agg(
-            F.collect_set("tile").alias("meets"), F.count("*").alias("holders")
-        )
+        meets = F.collect_set("tile").alias("meets")
+        spread = held.groupBy("signature").agg(meets, _count("holders"))
         away = join_sliced(held, spread.where(F.size("meets") > 1), ["signature"], size="holders")
         return (
             tiled.select("node", "tile", F.array("tile").alias("meets"))
@@ -187,18 +175,15 @@ class JaccardJoin:
         planned = stored(self._meetings().join(self._nodes.drop("bands"), "node"), "meetings")
         [load] = planned.agg(F.sum(F.col("n_shingles") * F.size("meets"))).first()
         leaders = planned.select(F.col("leader.row_key").alias("key"), "copies")
-        texts = join_findings(
-            self._documents.select("doc_id", "text"), _row_key(), leaders, "left_semi"
-        )
+        documents = self._documents.select("doc_id", "text")
+        texts = join_findings(documents, _row_key(), leaders, "left_semi")
         sets = map_batches(
             texts.select(F.col("row.text").cast("string").alias("text")),
             partial(_with_sets, width=self._width, whole=True),
             "key binary, shingles binary",
         )
-        sent = planned.join(sets.dropDuplicates(["key"]), "key").withColumn(
-            "met", F.explode("meets")
-        )
-        pairing = sent.select(
+        sent = planned.join(sets.dropDuplicates(["key"]), "key")
+        pairing = sent.withColumn("met", F.explode("meets")).select(
             F.least("tile", "met").alias("low"),
             F.greatest("tile", "met").alias("high"),
             *["tile", "node", "copies", "leader.doc_id", "shingles"],
@@ -217,9 +202,7 @@ class JaccardJoin:
             .join(self._nodes.select("node", "key", "leader"), "node"),
             "linked-sets",
         )
-        heads = linked.groupBy("component").agg(
-            F.min("leader").alias("head"), F.count("*").alias("sets")
-        )
+        heads = linked.groupBy("component").agg(F.min("leader").alias("head"), _count("sets"))
         headed = join_sliced(linked, heads, ["component"], size="sets")
         findings = self._sets.join(headed.select("key", "links", "head"), "key", "left").select(
             "key",

@@ -140,10 +140,11 @@ def find_personal_data(documents: DataFrame, bootstrap: Bootstrap = Bootstrap())
 def summarise_spans(found: DataFrame) -> DataFrame:
     """A report on ``find_personal_data``: the seeds' counts and digest, and all spans as text."""
 
+    def written(span: Column) -> Column:
+        return F.concat_ws(":", span["kind"], span["start"], span["end"])
+
     def listed(spans: Column) -> Column:
-        return F.array_join(
-            F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ","
-        )
+        return F.array_join(F.transform(spans, written), ",")
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
@@ -164,9 +165,8 @@ def _masked(text: Column, spans: Column) -> Column:
             first, count = (F.floor(chars / _CHUNK_CHARS).cast("int") for chars in (start, length))
             nearby = F.array_join(F.slice(chunks, first + 1, count + 2), "")
             mask = F.concat(F.lit("["), F.upper(kind_name(span["rank"])), F.lit("]"))
-            return F.when(
-                length >= 0, F.concat(nearby.substr(start % _CHUNK_CHARS + 1, length), mask)
-            )
+            between = nearby.substr(start % _CHUNK_CHARS + 1, length)
+            return F.when(length >= 0, F.concat(between, mask))
 
         rest = F.substr(text, F.element_at(reach, -1) + 1)
         return F.concat(F.array_join(F.transform(spans, up_to_mask), ""), rest)
@@ -183,17 +183,15 @@ def mask_personal_data(documents: DataFrame, bootstrap: Bootstrap = Bootstrap())
     included, stays as it is. Where there is a column ``n_chars``, a masked text gets its new
     length.
     """
-    joined = join_findings(
-        documents, text_key("text"), _spans_by_text(documents, bootstrap), "left"
-    )
+    findings = _spans_by_text(documents, bootstrap)
+    joined = join_findings(documents, text_key("text"), findings, "left")
     row = F.col("row")
 
     def with_text(text: Column) -> Column:
         changed = row.withField("text", text)
         if "n_chars" in documents.columns:
-            changed = changed.withField(
-                "n_chars", F.length(text).cast(documents.schema["n_chars"].dataType)
-            )
+            length = F.length(text).cast(documents.schema["n_chars"].dataType)
+            changed = changed.withField("n_chars", length)
         return changed
 
     masked = let(_masked(row["text"], F.col("spans")), with_text)

@@ -33,8 +33,9 @@ def millionths(amount: Column | str) -> Column:
 def rounded(value: Column, places: int) -> Column:
     """A value to ``places`` decimals, with halves away from zero and without a negative zero."""
     scale = 10.0**places
+    scaled = value * scale
     # The stretch must not carry a huge value that is already whole on to the next whole one.
-    stretch = F.when(value * scale == F.rint(value * scale), scale).otherwise(scale * _PAST_HALF)
+    stretch = F.when(scaled == F.rint(scaled), scale).otherwise(scale * _PAST_HALF)
     return F.rint(value * stretch) / scale + 0.0
 
 

@@ -36,6 +36,9 @@ THRESHOLD = 0.8
 # A tile holds about this many sets, or fewer if they are large.
 TILE_SETS = 1_500
 TILE_SHINGLES = 1_000_000
+# A crowd that fills only a few tiles gets smaller ones, up to this many, for more tasks.
+_SPREAD_TILES = 16
+_SMALLEST_TILE_SHARE = 1 / 8
 
 
 def _row_key() -> Column:
@@ -154,7 +157,9 @@ class JaccardJoin:
         """Per ``node``: its ``tile``, and the tiles that it ``meets``."""
         nodes = stored(self._rarest_signatures(), "rarest-signatures")
         room = F.greatest(F.col("n_shingles") / TILE_SHINGLES, F.lit(1 / TILE_SETS))
-        crowds = nodes.groupBy("neighbour").agg(F.ceil(F.sum(room)).alias("tiles"), _count("sets"))
+        small_tiles = F.least(F.sum(room) / _SMALLEST_TILE_SHARE, F.lit(_SPREAD_TILES))
+        tiles = F.ceil(F.greatest(F.sum(room), small_tiles)).alias("tiles")
+        crowds = nodes.groupBy("neighbour").agg(tiles, _count("sets"))
         tile = F.xxhash64("neighbour", F.pmod(F.xxhash64("node"), F.coalesce("tiles", F.lit(1))))
         tiled = join_group_figures(
             nodes, crowds.where(F.col("tiles") > 1), ["neighbour"], size="sets", how="left"

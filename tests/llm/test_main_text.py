@@ -38,6 +38,15 @@ PAGES = {
     f"<table><tr><td class=menu>{NOISE}<td class=text>{STORY}<td>Hi</table>": STORY,
     "<div><a>x</a> | <a>y</a> | <a>z</a></div><p>See <a>1</a>, <a>2</a>, <a>3</a>": "See 1, 2, 3",
     "<article><p>Sources<ul><li><a>x</a><li><a>y</a><li><a>z</a></ul></article>": "Sources x y z",
+    f"<div class=col-8><p>{STORY}</div><div class=col-4><p>About us</div>": STORY,
+    f"<div id=left><p>{STORY}</div><div id=right><p>About us</div>": STORY,
+    f"<div>Welcome</div><div><h1>Title</h1><p>{STORY}</div><div>Imprint</div>": f"Title {STORY}",
+    f"<table><tr><td>Welcome<tr><td><p>{STORY}<tr><td>Imprint</table>": STORY,
+    f"<div class=part>{STORY}</div><p class=ad>Buy</p><div class=part>End</div>": f"{STORY} End",
+    f"<div><div>{STORY}</div><div>End</div></div><div><div>Imprint</div></div>": f"{STORY} End",
+    f"<div class=c9ad4f><p>{STORY}</div><div class=sidebar2>{NOISE}</div>": STORY,
+    f"<div class=storyBody><p>{STORY}</div><div class=readerComments>{NOISE}</div>": STORY,
+    f"<article><div class=entry-header><h1>Title</h1>by us</div><p>{STORY}": f"Title {STORY}",
     "<div>" * 20_000 + "deep" + "</span>" * 20_000: "deep",
     "<p>x &#" + "9" * 5_000 + ";" + "<a " * 50_000: "x \ufffd",
     "<article>" + f"<p>{STORY}" * 3_000: " ".join([STORY] * 3_000),
@@ -71,7 +80,7 @@ def test_the_hosts_vote_corrects_pages_that_mislead(spark):
     ]
     pages = pages_of(spark, rows)
 
-    assert rows_of(consensus_paths(pages)) == [("news.test", 11, ["div.wrap/div.col-a.item"])]
+    assert rows_of(consensus_paths(pages)) == [("news.test", 11, ["div.wrap/div.col-a.item"], [])]
     found = {
         row.page_id: (row.text, row.by_consensus) for row in extract_main_text(pages).collect()
     }
@@ -84,7 +93,23 @@ def test_the_hosts_vote_corrects_pages_that_mislead(spark):
 
 def test_a_host_may_have_templates_that_tie(spark):
     rows = [(n, "http://host/", f"<{tag}>{STORY}") for n, tag in enumerate(["section", "div"] * 2)]
-    assert rows_of(consensus_paths(pages_of(spark, rows))) == [("host", 4, ["div", "section"])]
+    paths = ["div", "section"]
+    assert rows_of(consensus_paths(pages_of(spark, rows))) == [("host", 4, paths, paths)]
+
+
+def test_the_vote_tells_apart_containers_that_differ_only_in_a_number_or_id(spark):
+    layouts = {"grid": ("class=col-8", "class=col-4"), "ids": ("id=left", "id=right")}
+    stories = [*(prose(400, number) for number in range(8)), "Short news."]
+    cases = [
+        (f"http://{host}/", f"<div {main}><p>{story}</div><div {side}>{prose(30, 'us')}", story)
+        for host, (main, side) in layouts.items()
+        for story in stories
+    ]
+    pages = pages_of(spark, [(number, *case[:2]) for number, case in enumerate(cases)])
+    assert_same_rows(
+        rows_of(extract_main_text(pages).select("page_id", "text")),
+        [(number, case[2]) for number, case in enumerate(cases)],
+    )
 
 
 def test_the_query_gives_the_content_of_each_article_element(spark, sample_dir):

@@ -3,13 +3,16 @@
 A single page can mislead: a short article may stand beside a long blurb. But the pages of a host
 share templates. So each page votes for the path of its best container, the votes are counted per
 host, and every page is then read again at the paths that won.
+
+A number in a class may belong to the page, as in post-731, or to the template, as in col-8. Each
+vote is therefore counted with and without numbers, and those of the template win by recurring.
 """
 
 from collections.abc import Sequence
 from operator import attrgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.llm.expressions import url_host
@@ -34,56 +37,69 @@ def _best(containers: list[Element]) -> Element | None:
 def _cast_votes(batches: Batches) -> Batches:
     for batch in text_slices(batches, "html"):
         choices = (_best(Page(markup).containers()) for markup in batch["html"].to_pylist())
-        paths = pa.array([choice and choice.path for choice in choices], pa.string())
-        yield pa.record_batch({"host": batch["host"], "path": paths})
+        paths = [(choice.path, choice.exact_path) if choice else ("", "") for choice in choices]
+        yield pa.record_batch({"host": batch["host"], "paths": pa.array(paths)})
 
 
 def consensus_paths(
     pages: DataFrame, min_votes: int = MIN_VOTES, min_share: float = MIN_SHARE
 ) -> DataFrame:
-    """Per ``host`` with a consensus: its ``n_pages`` and winning ``paths``, the most voted first.
+    """Per ``host`` with a consensus: its ``n_pages``, and winning ``paths`` and ``exact_paths``.
 
     A path wins with ``min_votes`` and ``min_share`` of the host's votes, so a host may have several
-    templates, but no more than 1 / ``min_share``. Ties go to the path that sorts first. Pages
-    without a host have no consensus, and a page whose text lies in no container abstains.
+    templates, but no more than 1 / ``min_share``. The most voted comes first, and of ties the one
+    that sorts first. Pages without a host have no consensus, and a page whose text lies in no
+    container abstains.
     """
     ballots = _with_host(pages).where(F.col("host") != "").select("host", "html")
-    votes = map_batches(ballots, _cast_votes, "host string, path string")
-    tally = stored(votes.groupBy("host", "path").agg(F.count("*").alias("votes")), "votes")
-    is_vote = F.col("path") != ""
+    tally = stored(
+        map_batches(ballots, _cast_votes, "host string, paths array<string>")
+        .select("host", F.posexplode("paths").alias("level", "path"))
+        .groupBy("host", "level", "path")
+        .agg(F.count("*").alias("votes")),
+        "votes",
+    )
+    is_vote, is_general = F.col("path") != "", F.col("level") == 0
     turnout = tally.groupBy("host").agg(
-        F.sum("votes").alias("n_pages"),
-        F.sum(F.when(is_vote, F.col("votes"))).alias("all_votes"),
+        F.sum(F.when(is_general, F.col("votes"))).alias("n_pages"),
+        F.sum(F.when(is_general & is_vote, F.col("votes"))).alias("all_votes"),
         F.count("*").alias("n_paths"),
     )
     wins = F.col("votes") >= F.greatest(F.lit(min_votes), min_share * F.col("all_votes"))
-    ranked = F.sort_array(F.collect_list(F.struct(-F.col("votes"), "path")))
+
+    def ranked(level: Column) -> Column:
+        standing = F.struct(-F.col("votes"), "path")
+        return F.sort_array(F.collect_list(F.when(level, standing)))["path"]
+
     return (
         join_group_figures(tally, turnout, ["host"], size="n_paths")
         .where(is_vote & wins)
         .groupBy("host", "n_pages")
-        .agg(ranked["path"].alias("paths"))
+        .agg(ranked(is_general).alias("paths"), ranked(~is_general).alias("exact_paths"))
     )
 
 
 def _article(
-    markup: str | None, winning_paths: Sequence[str] | None
+    markup: str | None, paths: Sequence[str] | None, exact_paths: Sequence[str] | None
 ) -> tuple[str, str | None, bool]:
     page = Page(markup)
     containers = page.containers()
-    agreed = _best([found for found in containers if found.path in (winning_paths or ())])
-    choice = agreed or _best(containers)
+    agreed = [found for found in containers if found.path in (paths or ())]
+    exactly_agreed = [found for found in agreed if found.exact_path in (exact_paths or ())]
+    # An exact path decides among the containers of its general path, not against other templates.
+    decided = {found.path for found in exactly_agreed}
+    rivals = [found for found in agreed if found.path not in decided]
+    choice = _best(exactly_agreed + rivals or containers)
     if choice is None:
         return "", None, False
-    # An article may be spread over several containers of one path, with adverts between them.
-    text = page.text_of([found for found in containers if found.steps == choice.steps])
-    return text, choice.path, agreed is not None
+    return page.text_of(page.parts_of_article(choice)), choice.path, bool(agreed)
 
 
 def _extract(batches: Batches) -> Batches:
     findings = pa.struct({"text": pa.string(), "path": pa.string(), "by_consensus": pa.bool_()})
     for batch in text_slices(batches, "html"):
-        articles = list(map(_article, batch["html"].to_pylist(), batch["paths"].to_pylist()))
+        given = (batch[name].to_pylist() for name in ("html", "paths", "exact_paths"))
+        articles = list(map(_article, *given))
         columns = [batch["page_id"], batch["url"], *pa.array(articles, findings).flatten()]
         yield pa.record_batch(columns, ["page_id", "url", *findings.names])
 

@@ -17,6 +17,8 @@ _INLINE = set(
 _SELF_ENDING = {"li", "dt", "dd", "tr", "td", "th", "option"}
 # Elements that can hold an article.
 _CONTAINERS = {"body", "main", "article", "section", "div", "td", "center"}
+# Containers whose tag says nothing about what they hold.
+_NEUTRAL = {"div", "td", "center"}
 
 # Tags, ARIA roles, and words in classes and ids, that mark what surrounds an article.
 _FURNITURE_TAGS = set(
@@ -58,6 +60,9 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+_CAMEL_HUMP = re.compile(r"(?<=[a-z]{2})(?=[A-Z][a-z]{2})")
+# A word may be numbered, as in sidebar2. Letters amid digits, as in c9ad4f, are part of a hash.
+_NAME_WORD = re.compile(r"(?<![a-z0-9])([a-z]++)[0-9]{0,3}(?![a-z0-9])")
 # Python refuses to read numbers of thousands of digits, and no character has over seven.
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
@@ -67,21 +72,22 @@ class _Kind:
     """What an element's tag and attributes say about it."""
 
     step: str
+    exact_step: str
     is_furniture: bool
+    is_header: bool
     bonus: float
 
 
 @lru_cache(maxsize=4096)
 def _kind_of(tag: str, attribute_text: str) -> _Kind:
-    attributes = {
-        name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attribute_text.lower())
-    }
+    plain = _CAMEL_HUMP.sub("-", attribute_text).lower()
+    attributes = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(plain)}
     classes = [
         name for name in attributes.get("class", "").split() if not name.startswith(_MODIFIERS)
     ]
     # The id of a heading repeats its words, and says nothing about its part in the page.
     names = classes if re.fullmatch("h[1-6]", tag) else [*classes, attributes.get("id", "")]
-    words = set(re.findall("[a-z]+", " ".join(names)))
+    words = set(_NAME_WORD.findall(" ".join(names)))
     is_furniture = tag not in ("html", "body", "main") and bool(
         tag in _FURNITURE_TAGS
         or attributes.get("role") in _FURNITURE_ROLES
@@ -94,16 +100,20 @@ def _kind_of(tag: str, attribute_text: str) -> _Kind:
     else:
         bonus = _ARTICLE_WORD_BONUS if words & _ARTICLE_WORDS else 1.0
     general = sorted({"-".join(re.findall(r"\b[a-z_]+\b", name)) for name in classes} - {""})
-    return _Kind(".".join([tag, *general]), is_furniture, bonus)
+    exact_step = ".".join([tag, *sorted(classes)])
+    if exact_step in _NEUTRAL and attributes.get("id"):
+        exact_step += f"#{attributes['id']}"
+    is_header = tag == "header" or "header" in words
+    return _Kind(".".join([tag, *general]), exact_step, is_furniture, is_header, bonus)
 
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """A block-level element. ``steps`` are the tags and classes down to it, without numbers."""
+    """A block-level element. ``steps`` are the kinds of the elements down to it."""
 
     tag: str
     parent: "Element | None"
-    steps: tuple[str, ...]
+    steps: tuple[_Kind, ...]
     is_furniture: bool = False
     bonus: float = 1.0
     article: "Element | None" = None
@@ -114,7 +124,12 @@ class Element:
     @property
     def path(self) -> str:
         """The generalised path, such as ``div.page/article.post``, which a host's pages share."""
-        return "/".join(self.steps)
+        return "/".join(kind.step for kind in self.steps)
+
+    @property
+    def exact_path(self) -> str:
+        """The path with its numbers, and ids where classes lack, as in ``div#page/div.col-8``."""
+        return "/".join(kind.exact_step for kind in self.steps)
 
     @property
     def score(self) -> float:
@@ -145,6 +160,15 @@ class Page:
         """The elements that could be the article, in page order."""
         return [found for found in self._elements if found.weight and found.tag in _CONTAINERS]
 
+    def parts_of_article(self, chosen: Element) -> list[Element]:
+        """The chosen container, and those like it in which the article goes on after an advert."""
+        alike, path = self.containers(), chosen.exact_path
+        # Without a class or id, the same path may as well lead to a greeting or an imprint.
+        if chosen.steps and chosen.steps[-1].exact_step in _NEUTRAL:
+            siblings = [found for found in alike if found.parent is chosen.parent]
+            alike = [chosen] if chosen.has_headline else siblings
+        return [found for found in alike if found.exact_path == path]
+
     def text_of(self, containers: list[Element]) -> str:
         """The blocks in some containers, without furniture, joined in page order."""
         inside = set(containers)
@@ -189,6 +213,8 @@ class Page:
             self._end_block()
             if tag not in _VOID and tag not in ("button", "select", "svg"):
                 self._close("p")
+        if tag == "tr" and self._open[-1][1].tag in ("td", "th"):
+            self._close(self._open[-1][1].tag)
         if tag == "a" or (tag in _SELF_ENDING and self._open[-1][1].tag == tag):
             self._close(tag)
         if tag in _VOID or (attributes.endswith("/") and (tag == "svg" or self._depths["svg"])):
@@ -199,8 +225,8 @@ class Page:
         if tag not in _INLINE or kind.is_furniture:
             article = element if element.tag == "article" else element.article
             # A headline belongs to its article, also from within a header.
-            parent = article if article and tag == "h1" and element.tag == "header" else element
-            steps = (*parent.steps, kind.step)[-_PATH_STEPS:]
+            parent = article if article and tag == "h1" and element.steps[-1].is_header else element
+            steps = (*parent.steps, kind)[-_PATH_STEPS:]
             element = Element(tag, parent, steps, kind.is_furniture, kind.bonus, article)
             self._elements.append(element)
         self._open.append((tag, element))

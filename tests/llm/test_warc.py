@@ -129,6 +129,20 @@ def test_segments_are_gathered_from_any_files_and_damage_is_named(spark, tmp_pat
     )
 
 
+def test_absurd_lengths_and_endless_headers_are_damage(spark, tmp_path):
+    sound = record(MESSAGE, "WARC-Type: response", "WARC-Record-ID: <sound>")
+    endings = [
+        b"WARC/1.1\r\nContent-Length: %d\r\n\r\nshort" % 10**15,
+        b"WARC/1.1\r\nContent-Length: %d\r\n\r\nshort" % 10**30,
+        record(b"", "WARC-Type: response", "Note: " + "x" * 2 * warc_format.MAX_HEAD_BYTES),
+        b"WARC/1.1\r\nWARC-Type: response\r\nContent-Length: 0",
+    ]
+    for number, ending in enumerate(endings):
+        (tmp_path / f"{number}.warc.gz").write_bytes(gzip.compress(sound + ending, 1))
+    read = read_archives(spark, str(tmp_path)).select("status", "payload")
+    assert_same_rows(rows_of(read), [("ok", PAYLOAD), ("damaged_file", None)] * len(endings))
+
+
 @pytest.mark.parametrize(
     "body", [b"", b"5\r\nabc", b"3\r\nabcd\r\n0\r\n\r\n", b"3\r\nabc\r\n", b"F" * 30 + b"\r\n"]
 )

@@ -7,6 +7,9 @@ from collections.abc import Iterator, Mapping
 from typing import BinaryIO
 
 CRLF = b"\r\n"
+# A longer header is taken for damage, such as a file that has lost its line breaks.
+MAX_HEAD_BYTES = 32 * 2**20
+_READ_BYTES = 2**20
 
 _BLANK_LINE = re.compile(rb"\r?\n\r?\n")
 _FOLD = re.compile(r"\r?\n[ \t]+")
@@ -38,19 +41,36 @@ def _parse_fields(head: bytes) -> dict[str, str]:
 
 def parse_records(archive: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
     """The fields, named in lower case, and the block of each record. Damage is a ``ValueError``."""
-    for line in archive:
+    while line := archive.readline(_READ_BYTES):
         if not line.strip():
             continue
         if not line.startswith(b"WARC/"):
             raise ValueError("no record begins here")
-        head = bytearray()
-        while (line := archive.readline()).strip(CRLF):
-            head += line
-        fields = _parse_fields(head)
+        fields = _parse_fields(_read_head(archive))
         length = fields.get("content-length", "")
-        if not length.isdecimal() or len(block := archive.read(int(length))) < int(length):
-            raise ValueError("a record is cut short")
-        yield fields, block
+        if not length.isdecimal():
+            raise ValueError("a record has no length")
+        yield fields, _read_block(archive, int(length))
+
+
+def _read_head(archive: BinaryIO) -> bytes:
+    head = bytearray()
+    while (line := archive.readline(MAX_HEAD_BYTES - len(head))).strip(CRLF):
+        head += line
+    if not line.endswith(b"\n"):
+        raise ValueError("a header does not end")
+    return bytes(head)
+
+
+def _read_block(archive: BinaryIO, length: int) -> bytes:
+    """Read step by step, so that a wrong length claims no more memory than the file has bytes."""
+    parts = []
+    while length and (part := archive.read(min(length, _READ_BYTES))):
+        parts.append(part)
+        length -= len(part)
+    if length:
+        raise ValueError("a record is cut short")
+    return b"".join(parts)
 
 
 def split_http(message: bytes) -> tuple[dict[str, str], bytes]:

@@ -24,6 +24,7 @@ from tripmill.llm import near_duplicates, queries, shared_signatures
 from tripmill.llm.components import connected_components
 from tripmill.llm.near_duplicates import JaccardJoin
 from tripmill.llm.partenum import PartEnum, overlaps
+from tripmill.llm.tasks import map_groups
 
 
 def shingles(text: str | None, width: int) -> frozenset:
@@ -132,8 +133,28 @@ def test_crowds_chains_and_odd_rows_in_small_tiles_equal_all_pairs(spark, monkey
     assert_same_rows(rows_of(join.pairs()), pairs)
 
 
+def test_deduplicating_a_large_group_sends_each_set_to_few_tasks(spark, monkeypatch):
+    sent = []
+
+    def counting(rows, *arguments):
+        sent.append(rows.count())
+        return map_groups(rows, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "TILE_SETS", 10)
+    monkeypatch.setattr(near_duplicates, "map_groups", counting)
+    body = prose(100, "body")
+    copies = [f"{body} {prose(1, seed)}" for seed in range(1_000)]
+    # The first is linked to all copies, the second only to the first, and the third to none.
+    fringe = [f"{body} {tail}" for tail in (prose(20, "a"), prose(40, "a"), prose(30, "b"))]
+    kept = JaccardJoin(documents_of(spark, numbered(copies + fringe))).deduplicated()
+    assert sorted(row.doc_id for row in kept.collect()) == [0, 1_002]
+    # Meetings of all 100 tiles with each other would send each set 100 times.
+    assert sum(sent) < 10 * len(copies)
+
+
 def test_no_documents_give_no_rows(spark):
-    assert JaccardJoin(documents_of(spark, [])).groups().isEmpty()
+    join = JaccardJoin(documents_of(spark, []))
+    assert join.groups().isEmpty() and join.deduplicated().isEmpty()
 
 
 @pytest.mark.parametrize("threshold", ["1/2", "4/5", "17/20", "1"])

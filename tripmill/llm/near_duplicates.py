@@ -9,6 +9,10 @@
 
 No pair is lost and none is tested twice. A large group of near copies spreads over many tasks, and
 none of them has to emit its pairs.
+
+Deduplication needs the groups, but not every link within them. It first compares large crowds tile
+by tile, which joins their near copies in linear time. Sets joined in this way are settled: in step
+4 they still meet all other sets, but no longer each other.
 """
 
 from collections.abc import Callable
@@ -39,6 +43,8 @@ TILE_SHINGLES = 1_000_000
 # A crowd that fills only a few tiles gets smaller ones, up to this many, for more tasks.
 _SPREAD_TILES = 16
 _SMALLEST_TILE_SHARE = 1 / 8
+# The cluster of a set that is not settled. No node has a negative number.
+_UNSETTLED = -1
 
 
 def _row_key() -> Column:
@@ -51,6 +57,52 @@ def _count(name: str) -> Column:
     return F.count("*").alias(name)
 
 
+def _large(nodes: DataFrame, key: str) -> DataFrame:
+    """The values of ``key`` whose ``sets`` fill several ``tiles``."""
+    room = F.sum(F.greatest(F.col("n_shingles") / TILE_SHINGLES, F.lit(1 / TILE_SETS)))
+    small_tiles = F.least(room / _SMALLEST_TILE_SHARE, F.lit(_SPREAD_TILES))
+    tiles = F.ceil(F.greatest(room, small_tiles)).alias("tiles")
+    return nodes.groupBy(key).agg(tiles, _count("sets")).where(F.col("tiles") > 1)
+
+
+def _tiled(nodes: DataFrame) -> DataFrame:
+    """Deal each ``crowd`` into tiles. Adds the ``tile``, and ``tiles`` where there are several."""
+    slot = F.pmod(F.xxhash64("crowd", "node"), F.coalesce("tiles", F.lit(1)))
+    sized = join_group_figures(nodes, _large(nodes, "crowd"), ["crowd"], size="sets", how="left")
+    return sized.withColumn("tile", F.xxhash64("crowd", slot))
+
+
+def _meetings(nodes: DataFrame) -> DataFrame:
+    """Per ``node``: its ``tile``, and the tiles that it ``meets`` outside its ``cluster``."""
+    cluster = F.col("cluster")
+    is_open = cluster == _UNSETTLED
+    crowd = F.when(is_open, F.col("first")).otherwise(F.bitwise_not(cluster))
+    tiled = _tiled(nodes.withColumn("crowd", crowd))
+
+    held = tiled.select("node", "cluster", "tile", F.explode("signatures").alias("signature"))
+    foreign = F.filter("places", lambda place: is_open | (place["cluster"] != cluster))
+    spread = (
+        held.groupBy("signature")
+        .agg(F.collect_set(F.struct("cluster", "tile")).alias("places"), _count("holders"))
+        .where(F.size("places") > 1)
+        .withColumn("cluster", F.explode(F.array_distinct("places.cluster")))
+        .select("signature", "cluster", "holders", foreign["tile"].alias("meets"))
+        .where(F.size("meets") > 0)
+    )
+    away = join_sliced(held, spread, ["signature", "cluster"], size="holders")
+    return (
+        tiled.where(is_open)
+        .select("node", "tile", F.array("tile").alias("meets"))
+        .union(away.select("node", "tile", "meets"))
+        .groupBy("node", "tile")
+        .agg(F.array_distinct(F.flatten(F.collect_set("meets"))).alias("meets"))
+    )
+
+
+def _components(links: DataFrame) -> DataFrame:
+    return connected_components(links.selectExpr("node AS a", "root AS b"))
+
+
 class _Links(NamedTuple):
     """The links of a meeting, between the rows ``left`` and ``right`` of its table."""
 
@@ -88,13 +140,14 @@ class JaccardJoin:
         candidates = sharing.join(self._sets.select("*", tag_of("key")), "tag").drop("tag")
         numbered = candidates.withColumn("node", F.monotonically_increasing_id())
         self._nodes = stored(numbered, "candidate-sets")
+        self._signed = stored(self._rarest_signatures(), "rarest-signatures")
 
     def groups(self) -> DataFrame:
         """Per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
 
         The component is the smallest id that links lead to, the document's own included.
         """
-        return self._grouped().select(
+        return self._grouped(self._links(self._all_meetings())).select(
             "doc_id",
             "n_shingles",
             F.coalesce("leader.doc_id", "doc_id").alias("component_id"),
@@ -106,13 +159,14 @@ class JaccardJoin:
 
         A set goes by the smallest id among its documents, and the smaller id is on the left.
         """
-        found = self._verify(_list_pairs, "one long, other long, similarity double")
+        schema = "one long, other long, similarity double"
+        found = self._verify(self._all_meetings(), _list_pairs, schema)
         ids = F.array_sort(F.array("one", "other"))
         return found.select(ids[0].alias("left_id"), ids[1].alias("right_id"), "similarity")
 
     def deduplicated(self) -> DataFrame:
         """Of each group, one row with the smallest id, with all its columns."""
-        grouped = self._grouped().where(F.col("leader").isNotNull())
+        grouped = self._grouped(self._spanning_links()).where(F.col("leader").isNotNull())
         stays = (F.col("row_key") == F.col("leader.row_key")).alias("stays")
         rows = grouped.groupBy(F.col("row_key").alias("key"), stays).agg(_count("copies"))
         surplus = stored(rows.where(~F.col("stays") | (F.col("copies") > 1)), "surplus-rows")
@@ -132,14 +186,16 @@ class JaccardJoin:
         return described.withColumn("key", F.coalesce("key", "row_key"))
 
     def _rarest_signatures(self) -> DataFrame:
-        """Per node: its rarest ``signatures``, and the first ``neighbour`` to hold one.
+        """Per node: its rarest ``signatures``, and the ``first`` and ``last`` node to hold one.
 
         Sets that share n signatures still share one if each drops its last n - 1 in a common order.
         """
         held = self._nodes.select("node", "n_shingles", F.inline("bands"))
         held = held.withColumn("signature", F.explode("signatures")).drop("signatures")
-        counted = held.groupBy("signature").agg(_count("holders"), F.min("node").alias("first"))
-        ranked = F.sort_array(F.collect_list(F.struct("holders", "signature", "first")))
+        counted = held.groupBy("signature").agg(
+            _count("holders"), F.min("node").alias("first"), F.max("node").alias("last")
+        )
+        ranked = F.sort_array(F.collect_list(F.struct("holders", "signature", "first", "last")))
         rarest = F.slice("ranked", 1, F.size("ranked") - F.col("needed") + 1)
         return (
             join_sliced(held, counted.where(F.col("holders") > 1), ["signature"], size="holders")
@@ -149,37 +205,42 @@ class JaccardJoin:
             .groupBy("node", "n_shingles")
             .agg(
                 F.flatten(F.collect_list(rarest["signature"])).alias("signatures"),
-                F.min(F.array_min(rarest["first"])).alias("neighbour"),
+                F.min(F.array_min(rarest["first"])).alias("first"),
+                F.max(F.array_max(rarest["last"])).alias("last"),
             )
         )
 
-    def _meetings(self) -> DataFrame:
-        """Per ``node``: its ``tile``, and the tiles that it ``meets``."""
-        nodes = stored(self._rarest_signatures(), "rarest-signatures")
-        room = F.greatest(F.col("n_shingles") / TILE_SHINGLES, F.lit(1 / TILE_SETS))
-        small_tiles = F.least(F.sum(room) / _SMALLEST_TILE_SHARE, F.lit(_SPREAD_TILES))
-        tiles = F.ceil(F.greatest(F.sum(room), small_tiles)).alias("tiles")
-        crowds = nodes.groupBy("neighbour").agg(tiles, _count("sets"))
-        tile = F.xxhash64("neighbour", F.pmod(F.xxhash64("node"), F.coalesce("tiles", F.lit(1))))
-        tiled = join_group_figures(
-            nodes, crowds.where(F.col("tiles") > 1), ["neighbour"], size="sets", how="left"
-        ).select("node", tile.alias("tile"), "signatures")
-
-        held = tiled.select("node", "tile", F.explode("signatures").alias("signature"))
-        meets = F.collect_set("tile").alias("meets")
-        spread = held.groupBy("signature").agg(meets, _count("holders"))
-        away = join_sliced(held, spread.where(F.size("meets") > 1), ["signature"], size="holders")
-        return (
-            tiled.select("node", "tile", F.array("tile").alias("meets"))
-            .union(away.select("node", "tile", "meets"))
-            .groupBy("node", "tile")
-            .agg(F.array_distinct(F.flatten(F.collect_set("meets"))).alias("meets"))
-        )
-
-    def _verify(self, report: Callable[[pa.Table, _Links], pa.Table], schema: str) -> DataFrame:
-        planned = stored(self._meetings().join(self._nodes.drop("bands"), "node"), "meetings")
+    def _all_meetings(self) -> DataFrame:
+        return _meetings(self._signed.withColumn("cluster", F.lit(_UNSETTLED)))
+
+    def _spanning_links(self) -> DataFrame:
+        """Enough of the links to give the same groups as all of them."""
+        # Each set is dealt twice, so tiles overlap, and what links within them joins up.
+        crowds = F.explode(F.array("first", F.bitwise_not("last"))).alias("crowd")
+        crowded = _tiled(self._signed.select("node", "n_shingles", crowds)).where("tiles > 1")
+        if crowded.isEmpty():
+            return self._links(self._all_meetings())
+        early = self._links(crowded.select("node", "tile", F.array("tile").alias("meets")))
+
+        sizes = self._signed.select("node", "n_shingles")
+        joined = stored(sizes.join(_components(early), "node"), "early-groups")
+        settled = join_sliced(joined, _large(joined, "component"), ["component"], size="sets")
+        nodes = self._signed.join(settled.select("node", "component"), "node", "left")
+        cluster = F.coalesce("component", F.lit(_UNSETTLED))
+        late = self._links(_meetings(stored(nodes.withColumn("cluster", cluster), "clusters")))
+        return late.union(joined.select("node", "component", F.lit(1)))
+
+    def _links(self, meetings: DataFrame) -> DataFrame:
+        """Per meeting and linked ``node``: a ``root`` that it reaches, and its ``links`` there."""
+        found = self._verify(meetings, _summarise, "node long, root long, links long")
+        return stored(found, "links")
+
+    def _verify(
+        self, meetings: DataFrame, report: Callable[[pa.Table, _Links], pa.Table], schema: str
+    ) -> DataFrame:
+        planned = stored(meetings.join(self._nodes.drop("bands"), "node"), "meetings")
         [load] = planned.agg(F.sum(F.col("n_shingles") * F.size("meets"))).first()
-        leaders = planned.select(F.col("leader.row_key").alias("key"), "copies")
+        leaders = planned.select(F.col("leader.row_key").alias("key"), "copies").distinct()
         documents = self._documents.select("doc_id", "text")
         texts = join_findings(documents, _row_key(), leaders, "left_semi")
         sets = map_batches(
@@ -196,14 +257,12 @@ class JaccardJoin:
         compare = partial(_compare, scheme=self._scheme, report=report)
         return map_groups(pairing, ["low", "high"], compare, schema, (load or 0) // TILE_SHINGLES)
 
-    def _grouped(self) -> DataFrame:
+    def _grouped(self, links: DataFrame) -> DataFrame:
         """The members with their group's ``leader`` and ``n_links``; both null for those alone."""
-        found = stored(self._verify(_summarise, "node long, root long, links long"), "links")
-        components = connected_components(found.selectExpr("node AS a", "root AS b"))
         linked = stored(
-            found.groupBy("node")
+            links.groupBy("node")
             .agg(F.sum("links").alias("links"))
-            .join(components, "node")
+            .join(_components(links), "node")
             .join(self._nodes.select("node", "key", "leader"), "node"),
             "linked-sets",
         )

@@ -113,12 +113,56 @@ def test_edits_lower_the_similarity_and_a_shared_template_weighs_little(spark):
     )
 
 
-def test_most_passages_with_a_changed_word_are_found(spark):
+def test_all_passages_with_a_changed_word_are_found(spark):
     items = [words(56, seed) for seed in range(100)]
     texts = [[*item[:25], "changed", *item[26:]] for item in items]
     benchmark = benchmark_of(spark, enumerate(map(" ".join, items)))
     found = flag_contaminated(documents_of(spark, numbered(map(" ".join, texts))), benchmark)
-    assert found.where("item_id = doc_id").count() >= 85
+    assert found.where("item_id = doc_id").count() == len(items)
+
+
+def edited(item: list[str], chance: random.Random) -> list[str]:
+    """A text with the item in it: with words changed, one added or left out, or an end cut off."""
+    copy, place = list(item), chance.randrange(len(item))
+    match chance.choice(["change", "change", "add", "leave out", "cut"]):
+        case "change":
+            for changed in chance.sample(range(len(item)), len(item) // 50 + chance.randint(0, 1)):
+                copy[changed] = f"changed{changed}"
+        case "add":
+            copy.insert(place, "added")
+        case "leave out":
+            del copy[place]
+        case "cut":
+            return copy[place // 4 :] + words(20, chance.random())
+    return words(20, chance.random()) + copy + words(20, chance.random())
+
+
+def best_similarity(item: list[str], text: list[str]) -> float:
+    """The item against every passage of its length, also those that overhang the text."""
+
+    def shingles(passage: list[str]) -> set[tuple]:
+        return {tuple(passage[start : start + 5]) for start in range(len(passage) - 4)}
+
+    wanted = shingles(item)
+    ends = range(1, len(text) + len(item))
+    passages = (shingles(text[max(end - len(item), 0) : end]) for end in ends)
+    return max(len(wanted & found) / len(wanted | found) for found in passages)
+
+
+@pytest.mark.parametrize(("threshold", "radius"), [(0.8, decontamination.RADIUS), (0.6, 0)])
+def test_edited_items_are_flagged_as_by_trying_every_passage(spark, threshold, radius):
+    chance = random.Random(threshold)
+    items = [words(chance.randint(5, 130), f"item {seed}") for seed in range(400)]
+    texts = [edited(item, chance) for item in items]
+    expected = [
+        (doc_id, best_similarity(item, text) >= threshold)
+        for doc_id, (item, text) in enumerate(zip(items, texts))
+    ]
+    documents = documents_of(spark, numbered(map(" ".join, texts)))
+    benchmark = benchmark_of(spark, enumerate(map(" ".join, items)))
+    found = flag_contaminated(documents, benchmark, threshold=threshold, radius=radius)
+    assert_same_rows(rows_of(found.select("doc_id", "contaminated")), expected)
+    assert {is_leak for _, is_leak in expected} == {True, False}
 
 
 def test_empty_tables(spark):

@@ -6,6 +6,10 @@ by block, which finds all that lie within a Hamming radius of an item's. Each hi
 item would begin. The passage there, exactly as long as the item, is then compared with it by the
 weighted Jaccard similarity of their word shingles.
 
+An edit can by chance move a fingerprint beyond the radius. But a passage that reaches the threshold
+has few edits, and so a long stretch without any. Each item therefore also has anchors: smaller
+windows, so close together that any such stretch holds one of them unchanged.
+
 The features of a fingerprint are pairs of neighbouring words. With single words, all windows that
 are full of "the" and "of" would lie close together, and hits would grow with the benchmark.
 
@@ -39,33 +43,66 @@ def _hashes(text: str) -> Column:
     return shingle_hashes(words, 2)
 
 
-def _distinct_items(benchmark: DataFrame, width: int) -> DataFrame:
-    """Per ``item``: its smallest ``item_id``, its ``hashes`` and window ``size``."""
-    fitting = F.filter(F.lit(list(simhash.WINDOW_SIZES)), lambda size: size <= F.size("hashes"))
+def _window_within(length: Column) -> Column:
+    """The largest window size that fits into so many hashes; null if none does."""
+    return F.array_max(F.filter(F.lit(list(simhash.WINDOW_SIZES)), lambda size: size <= length))
+
+
+def _intact_stretch(n_hashes: Column, width: int, threshold: float) -> Column:
+    """How many of an item's hashes stand in a row in any passage that reaches the threshold.
+
+    Each break between two stretches puts at least ``width`` foreign shingles into the passage.
+    """
+    shingles = n_hashes - (width - 1)
+    # Rounding keeps a passage that lies exactly on the threshold.
+    breaks = F.floor(F.round(shingles * (1 - threshold) / (1 + threshold) / width, 9))
+    shared = threshold * (shingles + breaks * width)
+    return F.greatest(F.floor(shared / (breaks + 1)), F.lit(1)).cast("int") + (width - 1)
+
+
+def _distinct_items(benchmark: DataFrame, width: int, threshold: float) -> DataFrame:
+    """Per ``item``: its smallest ``item_id``, its ``hashes``, and the sizes of its windows."""
+    n_hashes = F.size("hashes")
     return (
         benchmark.groupBy(_hashes("text").alias("hashes"))
         .agg(F.min(F.col("item_id").cast("long")).alias("item_id"))
-        .withColumns({"item": F.monotonically_increasing_id(), "size": F.array_max(fitting)})
-        .where(F.col("size").isNotNull() & (F.size("hashes") >= width))
+        .withColumns({"item": F.monotonically_increasing_id(), "size": _window_within(n_hashes)})
+        .where(F.col("size").isNotNull() & (n_hashes >= width))
+        .withColumn("intact", _intact_stretch(n_hashes, width, threshold))
+        .withColumn("anchor_size", _window_within(F.col("intact")))
     )
 
 
+def _window_sizes(items: DataFrame) -> Sequence[int]:
+    """The sizes that any item needs, or else the smallest."""
+    needed = items.select(F.explode(F.array("size", "anchor_size"))).dropna().distinct()
+    return sorted(size for (size,) in needed.collect()) or simhash.WINDOW_SIZES[:1]
+
+
 def _index(items: DataFrame, sizes: Sequence[int], radius: int) -> DataFrame:
-    """The keys of each item's first and last window, and of overlapping ones between them."""
-    start, size, last = F.col("start"), F.col("size"), F.size("hashes") - F.col("size")
-    is_indexed = (start == last) | ((start < last) & (start % F.ceil(size / 4) == 0))
-    return (
-        simhash.sliding_fingerprints(items, sizes)
-        .where(is_indexed)
-        .select(
+    """The ``block`` keys of each item's overlapping windows, and of its anchors."""
+    fingerprints = simhash.sliding_fingerprints(items, sizes)
+    start, size, anchor_size, wanted = map(F.col, ("start", "size", "anchor_size", "wanted"))
+
+    def windows(length: Column, stride: Column) -> DataFrame:
+        last = F.size("hashes") - length
+        is_indexed = (start == last) | ((start < last) & (start % stride == 0))
+        return fingerprints.where(is_indexed).select(
             "item",
-            "size",
+            length.alias("size"),
             F.size("hashes").alias("item_words"),
             start.alias("offset"),
-            simhash.fingerprint_of(size, sizes).alias("wanted"),
+            simhash.fingerprint_of(length, sizes).alias("wanted"),
         )
-        .withColumn("block", F.explode(simhash.keys_within(F.col("wanted"), size, radius)))
+
+    item_sized = windows(size, stride=F.ceil(size / 4)).withColumn(
+        "block", F.explode(simhash.keys_within(wanted, size, radius))
+    )
+    # An unchanged anchor agrees in every block, so one is enough to find it.
+    anchors = windows(anchor_size, stride=F.col("intact") - anchor_size + 1).withColumn(
+        "block", simhash.block_keys(wanted, size)[0]
     )
+    return item_sized.union(anchors)
 
 
 def _candidates(
@@ -138,9 +175,8 @@ def _leaks(
 ) -> DataFrame:
     """Per ``key`` of a contaminated text: its ``n_items`` and the ``closest`` of them."""
     width = shingle_words - 1
-    items = stored(_distinct_items(benchmark, width), "benchmark-items")
-    sizes = sorted(size for (size,) in items.select("size").distinct().collect())
-    sizes = sizes or simhash.WINDOW_SIZES[:1]
+    items = stored(_distinct_items(benchmark, width, threshold), "benchmark-items")
+    sizes = _window_sizes(items)
     index = stored(_index(items, sizes, radius), "benchmark-index")
     weighted = broadcast_if_small(stored(_weighted_shingles(items, width), "benchmark-shingles"))
 
@@ -169,10 +205,13 @@ def flag_contaminated(documents: DataFrame, benchmark: DataFrame, **options) ->
     ``text``. The options are ``threshold``, ``radius`` and ``shingle_words``, which is at least 2.
 
     Case and punctuation are ignored. A verbatim item is always found, anywhere in a text of any
-    length. An edited one is found if one of its windows stays within the radius. Items shorter
-    than a shingle, null ones included, are no evidence and match nothing, and repeated items count
-    once. A null or empty text is clean. Every row comes back, also a repeated one or one with a
-    null id. With no items all documents are clean, and no documents give no rows.
+    length. An edited one that reaches the threshold always becomes a candidate, placed by its
+    unchanged stretches. Only where shingles repeat, or are shared between items, can there be more
+    edits than the anchors allow for, and then one of its windows has to stay within the radius.
+
+    Items shorter than a shingle, null ones included, are no evidence and match nothing, and
+    repeated items count once. A null or empty text is clean. Every row comes back, also a repeated
+    one or one with a null id. With no items all documents are clean, and no documents give no rows.
     """
     leaks = _leaks(documents, benchmark, **options)
     return join_findings(

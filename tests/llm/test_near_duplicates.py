@@ -23,7 +23,7 @@ from tests.llm.corpus import (
 from tripmill.llm import near_duplicates, queries, shared_signatures
 from tripmill.llm.components import connected_components
 from tripmill.llm.near_duplicates import JaccardJoin
-from tripmill.llm.partenum import PartEnum, overlaps
+from tripmill.llm.partenum import PartEnum, majority_set, overlaps
 from tripmill.llm.tasks import map_groups
 
 
@@ -133,7 +133,7 @@ def test_crowds_chains_and_odd_rows_in_small_tiles_equal_all_pairs(spark, monkey
     assert_same_rows(rows_of(join.pairs()), pairs)
 
 
-def test_deduplicating_a_large_group_sends_each_set_to_few_tasks(spark, monkeypatch):
+def test_a_large_group_sends_each_set_to_few_tasks(spark, monkeypatch):
     sent = []
 
     def counting(rows, *arguments):
@@ -146,11 +146,41 @@ def test_deduplicating_a_large_group_sends_each_set_to_few_tasks(spark, monkeypa
     copies = [f"{body} {prose(1, seed)}" for seed in range(1_000)]
     # The first is linked to all copies, the second only to the first, and the third to none.
     fringe = [f"{body} {tail}" for tail in (prose(20, "a"), prose(40, "a"), prose(30, "b"))]
-    kept = JaccardJoin(documents_of(spark, numbered(copies + fringe))).deduplicated()
-    assert sorted(row.doc_id for row in kept.collect()) == [0, 1_002]
+    join = JaccardJoin(documents_of(spark, numbered(copies + fringe)))
+    assert sorted(row.doc_id for row in join.deduplicated().collect()) == [0, 1_002]
     # Meetings of all 100 tiles with each other would send each set 100 times.
     assert sum(sent) < 10 * len(copies)
 
+    sent.clear()
+    expected = [(doc_id, 0, 1_000) for doc_id in range(1_000)]
+    expected += [(1_000, 0, 1_001), (1_001, 0, 1), (1_002, 1_002, 0)]
+    assert_same_rows(rows_of(join.groups().drop("n_shingles")), expected)
+    assert sum(sent) < 10 * len(copies)
+
+
+@pytest.mark.parametrize("threshold", ["1/2", "4/5", "17/20"])
+def test_any_two_central_sets_are_similar(threshold):
+    scheme, chance = PartEnum(Fraction(threshold)), np.random.default_rng(6)
+    original = np.arange(90, dtype=np.uint64)
+
+    def near_copy() -> np.ndarray:
+        kept = chance.permutation(original)[chance.integers(25) :]
+        return np.union1d(kept, chance.integers(2**64, size=chance.integers(25), dtype=np.uint64))
+
+    sets = [near_copy() for _ in range(1_500)]
+    sizes = np.array(list(map(len, sets)))
+    centre, shared = majority_set(sets)
+    assert centre.tolist() == original.tolist()
+    assert shared.tolist() == [len(np.intersect1d(held, original)) for held in sets]
+
+    chosen = np.flatnonzero(scheme.is_central(shared, sizes, len(centre)))
+    central = [sets[position] for position in chosen]
+    common = overlaps(central, central)
+    union = sizes[chosen, None] + sizes[chosen] - common
+    assert scheme.is_similar(common, union).all()
+    # The bound gives little away: the least similar pair is next to the threshold.
+    assert (common / union).min() < scheme.threshold + 0.02
+
 
 def test_no_documents_give_no_rows(spark):
     join = JaccardJoin(documents_of(spark, []))

@@ -10,9 +10,13 @@
 No pair is lost and none is tested twice. A large group of near copies spreads over many tasks, and
 none of them has to emit its pairs.
 
-Deduplication needs the groups, but not every link within them. It first compares large crowds tile
-by tile, which joins their near copies in linear time. Sets joined in this way are settled: in step
-4 they still meet all other sets, but no longer each other.
+Large crowds are first settled tile by tile, in linear time. Sets that are settled together still
+meet all other sets in step 4, but no longer each other.
+
+- To count links, each tile takes the shingles of its majority as a centre. Tiles of the same near
+  copies arrive at the same centre, and the sets close to it are certain to be a clique.
+- Deduplication needs the groups, but not every link within them. It settles whatever is connected
+  within overlapping tiles, which also covers looser groups.
 """
 
 from collections.abc import Callable
@@ -27,7 +31,7 @@ from pyspark.sql import functions as F
 
 from tripmill.llm.components import connected_components
 from tripmill.llm.expressions import or_empty, text_key
-from tripmill.llm.partenum import PartEnum, overlaps, shingle_sets
+from tripmill.llm.partenum import PartEnum, majority_set, overlaps, shingle_sets
 from tripmill.llm.rows import join_findings, join_sliced, without
 from tripmill.llm.shared_signatures import set_key, shared_signatures, tag_of
 from tripmill.llm.tasks import Batches, map_batches, map_groups, text_slices
@@ -57,12 +61,12 @@ def _count(name: str) -> Column:
     return F.count("*").alias(name)
 
 
-def _large(nodes: DataFrame, key: str) -> DataFrame:
-    """The values of ``key`` whose ``sets`` fill several ``tiles``."""
+def _large(nodes: DataFrame, key: str, *totals: Column) -> DataFrame:
+    """The values of ``key`` whose ``sets`` fill several ``tiles``, with further ``totals``."""
     room = F.sum(F.greatest(F.col("n_shingles") / TILE_SHINGLES, F.lit(1 / TILE_SETS)))
     small_tiles = F.least(room / _SMALLEST_TILE_SHARE, F.lit(_SPREAD_TILES))
     tiles = F.ceil(F.greatest(room, small_tiles)).alias("tiles")
-    return nodes.groupBy(key).agg(tiles, _count("sets")).where(F.col("tiles") > 1)
+    return nodes.groupBy(key).agg(tiles, _count("sets"), *totals).where(F.col("tiles") > 1)
 
 
 def _tiled(nodes: DataFrame) -> DataFrame:
@@ -147,7 +151,7 @@ class JaccardJoin:
 
         The component is the smallest id that links lead to, the document's own included.
         """
-        return self._grouped(self._links(self._all_meetings())).select(
+        return self._grouped(self._counted_links()).select(
             "doc_id",
             "n_shingles",
             F.coalesce("leader.doc_id", "doc_id").alias("component_id"),
@@ -159,8 +163,8 @@ class JaccardJoin:
 
         A set goes by the smallest id among its documents, and the smaller id is on the left.
         """
-        schema = "one long, other long, similarity double"
-        found = self._verify(self._all_meetings(), _list_pairs, schema)
+        compare = partial(_compare, scheme=self._scheme, report=_list_pairs)
+        found = self._meet(self._all_meetings(), compare, "one long, other long, similarity double")
         ids = F.array_sort(F.array("one", "other"))
         return found.select(ids[0].alias("left_id"), ids[1].alias("right_id"), "similarity")
 
@@ -213,31 +217,53 @@ class JaccardJoin:
     def _all_meetings(self) -> DataFrame:
         return _meetings(self._signed.withColumn("cluster", F.lit(_UNSETTLED)))
 
+    def _counted_links(self) -> DataFrame:
+        """All links. Those within a large clique follow from its size, without comparisons."""
+        crowded = self._crowded(F.col("first"))
+        if crowded.isEmpty():
+            return self._links(self._all_meetings())
+        find_central = partial(_central_sets, scheme=self._scheme)
+        schema = "node long, copies long, n_shingles long, centre binary"
+        central = stored(self._meet(crowded, find_central, schema), "central-sets")
+
+        totals = F.min("node").alias("cluster"), F.sum("copies").alias("documents")
+        cliques = _large(central, "centre", *totals)
+        settled = join_sliced(central, cliques, ["centre"], size="sets")
+        within = settled.select("node", "cluster", F.col("documents") - F.col("copies"))
+        return self._links_beyond(settled).union(within)
+
     def _spanning_links(self) -> DataFrame:
         """Enough of the links to give the same groups as all of them."""
         # Each set is dealt twice, so tiles overlap, and what links within them joins up.
-        crowds = F.explode(F.array("first", F.bitwise_not("last"))).alias("crowd")
-        crowded = _tiled(self._signed.select("node", "n_shingles", crowds)).where("tiles > 1")
+        crowded = self._crowded(F.explode(F.array("first", F.bitwise_not("last"))))
         if crowded.isEmpty():
             return self._links(self._all_meetings())
-        early = self._links(crowded.select("node", "tile", F.array("tile").alias("meets")))
+        early = _components(self._links(crowded)).withColumnRenamed("component", "cluster")
 
         sizes = self._signed.select("node", "n_shingles")
-        joined = stored(sizes.join(_components(early), "node"), "early-groups")
-        settled = join_sliced(joined, _large(joined, "component"), ["component"], size="sets")
-        nodes = self._signed.join(settled.select("node", "component"), "node", "left")
-        cluster = F.coalesce("component", F.lit(_UNSETTLED))
-        late = self._links(_meetings(stored(nodes.withColumn("cluster", cluster), "clusters")))
-        return late.union(joined.select("node", "component", F.lit(1)))
+        joined = stored(sizes.join(early, "node"), "early-groups")
+        settled = join_sliced(joined, _large(joined, "cluster"), ["cluster"], size="sets")
+        return self._links_beyond(settled).union(joined.select("node", "cluster", F.lit(1)))
+
+    def _crowded(self, crowd: Column) -> DataFrame:
+        """The meetings of each tile with only itself, in the crowds that fill several."""
+        tiled = _tiled(self._signed.select("node", "n_shingles", crowd.alias("crowd")))
+        return tiled.where("tiles > 1").select("node", "tile", F.array("tile").alias("meets"))
+
+    def _links_beyond(self, settled: DataFrame) -> DataFrame:
+        """All links but those between ``settled`` nodes of the same ``cluster``."""
+        nodes = self._signed.join(settled.select("node", "cluster"), "node", "left")
+        return self._links(_meetings(stored(nodes.fillna({"cluster": _UNSETTLED}), "clusters")))
 
     def _links(self, meetings: DataFrame) -> DataFrame:
         """Per meeting and linked ``node``: a ``root`` that it reaches, and its ``links`` there."""
-        found = self._verify(meetings, _summarise, "node long, root long, links long")
-        return stored(found, "links")
+        compare = partial(_compare, scheme=self._scheme, report=_summarise)
+        return stored(self._meet(meetings, compare, "node long, root long, links long"), "links")
 
-    def _verify(
-        self, meetings: DataFrame, report: Callable[[pa.Table, _Links], pa.Table], schema: str
+    def _meet(
+        self, meetings: DataFrame, work: Callable[[pa.Table], pa.Table], schema: str
     ) -> DataFrame:
+        """Bring the shingles of each meeting's sets to one task, and do some ``work`` on them."""
         planned = stored(meetings.join(self._nodes.drop("bands"), "node"), "meetings")
         [load] = planned.agg(F.sum(F.col("n_shingles") * F.size("meets"))).first()
         leaders = planned.select(F.col("leader.row_key").alias("key"), "copies").distinct()
@@ -254,8 +280,7 @@ class JaccardJoin:
             F.greatest("tile", "met").alias("high"),
             *["tile", "node", "copies", "leader.doc_id", "shingles"],
         )
-        compare = partial(_compare, scheme=self._scheme, report=report)
-        return map_groups(pairing, ["low", "high"], compare, schema, (load or 0) // TILE_SHINGLES)
+        return map_groups(pairing, ["low", "high"], work, schema, (load or 0) // TILE_SHINGLES)
 
     def _grouped(self, links: DataFrame) -> DataFrame:
         """The members with their group's ``leader`` and ``n_links``; both null for those alone."""
@@ -291,10 +316,28 @@ def _with_sets(batches: Batches, width: int, whole: bool) -> Batches:
             yield keyed.append_column("n_shingles", pa.array(list(map(len, sets))))
 
 
+def _sets_of(meeting: pa.Table) -> list[np.ndarray]:
+    return [np.frombuffer(shingles, np.uint64) for shingles in meeting["shingles"].to_pylist()]
+
+
+def _central_sets(tile: pa.Table, scheme: PartEnum) -> pa.Table:
+    """The sets that lie close to their tile's majority, which ``centre`` is the key of."""
+    sets = _sets_of(tile)
+    sizes = np.array(list(map(len, sets)))
+    centre, shared = majority_set(sets)
+    described = {
+        "node": tile["node"],
+        "copies": tile["copies"],
+        "n_shingles": sizes,
+        "centre": [set_key(centre)] * len(sets),
+    }
+    return pa.table(described).filter(scheme.is_central(shared, sizes, len(centre)))
+
+
 def _compare(
     meeting: pa.Table, scheme: PartEnum, report: Callable[[pa.Table, _Links], pa.Table]
 ) -> pa.Table:
-    sets = [np.frombuffer(shingles, np.uint64) for shingles in meeting["shingles"].to_pylist()]
+    sets = _sets_of(meeting)
     sizes, tiles = np.array(list(map(len, sets))), meeting["tile"].to_numpy()
     low, high = (meeting[side][0].as_py() for side in ("low", "high"))
     left, right = np.flatnonzero(tiles == low), np.flatnonzero(tiles == high)

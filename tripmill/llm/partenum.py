@@ -106,6 +106,15 @@ class PartEnum:
         """The exact test, in integers."""
         return shared * self.threshold.denominator >= union * self.threshold.numerator
 
+    def is_central(self, shared: np.ndarray, sizes: np.ndarray, centre_size: int) -> np.ndarray:
+        """Which sets lie so close to a centre that any two of them are similar.
+
+        Two sets share at least the centre without what each lacks, and their union is at most the
+        centre with what each adds. So each may use up half of the slack that the threshold leaves.
+        """
+        lacking, added = centre_size - shared, sizes - shared
+        return self.is_similar(centre_size - 2 * lacking, centre_size + 2 * added)
+
     def _largest_partner(self, sizes: np.ndarray) -> np.ndarray:
         return sizes * self.threshold.denominator // self.threshold.numerator
 
@@ -156,6 +165,16 @@ class PartEnum:
         return np.column_stack(enumerated).ravel(), np.repeat(owners, len(enumerated))
 
 
+def majority_set(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles that over half of some non-empty sets hold, and how many of them each holds."""
+    shingles, codes, holders = np.unique(
+        np.concatenate(sets), return_inverse=True, return_counts=True
+    )
+    is_usual = 2 * holders > len(sets)
+    starts = bounds_of(np.array(list(map(len, sets))))[:-1]
+    return shingles[is_usual], np.add.reduceat(is_usual[codes], starts, dtype=np.int64)
+
+
 def overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
     """The matrix of intersection sizes between two lists of sets.
 

@@ -30,3 +30,9 @@ def task_metrics(spark: SparkSession, stage) -> list:
     store = spark.sparkContext._jsc.sc().statusStore()
     tasks = _listed(store.taskList(stage.stageId(), stage.attemptId(), stage.numTasks()))
     return [task.taskMetrics().get() for task in tasks]
+
+
+def most_rows_shuffled_to_a_task(spark: SparkSession, job: Callable[[], object]) -> int:
+    """Run a job, and return the most rows that any of its tasks read from a shuffle."""
+    tasks = (task for stage in stages_of(spark, job) for task in task_metrics(spark, stage))
+    return max(task.shuffleReadMetrics().recordsRead() for task in tasks)

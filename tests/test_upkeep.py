@@ -2,6 +2,7 @@
 
 from contextlib import contextmanager
 from datetime import date
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,9 +10,11 @@ import pytest
 from tests import awkward
 from tests.builders import append_bronze, bronze_of, data_files, silver_of, trip, utc
 from tests.comparison import assert_same_frames, rows_of
+from tests.metrics import most_rows_shuffled_to_a_task
+from tests.settings import settings
 from tripmill.operators.gold import GOLD_BUILDERS
 from tripmill.operators.silver import rejected_trips
-from tripmill.plans.compaction import compact_silver
+from tripmill.plans.compaction import compact_silver, files_per_month
 from tripmill.plans.corrections import merge_into_silver, replay_quarantine
 from tripmill.plans.gold import build_gold
 from tripmill.plans.migration import MigrationError, migrate_lake
@@ -25,7 +28,7 @@ from tripmill.sources.layers import (
     quarantine_table,
     silver_table,
 )
-from tripmill.sources.tables import Table
+from tripmill.sources.tables import FORMAT_SETTING, Table
 
 LATER = utc("2023-03-25")
 OLD = [trip("2023-01-05 08:00:00"), trip("2023-02-05 08:00:00"), trip("2023-01-06 08:00:00")]
@@ -87,6 +90,23 @@ def test_compaction_merges_fragmented_months_and_keeps_their_rows(spark, lake):
     assert_same_frames(silver.read(), silver_of(spark, OLD))
 
 
+@pytest.mark.parametrize(("table_format", "ids"), [("parquet", 700), ("parquet", 1), ("orc", 700)])
+def test_compaction_gives_no_task_more_rows_than_one_file_holds(spark, lake, table_format, ids):
+    rows = [
+        trip(f"2023-0{month}-05 08:00:00", trip_id=str(number % ids))
+        for month in (1, 2, 3)
+        for number in range(700)
+    ]
+    silver, trips = silver_table(spark, lake.silver), silver_of(spark, rows)
+    with settings(spark, {FORMAT_SETTING: table_format}):
+        silver.write(trips.repartition(12))
+        compact = partial(compact_silver, spark, lake.silver, target_rows=100)
+
+        assert most_rows_shuffled_to_a_task(spark, compact) <= 200
+        assert [month.files for month in files_per_month(spark, lake.silver).collect()] == [4, 4, 4]
+        assert_same_frames(silver.read(), trips)
+
+
 @contextmanager
 def losing_partitions_of(path: str, monkeypatch):
     """Cuts a job off in the middle of a commit, with the old partitions of a table already gone."""

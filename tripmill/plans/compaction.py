@@ -1,8 +1,9 @@
 """Merging the small files that appends, streams and stray pickup dates leave in silver."""
 
 from dataclasses import replace
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripmill.schema import PICKUP_MONTH
@@ -25,6 +26,25 @@ def files_per_month(spark: SparkSession, silver_path: str) -> DataFrame:
     )
 
 
+def deal_to_writers(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """Spread the rows of each group evenly over its ``writers``, which get one task each.
+
+    ``groups`` has the key columns and ``writers``, in one row per calendar date or month. Rows are
+    dealt in turn, equal ones too, so a retry must find them in the same order, as in a file scan.
+    """
+    keys = groups.drop("writers").columns
+    [tasks] = groups.agg(F.sum("writers")).first()
+    # Writers are numbered through, since hashing them would pile several onto one task.
+    first_task = F.sum("writers").over(Window.orderBy(*keys)) - F.col("writers")
+    numbered = groups.select(F.struct(*keys).alias("_group"), "writers", first_task.alias("_first"))
+
+    turn = F.monotonically_increasing_id() + F.spark_partition_id()
+    task = (F.col("_first") + F.pmod(turn, "writers")).cast("int")
+    grouped = rows.join(F.broadcast(numbered), F.struct(*keys) == F.col("_group"))
+    dealt = grouped.select(*rows.columns, task.alias("_task"))
+    return dealt.repartitionById(tasks or 1, "_task").drop("_task")
+
+
 def compact_silver(
     spark: SparkSession, silver_path: str, target_rows: int = TARGET_ROWS
 ) -> set[str]:
@@ -40,16 +60,8 @@ def compact_silver(
     months = files_per_month(spark, silver_path).where(F.col("files") > allowance)
     fragmented = materialize(months.select(*PICKUP_MONTH, writers))
 
-    def deal_to_writers(trips: DataFrame) -> DataFrame:
-        [tasks] = fragmented.agg(F.sum("writers")).first()
-        writer = F.pmod(F.xxhash64("trip_id", "pickup_datetime", F.spark_partition_id()), "writers")
-        # One row per calendar month.
-        counted = trips.join(F.broadcast(fragmented), list(PICKUP_MONTH))
-        return counted.repartition(
-            max(tasks, spark.sparkContext.defaultParallelism), *PICKUP_MONTH, writer
-        )
-
     partitions = silver.partitions_of(fragmented)
-    gathering = replace(silver, arrange=deal_to_writers, max_file_rows=2 * target_rows)
+    deal = partial(deal_to_writers, groups=fragmented)
+    gathering = replace(silver, arrange=deal, max_file_rows=2 * target_rows)
     gathering.rewrite_partitions(partitions, silver.read().where(silver.in_partitions(partitions)))
     return partitions
